@@ -1,0 +1,60 @@
+"""What jobs need from the Spark cluster they run on: shared scratch space, lineage cuts and concurrent actions."""
+
+import tempfile
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+import pyarrow as pa
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from nutriq.errors import Refused
+
+T = TypeVar("T")
+
+
+def is_local(spark: SparkSession) -> bool:
+    """All tasks run inside this one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks over which the session spreads a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """This application's folder under `spark.checkpoint.dir`, which every executor can reach.
+
+    Only a local session may leave the setting out; it then gets a temporary folder.
+    """
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        folder = spark.conf.get("spark.checkpoint.dir", None)
+        if folder is None and not is_local(spark):
+            raise Refused("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="nutriq-"))
+    return context.getCheckpointDir()
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once into the shared folder. Later passes read that copy, even after losing executors."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
+    """A handful of rows as a local relation, which Spark plans without starting Python workers."""
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
+    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+
+
+def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
+    """Run independent Spark actions side by side, under the caller's job group, and return their results."""
+    with ThreadPoolExecutor(max(1, len(actions))) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [future.result() for future in running]
