@@ -1,0 +1,140 @@
+"""What several queries share: an empty result for missing input, and fragments of their DuckDB statements."""
+
+import logging
+from collections.abc import Callable
+from functools import wraps
+
+from pyspark.sql import DataFrame, SparkSession
+
+from nutriq.cluster import small_frame
+from nutriq.errors import NoModel, NoRows
+from nutriq.schema import FEATURES
+from nutriq.sources.export import EXPORT_COLUMNS, HEADER
+
+log = logging.getLogger(__name__)
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def empty_without_input(schema: str) -> Callable[[Query], Query]:
+    """Where a job refuses to run for want of a model or of rows, its query logs that and has no rows."""
+
+    def decorate(query: Query) -> Query:
+        @wraps(query)
+        def guarded(spark: SparkSession, data_dir: str) -> DataFrame:
+            try:
+                return query(spark, data_dir)
+            except (NoModel, NoRows) as refusal:
+                log.error("%s: %s", query.__name__, refusal)
+                return small_frame(spark, [], schema)
+
+        return guarded
+
+    return decorate
+
+
+def each(template: str, separator: str = ", ") -> str:
+    """SQL text with `{0}` replaced by each feature in turn."""
+    return separator.join(template.format(feature) for feature in FEATURES)
+
+
+def for_features(statement: str) -> str:
+    """The union of one SELECT per feature."""
+    return each(statement, "\nUNION ALL ")
+
+
+def nearest_sql(row: str, scaler: str, centre: str) -> str:
+    """The squared distance between the features of `row`, scaled by `scaler`, and `centre`."""
+    return each(f"pow(if({scaler}.{{0}} = 0, 0, {row}.{{0}} / {scaler}.{{0}}) - {centre}.{{0}}, 2)", " + ")
+
+
+def scored_sql(rows: str, key: str) -> str:
+    """The table `scored`: `rows` with their nearest centre of the latest model. Needs `LATEST`."""
+    return f"""scored AS (
+    SELECT p.*, c.cluster_id, sqrt({nearest_sql("p", "s", "c")}) AS distance, l.run_id AS train_run_id
+    FROM {rows} p, latest l JOIN model_centres c USING (model_path) JOIN model_scalers s USING (scaler_path)
+    QUALIFY row_number() OVER (PARTITION BY p.{key} ORDER BY distance, c.cluster_id) = 1)"""
+
+
+def silhouettes_sql(members: str) -> str:
+    """The table `scores` for a SELECT of (grouping_id, point, cluster_id, vector)."""
+    return f"""members AS ({members}),
+axes AS (SELECT * EXCLUDE (vector), unnest(vector) AS x, generate_subscripts(vector, 1) AS axis FROM members),
+clusters AS (
+    SELECT grouping_id, cluster_id AS other, axis, count(*) AS n, avg(x) AS mean, var_pop(x) AS variance
+    FROM axes GROUP BY ALL),
+gaps AS (
+    SELECT grouping_id, point, cluster_id, other, n, round(sum(pow(x - mean, 2) + variance), 13) AS gap
+    FROM axes JOIN clusters USING (grouping_id, axis) GROUP BY ALL),
+sides AS (
+    SELECT grouping_id, point, cluster_id, min(gap * n / nullif(n - 1, 0)) FILTER (other = cluster_id) AS a,
+           min(gap) FILTER (other <> cluster_id) AS b,
+           first(other ORDER BY gap, other) FILTER (other <> cluster_id) AS nearest_other
+    FROM gaps GROUP BY ALL),
+scores AS (
+    SELECT *, CASE WHEN b IS NULL THEN NULL WHEN a <> b THEN (b - a) / greatest(a, b) ELSE 0 END AS silhouette
+    FROM sides)"""
+
+
+COLUMNS = each("{0}")
+VALID_CODE = "code IS NOT NULL AND length(code) <= 64"
+ALL_FINITE = each("isfinite({0})", " AND ")
+VALUE_FAULT = f"""CASE WHEN {each("{0} IS NULL OR isnan({0})", " OR ")} THEN 'nulls'
+    WHEN least({COLUMNS}) < 0 THEN 'negative' WHEN greatest({COLUMNS}) <= 0 THEN 'zeros'
+    WHEN sugars_100g > carbohydrates_100g THEN 'sugar_gt_carbs'
+    WHEN (fat_100g + carbohydrates_100g) + proteins_100g > 100 THEN 'macro_sum' END"""
+GOOD_ROW = f"{VALID_CODE} AND {VALUE_FAULT} IS NULL"
+STEPS = """steps(step_no, step) AS (VALUES (0, 'raw'), (1, 'duplicates'), (2, 'nulls'), (3, 'negative'),
+    (4, 'zeros'), (5, 'sugar_gt_carbs'), (6, 'macro_sum'))"""
+
+FIRSTS = f"""firsts AS (
+    SELECT * FROM staged_products WHERE {VALID_CODE} QUALIFY row_id = min(row_id) OVER (PARTITION BY code))"""
+CLEAN = f"{FIRSTS}, clean AS (SELECT * FROM firsts WHERE {VALUE_FAULT} IS NULL)"
+NEWEST = f"""newest AS (
+    SELECT * FROM staged_products WHERE {GOOD_ROW}
+    QUALIFY row_number() OVER (PARTITION BY code ORDER BY modified_at DESC NULLS LAST, row_id DESC) = 1)"""
+POINTS = f"""points AS (
+    SELECT * FROM product_features WHERE {ALL_FINITE} QUALIFY product_id = min(product_id) OVER (PARTITION BY code))"""
+SCALED = f"""{POINTS}, deviations AS (SELECT {each("coalesce(stddev_samp({0}), 0) AS {0}")} FROM points),
+scaled AS (SELECT code, {each("if(d.{0} = 0, 0, p.{0} / d.{0}) AS {0}")} FROM points p, deviations d)"""
+
+RUNS = """runs AS (
+    SELECT *, if(json_type(params, '$.model_path') = 'VARCHAR', params ->> '$.model_path', NULL) AS model_path
+    FROM model_runs)"""
+TRAININGS = f"""{RUNS},
+trainings AS (SELECT * FROM runs WHERE command = 'train' AND status = 'SUCCESS' AND model_path IS NOT NULL)"""
+LATEST = f"{TRAININGS}, latest AS (SELECT run_id, model_path, scaler_path FROM trainings ORDER BY run_id DESC LIMIT 1)"
+USABLE = f"""{TRAININGS}, usable AS (
+    SELECT run_id, model_path, scaler_path FROM trainings
+    WHERE model_path IN (SELECT model_path FROM model_centres)
+      AND scaler_path IN (SELECT scaler_path FROM model_scalers))"""
+
+BAD_JSON = "params IS NOT NULL AND NOT if(json_valid(params), json_type(params) IN ('OBJECT', 'ARRAY'), false)"
+REQUESTS = f"""requests AS (
+    SELECT DISTINCT * FROM run_requests
+    WHERE run_id IS NOT NULL AND NOT ({BAD_JSON}) AND coalesce(length(scaler_path), 0) <= 500),
+starts AS (
+    SELECT * FROM requests WHERE kind = 'start' AND command IN ('train', 'predict') AND scaler_path IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY sent_at, request_id) = 1),
+finishes AS (
+    SELECT * REPLACE (last_value(params IGNORE NULLS) OVER so_far AS params,
+                      last_value(scaler_path IGNORE NULLS) OVER so_far AS scaler_path)
+    FROM requests WHERE kind = 'finish' AND status IN ('SUCCESS', 'FAILED')
+    WINDOW so_far AS (PARTITION BY run_id ORDER BY sent_at, request_id)
+    QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY sent_at DESC, request_id DESC) = 1)"""
+
+_PLACES = {name.replace("-", "_"): place for place, name in enumerate(EXPORT_COLUMNS, start=1)}
+_NUMBER = r"[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?[df]?|inf|infinity)|nan"
+_AS_NUMBER = (
+    f"if(regexp_full_match(lower(trim(cell_{{0}}, ' ')), '{_NUMBER}'), "
+    r"CAST(regexp_replace(lower(trim(cell_{0}, ' ')), '([0-9.])[df]$', '\1') AS DOUBLE), NULL) AS {0}"
+)
+RECORDS = rf"""split AS (
+    SELECT *, list_transform(
+        regexp_extract_all(chr(9) || line, '\t("[^"]*"?[^\t]*|[^\t]*)', 1),
+        lambda cell: nullif(if(cell LIKE '"%', replace(cell, '"', ''), cell), '')) AS cells
+    FROM export_lines WHERE line <> '{HEADER}' AND trim(line, ' ' || chr(9)) <> ''),
+picked AS (
+    SELECT *, cells[1] AS code, {", ".join(f"cells[{_PLACES[f]}] AS cell_{f}" for f in FEATURES)} FROM split),
+typed AS (SELECT *, {each(_AS_NUMBER)} FROM picked),
+records AS (SELECT *, {each("(cell_{0} IS NOT NULL AND {0} IS NULL)", " OR ")} AS bad FROM typed)"""
