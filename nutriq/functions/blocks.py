@@ -88,6 +88,22 @@ def silhouette_sum(
     return ((between - within) / np.maximum(within, between)).sum(keepdims=True)
 
 
+def compare_with_clusters(
+    ids: np.ndarray, sizes: np.ndarray, means: np.ndarray, spreads: np.ndarray, batches: Batches
+) -> Batches:
+    """Update each row's mean squared distance `within` its own cluster and `between` it and the nearest other one."""
+    # A point is not its own neighbour, and one that is alone has none.
+    without_self = (sizes / np.where(sizes > 1, sizes - 1, np.nan))[:, None]
+    for batch in batches:
+        gaps = squared_distances(_matrix(batch.column("vector")), means) + spreads[:, None]
+        own = ids[:, None] == batch.column("cluster_id").to_numpy()
+        found = {"within": np.where(own, gaps * without_self, np.nan), "between": np.where(own, np.nan, gaps)}
+        for name, candidates in found.items():
+            least = np.fmin(batch.column(name).to_numpy(zero_copy_only=False), np.fmin.reduce(candidates))
+            batch = batch.set_column(batch.schema.get_field_index(name), name, pa.array(least, from_pandas=True))
+        yield batch
+
+
 def for_each_model(
     measure: Callable[..., np.ndarray], models: list[tuple[np.ndarray | None, tuple]], points: np.ndarray
 ) -> np.ndarray:

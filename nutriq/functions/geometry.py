@@ -31,10 +31,15 @@ def scaled_by(divisors: str) -> Column:
     return F.expr("struct(" + ", ".join(f"{divided(f, f'{divisors}.{f}')} AS {f}" for f in FEATURES) + ")")
 
 
+def gap_between(point: str, centre: str) -> str:
+    """The squared distance between the features of two struct columns."""
+    return squared_distance((f"{point}.{f}" for f in FEATURES), (f"{centre}.{f}" for f in FEATURES))
+
+
 def nearest_of(point: str, centres: str) -> Column:
     """The cluster id of the element of the array column `centres` that is nearest to the struct column `point`.
 
     This is for rows that each carry their own model. Ties go to the smallest id.
     """
-    distance = squared_distance((f"{point}.{f}" for f in FEATURES), (f"centre.{f}" for f in FEATURES))
-    return F.expr(f"array_min(transform({centres}, centre -> struct({distance} AS gap, centre.cluster_id AS id))).id")
+    gap = gap_between(point, "centre")
+    return F.expr(f"array_min(transform({centres}, centre -> struct({gap} AS gap, centre.cluster_id AS id))).id")

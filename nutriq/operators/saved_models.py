@@ -7,7 +7,7 @@ rows that need a model are joined with that row.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nutriq.functions.geometry import nearest_of, scaled_by
+from nutriq.functions.geometry import gap_between, nearest_of, scaled_by
 from nutriq.model import Model, Scaler
 from nutriq.operators.ordering import number_rows
 from nutriq.operators.predictions import by_code
@@ -39,9 +39,17 @@ def rescoring_changes(predictions: DataFrame, points: DataFrame, models: DataFra
     """Per run: how many of its predictions its own model can score again, and how many then change."""
     located = by_code(predictions, points.select("code", *FEATURES))
     paired = skew_join(located, models, "run_id", spread_by="code", profile=predictions)
-    rescored = paired.withColumn("point", scaled_by("divisors")).withColumn("fresh", nearest_of("point", "centres"))
-    return rescored.groupBy("run_id").agg(
-        F.expr("count(*) AS rescored_count"), F.expr("count_if(fresh != cluster_id) AS changed_count")
+    # One row per centre, reduced again within the task, runs as generated code; `nearest_of` would be interpreted.
+    listed = paired.withColumn("point", scaled_by("divisors")).withColumn("centre", F.explode("centres"))
+    gaps = listed.withColumn("gap", F.expr(gap_between("point", "centre")))
+    sides = gaps.groupBy("run_id", "code", "cluster_id").agg(
+        F.expr("min(if(centre.cluster_id = cluster_id, gap, NULL)) AS own"),
+        F.expr("min(if(centre.cluster_id < cluster_id, gap, NULL)) AS lower_ids"),
+        F.expr("min(if(centre.cluster_id > cluster_id, gap, NULL)) AS higher_ids"),
+    )
+    return sides.groupBy("run_id").agg(
+        F.expr("count(*) AS rescored_count"),
+        F.expr("count_if(own IS NULL OR lower_ids <= own OR higher_ids < own) AS changed_count"),
     )
 
 

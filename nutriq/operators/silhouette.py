@@ -5,74 +5,78 @@ variance. One aggregation summarises the clusters, and each point is then compar
 """
 
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from nutriq.cluster import materialize
+from nutriq.functions import blocks
 from nutriq.functions.geometry import squared_distance
 from nutriq.operators.skew import skew_join
 
-# Cluster summaries travel in arrays of about this many. Groupings with more clusters take several such pages.
-CLUSTERS_PER_PAGE = 512
+# About the most cluster summaries that `of_vectors` ships to its tasks at once. More take several passes.
+CLUSTERS_PER_PASS = 1000
 
+# Equal values get their exact mean and no variance, so that copies of a point stay at distance 0 from each other.
+_MEAN = "if(min({0}) < max({0}), avg({0}), min({0}))"
+_VARIANCE = "if(min({0}) < max({0}), var_pop({0}), 0D)"
+# `within` is null for a point that is alone in its cluster, and `between` if there is no other cluster.
+_SILHOUETTE = """CASE WHEN between IS NULL THEN NULL
+    WHEN within != between THEN (between - within) / greatest(within, between) ELSE 0D END AS silhouette"""
 
-def _summaries(members: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per cluster: its size, its mean and its variance summed over the dimensions."""
-    coordinates = members.select(*by, "cluster_id", F.posexplode("vector").alias("axis", "x"))
-    # Equal values are given their exact mean and no variance, so that copies of a point stay at distance 0.
-    axes = coordinates.groupBy(*by, "cluster_id", "axis").agg(
+
+def of_groupings(members: DataFrame, grouping: str, point: str, coordinates: Sequence[str]) -> DataFrame:
+    """Each point's `silhouette` and `nearest_other` cluster in any number of groupings, each judged on its own.
+
+    `members` has one row per grouping and point, with a `cluster_id` and a few coordinate columns, and is scanned
+    several times. Both results are null in a grouping with a single cluster.
+    """
+    means = [f"mean_{column}" for column in coordinates]
+    clusters = members.groupBy(grouping, F.col("cluster_id").alias("other")).agg(
         F.expr("count(*) AS size"),
-        F.expr("if(min(x) < max(x), avg(x), min(x)) AS mean"),
-        F.expr("if(min(x) < max(x), var_pop(x), 0D) AS variance"),
+        F.expr(" + ".join(map(_VARIANCE.format, coordinates)) + " AS variance"),
+        *[F.expr(f"{_MEAN.format(column)} AS {mean}") for column, mean in zip(coordinates, means)],
     )
-    clusters = axes.groupBy(*by, "cluster_id", "size").agg(
-        F.expr("sort_array(collect_list(struct(axis, mean, variance))) AS axes")
+    ranked = clusters.withColumn("rank", F.row_number().over(Window.partitionBy(grouping).orderBy("other")))
+    gaps = skew_join(members, materialize(ranked), grouping, spread_by=point).withColumn(
+        "gap", F.expr(f"{squared_distance(coordinates, means)} + variance")
     )
-    return clusters.selectExpr(
-        *by, "cluster_id", "size", "axes.mean AS mean", "aggregate(axes.variance, 0D, (a, b) -> a + b) AS variance"
+    # A point's rows lie side by side, so they are reduced to one again before anything is shuffled. Gaps are nudged
+    # by their cluster's rank, which sends those that are equal up to rounding to the smallest id without a sort.
+    sides = gaps.groupBy(grouping, point, "cluster_id").agg(
+        F.expr("min(if(other = cluster_id AND size > 1, gap * size / (size - 1), NULL)) AS within"),
+        F.expr("min(if(other != cluster_id, gap, NULL)) AS between"),
+        F.expr("min_by(other, if(other != cluster_id, (gap + 1e-300) * (1 + rank * 1e-13), NULL)) AS nearest_other"),
     )
+    return sides.selectExpr(grouping, point, "cluster_id", _SILHOUETTE, "nearest_other")
 
 
-def per_point(members: DataFrame, point: str, width: int, by: Sequence[str] = ()) -> DataFrame:
-    """Each point's `silhouette` and its `nearest_other` cluster, the smallest id on ties.
+def of_vectors(members: DataFrame) -> DataFrame:
+    """The `cluster_id` and `silhouette` of each row in one grouping of wide vectors, given as the array `vector`."""
+    axes = members.select("cluster_id", F.posexplode("vector").alias("axis", "x")).groupBy("cluster_id", "axis")
+    moments = axes.agg(*map(F.expr, ("count(*) size", f"{_MEAN.format('x')} mean", f"{_VARIANCE.format('x')} spread")))
+    mean = F.expr("sort_array(collect_list(struct(axis, mean))).mean AS mean")
+    clusters = materialize(moments.groupBy("cluster_id", "size").agg(mean, F.sum("spread").alias("spread")))
 
-    `members` has an identifying column `point`, a `cluster_id` and a `vector` of `width` doubles, and is scanned
-    several times. Each value of the columns `by` is a grouping of its own. Both results are null in a grouping that
-    has a single cluster.
-    """
-    pages = 1 + members.agg(F.approx_count_distinct("cluster_id")).first()[0] // CLUSTERS_PER_PAGE
-    paged = _summaries(members, by).groupBy(*by, F.expr(f"pmod(hash(cluster_id), {pages}) AS page"))
-    clusters = paged.agg(F.expr("collect_list(struct(cluster_id AS id, size, mean, variance)) AS clusters"))
-    visits = members.selectExpr("*", f"explode(sequence(0, {pages - 1})) AS page")
-    joined = skew_join(visits, clusters, [*by, "page"], spread_by=point)
-
-    to_mean = squared_distance((f"vector[{i}]" for i in range(width)), (f"c.mean[{i}]" for i in range(width)))
-    keys = (*by, point, "cluster_id")
-    gaps = joined.selectExpr(*keys, f"transform(clusters, c -> struct({to_mean} + c.variance gap, c.id, c.size)) gaps")
-    sides = gaps.selectExpr(
-        *keys,
-        "array_min(filter(gaps, g -> g.id = cluster_id)) AS own",
-        "array_min(filter(gaps, g -> g.id != cluster_id)) AS other",
-    )
-    if pages > 1:
-        sides = sides.groupBy(*keys).agg(F.min("own").alias("own"), F.min("other").alias("other"))
-    # A point is not its own neighbour; one that is alone in its cluster gets no `a`.
-    means = sides.selectExpr(*keys, "try_divide(own.gap * own.size, own.size - 1) a", "other.gap b", "other.id")
-    return means.selectExpr(
-        *keys,
-        "CASE WHEN b IS NULL THEN NULL WHEN a != b THEN (b - a) / greatest(a, b) ELSE 0D END AS silhouette",
-        "id AS nearest_other",
-    )
+    passes = 1 + clusters.count() // CLUSTERS_PER_PASS
+    sides = members.selectExpr("cluster_id", "vector", "double(NULL) AS within", "double(NULL) AS between")
+    for turn in range(passes):
+        if summaries := clusters.where(f"pmod(hash(cluster_id), {passes}) = {turn}").collect():
+            task = partial(blocks.compare_with_clusters, *map(np.array, zip(*summaries)))
+            sides = (materialize(sides) if turn else sides).mapInArrow(task, sides.schema.toNullable())
+    return sides.selectExpr("cluster_id", _SILHOUETTE)
 
 
-def per_cluster(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The number of points and the mean silhouette of each cluster in the result of `per_point`."""
+def per_cluster(scores: DataFrame, *by: str) -> DataFrame:
+    """The number of points and the mean silhouette of each cluster."""
     return scores.groupBy(*by, "cluster_id").agg(
         F.count("*").alias("point_count"), F.avg("silhouette").alias("silhouette")
     )
 
 
-def overall(clusters: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def overall(clusters: DataFrame, *by: str) -> DataFrame:
     """The numbers of points and clusters and the mean silhouette of each grouping in the result of `per_cluster`."""
     return clusters.groupBy(*by).agg(
         F.expr("sum(point_count) AS point_count"),

@@ -28,7 +28,7 @@ def _models_of(warehouse: Warehouse, runs: DataFrame) -> DataFrame:
 
 def run_silhouettes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean silhouette of every run's saved clusters on today's features."""
-    return silhouette.overall(silhouette.per_cluster(_run_scores(spark, data_dir), ["run_id"]), ["run_id"])
+    return silhouette.overall(silhouette.per_cluster(_run_scores(spark, data_dir), "run_id"), "run_id")
 
 
 RUN_SILHOUETTES_SQL = f"""
@@ -54,7 +54,7 @@ def wide_vector_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the labels separate the embeddings: each label's mean silhouette and the overall one."""
     labelled = Warehouse(spark, data_dir).read("embeddings").where("label IS NOT NULL")
     members = kmeans.usable_vectors(labelled, "embedding", EMBEDDING_WIDTH).withColumnRenamed("label", "cluster_id")
-    labels = materialize(silhouette.per_cluster(silhouette.per_point(materialize(members), "vec_id", EMBEDDING_WIDTH)))
+    labels = materialize(silhouette.per_cluster(silhouette.of_vectors(members)))
     mean = silhouette.overall(labels).select("silhouette").scalar()
     return labels.withColumnRenamed("cluster_id", "label").withColumn("overall_silhouette", mean)
 
