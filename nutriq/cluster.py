@@ -3,7 +3,6 @@
 import tempfile
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -12,12 +11,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from nutriq.errors import Refused
-
-T = TypeVar("T")
+from nutriq.sources import files
 
 
 def is_local(spark: SparkSession) -> bool:
-    """All tasks run inside this one process."""
+    """Whether all tasks run inside this one process."""
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
@@ -27,23 +25,37 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """This application's folder under `spark.checkpoint.dir`, which every executor can reach.
+    """The folder named by `spark.checkpoint.dir`, which every executor can reach.
 
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder is None and not is_local(spark):
-            raise Refused("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="nutriq-"))
+    if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return folder
+    if not is_local(spark):
+        raise Refused("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="nutriq-"))
     return context.getCheckpointDir()
 
 
+def work_folder(spark: SparkSession) -> str:
+    """Create a fresh folder on shared storage. It lasts until the application ends."""
+    return files.temporary_folder(spark, shared_folder(spark))
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into the shared folder. Later passes read that copy, even after losing executors."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute `rows` once into a table on shared storage, and return that table.
+
+    Unlike a cache, it survives the loss of executors. Later passes read only the columns they need, and Spark
+    knows its real size when it decides whether to broadcast it.
+    """
+    return files.overwrite(rows, f"{work_folder(rows.sparkSession)}/rows")
+
+
+def on_all_cores(scanned: DataFrame) -> DataFrame:
+    """Deal out a table that is costly to parse if it is stored in fewer pieces than the cluster has cores."""
+    cores = scanned.sparkSession.sparkContext.defaultParallelism
+    return scanned.repartition(cores) if scanned.rdd.getNumPartitions() <= cores // 2 else scanned
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
@@ -53,7 +65,7 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | Str
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
-def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
+def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions side by side, under the caller's job group, and return their results."""
     with ThreadPoolExecutor(max(1, len(actions))) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]

@@ -26,20 +26,15 @@ def squared_distance(left: Iterable[str], right: Iterable[str]) -> str:
     return " + ".join(f"pow({a} - {b}, 2)" for a, b in zip(left, right, strict=True))
 
 
-def scaled_by(divisors: str) -> Column:
-    """The row's features divided by those of a struct column, as a struct."""
-    return F.expr("struct(" + ", ".join(f"{divided(f, f'{divisors}.{f}')} AS {f}" for f in FEATURES) + ")")
+def fields_of(struct: str) -> list[str]:
+    """The seven features of a struct."""
+    return [f"{struct}.{feature}" for feature in FEATURES]
 
 
-def gap_between(point: str, centre: str) -> str:
-    """The squared distance between the features of two struct columns."""
-    return squared_distance((f"{point}.{f}" for f in FEATURES), (f"{centre}.{f}" for f in FEATURES))
+def scaled_point(divisors: Iterable[str]) -> dict[str, Column]:
+    """Columns for the row's features over the divisors, by name.
 
-
-def nearest_of(point: str, centres: str) -> Column:
-    """The cluster id of the element of the array column `centres` that is nearest to the struct column `point`.
-
-    This is for rows that each carry their own model. Ties go to the smallest id.
+    A missing feature gives 0, which spares the generated code a null check in each term of each distance.
     """
-    gap = gap_between(point, "centre")
-    return F.expr(f"array_min(transform({centres}, centre -> struct({gap} AS gap, centre.cluster_id AS id))).id")
+    pairs = zip(FEATURES, divisors, strict=True)
+    return {f"_scaled_{feature}": F.expr(f"coalesce({divided(feature, by)}, 0D)") for feature, by in pairs}

@@ -69,7 +69,8 @@ def fit_seeded(
     if k < 2:
         raise Refused("k-means needs at least two clusters")
     features = vectors.select(array_to_vector("vector").alias("features"))
-    estimator = KMeans(k=k, seed=seed, maxIter=max_iterations, tol=TOLERANCE)
+    # Naming the solver saves the pass over the data that Spark ML would make to choose one.
+    estimator = KMeans(k=k, seed=seed, maxIter=max_iterations, tol=TOLERANCE, solver="row")
     fitted, wanted = estimator.fit(features), at_least or k
     if len(fitted.clusterCenters()) < wanted:
         wanted = vectors.select("vector").distinct().limit(wanted).count()

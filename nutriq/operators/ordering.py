@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nutriq.cluster import materialize
-from nutriq.operators.skew import hot_keys, with_parts
+from nutriq.operators.skew import hot_keys, parts_of
 
 
 def _slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -56,11 +56,11 @@ def consecutive_pairs(rows: DataFrame, key: str, order: str) -> DataFrame:
         later = F.lead("earlier").over(Window.partitionBy(key).orderBy(order))
         return part.select(key, "earlier", later.alias("later")).where("later IS NOT NULL")
 
-    hot = hot_keys(rows, [key])
-    if hot is None:
+    hot = hot_keys(rows, key)
+    if not hot:
         return by_window(packed)
-    marked = with_parts(packed, hot)
-    numbered = number_rows(marked.where("_parts > 1"), [key, order], "_number")
+    is_hot = parts_of(key, hot) > 1
+    numbered = number_rows(packed.where(is_hot), [key, order], "_number")
     following = numbered.selectExpr("_number - 1 AS _number", f"{key} AS _next_key", "earlier AS later")
     neighbours = numbered.join(following, "_number").where(f"{key} <=> _next_key")
-    return by_window(marked.where("_parts = 1")).unionByName(neighbours.select(key, "earlier", "later"))
+    return by_window(packed.where(~is_hot)).unionByName(neighbours.select(key, "earlier", "later"))

@@ -53,7 +53,7 @@ def silhouettes(predictions: DataFrame, points: DataFrame) -> DataFrame:
     """Each prediction's silhouette within its run, on the current points scaled to unit deviation."""
     points = materialize(points.select("code", *FEATURES))
     members = materialize(by_code(predictions, scaling.scale(points, scaling.fit(points))))
-    return silhouette.of_groupings(members, "run_id", "code", FEATURES)
+    return silhouette.of_runs(members)
 
 
 def of_successful_runs(predictions: DataFrame, runs: DataFrame) -> DataFrame:

@@ -7,8 +7,10 @@ rows that need a model are joined with that row.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nutriq.functions.geometry import gap_between, nearest_of, scaled_by
+from nutriq.cluster import materialize
+from nutriq.functions.geometry import fields_of, scaled_point, squared_distance
 from nutriq.model import Model, Scaler
+from nutriq.operators import nearest
 from nutriq.operators.ordering import number_rows
 from nutriq.operators.predictions import by_code
 from nutriq.operators.run_log import with_model_path
@@ -23,7 +25,14 @@ def of_runs(runs: DataFrame, centres: DataFrame, scalers: DataFrame) -> DataFram
     with_centres = skew_join(named, centres.groupBy("model_path").agg(ordered), "model_path", spread_by="run_id")
     divisors = scalers.select("scaler_path", F.struct(*FEATURES).alias("divisors"))
     complete = skew_join(with_centres, divisors, "scaler_path", spread_by="run_id", profile=named)
-    return complete.select("run_id", "centres", "divisors")
+    return materialize(complete.select("run_id", "centres", "divisors"))
+
+
+def _scored_by_own_model(rows: DataFrame, models: DataFrame) -> DataFrame:
+    """Add the `nearest_id` to rows that have features and carry the `centres` and `divisors` of one of `models`."""
+    point = scaled_point(fields_of("divisors"))
+    most = nearest.longest(models, "centres")
+    return nearest.among_own(rows.withColumns(point), "centres", most, lambda c: squared_distance(point, fields_of(c)))
 
 
 def latest_per_k(models: DataFrame) -> dict[int, Model]:
@@ -39,31 +48,19 @@ def rescoring_changes(predictions: DataFrame, points: DataFrame, models: DataFra
     """Per run: how many of its predictions its own model can score again, and how many then change."""
     located = by_code(predictions, points.select("code", *FEATURES))
     paired = skew_join(located, models, "run_id", spread_by="code", profile=predictions)
-    # One row per centre, reduced again within the task, runs as generated code; `nearest_of` would be interpreted.
-    listed = paired.withColumn("point", scaled_by("divisors")).withColumn("centre", F.explode("centres"))
-    gaps = listed.withColumn("gap", F.expr(gap_between("point", "centre")))
-    sides = gaps.groupBy("run_id", "code", "cluster_id").agg(
-        F.expr("min(if(centre.cluster_id = cluster_id, gap, NULL)) AS own"),
-        F.expr("min(if(centre.cluster_id < cluster_id, gap, NULL)) AS lower_ids"),
-        F.expr("min(if(centre.cluster_id > cluster_id, gap, NULL)) AS higher_ids"),
-    )
-    return sides.groupBy("run_id").agg(
-        F.expr("count(*) AS rescored_count"),
-        F.expr("count_if(own IS NULL OR lower_ids <= own OR higher_ids < own) AS changed_count"),
-    )
+    changed = F.count_if(F.col("nearest_id") != F.col("cluster_id")).alias("changed_count")
+    return _scored_by_own_model(paired, models).groupBy("run_id").agg(F.count("*").alias("rescored_count"), changed)
 
 
 def link_to_previous(models: DataFrame) -> DataFrame:
     """Every centre in nutrition units, with the cluster that the model trained just before would give it."""
     numbered = number_rows(models, ["run_id"], "position")
-    previous = numbered.selectExpr(
-        "position + 1 AS position", "run_id AS previous_run_id", "centres AS old_centres", "divisors AS old_divisors"
-    )
-    listed = numbered.join(previous, "position", "left").withColumn("own", F.explode("centres"))
-    unscaled = listed.selectExpr("*", "own.cluster_id", *[f"own.{f} * divisors.{f} AS {f}" for f in FEATURES])
-    match = nearest_of("point", "old_centres").alias("previous_cluster_id")
-    placed = unscaled.withColumn("point", scaled_by("old_divisors"))
-    return placed.select("run_id", "cluster_id", *FEATURES, "previous_run_id", match)
+    own = numbered.withColumnsRenamed({"centres": "own_centres", "divisors": "own_divisors"})
+    previous = numbered.selectExpr("position + 1 AS position", "run_id AS previous_run_id", "centres", "divisors")
+    listed = own.join(previous, "position", "left").withColumn("own", F.explode("own_centres"))
+    unscaled = listed.selectExpr("*", "own.cluster_id", *[f"own.{f} * own_divisors.{f} AS {f}" for f in FEATURES])
+    matched = _scored_by_own_model(unscaled, models)
+    return matched.selectExpr("run_id", "cluster_id", *FEATURES, "previous_run_id", "nearest_id AS previous_cluster_id")
 
 
 def audit(runs: DataFrame, centres: DataFrame, scalers: DataFrame) -> DataFrame:

@@ -7,10 +7,10 @@ and no Python, on tables and on streams alike.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from nutriq.functions.geometry import literal, squared_distance
+from nutriq.functions.geometry import literal, scaled_point, squared_distance
 from nutriq.functions.rules import all_finite
 from nutriq.model import Model
-from nutriq.operators.scaling import scaled_features
+from nutriq.operators import nearest
 
 
 def assign(rows: DataFrame, model: Model) -> DataFrame:
@@ -18,16 +18,12 @@ def assign(rows: DataFrame, model: Model) -> DataFrame:
 
     Features are found by name. Both new columns are null for a row whose features are not all finite.
     """
-    # Coordinates that cannot be null spare the generated code a null check in each of its many terms.
-    coordinates = {f"_x{i}": F.expr(f"coalesce({value}, 0D)") for i, value in enumerate(scaled_features(model.scaler))}
-    gaps = ", ".join(squared_distance(coordinates, map(literal, centre)) for centre in model.centres)
-    measured = rows.withColumns(coordinates).withColumn("_gaps", F.when(all_finite(), F.expr(f"array({gaps})")))
-    ids = ", ".join(map(str, model.cluster_ids))
-    return measured.selectExpr(
-        "*",
-        f"get(array({ids}), int(array_position(_gaps, array_min(_gaps))) - 1) AS cluster_id",
-        "sqrt(array_min(_gaps)) AS distance",
-    ).drop(*coordinates, "_gaps")
+    point = scaled_point(map(literal, model.scaler.divisors))
+    gaps = [squared_distance(point, map(literal, centre)) for centre in model.centres]
+    placed = nearest.among(rows.withColumns(point), gaps, f"array({', '.join(map(str, model.cluster_ids))})")
+    finite = all_finite()
+    found = {"cluster_id": F.when(finite, F.col("nearest_id")), "distance": F.when(finite, F.sqrt("nearest_gap"))}
+    return placed.withColumns(found).drop(*point, "nearest_id", "nearest_gap")
 
 
 def exemplars(scored: DataFrame, per_cluster: int) -> DataFrame:
@@ -38,8 +34,9 @@ def exemplars(scored: DataFrame, per_cluster: int) -> DataFrame:
 
 def outliers(scored: DataFrame, deviations: float = 3.0) -> DataFrame:
     """The points farther from their centre than its cluster's mean distance plus so many standard deviations."""
-    threshold = F.avg("distance") + deviations * F.stddev_samp("distance")
-    # One row per centre of the model. A cluster whose distances are all equal has no threshold.
-    limits = scored.groupBy("cluster_id").agg(F.when(F.min("distance") < F.max("distance"), threshold).alias("threshold"))
+    # A cluster whose distances are all equal has no threshold.
+    threshold = F.when(F.min("distance") < F.max("distance"), F.avg("distance") + deviations * F.stddev("distance"))
+    # One row per centre of the model, so it is safe to broadcast.
+    limits = scored.groupBy("cluster_id").agg(threshold.alias("threshold"))
     flagged = scored.join(F.broadcast(limits), "cluster_id").where("distance > threshold")
     return flagged.select("code", "cluster_id", "distance", "threshold")

@@ -4,17 +4,18 @@ A point's mean squared distance to a cluster equals its squared distance to the
 variance. One aggregation summarises the clusters, and each point is then compared with the summaries alone.
 """
 
-from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nutriq.cluster import materialize
 from nutriq.functions import blocks
-from nutriq.functions.geometry import squared_distance
+from nutriq.functions.geometry import fields_of, squared_distance
+from nutriq.operators import nearest
 from nutriq.operators.skew import skew_join
+from nutriq.schema import FEATURES
 
 # About the most cluster summaries that `of_vectors` ships to its tasks at once. More take several passes.
 CLUSTERS_PER_PASS = 1000
@@ -27,30 +28,35 @@ _SILHOUETTE = """CASE WHEN between IS NULL THEN NULL
     WHEN within != between THEN (between - within) / greatest(within, between) ELSE 0D END AS silhouette"""
 
 
-def of_groupings(members: DataFrame, grouping: str, point: str, coordinates: Sequence[str]) -> DataFrame:
-    """Each point's `silhouette` and `nearest_other` cluster in any number of groupings, each judged on its own.
+def _mean_gap(cluster: str) -> str:
+    """SQL for the row's mean squared distance to all points of a summarised cluster."""
+    return f"({squared_distance(FEATURES, fields_of(cluster))} + {cluster}.variance)"
 
-    `members` has one row per grouping and point, with a `cluster_id` and a few coordinate columns, and is scanned
-    several times. Both results are null in a grouping with a single cluster.
+
+def of_runs(members: DataFrame) -> DataFrame:
+    """Each prediction's `silhouette` and `nearest_other` cluster, with every run judged on its own.
+
+    `members` holds predictions with their scaled features, and is scanned several times. Both results are null in
+    a run with a single cluster.
     """
-    means = [f"mean_{column}" for column in coordinates]
-    clusters = members.groupBy(grouping, F.col("cluster_id").alias("other")).agg(
-        F.expr("count(*) AS size"),
-        F.expr(" + ".join(map(_VARIANCE.format, coordinates)) + " AS variance"),
-        *[F.expr(f"{_MEAN.format(column)} AS {mean}") for column, mean in zip(coordinates, means)],
-    )
-    ranked = clusters.withColumn("rank", F.row_number().over(Window.partitionBy(grouping).orderBy("other")))
-    gaps = skew_join(members, materialize(ranked), grouping, spread_by=point).withColumn(
-        "gap", F.expr(f"{squared_distance(coordinates, means)} + variance")
+    summaries = members.groupBy("run_id", "cluster_id").agg(
+        F.count("*").alias("size"),
+        F.expr(" + ".join(map(_VARIANCE.format, FEATURES))).alias("variance"),
+        *[F.expr(_MEAN.format(feature)).alias(feature) for feature in FEATURES],
     )
-    # A point's rows lie side by side, so they are reduced to one again before anything is shuffled. Gaps are nudged
-    # by their cluster's rank, which sends those that are equal up to rounding to the smallest id without a sort.
-    sides = gaps.groupBy(grouping, point, "cluster_id").agg(
-        F.expr("min(if(other = cluster_id AND size > 1, gap * size / (size - 1), NULL)) AS within"),
-        F.expr("min(if(other != cluster_id, gap, NULL)) AS between"),
-        F.expr("min_by(other, if(other != cluster_id, (gap + 1e-300) * (1 + rank * 1e-13), NULL)) AS nearest_other"),
+    # One element per cluster label, however many products the run has.
+    ordered = F.sort_array(F.collect_list(F.struct("cluster_id", "size", "variance", *FEATURES))).alias("clusters")
+    runs = materialize(summaries.groupBy("run_id").agg(ordered))
+    compared = nearest.among_own(
+        skew_join(members, runs, "run_id", spread_by="code"),
+        "clusters",
+        nearest.longest(runs, "clusters"),
+        lambda cluster: f"if({cluster}.cluster_id != cluster_id, {_mean_gap(cluster)}, NULL)",
     )
-    return sides.selectExpr(grouping, point, "cluster_id", _SILHOUETTE, "nearest_other")
+    own = F.expr("element_at(clusters, int(array_position(clusters.cluster_id, cluster_id)))")
+    within = f"try_divide({_mean_gap('own')} * own.size, own.size - 1) AS within"
+    sides = compared.withColumn("own", own).selectExpr("*", within, "nearest_gap AS between")
+    return sides.selectExpr("run_id", "code", "cluster_id", _SILHOUETTE, "nearest_id AS nearest_other")
 
 
 def of_vectors(members: DataFrame) -> DataFrame:

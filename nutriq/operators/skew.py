@@ -6,12 +6,12 @@ salted explicitly. Which keys count as hot only steers the layout; it never chan
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Hashable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nutriq.cluster import shuffle_partitions, small_frame
+from nutriq.cluster import shuffle_partitions
 from nutriq.errors import Refused
 from nutriq.schema import DEFAULT_SEED
 
@@ -19,75 +19,71 @@ from nutriq.schema import DEFAULT_SEED
 HOT_KEY_MIN_ROWS = 20_000
 # The share of rows that is counted to estimate key frequencies.
 PROBE_FRACTION = 0.002
+# Parts land in tasks by their hash. With this many per task, the tasks come out about even.
+PARTS_PER_TASK = 16
 
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The keys that would fill more than half a shuffle partition, with the `_parts` to split each into.
+def hot_keys(rows: DataFrame, key: str) -> dict[Hashable, int]:
+    """The values of `key` that would fill over half a shuffle partition, with the number of parts to split each into.
 
-    Returns None if there are none. There are at most twice as many as shuffle partitions, whatever the data's
-    size, so the result is safe to broadcast.
+    There are fewer than twice as many as shuffle partitions, whatever the data's size. Null can be one of them.
     """
-    spark = rows.sparkSession
-    slots = 2 * shuffle_partitions(spark)
-    probe = rows.select(*keys).sample(PROBE_FRACTION, DEFAULT_SEED)
-    counts = probe.groupingSets([keys, []], *keys).agg(F.grouping_id().alias("_total"), F.count("*").alias("_rows"))
-    largest = counts.where(f"_rows >= {HOT_KEY_MIN_ROWS * PROBE_FRACTION}").orderBy(F.desc("_total"), F.desc("_rows"))
-    found = largest.take(slots + 1)
-    split = [(*row[: len(keys)], math.ceil(slots * row["_rows"] / found[0]["_rows"])) for row in found[1:]]
-    hot = [row for row in split if row[-1] > 1]
-    return small_frame(spark, hot, probe.withColumn("_parts", F.lit(0)).schema) if hot else None
+    tasks = shuffle_partitions(rows.sparkSession)
+    probe = rows.select(key).sample(PROBE_FRACTION, DEFAULT_SEED)
+    counts = probe.rollup(key).agg(F.count("*").alias("size"), F.grouping_id().alias("is_total"))
+    large = counts.where(F.col("size") >= HOT_KEY_MIN_ROWS * PROBE_FRACTION)
+    found = large.orderBy(F.desc("is_total"), F.desc("size")).take(1 + 2 * tasks)
+    loads = {row[key]: tasks * row.size / found[0].size for row in found[1:]}
+    return {value: 2 ** math.ceil(math.log2(PARTS_PER_TASK * load)) for value, load in loads.items() if load > 0.5}
 
 
-def with_parts(rows: DataFrame, hot: DataFrame) -> DataFrame:
-    """Add `_parts` to every row: its key's entry in the result of `hot_keys`, or 1."""
-    keys = hot.columns[:-1]
-    renamed = [f"_hot_{key}" for key in keys]
-    same_key = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in zip(keys, renamed)))
-    joined = rows.join(F.broadcast(hot.toDF(*renamed, "_parts")), same_key, "left")
-    return joined.selectExpr(*rows.columns, "coalesce(_parts, 1) AS _parts")
+def parts_of(key: str, hot: Mapping[Hashable, int]) -> Column:
+    """The number of parts that `hot_keys` gave a row's key, or 1.
 
-
-def _salted(rows: DataFrame, hot: DataFrame, name: str, salt: Column) -> DataFrame:
-    return with_parts(rows, hot).select(*rows.columns, salt.alias(name))
+    The numbers are powers of two, so a few set lookups cover any number of hot keys.
+    """
+    parts = F.when(F.isnull(key), hot.get(None, 1))
+    for count in sorted(set(hot.values())):
+        parts = parts.when(F.col(key).isin([value for value in hot if hot[value] == count]), count)
+    return parts.otherwise(1)
 
 
-def _split(spread: DataFrame, copied: DataFrame, hot: DataFrame, by: str, salt: str) -> tuple[DataFrame, DataFrame]:
-    """Deal the hot rows of `spread` out over their key's parts, and give each part the matching `copied` rows."""
+def _split(spread: DataFrame, copied: DataFrame, parts: Column, by: str, salt: str) -> tuple[DataFrame, DataFrame]:
+    """Deal the rows of `spread` out over their key's parts, and give each part the matching `copied` rows."""
     return (
-        _salted(spread, hot, salt, F.expr(f"int(pmod(xxhash64({by}), _parts))")),
-        _salted(copied, hot, salt, F.expr("explode(sequence(0, _parts - 1))")),
+        spread.withColumn(salt, F.pmod(F.xxhash64(by), parts).cast("int")),
+        copied.withColumn(salt, F.explode(F.sequence(F.lit(0), parts - 1))),
     )
 
 
 def skew_join(
     rows: DataFrame,
     lookup: DataFrame,
-    on: str | Sequence[str],
+    key: str,
     how: str = "inner",
     *,
     spread_by: str,
     spread_lookup_by: str | None = None,
     profile: DataFrame | None = None,
 ) -> DataFrame:
-    """The result of `rows.join(lookup, on, how)`, with the hot keys of `rows` spread over many tasks.
+    """The result of `rows.join(lookup, key, how)`, with the hot keys of `rows` spread over many tasks.
 
     `spread_by` names a column that tells the rows of one key apart. The salt is its hash, so a task that is run
     again sends each row to the same place. If the lookup can have hot keys too, name such a column of it in
     `spread_lookup_by` (inner joins only). `profile` is a cheaper frame with the key distribution of `rows`, such as
-    the table that they come from. Whether the lookup is small enough to broadcast is left to Spark.
+    the table that they come from. Whether the lookup is small enough to broadcast is left to Spark's size check.
     """
     if how not in _JOIN_TYPES or (spread_lookup_by and how != "inner"):
         raise Refused(f"salting would change the result of a {how} join")
-    keys = [on] if isinstance(on, str) else list(on)
+    hot_in_rows = hot_keys(rows if profile is None else profile, key)
+    hot_in_lookup = hot_keys(lookup, key) if spread_lookup_by else {}
     salts = []
-    if (hot := hot_keys(rows if profile is None else profile, keys)) is not None:
-        rows, salted_lookup = _split(rows, lookup, hot, spread_by, "_salt")
+    if hot_in_rows:
+        rows, lookup = _split(rows, lookup, parts_of(key, hot_in_rows), spread_by, "_salt")
         salts.append("_salt")
-    else:
-        salted_lookup = lookup
-    if spread_lookup_by and (hot := hot_keys(lookup, keys)) is not None:
-        salted_lookup, rows = _split(salted_lookup, rows, hot, spread_lookup_by, "_lookup_salt")
+    if hot_in_lookup:
+        lookup, rows = _split(lookup, rows, parts_of(key, hot_in_lookup), spread_lookup_by, "_lookup_salt")
         salts.append("_lookup_salt")
-    return rows.join(salted_lookup, keys + salts, how).drop(*salts)
+    return rows.join(lookup, [key, *salts], how).drop(*salts)

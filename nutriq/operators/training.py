@@ -42,6 +42,14 @@ def fit(points: DataFrame, k: int, seed: int = DEFAULT_SEED, scaler: Scaler | No
     return Model.of(scaler, centres)
 
 
+def describe(points: DataFrame, model: Model) -> Candidate:
+    """The number of points and the squared error of each of a model's clusters, from one pass."""
+    clusters = assign(points, model).groupBy("cluster_id").agg(F.count("*"), F.sum(F.pow("distance", 2)))
+    found = {cluster_id: (size, error) for cluster_id, size, error in clusters.collect()}
+    sizes, errors = zip(*[found.get(cluster_id, (0, 0.0)) for cluster_id in model.cluster_ids])
+    return Candidate(model, Quality(list(sizes), list(errors)))
+
+
 def sweep(points: DataFrame, ks: Sequence[int] = range(K_MIN, K_MAX), seed: int = DEFAULT_SEED) -> dict[int, Candidate]:
     """Fit the scaler, then fit and score a model for every k."""
     if not ks or min(ks) < 2:

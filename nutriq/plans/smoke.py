@@ -8,15 +8,21 @@ from nutriq.sources import files
 RANGE_END = 10_000_000
 
 
+def _checksums(rows: DataFrame, name: str) -> DataFrame:
+    # The hash skips nulls, so where they stand has to be hashed as well.
+    return rows.select("row_id", F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)).alias(name))
+
+
+def changed_rows(sent: DataFrame, received: DataFrame) -> DataFrame:
+    """The row ids that are on one side only or whose rows differ. Only ids and checksums are shuffled."""
+    compared = _checksums(sent, "sent").join(_checksums(received, "received"), "row_id", "full")
+    return compared.where("NOT sent <=> received").select("row_id")
+
+
 def check_cluster(staged: DataFrame, path: str) -> DataFrame:
     """One row: a distributed sum, and the size of `staged` as read back from `path` with the rows that changed."""
     restored = files.overwrite(staged, path)
-    compared = staged.select("row_id", F.struct("*").alias("sent")).join(
-        restored.select("row_id", F.struct("*").alias("received")), "row_id", "full"
-    )
-    counts = compared.selectExpr(
-        "count(received) AS row_count",
-        "count(DISTINCT received.code) AS distinct_codes",
-        "count_if(NOT sent <=> received) AS changed_rows",
-    )
-    return counts.select(staged.sparkSession.range(RANGE_END).agg(F.sum("id")).scalar().alias("range_sum"), "*")
+    sizes = restored.selectExpr("count(*) AS row_count", "count(DISTINCT code) AS distinct_codes")
+    range_sum = staged.sparkSession.range(RANGE_END).agg(F.sum("id"))
+    changes = changed_rows(staged, restored).agg(F.count("*"))
+    return sizes.select(range_sum.scalar().alias("range_sum"), "*", changes.scalar().alias("changed_rows"))

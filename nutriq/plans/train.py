@@ -9,7 +9,7 @@ from nutriq.cluster import materialize
 from nutriq.errors import Refused
 from nutriq.functions.rules import all_finite
 from nutriq.model import Model
-from nutriq.operators import features, kmeans, sampling, scaling, scoring, training
+from nutriq.operators import features, kmeans, sampling, scoring, training
 from nutriq.operators.training import K_MAX, K_MIN, Candidate
 from nutriq.plans.tracking import Run, logged_run
 from nutriq.schema import DEFAULT_SEED, FEATURES
@@ -84,9 +84,8 @@ def _best_model(
 def segment(warehouse: Warehouse, k: int, name: str, seed: int = DEFAULT_SEED) -> Candidate:
     """Fit exactly `k` clusters on the feature table and save them as `name`. Describes the model as reloaded."""
     points = materialize(features.points(warehouse.read("product_features")).select(*FEATURES))
-    model = models.load_model(warehouse, *models.save_model(warehouse, training.fit(points, k, seed), name))
-    with kmeans.packed(scaling.with_vector(points, model.scaler)) as blocks:
-        return Candidate(model, kmeans.measure(blocks, model.centres))
+    paths = models.save_model(warehouse, training.fit(points, k, seed), name)
+    return training.describe(points, models.load_model(warehouse, *paths))
 
 
 def refine(warehouse: Warehouse, model: Model, name: str) -> Candidate:

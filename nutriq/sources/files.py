@@ -7,8 +7,6 @@ from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nutriq.cluster import shared_folder
-
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -34,9 +32,9 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in entries)
 
 
-def work_folder(spark: SparkSession) -> str:
-    """Create a fresh folder on shared storage. It lasts until the application ends."""
-    path = f"{shared_folder(spark)}/work-{uuid.uuid4().hex}"
+def temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Create a folder with a new, random name in `parent`. It is removed when the application ends."""
+    path = f"{parent}/nutriq-{uuid.uuid4().hex}"
     system, location = _locate(spark, path)
     system.mkdirs(location)
     system.deleteOnExit(location)

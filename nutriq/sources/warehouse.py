@@ -15,6 +15,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from nutriq.cluster import work_folder
 from nutriq.errors import NotFound
 from nutriq.schema import TABLES
 from nutriq.sources import files
@@ -37,7 +38,7 @@ class Warehouse:
 
     def sandbox(self) -> Warehouse:
         """A scratch warehouse that reads through to this one and keeps all changes to itself."""
-        return Warehouse(self.spark, files.work_folder(self.spark), self)
+        return Warehouse(self.spark, work_folder(self.spark), self)
 
     def path(self, name: str) -> str:
         """Resolve a path against the root. Absolute paths and URIs stay as they are."""
