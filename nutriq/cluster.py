@@ -52,10 +52,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return files.overwrite(rows, f"{work_folder(rows.sparkSession)}/rows")
 
 
-def on_all_cores(scanned: DataFrame) -> DataFrame:
-    """Deal out a table that is costly to parse if it is stored in fewer pieces than the cluster has cores."""
-    cores = scanned.sparkSession.sparkContext.defaultParallelism
-    return scanned.repartition(cores) if scanned.rdd.getNumPartitions() <= cores // 2 else scanned
+def broadcast_limit(spark: SparkSession) -> int:
+    """The size in bytes up to which the session broadcasts a side of a join; negative if it never does."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark assumes for `rows` when it plans a join. Nothing is computed."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:

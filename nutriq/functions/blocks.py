@@ -56,7 +56,13 @@ def squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
 def nearest(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each point's nearest centre, the first on ties, and its squared distance to it."""
     distances = squared_distances(points, centres)
-    return distances.argmin(axis=0), distances.min(axis=0)
+    least = distances.min(axis=0)
+    # Counting the centres before the first match is several times faster than `argmin` along this axis.
+    labels, searching = np.zeros(len(least), np.min_scalar_type(len(centres))), np.ones(len(least), bool)
+    for row in distances[:-1]:
+        searching &= row != least
+        labels += searching
+    return labels.astype(np.intp), least
 
 
 def label(centres: np.ndarray, batches: Batches) -> Batches:

@@ -11,35 +11,34 @@ from pyspark.sql import functions as F
 _STANDARD_SYNTAX = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def _seal(text: Column) -> Column:
-    return F.xxhash64(text).cast("string")
+def parse(text: Column | str, schema: str) -> Column:
+    """Read standard JSON under a schema. Names are case-sensitive, and a field of the wrong type becomes null.
 
+    The exception is `string`, which takes any value as its text; use `variant` and `as_string` to be strict.
+    """
+    return F.from_json(text, schema, _STANDARD_SYNTAX)
 
-def _sealed(text: Column) -> Column:
-    """`[text, checksum]`. A parser finds the checksum in second place only if the text is exactly one value."""
-    return F.concat(F.lit("["), text, F.lit(","), _seal(text), F.lit("]"))
 
-
-def is_object_or_array(text: Column) -> Column:
-    """The whole text is one well-formed JSON object or array."""
-    parts = F.from_json(_sealed(text), "array<string>", _STANDARD_SYNTAX)
-    return F.get(parts, 1).eqNullSafe(_seal(text)) & text.rlike(r"^\s*[\[{]")
+def _is_one_value(text: Column) -> Column:
+    # A parser finds the checksum second in `[text, checksum]` only if the text is exactly one value.
+    checksum = F.xxhash64(text).cast("string")
+    parts = parse(F.concat(F.lit("["), text, F.lit(","), checksum, F.lit("]")), "array<string>")
+    return F.get(parts, 1).eqNullSafe(checksum)
 
 
-def parse_object(text: Column) -> Column:
-    """The text as a variant if it is one well-formed JSON object without repeated keys, else null."""
+def is_object(text: Column) -> Column:
+    """The whole text is one well-formed JSON object. False for null."""
+    return _is_one_value(text) & text.rlike(r"^\s*\{")
 
-    def unseal(parts: Column) -> Column:
-        intact = F.try_variant_get(parts, "$[1]", "string") == _seal(text)
-        return F.when(intact & text.rlike(r"^\s*\{"), field(parts, "$[0]"))
 
-    # Binding the parsed value to a lambda variable keeps it from being parsed once per use.
-    return F.transform(F.array(F.try_parse_json(_sealed(text))), unseal)[0]
+def is_object_or_array(text: Column) -> Column:
+    """The whole text is one well-formed JSON object or array. False for null."""
+    return _is_one_value(text) & text.rlike(r"^\s*[\[{]")
 
 
 def top_level(text: Column, name: str) -> Column:
     """One top-level field of a JSON object as a variant. The other fields are skipped, not built."""
-    return F.from_json(text, f"{name} variant")[name]
+    return parse(text, f"{name} variant")[name]
 
 
 def field(value: Column, path: str) -> Column:

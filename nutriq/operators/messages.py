@@ -4,25 +4,27 @@ A message body is `{"status": "ok", "data": {"featureCols": [...], "rowCount": n
 `{"status": "error", "error": text}`.
 """
 
-import json
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nutriq.errors import Refused
-from nutriq.functions.json_values import as_list, as_number, as_string, field, parse_object
+from nutriq.functions.json_values import as_string, is_object, parse
+from nutriq.functions.reuse import computed_once
 from nutriq.functions.rules import finite_or_null, first_match
 from nutriq.operators.ordering import number_rows
-from nutriq.schema import FEATURES
+from nutriq.schema import FEATURE_FIELDS, FEATURES
 
 _KEEP_NULLS = {"ignoreNullFields": "false"}
 
+_ENVELOPE = "status string, error variant, data struct<featureCols array<string>, rowCount double, rows array<string>>"
+_ROW = f"code variant, {FEATURE_FIELDS}"
+
 _ENVELOPE_FAULTS = {
-    "unreadable": "document IS NULL",
+    "unreadable": "NOT readable",
     "error": "NOT status <=> 'ok'",
-    "empty": "coalesce(array_size(rows), 0) = 0",
-    "wrong_columns": f"NOT to_json(feature_cols) <=> '{json.dumps(FEATURES, separators=(',', ':'))}'",
-    "miscounted": "NOT row_count <=> array_size(rows)",
+    "empty": "coalesce(array_size(data.rows), 0) = 0",
+    "wrong_columns": f"NOT data.featureCols <=> array{FEATURES}",
+    "miscounted": "NOT data.rowCount <=> array_size(data.rows)",
 }
 
 
@@ -51,30 +53,27 @@ def encode(features: DataFrame, rows_per_message: int) -> DataFrame:
 
 
 def _opened(messages: DataFrame) -> DataFrame:
-    # Filters are not pushed below a generator, so a body is parsed once however often it is looked into.
-    parsed = messages.select("*", F.explode(F.array(parse_object(F.col("body")))).alias("document"))
-    document = F.col("document")
-    return parsed.withColumns(
-        {
-            "status": as_string(field(document, "$.status")),
-            "error": as_string(field(document, "$.error")),
-            "feature_cols": field(document, "$.data.featureCols"),
-            "row_count": as_number(field(document, "$.data.rowCount")),
-            "rows": as_list(field(document, "$.data.rows")),
-        }
-    )
+    """Add whether the body is `readable`, and its `status`, `error` and `data`. Each of `data.rows` is still text."""
+    body = F.col("body")
+    parsed = computed_once(is_object(body).alias("readable"), parse(body, _ENVELOPE).alias("envelope"))
+    return messages.select("*", parsed).select(*messages.columns, "readable", "envelope.*")
 
 
 def decode(messages: DataFrame) -> DataFrame:
     """One typed row per list element of every readable `ok` message. A field of the wrong type becomes null."""
-    accepted = _opened(messages).where("status = 'ok'")
-    elements = accepted.select("message_id", F.posexplode("rows").alias("row_no", "element"))
-    element = F.col("element")
-    values = [as_number(field(element, f"$.{feature}")).alias(feature) for feature in FEATURES]
-    return elements.select("message_id", "row_no", as_string(field(element, "$.code")).alias("code"), *values)
+    # An element that is a string loses its quotes in `data.rows`, and could then pass for an object. That takes
+    # escapes, so only bodies with a backslash need the slower reading that keeps the quotes.
+    quoted = F.transform(parse("body", "data struct<rows array<variant>>").data.rows, lambda row: F.to_json(row))
+    texts = F.when(F.col("body").contains("\\"), quoted).otherwise(F.col("data.rows"))
+    accepted = _opened(messages).where("readable AND status = 'ok'")
+    elements = accepted.select("message_id", F.posexplode(texts).alias("row_no", "text"))
+    typed = elements.select("message_id", "row_no", computed_once(parse("text", _ROW).alias("row")))
+    code = as_string(F.col("row.code")).alias("code")
+    return typed.select("message_id", "row_no", code, *[f"row.{feature}" for feature in FEATURES])
 
 
 def with_verdicts(messages: DataFrame) -> DataFrame:
     """Add the envelope's first fault, or `ok`, as `verdict`, and the `error_text` that an error message carries."""
     judged = _opened(messages).withColumn("verdict", F.coalesce(first_match(_ENVELOPE_FAULTS), F.lit("ok")))
-    return judged.selectExpr(*messages.columns, "verdict", "if(verdict = 'error', error, NULL) AS error_text")
+    error_text = F.when(F.col("verdict") == "error", as_string(F.col("error")))
+    return judged.select(*messages.columns, "verdict", error_text.alias("error_text"))

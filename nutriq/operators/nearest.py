@@ -1,7 +1,7 @@
-"""Finding each row's nearest centre in a plain projection, without exploding, shuffling or leaving the JVM.
+"""Finding each row's nearest centre without multiplying rows, shuffling or leaving the JVM.
 
-Both functions add the centre's `nearest_id` and the `nearest_gap` to it. Null gaps are skipped, the first centre
-wins a tie, and a row without any gap gets nulls.
+`among` and `among_own` add the centre's `nearest_id` and the `nearest_gap` to it. Null gaps are skipped, the first
+centre wins a tie, and a row without any gap gets nulls.
 """
 
 from collections.abc import Callable, Sequence
@@ -9,8 +9,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nutriq.functions.reuse import computed_once
+
 # Up to this many centres per row are written out as generated code. More are left to a slower, interpreted loop.
-MAX_WRITTEN_OUT = 64
+MAX_WRITTEN_OUT = 48
 
 
 def among(rows: DataFrame, gaps: Sequence[str], ids: str) -> DataFrame:
@@ -39,6 +41,5 @@ def longest(rows: DataFrame, array: str) -> int:
 
 
 def _pick(measured: DataFrame, ids: str) -> DataFrame:
-    place = F.expr("int(array_position(_gaps, _least)) - 1")
-    found = {"nearest_id": F.get(F.expr(ids), place), "nearest_gap": F.get("_gaps", place)}
-    return measured.withColumns(found).drop("_gaps", "_least")
+    nearest_id = F.expr(f"get({ids}, int(array_position(_gaps, _least)) - 1) AS nearest_id")
+    return measured.select("*", computed_once(nearest_id, F.expr("_least AS nearest_gap"))).drop("_gaps", "_least")

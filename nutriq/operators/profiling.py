@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from nutriq.cluster import shuffle_partitions, small_frame
 from nutriq.functions.cells import malformed, number
+from nutriq.functions.reuse import computed_once
 from nutriq.functions.rules import finite_or_null
 from nutriq.schema import FEATURES
 from nutriq.sources.export import EXPORT_COLUMNS, cell_count, is_record, with_cells
@@ -81,7 +82,7 @@ def faulty_lines(lines: DataFrame) -> DataFrame:
         .when(F.col("cell_count") > len(EXPORT_COLUMNS), "long")
         .when(malformed(*FEATURES), "bad_number")
     )
-    return records.select(*lines.columns, reason.alias("reason")).where("reason IS NOT NULL")
+    return records.select(*lines.columns, computed_once(reason.alias("reason"))).where("reason IS NOT NULL")
 
 
 def cell_profile(lines: DataFrame) -> DataFrame:

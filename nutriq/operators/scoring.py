@@ -7,10 +7,20 @@ and no Python, on tables and on streams alike.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from nutriq.functions.geometry import literal, scaled_point, squared_distance
+from nutriq.functions.geometry import fields_of, literal, scaled_point, squared_distance
 from nutriq.functions.rules import all_finite
 from nutriq.model import Model
 from nutriq.operators import nearest
+from nutriq.schema import FEATURE_FIELDS
+
+
+def _with_nearest(rows: DataFrame, point: list[str], model: Model) -> DataFrame:
+    if len(model.centres) <= nearest.MAX_WRITTEN_OUT:
+        gaps = [squared_distance(point, map(literal, centre)) for centre in model.centres]
+        return nearest.among(rows, gaps, f"array({', '.join(map(str, model.cluster_ids))})")
+    structs = (f"({no}, {', '.join(map(literal, centre))})" for no, centre in zip(model.cluster_ids, model.centres))
+    centres = f"CAST(array({', '.join(structs)}) AS array<struct<cluster_id int, {FEATURE_FIELDS}>>)"
+    return nearest.among_own(rows, centres, len(model.centres), lambda c: squared_distance(point, fields_of(c)))
 
 
 def assign(rows: DataFrame, model: Model) -> DataFrame:
@@ -19,8 +29,7 @@ def assign(rows: DataFrame, model: Model) -> DataFrame:
     Features are found by name. Both new columns are null for a row whose features are not all finite.
     """
     point = scaled_point(map(literal, model.scaler.divisors))
-    gaps = [squared_distance(point, map(literal, centre)) for centre in model.centres]
-    placed = nearest.among(rows.withColumns(point), gaps, f"array({', '.join(map(str, model.cluster_ids))})")
+    placed = _with_nearest(rows.withColumns(point), list(point), model)
     finite = all_finite()
     found = {"cluster_id": F.when(finite, F.col("nearest_id")), "distance": F.when(finite, F.sqrt("nearest_gap"))}
     return placed.withColumns(found).drop(*point, "nearest_id", "nearest_gap")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from nutriq.cluster import materialize
 from nutriq.functions import blocks
 from nutriq.functions.geometry import fields_of, squared_distance
+from nutriq.functions.reuse import computed_once
 from nutriq.operators import nearest
 from nutriq.operators.skew import skew_join
 from nutriq.schema import FEATURES
@@ -56,7 +57,8 @@ def of_runs(members: DataFrame) -> DataFrame:
     own = F.expr("element_at(clusters, int(array_position(clusters.cluster_id, cluster_id)))")
     within = f"try_divide({_mean_gap('own')} * own.size, own.size - 1) AS within"
     sides = compared.withColumn("own", own).selectExpr("*", within, "nearest_gap AS between")
-    return sides.selectExpr("run_id", "code", "cluster_id", _SILHOUETTE, "nearest_id AS nearest_other")
+    scores = sides.selectExpr("run_id", "code", "cluster_id", _SILHOUETTE, "nearest_id AS nearest_other")
+    return scores.select("run_id", "code", "cluster_id", computed_once("silhouette", "nearest_other"))
 
 
 def of_vectors(members: DataFrame) -> DataFrame:

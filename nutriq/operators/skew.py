@@ -11,7 +11,7 @@ from collections.abc import Hashable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nutriq.cluster import shuffle_partitions
+from nutriq.cluster import broadcast_limit, estimated_bytes, shuffle_partitions
 from nutriq.errors import Refused
 from nutriq.schema import DEFAULT_SEED
 
@@ -26,17 +26,17 @@ _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
 
 def hot_keys(rows: DataFrame, key: str) -> dict[Hashable, int]:
-    """The values of `key` that would fill over half a shuffle partition, with the number of parts to split each into.
+    """The values of `key` that would fill over a quarter of a shuffle partition, and how many parts each needs.
 
-    There are fewer than twice as many as shuffle partitions, whatever the data's size. Null can be one of them.
+    There are at most four per shuffle partition, whatever the data's size. Null can be one of them.
     """
     tasks = shuffle_partitions(rows.sparkSession)
     probe = rows.select(key).sample(PROBE_FRACTION, DEFAULT_SEED)
     counts = probe.rollup(key).agg(F.count("*").alias("size"), F.grouping_id().alias("is_total"))
     large = counts.where(F.col("size") >= HOT_KEY_MIN_ROWS * PROBE_FRACTION)
-    found = large.orderBy(F.desc("is_total"), F.desc("size")).take(1 + 2 * tasks)
+    found = large.orderBy(F.desc("is_total"), F.desc("size")).take(1 + 4 * tasks)
     loads = {row[key]: tasks * row.size / found[0].size for row in found[1:]}
-    return {value: 2 ** math.ceil(math.log2(PARTS_PER_TASK * load)) for value, load in loads.items() if load > 0.5}
+    return {value: 2 ** math.ceil(math.log2(PARTS_PER_TASK * load)) for value, load in loads.items() if load > 0.25}
 
 
 def parts_of(key: str, hot: Mapping[Hashable, int]) -> Column:
@@ -73,10 +73,17 @@ def skew_join(
     `spread_by` names a column that tells the rows of one key apart. The salt is its hash, so a task that is run
     again sends each row to the same place. If the lookup can have hot keys too, name such a column of it in
     `spread_lookup_by` (inner joins only). `profile` is a cheaper frame with the key distribution of `rows`, such as
-    the table that they come from. Whether the lookup is small enough to broadcast is left to Spark's size check.
+    the table that they come from.
+
+    The lookup's size decides how the join runs. Within the session's broadcast limit, `rows` are not shuffled and
+    need no salt. If each task's share is within that limit, it is hashed, which saves sorting `rows`. Beyond that,
+    both sides are sorted and merged, spilling as needed.
     """
     if how not in _JOIN_TYPES or (spread_lookup_by and how != "inner"):
         raise Refused(f"salting would change the result of a {how} join")
+    size, limit = estimated_bytes(lookup), broadcast_limit(rows.sparkSession)
+    if size <= limit:
+        return rows.join(lookup, key, how)
     hot_in_rows = hot_keys(rows if profile is None else profile, key)
     hot_in_lookup = hot_keys(lookup, key) if spread_lookup_by else {}
     salts = []
@@ -86,4 +93,6 @@ def skew_join(
     if hot_in_lookup:
         lookup, rows = _split(lookup, rows, parts_of(key, hot_in_lookup), spread_lookup_by, "_lookup_salt")
         salts.append("_lookup_salt")
+    if size <= limit * shuffle_partitions(rows.sparkSession):
+        lookup = lookup.hint("shuffle_hash")
     return rows.join(lookup, [key, *salts], how).drop(*salts)

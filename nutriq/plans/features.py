@@ -35,8 +35,7 @@ def publish(staged: DataFrame, table: Table) -> DataFrame:
 def upsert(staged: DataFrame, table: Table) -> DataFrame:
     """Merge each code's newest good staged row into the feature table. Returns its rows with their `action`."""
     merged = features.merge(table.read(), materialize(cleaning.newest_good_rows(staged)))
-    table.replace(merged)
-    return merged
+    return table.replace(merged, notes=["action"])
 
 
 def serve(feature_rows: DataFrame, path: str, limit: int | None = None) -> DataFrame:

@@ -84,13 +84,14 @@ def predict(
     and a few example rows go to the log and to a report. The other options are those of `train`.
     """
     store = store or FolderRunStore(warehouse)
-    if products is not None:
+    published = products is None
+    if not published:
         _require_columns(products, "code", *FEATURES)
     trained = choose_model(warehouse, train_run_id, store)
     with _scoring_run(store, trained, tags, resume) as run:
-        usable = features.points(warehouse.read("product_features")) if products is None else products.where(all_finite())
+        usable = features.points(warehouse.read("product_features")) if published else products.where(all_finite())
         points = materialize(usable.select("code", *FEATURES))
-        run.save_predictions(scoring.assign(points, trained.model))
+        run.save_predictions(scoring.assign(points, trained.model), deduplicated=published)
         saved = store.predictions_of(run.id).join(points, "code")
         exported = files.overwrite(saved.select("code", "cluster_id", *FEATURES), output_path)
         _report(warehouse, run.id, exported)
@@ -117,7 +118,7 @@ def score_new(warehouse: Warehouse, store: RunStore | None = None) -> Scoring:
     if scored.isEmpty():
         return Scoring(None, trained.run_id, scored)
     with _scoring_run(store, trained) as run:
-        run.save_predictions(scored)
+        run.save_predictions(scored, deduplicated=True)
         run.outcome["best_k"] = len(trained.model.centres)
     return Scoring(run.id, trained.run_id, scored)
 

@@ -54,8 +54,8 @@ def replace_runs(warehouse: Warehouse, incoming: DataFrame) -> DataFrame:
     table = warehouse.table("stored_predictions")
     winners = materialize(batches.newest_sound(incoming, warehouse.read("model_runs")))
     kept = predictions.by_run(table.read(), winners, "left_anti")
-    edition = table.replace(kept.unionByName(batches.entries(incoming.join(winners, "batch_id", "left_semi"))))
-    return predictions.by_run(edition, winners, "left")
+    resubmitted = batches.entries(incoming.join(winners, "batch_id", "left_semi"), "batch_id")
+    return table.replace(kept.unionByName(resubmitted, allowMissingColumns=True), notes=["batch_id"])
 
 
 def export(saved: DataFrame, features: DataFrame, output_path: str, run_id: int | None = None) -> DataFrame:

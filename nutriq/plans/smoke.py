@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from nutriq.sources import files
 
 RANGE_END = 10_000_000
+# How many generated rows make the round trip on a cluster that has no data yet.
+PROBE_ROWS = 100_000
 
 
 def _checksums(rows: DataFrame, name: str) -> DataFrame:

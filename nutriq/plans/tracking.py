@@ -22,10 +22,10 @@ class Run:
     resumed: bool
     outcome: dict = field(default_factory=dict)
 
-    def save_predictions(self, scored: DataFrame) -> None:
+    def save_predictions(self, scored: DataFrame, deduplicated: bool) -> None:
         """Save the run's predictions and note their number. A resumed run keeps those it saved before."""
         try:
-            self.outcome["rows_in"] = self.store.save_predictions(self.id, scored)
+            self.outcome["rows_in"] = self.store.save_predictions(self.id, scored, deduplicated)
         except AlreadySaved:
             if not self.resumed:
                 raise

@@ -48,7 +48,7 @@ def train(
     with logged_run(store, "train", SCALER_FOLDER, params, resume) as run:
         points = materialize(features.points(warehouse.read("product_features")).drop("product_id"))
         model, silhouettes = _best_model(warehouse, run, points, range(k_min, k_max), seed)
-        run.save_predictions(scoring.assign(points, model))
+        run.save_predictions(scoring.assign(points, model), deduplicated=True)
 
         best_k = kmeans.best_k(silhouettes)
         model_path, scaler_path = models.artifact_paths(f"run_{run.id}")

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from nutriq.operators import features, messages
 from nutriq.plans import features as jobs
 from nutriq.plans import predict
-from nutriq.queries.common import ALL_FINITE, LATEST, each, empty_without_input, scored_sql
+from nutriq.queries.guards import empty_without_input
+from nutriq.queries.sql_parts import ALL_FINITE, LATEST, each, scored_sql
 from nutriq.schema import FEATURES
 from nutriq.sources.warehouse import Warehouse
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nutriq.operators import profiling
 from nutriq.plans import ingest
-from nutriq.queries.common import RECORDS, for_features
+from nutriq.queries.sql_parts import RECORDS, for_features
 from nutriq.sources.warehouse import Warehouse
 
 

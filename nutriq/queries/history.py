@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nutriq.operators import features, predictions
 from nutriq.plans import predictions as jobs
-from nutriq.queries.common import COLUMNS, POINTS, TRAININGS, each
+from nutriq.queries.sql_parts import COLUMNS, POINTS, TRAININGS, each
 from nutriq.sources.warehouse import Warehouse
 
 _SIZES = """sizes AS (

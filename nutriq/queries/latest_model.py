@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from nutriq.cluster import materialize
 from nutriq.operators import features, scaling, scoring
 from nutriq.plans import predict
-from nutriq.queries.common import COLUMNS, LATEST, POINTS, empty_without_input, for_features, scored_sql
+from nutriq.queries.guards import empty_without_input
+from nutriq.queries.sql_parts import COLUMNS, LATEST, POINTS, for_features, scored_sql
 from nutriq.schema import FEATURE_FIELDS
 from nutriq.sources import models
 from nutriq.sources.warehouse import Warehouse

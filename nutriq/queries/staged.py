@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nutriq.operators import cleaning, profiling
 from nutriq.plans import features, smoke
-from nutriq.queries.common import CLEAN, COLUMNS, FIRSTS, STEPS, VALID_CODE, VALUE_FAULT, each, for_features
+from nutriq.queries.sql_parts import CLEAN, COLUMNS, FIRSTS, STEPS, VALID_CODE, VALUE_FAULT, each, for_features
 from nutriq.sources.warehouse import Warehouse
 
 

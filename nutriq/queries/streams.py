@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from nutriq.plans.predict import choose_model
-from nutriq.queries.common import (
+from nutriq.queries.guards import empty_without_input
+from nutriq.queries.sql_parts import (
     ALL_FINITE,
     COLUMNS,
     GOOD_ROW,
@@ -12,7 +13,6 @@ from nutriq.queries.common import (
     REQUESTS,
     VALID_CODE,
     VALUE_FAULT,
-    empty_without_input,
     for_features,
     scored_sql,
 )

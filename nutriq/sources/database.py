@@ -20,6 +20,8 @@ from nutriq.cluster import is_local
 from nutriq.errors import Refused
 
 ROWS_PER_BATCH = 10_000
+URL_SETTING = "spark.nutriq.jdbc.url"
+LOGIN_SETTINGS = ("spark.nutriq.jdbc.user", "spark.nutriq.jdbc.password")
 
 # Column types by JDBC subprotocol. Lengths are doubled where a database counts UTF-16 units, not code points.
 _TYPES = {
@@ -59,15 +61,15 @@ class Database:
 
     @classmethod
     def from_session(cls, spark: SparkSession) -> Database:
-        """The database named by the settings `spark.nutriq.jdbc.url`, `.user` and `.password`, else `embedded`."""
-        url, user, password = (spark.conf.get(f"spark.nutriq.jdbc.{key}", None) for key in ("url", "user", "password"))
+        """The database that the session's `URL_SETTING` and `LOGIN_SETTINGS` name, else an `embedded` one."""
+        url, user, password = (spark.conf.get(setting, None) for setting in (URL_SETTING, *LOGIN_SETTINGS))
         return cls(spark, url, user, password) if url else cls.embedded(spark)
 
     @classmethod
     def embedded(cls, spark: SparkSession) -> Database:
         """A new in-memory Derby database. Only this process sees it, so it serves local sessions alone."""
         if not is_local(spark):
-            raise Refused("executors cannot reach an embedded database; set spark.nutriq.jdbc.url")
+            raise Refused(f"executors cannot reach an embedded database; set {URL_SETTING}")
         system = spark._jvm.java.lang.System
         if system.getProperty("derby.stream.error.file") is None:
             system.setProperty("derby.stream.error.file", f"{tempfile.mkdtemp(prefix='nutriq-')}/derby.log")
@@ -139,7 +141,7 @@ class Database:
         """Read a table in parallel ranges of the integer column `split_by`. Filters are run by the database."""
         low, high = bounds or [self.execute(f"SELECT {end}({split_by}) FROM {table}") or 0 for end in ("MIN", "MAX")]
         reader = self.spark.read.format("jdbc").options(**self._options(table), preferTimestampNTZ=True)
-        rows = reader.options(partitionColumn=split_by, lowerBound=low, upperBound=high, fetchsize=ROWS_PER_BATCH).load()
+        rows = reader.load(partitionColumn=split_by, lowerBound=low, upperBound=high, fetchsize=ROWS_PER_BATCH)
         return rows.toDF(*map(str.lower, rows.columns))
 
     def _options(self, table: str) -> dict:

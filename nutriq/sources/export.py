@@ -102,8 +102,9 @@ def is_record() -> Column:
 
 def cell_count() -> Column:
     """The number of cells in `line`. Tabs inside a quoted cell do not separate."""
-    unquoted = F.regexp_replace("line", r'(?<![^\t])"[^"]*+"?', "")
-    return F.regexp_count(unquoted, F.lit("\t")) + 1
+    line = F.col("line")
+    unquoted = F.when(line.contains('"'), F.regexp_replace(line, r'"(?<![^\t]")[^"]*+"?', "")).otherwise(line)
+    return F.octet_length(unquoted) - F.octet_length(F.replace(unquoted, F.lit("\t"))) + 1
 
 
 def with_cells(lines: DataFrame) -> DataFrame:

@@ -92,13 +92,16 @@ class RunStore(ABC):
         }
         self._update(run_id, outcome | _settings(params, scaler_path))
 
-    def save_predictions(self, run_id: int, scored: DataFrame) -> int:
-        """Store the `code` and `cluster_id` of `scored` as the run's predictions, and return their number."""
+    def save_predictions(self, run_id: int, scored: DataFrame, deduplicated: bool = False) -> int:
+        """Store the `code` and `cluster_id` of `scored` as the run's predictions, and return their number.
+
+        Looking for repeated codes takes a shuffle, which is skipped for rows already `deduplicated` by code.
+        """
         if not self.knows(run_id):
             raise NotFound(f"there is no run {run_id}")
         rows = scored.select(F.lit(run_id).cast("bigint").alias("run_id"), "code", F.col("cluster_id").cast("int"))
         storable = F.when(valid_code() & F.col("cluster_id").isNotNull(), F.col("code"))
-        counts = rows.agg(F.count("*"), F.count_distinct(storable))
+        counts = rows.agg(F.count("*"), F.count(storable) if deduplicated else F.count_distinct(storable))
         (total, sound), unsaved = concurrently(rows.sparkSession, counts.first, self.predictions_of(run_id).isEmpty)
         if total == 0:
             raise NoRows("there are no predictions to save")

@@ -7,9 +7,9 @@ Nothing is ever deleted. A table has one writer at a time.
 
 from __future__ import annotations
 
+import dataclasses
 import re
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,7 +33,7 @@ def check_label(label: str) -> str:
     return label
 
 
-@dataclass(frozen=True)
+@dataclasses.dataclass(frozen=True)
 class Table:
     """The table in the folder `path`.
 
@@ -79,9 +79,13 @@ class Table:
         part = next((part for part in self._parts() if part["label"] == label and self._succeeded(part)), None)
         return self._scan(part) if part else None
 
-    def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
-        """Make `rows` the whole table, and return them as stored."""
-        return self._write(rows, "replace", label)
+    def replace(self, rows: DataFrame, label: str | None = None, notes: Sequence[str] = ()) -> DataFrame:
+        """Make `rows` the whole table, and return them as stored.
+
+        `notes` names further columns to store and return, such as where each row came from. `read` leaves them out.
+        """
+        fields = [*self._declared(), *(rows.schema.toNullable()[name] for name in notes)]
+        return dataclasses.replace(self, schema=StructType(fields))._write(rows, "replace", label)
 
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add `rows` to a table without a key, and return them as stored."""
@@ -95,15 +99,21 @@ class Table:
             raise Refused(f"{self.path} has no key to upsert by")
         self._write(rows, "upsert", None)
         if len(self._current()[1]) >= UPSERTS_PER_EDITION:
-            self.replace(self.read())
+            self.compact()
+
+    def compact(self) -> None:
+        """Fold all appends or upserts into one new edition, which is quicker to open and to read."""
+        self.replace(self.read())
+
+    def _declared(self) -> StructType:
+        return StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema.toNullable()
 
     def _write(self, rows: DataFrame, mode: str, label: str | None) -> DataFrame:
         if label and (earlier := self.written_as(label)) is not None:
             return earlier
         number = 1 + max((int(part["number"]) for part in self._parts()), default=0)
         part = _PART.fullmatch(f"{number:09d}-{mode}" + (f"-{check_label(label)}" if label else ""))
-        declared = StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema.toNullable()
-        writer = rows.to(declared).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer = rows.to(self._declared()).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(f"{self.path}/{part.string}")
         return self._scan(part)
 

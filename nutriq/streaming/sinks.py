@@ -1,13 +1,21 @@
 """Starting streams so that they can be stopped and resumed without losing or doubling anything."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from nutriq.cluster import is_local
 from nutriq.sources.table import Table
 
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_ROCKSDB = {
+    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -31,6 +39,22 @@ class StreamJob:
             query.stop()
 
 
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """On a cluster, have new streams keep their state in RocksDB unless the session has chosen a store.
+
+    The state has a row per product or run, and Spark's default store holds all of it on the executors' heaps.
+    """
+    unset = [] if is_local(spark) else [key for key in _ROCKSDB if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, _ROCKSDB[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 def _start(writer: DataStreamWriter, folder: str, name: str, every: str | None) -> StreamingQuery:
     """Run a batch `every` interval, such as "1 minute", or without one work off what has arrived and end."""
     timed = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
@@ -58,7 +82,8 @@ def for_each_batch(
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         handle(batch, f"{stream_id}-{number}")
 
-    return _start(rows.writeStream.outputMode(mode).foreachBatch(labelled), folder, name, every)
+    with _state_on_disk(rows.sparkSession):
+        return _start(rows.writeStream.outputMode(mode).foreachBatch(labelled), folder, name, every)
 
 
 def upsert_into_table(totals: DataFrame, key: Sequence[str], folder: str, name: str, every: str | None) -> StreamJob:
