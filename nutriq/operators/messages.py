@@ -18,6 +18,7 @@ _KEEP_NULLS = {"ignoreNullFields": "false"}
 
 _ENVELOPE = "status string, error variant, data struct<featureCols array<string>, rowCount double, rows array<string>>"
 _ROW = f"code variant, {FEATURE_FIELDS}"
+_ESCAPED_QUOTE_OR_BACKSLASH = r'\\(?:"|u0022|\\)'
 
 _ENVELOPE_FAULTS = {
     "unreadable": "NOT readable",
@@ -59,14 +60,20 @@ def _opened(messages: DataFrame) -> DataFrame:
     return messages.select("*", parsed).select(*messages.columns, "readable", "envelope.*")
 
 
+def _element_texts() -> Column:
+    """`data.rows`, with null for any element that is a string holding the text of an object.
+
+    Such a string needs escaped quotes. Once those are blanked out of the body, only real objects still have quotes.
+    """
+    blanked = parse(F.regexp_replace("body", _ESCAPED_QUOTE_OR_BACKSLASH, "_"), _ENVELOPE).data.rows
+    real = F.zip_with("data.rows", blanked, lambda text, plain: F.when(plain.contains('"'), text))
+    return F.when(F.col("body").contains("\\"), real).otherwise(F.col("data.rows"))
+
+
 def decode(messages: DataFrame) -> DataFrame:
     """One typed row per list element of every readable `ok` message. A field of the wrong type becomes null."""
-    # An element that is a string loses its quotes in `data.rows`, and could then pass for an object. That takes
-    # escapes, so only bodies with a backslash need the slower reading that keeps the quotes.
-    quoted = F.transform(parse("body", "data struct<rows array<variant>>").data.rows, lambda row: F.to_json(row))
-    texts = F.when(F.col("body").contains("\\"), quoted).otherwise(F.col("data.rows"))
     accepted = _opened(messages).where("readable AND status = 'ok'")
-    elements = accepted.select("message_id", F.posexplode(texts).alias("row_no", "text"))
+    elements = accepted.select("message_id", F.posexplode(_element_texts()).alias("row_no", "text"))
     typed = elements.select("message_id", "row_no", computed_once(parse("text", _ROW).alias("row")))
     code = as_string(F.col("row.code")).alias("code")
     return typed.select("message_id", "row_no", code, *[f"row.{feature}" for feature in FEATURES])

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nutriq.errors import AlreadySaved
+from nutriq.functions.rules import finite_or_null
 from nutriq.schema import STATUSES
 from nutriq.sources.database import Database
 from nutriq.sources.run_store import RunStore
@@ -69,7 +70,8 @@ class DatabaseRunStore(RunStore):
 
     def register(self, runs: DataFrame) -> int:
         """Add runs that bring their own ids, skipping ids that are taken. Returns the number added."""
-        return self._publish(runs, "model_runs")
+        # SQL databases have no NaN or infinity.
+        return self._publish(runs.withColumn("best_silhouette", finite_or_null("best_silhouette")), "model_runs")
 
     def adopt_archive(self) -> int:
         """Mark the archive's runs, which must be registered, as saved. Their rows are not copied."""

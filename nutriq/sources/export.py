@@ -37,6 +37,8 @@ _NEEDED = ("code", *FEATURES)
 _DIALECT = {"sep": "\t", "mode": "PERMISSIVE", "maxColumns": "200000"}
 # Without enforceSchema, Spark checks each file's header against the declared columns and fails on a mismatch.
 _FILE_OPTIONS = {**_DIALECT, "header": "true", "enforceSchema": "false"}
+# Spark reports the name as part of a URI, where a plus sign stands for itself.
+_OWN_FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"
 
 
 def _header_names(columns: Sequence[str]) -> dict[str, str]:
@@ -92,7 +94,7 @@ def stream_export(
     """
     schema = _text_schema([*columns, "file_name"] if in_parts else columns)
     cells = spark.readStream.options(**_FILE_OPTIONS, maxFilesPerTrigger=files_per_batch).schema(schema).csv(inbox)
-    return _typed(cells, columns, False, "file_name" if in_parts else "_metadata.file_name")
+    return _typed(cells, columns, False, "file_name" if in_parts else _OWN_FILE_NAME)
 
 
 def is_record() -> Column:

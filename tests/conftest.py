@@ -3,7 +3,6 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
-from nutriq.operators import skew
 from nutriq.sources.warehouse import Warehouse
 
 pytest.register_assert_rewrite("tests.support")
@@ -14,6 +13,8 @@ def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.driver.memory", "4g")
+        # Tiny tables never repay the JVM's optimising compiler.
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", "8")
@@ -35,16 +36,3 @@ def data_dir():
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
-
-
-@pytest.fixture
-def as_on_a_cluster(spark, monkeypatch):
-    """Make a few rows take the paths of many: hot keys are salted, nothing is broadcast and partitions stay apart."""
-    monkeypatch.setattr(skew, "HOT_KEY_MIN_ROWS", 2)
-    monkeypatch.setattr(skew, "PROBE_FRACTION", 1.0)
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    yield
-    for key in settings:
-        spark.conf.unset(key)

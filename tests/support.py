@@ -1,15 +1,21 @@
 """Building small tables and comparing results."""
 
 import math
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from nutriq.operators import skew
 from nutriq.schema import FEATURES, TABLES
+from nutriq.sources.export import HEADER
 
 NAN, INF = math.nan, math.inf
 
@@ -22,6 +28,23 @@ def product(code, **changes):
     return row | {_SHORT_NAMES.get(name, name): value for name, value in changes.items()}
 
 
+def three_food_groups(size=8):
+    """Feature rows with codes `a0`, `a1`, ..., `b0`, ...; each letter is a tight group far from the others."""
+    groups = {
+        "a": {"energy": 40.0, "carbs": 8.0, "salt": 0.0},
+        "b": {"fat": 40.0, "saturated": 20.0},
+        "c": {"sugars": 25.0, "proteins": 35.0},
+    }
+    rows = [product(f"{name}{no}", **values) for name, values in groups.items() for no in range(size)]
+    return numbered("product_id", [row | {"fat_100g": row["fat_100g"] + no % size / 50} for no, row in enumerate(rows)])
+
+
+def export_line(code, energy=200, fat=10, saturated=2, carbs=30, sugars=5, proteins=8, salt=1, name="oat bar"):
+    """A line of an export with the standard layout."""
+    cells = (code, name, "brand", "snacks", 1700000000, "oats", energy, fat, saturated, carbs, sugars, 3, proteins, salt)
+    return "\t".join(map(str, cells))
+
+
 def numbered(column, rows, start=1):
     return [{column: number} | row for number, row in enumerate(rows, start)]
 
@@ -40,12 +63,61 @@ def write_parquet(path, table, rows):
     pq.write_table(arrow_table(table, rows), path)
 
 
+def write_export(path, *lines, header=HEADER):
+    Path(path).parent.mkdir(parents=True, exist_ok=True)
+    Path(path).write_text("\n".join([header, *lines]) + "\n", encoding="utf-8")
+    return str(path)
+
+
 def deliver(folder, **tables):
     """Put tables into a warehouse folder as delivered Parquet files."""
     for name, rows in tables.items():
         write_parquet(f"{folder}/{name}.parquet", name, rows)
 
 
+@contextmanager
+def settings(spark, values):
+    """Set some of the session's otherwise unset options for the length of a block."""
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in values:
+            spark.conf.unset(key)
+
+
+@contextmanager
+def as_at_scale(spark):
+    """Make a few rows take the paths of many: hot keys are salted, nothing is broadcast and partitions stay apart."""
+    apart = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, apart), patch.multiple(skew, HOT_KEY_MIN_ROWS=2, PROBE_FRACTION=1.0):
+        yield
+
+
+class Stop(BaseException):
+    """Stands in for the end of a process: no `except Exception` gets to clean up."""
+
+
+@contextmanager
+def interrupted(owner, name, calls_before=0, error=Stop):
+    """Expect the block to end with `error`, raised in place of a call of `owner.name` after some have gone through."""
+    original, calls = getattr(owner, name), count()
+
+    def failing(*arguments, **options):
+        if next(calls) == calls_before:
+            raise error
+        return original(*arguments, **options)
+
+    with patch.object(owner, name, failing), pytest.raises(error):
+        yield
+
+
+def column(rows, name):
+    """The sorted values of one column of a DataFrame."""
+    return sorted(row[0] for row in rows.select(name).collect())
+
+
 def run_sql(statement, data_dir):
     """The column names and rows that DuckDB gives for a statement over a folder of tables."""
     with duckdb.connect() as connection:
@@ -75,12 +147,6 @@ def assert_same_rows(actual, expected):
     assert len(actual) == len(expected)
 
 
-def assert_matches_sql(result, statement, data_dir):
-    columns, expected = run_sql(statement, data_dir)
-    assert result.columns == columns
-    assert_same_rows(result.collect(), expected)
-
-
 def plan_of(result):
     """The physical plan as text."""
     return result._jdf.queryExecution().executedPlan().toString()
