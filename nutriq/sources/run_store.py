@@ -120,6 +120,8 @@ class FolderRunStore(RunStore):
         self._runs = warehouse.table("model_runs")
         self._predictions = warehouse.table("stored_predictions")
         self._seen: dict[int, dict] = {}
+        # The predictions of the runs opened or saved here, which can be found without searching the whole table.
+        self._own: dict[int, DataFrame] = {}
 
     def runs(self) -> DataFrame:
         return self._runs.read()
@@ -127,6 +129,9 @@ class FolderRunStore(RunStore):
     def predictions(self) -> DataFrame:
         return self._predictions.read()
 
+    def predictions_of(self, run_id: int) -> DataFrame:
+        return self._own[run_id] if run_id in self._own else super().predictions_of(run_id)
+
     def knows(self, run_id: int) -> bool:
         if run_id not in self._seen and (row := self.runs().where(F.col("run_id") == run_id).first()):
             self._seen[run_id] = row.asDict()
@@ -135,6 +140,7 @@ class FolderRunStore(RunStore):
     def _insert(self, run: dict) -> int:
         run_id = (self.runs().agg(F.max("run_id")).first()[0] or 0) + 1
         self._write({"run_id": run_id} | run)
+        self._own[run_id] = small_frame(self._predictions.spark, [], self._predictions.schema)
         return run_id
 
     def _update(self, run_id: int, changes: dict) -> None:
@@ -146,4 +152,4 @@ class FolderRunStore(RunStore):
         self._seen[run["run_id"]] = run
 
     def _append(self, run_id: int, rows: DataFrame) -> None:
-        self._predictions.append(rows)
+        self._own[run_id] = self._predictions.append(rows)
