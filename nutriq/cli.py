@@ -20,6 +20,7 @@ from nutriq.sources.database import URL_SETTING, Database
 from nutriq.sources.database_run_store import DatabaseRunStore
 from nutriq.sources.run_store import FolderRunStore, RunStore
 from nutriq.sources.warehouse import Warehouse
+from nutriq.streaming import launch
 
 EXIT_REFUSED = 2
 EXPORT_PATH = "exports/predictions"
@@ -86,6 +87,23 @@ def _delete_expired(warehouse: Warehouse, options: Namespace) -> dict:
     return {"remaining_runs": warehouse.read("model_runs").count()}
 
 
+def _apply_requests(warehouse: Warehouse, options: Namespace) -> dict:
+    """Merge the pending start and finish requests into the warehouse's run log."""
+    return {"runs": runs.apply_requests(warehouse, warehouse.read("run_requests"), options.name).count()}
+
+
+def _save_batches(warehouse: Warehouse, options: Namespace) -> dict:
+    """Add the acceptable pending batches to the warehouse's predictions, and quarantine the others."""
+    verdicts = predictions.save_batches(warehouse, warehouse.read("prediction_batches"), options.name)
+    return dict(verdicts.groupBy("verdict").count().collect())
+
+
+def _stream(warehouse: Warehouse, options: Namespace) -> dict:
+    """Work off the files arriving in a folder, carrying on from where the same stream last stopped."""
+    job = launch.start(warehouse, options.name, options.inbox, options.every, _store(warehouse))
+    return {"folder": launch.folder_of(warehouse, options.name), "rows": job.wait().count()}
+
+
 def _smoke(warehouse: Warehouse, _: Namespace) -> dict:
     """Check that a new cluster computes, and that its shared storage gives back what it took. Needs no data."""
     rows = warehouse.spark.range(smoke.PROBE_ROWS).selectExpr("id AS row_id", "string(id) AS code")
@@ -119,6 +137,8 @@ def _parser() -> ArgumentParser:
     source.add_argument("--memory-mb", type=int, default=Budget.memory_mb, help="the memory that training will have")
     target = ArgumentParser(add_help=False)
     target.add_argument("--output", default=EXPORT_PATH, help="a folder to overwrite, absolute or in the warehouse")
+    named = ArgumentParser(add_help=False)
+    named.add_argument("--name", required=True, help="such as a date; under the same name, no work is done twice")
     seeded = ArgumentParser(add_help=False)
     seeded.add_argument("--seed", type=int, default=DEFAULT_SEED)
 
@@ -128,12 +148,18 @@ def _parser() -> ArgumentParser:
     training.add_argument("--k-min", type=int, default=K_MIN, help="the smallest k to try")
     training.add_argument("--k-max", type=int, default=K_MAX, help="the first k that is not tried")
     command("predict", _predict, target).add_argument("--run-id", type=int, help="a training run; default: the latest")
-    command("run-all", _run_all, source, target).add_argument("--name", required=True, help="such as the export's date")
+    command("run-all", _run_all, source, target, named)
     command("score-new", _score_new)
     command("export", _export, target).add_argument("--run-id", type=int, help="default: all runs")
     closing = command("close-abandoned", _close_abandoned)
     closing.add_argument("--after-seconds", type=int, default=runs.ABANDONED_AFTER_SECONDS)
     command("delete-expired", _delete_expired).add_argument("--retention-days", type=int, default=runs.RETENTION_DAYS)
+    command("apply-requests", _apply_requests, named)
+    command("save-batches", _save_batches, named)
+    streaming = command("stream", _stream)
+    streaming.add_argument("name", choices=launch.NAMES)
+    streaming.add_argument("--inbox", required=True, help="the folder in which export or Parquet files arrive")
+    streaming.add_argument("--every", help="keep running, with a batch at this interval, such as '1 minute'")
     command("smoke", _smoke)
     querying = command("query", _query)
     querying.add_argument("name", choices=sorted(catalogue()), metavar="name", help="one of: %(choices)s")

@@ -9,7 +9,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nutriq.cluster import materialize
 from nutriq.functions.json_values import is_object_or_array
+from nutriq.operators.predictions import by_run
 from nutriq.schema import COMMANDS, MAX_CODE_LENGTH, MAX_ERROR_LENGTH, MAX_PATH_LENGTH, STATUSES
 
 _LONG_CODE = f"length(code) > {MAX_CODE_LENGTH}"
@@ -59,7 +61,9 @@ def _report(counts: DataFrame) -> DataFrame:
 def pending_predictions(pending: DataFrame, predictions: DataFrame, runs: DataFrame) -> DataFrame:
     """How many `pending` rows would break each constraint if they were added to `predictions` unchecked."""
     per_key = _per_key(pending, ["run_id", "code"], _PREDICTION_CHECKS)
-    joined = per_key.join(predictions.selectExpr("run_id", "code", "true AS stored"), ["run_id", "code"], "left")
+    # Most stored runs have nothing pending, and their rows need not be matched code by code.
+    concerned = by_run(predictions, materialize(pending.select("run_id").distinct()), "left_semi")
+    joined = per_key.join(concerned.selectExpr("run_id", "code", "true AS stored"), ["run_id", "code"], "left")
     return _report(_with_unknown_runs(joined.selectExpr(*per_key.columns, "if(stored, checked, 0) stored_key"), runs))
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nutriq.cluster import materialize
 from nutriq.errors import Refused
 from nutriq.functions.rules import all_finite, complete
 from nutriq.operators.cleaning import first_per_code
@@ -61,10 +62,16 @@ def differences(features: DataFrame, replacement: DataFrame) -> DataFrame:
 
 
 def repeated_codes(features: DataFrame, predictions: DataFrame) -> DataFrame:
-    """The codes with several feature rows, and how many extra rows they put into a join with the predictions."""
+    """The codes with several feature rows, and how many extra rows they put into a join with the predictions.
+
+    Such codes are usually few. They are found first, so that only their rows of either table are aggregated.
+    """
+    repeated = materialize(features.groupBy("code").count().where("count > 1").select("code"))
     disagree = " OR ".join(f"NOT min({f}) <=> max({f}) OR count({f}) NOT IN (0, count(*))" for f in FEATURES)
-    per_code = features.groupBy("code").agg(
+    twins = skew_join(features, repeated, "code", "left_semi", spread_by="product_id").groupBy("code")
+    per_code = twins.agg(
         F.count("*").alias("copies"), F.min("product_id").alias("first_product_id"), F.expr(f"{disagree} conflicting")
     )
-    scored = per_code.where("copies > 1").join(predictions.groupBy("code").count(), "code", "left")
-    return scored.selectExpr(*per_code.columns, "(copies - 1) * coalesce(count, 0) AS surplus_rows")
+    scorings = skew_join(predictions, repeated, "code", "left_semi", spread_by="run_id").groupBy("code").count()
+    counted = per_code.join(scorings, "code", "left")
+    return counted.selectExpr(*per_code.columns, "(copies - 1) * coalesce(count, 0) AS surplus_rows")

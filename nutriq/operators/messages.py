@@ -17,7 +17,6 @@ from nutriq.schema import FEATURE_FIELDS, FEATURES
 _KEEP_NULLS = {"ignoreNullFields": "false"}
 
 _ENVELOPE = "status string, error variant, data struct<featureCols array<string>, rowCount double, rows array<string>>"
-_ROW = f"code variant, {FEATURE_FIELDS}"
 _ESCAPED_QUOTE_OR_BACKSLASH = r'\\(?:"|u0022|\\)'
 
 _ENVELOPE_FAULTS = {
@@ -29,21 +28,22 @@ _ENVELOPE_FAULTS = {
 }
 
 
-def _record() -> Column:
-    # JSON has no NaN or infinity; Spark would write them as strings.
-    return F.struct("code", *map(finite_or_null, FEATURES))
+def _record(rows: DataFrame) -> Column:
+    """The code, the `cluster_id` if the rows have one, and the features. JSON has no NaN or infinity."""
+    labels = [name for name in ("code", "cluster_id") if name in rows.columns]
+    return F.struct(*labels, *map(finite_or_null, FEATURES))
 
 
-def as_records(features: DataFrame) -> DataFrame:
-    """Each feature row as a one-line JSON object in `body`."""
-    return features.select("product_id", "code", F.to_json(_record(), _KEEP_NULLS).alias("body"))
+def as_records(rows: DataFrame) -> DataFrame:
+    """Replace the features of product rows, scored or not, by a one-line JSON object in `body`."""
+    return rows.withColumn("body", F.to_json(_record(rows), _KEEP_NULLS)).drop(*FEATURES)
 
 
 def encode(features: DataFrame, rows_per_message: int) -> DataFrame:
     """All feature rows, in product id order, as numbered messages of at most `rows_per_message` rows."""
     if rows_per_message < 1:
         raise Refused("a message must hold at least one row")
-    numbered = number_rows(features, ["product_id"], "position", start=0).withColumn("record", _record())
+    numbered = number_rows(features, ["product_id"], "position", start=0).withColumn("record", _record(features))
     pages = numbered.groupBy(F.expr(f"position DIV {rows_per_message} + 1 AS message_id")).agg(
         F.expr("int(count(*)) AS row_count"),
         F.expr("sort_array(collect_list(struct(position, record))).record AS rows"),
@@ -70,13 +70,16 @@ def _element_texts() -> Column:
     return F.when(F.col("body").contains("\\"), real).otherwise(F.col("data.rows"))
 
 
-def decode(messages: DataFrame) -> DataFrame:
-    """One typed row per list element of every readable `ok` message. A field of the wrong type becomes null."""
+def decode(messages: DataFrame, scored: bool = False) -> DataFrame:
+    """One typed row per list element of every readable `ok` message, with its `cluster_id` if they are `scored`.
+
+    A field that is absent or of the wrong type becomes null.
+    """
+    schema = f"code variant, cluster_id int, {FEATURE_FIELDS}" if scored else f"code variant, {FEATURE_FIELDS}"
     accepted = _opened(messages).where("readable AND status = 'ok'")
     elements = accepted.select("message_id", F.posexplode(_element_texts()).alias("row_no", "text"))
-    typed = elements.select("message_id", "row_no", computed_once(parse("text", _ROW).alias("row")))
-    code = as_string(F.col("row.code")).alias("code")
-    return typed.select("message_id", "row_no", code, *[f"row.{feature}" for feature in FEATURES])
+    typed = elements.select("message_id", "row_no", computed_once(parse("text", schema).alias("row")))
+    return typed.select("message_id", "row_no", "row.*").withColumn("code", as_string(F.col("code")))
 
 
 def with_verdicts(messages: DataFrame) -> DataFrame:

@@ -46,14 +46,16 @@ def sizes(predictions: DataFrame) -> DataFrame:
 def profiles(predictions: DataFrame, points: DataFrame) -> DataFrame:
     """Each cluster's number of products that still have a point, and their mean features."""
     clusters = by_code(predictions, points).groupBy("run_id", "cluster_id")
-    return clusters.agg(F.count("*").alias("product_count"), *[F.expr(f"avg({f}) AS {f}") for f in FEATURES])
+    # The means share one count, which halves the partial results that are shuffled.
+    means = [F.expr(f"sum({feature}) / count(*) AS {feature}") for feature in FEATURES]
+    return clusters.agg(F.count("*").alias("product_count"), *means)
 
 
-def silhouettes(predictions: DataFrame, points: DataFrame) -> DataFrame:
+def silhouettes(predictions: DataFrame, points: DataFrame, with_codes: bool = True) -> DataFrame:
     """Each prediction's silhouette within its run, on the current points scaled to unit deviation."""
     points = materialize(points.select("code", *FEATURES))
-    members = materialize(by_code(predictions, scaling.scale(points, scaling.fit(points))))
-    return silhouette.of_runs(members)
+    members = by_code(predictions, scaling.scale(points, scaling.fit(points)))
+    return silhouette.of_runs(members, predictions, with_codes)
 
 
 def of_successful_runs(predictions: DataFrame, runs: DataFrame) -> DataFrame:

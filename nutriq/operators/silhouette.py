@@ -10,12 +10,12 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nutriq.cluster import materialize
+from nutriq.cluster import concurrently, materialize
 from nutriq.functions import blocks
 from nutriq.functions.geometry import fields_of, squared_distance
 from nutriq.functions.reuse import computed_once
 from nutriq.operators import nearest
-from nutriq.operators.skew import skew_join
+from nutriq.operators.skew import every_part, hot_keys, one_part, parts_of
 from nutriq.schema import FEATURES
 
 # About the most cluster summaries that `of_vectors` ships to its tasks at once. More take several passes.
@@ -34,31 +34,43 @@ def _mean_gap(cluster: str) -> str:
     return f"({squared_distance(FEATURES, fields_of(cluster))} + {cluster}.variance)"
 
 
-def of_runs(members: DataFrame) -> DataFrame:
+def of_runs(members: DataFrame, profile: DataFrame | None = None, with_codes: bool = True) -> DataFrame:
     """Each prediction's `silhouette` and `nearest_other` cluster, with every run judged on its own.
 
-    `members` holds predictions with their scaled features, and is scanned several times. Both results are null in
-    a run with a single cluster.
+    `members` holds predictions with their scaled features. Both results are null in a run with a single cluster.
+    `profile` is a cheaper frame with the same runs and clusters, such as the prediction table.
+
+    The members are shuffled once, by run, with large runs cut into parts. Both the summaries and the comparison
+    read that one shuffle, provided that they use the same columns: a caller that will not use the codes should
+    therefore leave them out by `with_codes`.
     """
-    summaries = members.groupBy("run_id", "cluster_id").agg(
-        F.count("*").alias("size"),
+    profile = members if profile is None else profile
+    labels = profile.select("cluster_id").distinct()
+    hot_runs, label_count = concurrently(members.sparkSession, partial(hot_keys, profile, "run_id"), labels.count)
+    parts, keys = parts_of("run_id", hot_runs), ["run_id", "code"] if with_codes else ["run_id"]
+    dealt = members.select(*keys, "cluster_id", *FEATURES, one_part(parts, "code").alias("part"))
+    # Spark would infer this filter for the summaries alone, which would give them a shuffle of their own.
+    dealt = dealt.where("run_id IS NOT NULL").repartition("run_id", "part")
+
+    summaries = dealt.groupBy("run_id", "cluster_id").agg(
+        F.count(keys[-1]).alias("size"),
         F.expr(" + ".join(map(_VARIANCE.format, FEATURES))).alias("variance"),
         *[F.expr(_MEAN.format(feature)).alias(feature) for feature in FEATURES],
     )
     # One element per cluster label, however many products the run has.
     ordered = F.sort_array(F.collect_list(F.struct("cluster_id", "size", "variance", *FEATURES))).alias("clusters")
-    runs = materialize(summaries.groupBy("run_id").agg(ordered))
+    runs = summaries.groupBy("run_id").agg(ordered).withColumn("part", every_part(parts))
     compared = nearest.among_own(
-        skew_join(members, runs, "run_id", spread_by="code"),
+        dealt.join(runs, ["run_id", "part"], "left"),
         "clusters",
-        nearest.longest(runs, "clusters"),
+        label_count,
         lambda cluster: f"if({cluster}.cluster_id != cluster_id, {_mean_gap(cluster)}, NULL)",
     )
     own = F.expr("element_at(clusters, int(array_position(clusters.cluster_id, cluster_id)))")
     within = f"try_divide({_mean_gap('own')} * own.size, own.size - 1) AS within"
     sides = compared.withColumn("own", own).selectExpr("*", within, "nearest_gap AS between")
-    scores = sides.selectExpr("run_id", "code", "cluster_id", _SILHOUETTE, "nearest_id AS nearest_other")
-    return scores.select("run_id", "code", "cluster_id", computed_once("silhouette", "nearest_other"))
+    scores = sides.selectExpr(*keys, "cluster_id", _SILHOUETTE, "nearest_id AS nearest_other")
+    return scores.select(*keys, "cluster_id", computed_once("silhouette", "nearest_other"))
 
 
 def of_vectors(members: DataFrame) -> DataFrame:

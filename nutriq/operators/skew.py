@@ -50,12 +50,18 @@ def parts_of(key: str, hot: Mapping[Hashable, int]) -> Column:
     return parts.otherwise(1)
 
 
+def one_part(parts: Column, by: str) -> Column:
+    """Deal a key's rows out over its `parts` by a hash of the column `by`, so that a repeated task deals alike."""
+    return F.pmod(F.xxhash64(by), parts).cast("int")
+
+
+def every_part(parts: Column) -> Column:
+    """Copy a row to each of its key's `parts`."""
+    return F.explode(F.sequence(F.lit(0), parts - 1))
+
+
 def _split(spread: DataFrame, copied: DataFrame, parts: Column, by: str, salt: str) -> tuple[DataFrame, DataFrame]:
-    """Deal the rows of `spread` out over their key's parts, and give each part the matching `copied` rows."""
-    return (
-        spread.withColumn(salt, F.pmod(F.xxhash64(by), parts).cast("int")),
-        copied.withColumn(salt, F.explode(F.sequence(F.lit(0), parts - 1))),
-    )
+    return spread.withColumn(salt, one_part(parts, by)), copied.withColumn(salt, every_part(parts))
 
 
 def skew_join(
@@ -70,10 +76,9 @@ def skew_join(
 ) -> DataFrame:
     """The result of `rows.join(lookup, key, how)`, with the hot keys of `rows` spread over many tasks.
 
-    `spread_by` names a column that tells the rows of one key apart. The salt is its hash, so a task that is run
-    again sends each row to the same place. If the lookup can have hot keys too, name such a column of it in
-    `spread_lookup_by` (inner joins only). `profile` is a cheaper frame with the key distribution of `rows`, such as
-    the table that they come from.
+    `spread_by` names a column that tells the rows of one key apart. If the lookup can have hot keys too, name such
+    a column of it in `spread_lookup_by` (inner joins only). `profile` is a cheaper frame with the key distribution
+    of `rows`, such as the table that they come from.
 
     The lookup's size decides how the join runs. Within the session's broadcast limit, `rows` are not shuffled and
     need no salt. If each task's share is within that limit, it is hashed, which saves sorting `rows`. Beyond that,

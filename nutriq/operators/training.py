@@ -57,7 +57,9 @@ def sweep(points: DataFrame, ks: Sequence[int] = range(K_MIN, K_MAX), seed: int
     scaler = _fit_scaler(points)
     vectors = scaling.with_vector(points, scaler)
     with kmeans.packed(vectors) as blocks:
-        fits = kmeans.refine(blocks, kmeans.sweep_starts(vectors, ks, seed))
+        # Seeding does not use the blocks, so they are packed meanwhile.
+        starts, _ = concurrently(points.sparkSession, partial(kmeans.sweep_starts, vectors, ks, seed), blocks.count)
+        fits = kmeans.refine(blocks, starts)
         qualities = kmeans.evaluate(blocks, [found.centres for found in fits])
     return {
         k: Candidate(Model.of(scaler, found.centres), quality, found.iterations)

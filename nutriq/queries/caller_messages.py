@@ -4,7 +4,7 @@ import json
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nutriq.operators import features, messages
+from nutriq.operators import features, messages, predictions
 from nutriq.plans import features as jobs
 from nutriq.plans import predict
 from nutriq.queries.guards import empty_without_input
@@ -46,6 +46,13 @@ def encode_feature_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.encode(rows, ROWS_PER_MESSAGE)
 
 
+def serve_run_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every saved prediction with its product's current features, as a JSON record for callers."""
+    warehouse = Warehouse(spark, data_dir)
+    scored = predictions.with_features(warehouse.read("stored_predictions"), warehouse.read("product_features"))
+    return messages.as_records(scored)
+
+
 def check_feature_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """A verdict on the envelope of every message. Those that are not `ok` are quarantined."""
     sandbox = Warehouse(spark, data_dir).sandbox()

@@ -16,10 +16,10 @@ _RUN_SCORES = f"{SCALED}, " + silhouettes_sql(f"""
     FROM stored_predictions JOIN scaled USING (code)""")
 
 
-def _run_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def _run_scores(spark: SparkSession, data_dir: str, with_codes: bool) -> DataFrame:
     warehouse = Warehouse(spark, data_dir)
     points = features.points(warehouse.read("product_features"))
-    return predictions.silhouettes(warehouse.read("stored_predictions"), points)
+    return predictions.silhouettes(warehouse.read("stored_predictions"), points, with_codes)
 
 
 def _models_of(warehouse: Warehouse, runs: DataFrame) -> DataFrame:
@@ -28,7 +28,8 @@ def _models_of(warehouse: Warehouse, runs: DataFrame) -> DataFrame:
 
 def run_silhouettes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean silhouette of every run's saved clusters on today's features."""
-    return silhouette.overall(silhouette.per_cluster(_run_scores(spark, data_dir), "run_id"), "run_id")
+    scores = _run_scores(spark, data_dir, with_codes=False)
+    return silhouette.overall(silhouette.per_cluster(scores, "run_id"), "run_id")
 
 
 RUN_SILHOUETTES_SQL = f"""
@@ -40,7 +41,7 @@ FROM scores GROUP BY ALL"""
 
 def misplaced_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run: the products that fit another of its clusters better than their own."""
-    misplaced = _run_scores(spark, data_dir).where(f"silhouette < {MISPLACED_BELOW}")
+    misplaced = _run_scores(spark, data_dir, with_codes=True).where(f"silhouette < {MISPLACED_BELOW}")
     return misplaced.withColumnRenamed("nearest_other", "better_cluster_id")
 
 

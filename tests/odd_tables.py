@@ -21,7 +21,7 @@ MODEL_NUMBERS = range(12)
 _FOODS = [(50, 1, 0.5, 10, 8, 1, 0.1), (520, 32, 18, 55, 45, 6, 0.2), (240, 18, 7, 1, 0.5, 20, 2), (350, 2, 0, 70, 3, 12, 0)]
 # The night on which the tests' time zone skips an hour.
 _NIGHT = datetime(2025, 3, 9, 1, 30)
-_ODD_PARAMS = [None, "{}", "[1]", '{"model_path": null}', '{"model_path": 3}', '{"inner": {"model_path": "m1"}}']
+_ODD_PARAMS = [None, "{}", '[{"model_path": "m1"}]', '{"model_path": null}', '{"model_path": 3}', '{"a": {"model_path": "m1"}}']
 _BROKEN_JSON = ["", "{", "5", '"text"', "{} x", "{}{}", "{'a': 1}", "[1],[2]", "null"]
 
 

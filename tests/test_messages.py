@@ -52,12 +52,16 @@ def test_one_bad_field_or_element_spoils_no_other(spark):
         assert_same_rows(decoded.collect(), [(no, *values) for no, values in enumerate(listed.values())])
 
 
-def test_encoded_messages_are_sound_and_decode_to_the_same_rows(spark):
-    rows = numbered("product_id", [product(code, fat=1 / 3, salt=5e-324) for code in ODD_CODES])
-    features = frame(spark, "product_features", rows)
-    encoded = messages.encode(features, rows_per_message=5)
+@pytest.mark.parametrize("scored", [False, True])
+def test_encoded_messages_are_sound_and_decode_to_the_same_rows(spark, scored):
+    products = numbered("product_id", [product(code, fat=1 / 3, salt=5e-324) for code in ODD_CODES])
+    rows = frame(spark, "product_features", products)
+    if scored:
+        rows = rows.selectExpr("product_id", "code", "length(code) AS cluster_id", *FEATURES)
+    encoded = messages.encode(rows, rows_per_message=5)
+    decoded = sorted(messages.decode(encoded, scored).collect())
     assert column(messages.with_verdicts(encoded), "verdict") == ["ok"] * 3
-    assert [row[2:] for row in sorted(messages.decode(encoded).collect())] == [row[1:] for row in features.collect()]
+    assert [row[2:] for row in decoded] == [row[1:] for row in rows.collect()]
 
 
 def test_faulty_envelopes_are_quarantined_with_their_bodies(spark, tmp_path):

@@ -110,6 +110,11 @@ def test_plan_has_no_cross_join_and_no_row_by_row_python(tables, name):
         assert operator not in tables[name].plan
 
 
+@pytest.mark.parametrize("name", ["run_silhouettes", "misplaced_products"])
+def test_silhouettes_shuffle_the_predictions_by_run_only_once(tables, name):
+    assert "ReusedExchange [run_id" in tables[name].plan
+
+
 @pytest.mark.parametrize("name", QUERIES)
 def test_on_empty_tables(empty_tables, name):
     if name == "train_cluster_model":
@@ -255,6 +260,13 @@ def test_encoded_messages_give_back_the_rows(tables):
     assert all(page["rowCount"] == len(page["rows"]) <= 1000 for page in pages)
 
 
+def test_served_predictions_give_back_the_scored_rows(tables):
+    values = sql_parts.each("if(isfinite({0}), {0}, NULL)")
+    joined = f"SELECT run_id, code, cluster_id, {values} FROM stored_predictions JOIN product_features USING (code)"
+    served = [(row.run_id, *json.loads(row.body).values()) for row in tables["serve_run_predictions"].rows]
+    assert Counter(served) == Counter(tables.sql(joined))
+
+
 def test_delivered_tables_keep_their_constraints(tables):
     for table, _, violations, checked in tables["stored_constraint_report"].rows:
         assert (violations, [(checked,)]) == (0, tables.sql(f"SELECT count(*) FROM {table}"))

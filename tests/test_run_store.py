@@ -12,7 +12,7 @@ from nutriq.sources.database import Database
 from nutriq.sources.database_run_store import DatabaseRunStore
 from nutriq.sources.run_store import FolderRunStore
 from tests.odd_tables import ODD_CODES
-from tests.support import INF, column, frame, product
+from tests.support import INF, column, frame, plan_of, product
 
 
 @pytest.fixture
@@ -117,6 +117,14 @@ def test_reload_replaces_the_rows_and_keeps_the_table(spark, database):
     assert read_database(database, limit=3).count() == 3
 
 
+def test_reads_are_parallel_and_filtered_by_the_database(spark, database):
+    rows = reload_database(frame(spark, "product_features", map(product, ODD_CODES)), database)
+    assert rows.rdd.getNumPartitions() == database.connections
+    assert "*IsNotNull(ENERGY_KCAL_100G)" in plan_of(rows)
+    short = database.read("(SELECT product_id, code FROM product_features WHERE code LIKE '%7') AS q", "product_id")
+    assert column(short, "code") == ["007", "7"]
+
+
 def test_embedded_database_is_refused_on_a_cluster(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(Refused, match="spark.nutriq.jdbc.url"):

@@ -18,6 +18,7 @@ from nutriq.sources.database import URL_SETTING, Database
 from nutriq.sources.database_run_store import DatabaseRunStore
 from nutriq.sources.run_store import RunStore
 from nutriq.sources.warehouse import Warehouse
+from tests.odd_tables import odd_tables
 from tests.support import (
     assert_same_rows,
     column,
@@ -195,6 +196,14 @@ def test_command_line_runs_the_jobs_one_by_one(warehouse, export, capsys):
     assert command_line(capsys, "query", root, "artifact_audit")["rows"] == 0
 
 
+def test_command_line_takes_in_pending_work(warehouse, export, capsys):
+    deliver(warehouse.root, **odd_tables())
+    runs_before = len(logged(warehouse))
+    assert command_line(capsys, "apply-requests", warehouse.root, "--name", "monday")["runs"] > runs_before
+    assert sum(command_line(capsys, "save-batches", warehouse.root, "--name", "monday").values()) == 100
+    assert command_line(capsys, "stream", warehouse.root, "ingest", "--inbox", f"{export}*")["rows"] == 1
+
+
 def test_command_line_logs_to_the_sessions_database(spark, warehouse, export, capsys):
     database = Database.embedded(spark)
     with settings(spark, {URL_SETTING: database.url}):
