@@ -8,12 +8,12 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
-from nutriq.cluster import work_folder
 from nutriq.errors import Refused
 from nutriq.operators.sampling import Budget
 from nutriq.operators.training import K_MAX, K_MIN
 from nutriq.plans import predict, predictions, preprocess, runs, smoke, train, workflow
 from nutriq.queries import catalogue
+from nutriq.runtime import work_folder
 from nutriq.schema import DEFAULT_SEED
 from nutriq.sources import files
 from nutriq.sources.database import URL_SETTING, Database

@@ -1,13 +1,36 @@
-"""Reading numbers out of text cells without ever failing on a bad one."""
+"""The export's cells: how they are separated, which are needed, and which of them are numbers."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from nutriq.errors import Refused
+from nutriq.schema import FEATURES
+
+# Options of Spark's CSV parser. Short and overlong lines are padded or cut instead of failing the job.
+DIALECT = {"sep": "\t", "mode": "PERMISSIVE", "maxColumns": "200000"}
+
+_NEEDED = ("code", *FEATURES)
 # An ASCII decimal with optional sign, exponent and d/f suffix, or NaN, or an infinity, padded with spaces.
 # A plain cast would also take hexadecimal floats and control characters.
 _NUMBER = r"(?i)\A *+(?:[+-]?(?:(?:\d++\.?\d*+|\.\d++)(?:e[+-]?\d++)?[df]?|inf(?:inity)?)|nan) *+\z"
 
 
+def needed_columns(header: Sequence[str]) -> dict[str, str]:
+    """Map the code and each feature to its name in the header, where hyphens may stand for underscores."""
+    found = {column.replace("-", "_"): column for column in header}
+    if missing := [name for name in _NEEDED if name not in found]:
+        raise Refused(f"the export's header lacks {', '.join(missing)}")
+    return {name: found[name] for name in _NEEDED}
+
+
+def needed_cells(header: Sequence[str]) -> list[Column]:
+    """The code and the features, as text, out of columns named as in the header."""
+    # A quote that opens at the very end of a line is an empty cell, but the parser hands it through.
+    return [F.expr(f"""nullif(`{source}`, '"') AS {name}""") for name, source in needed_columns(header).items()]
+
+
 def _is_number(cell: str) -> str:
     return f"{cell} RLIKE r'{_NUMBER}'"
 
@@ -21,6 +44,10 @@ def number(cell: str, strict: bool = False) -> Column:
     """The cell as a double. Malformed text gives null, or fails the job if `strict`."""
     otherwise = f"raise_error('{cell} is not a number: ' || {cell})" if strict else "NULL"
     return F.expr(
-        f"CASE WHEN {_is_number(cell)} THEN try_cast({cell} AS double) "
-        f"WHEN {cell} IS NOT NULL THEN {otherwise} END"
+        f"CASE WHEN {_is_number(cell)} THEN try_cast({cell} AS double) WHEN {cell} IS NOT NULL THEN {otherwise} END"
     )
+
+
+def feature_numbers(strict: bool = False) -> dict[str, Column]:
+    """The seven feature cells as doubles, by name."""
+    return {feature: number(feature, strict) for feature in FEATURES}

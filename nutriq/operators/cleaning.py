@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from nutriq.functions.rules import ROW_RULES, VALUE_RULES, first_match, good_row, good_values, holds, valid_code
 from nutriq.operators.skew import skew_join
+from nutriq.runtime import materialize
 from nutriq.schema import FEATURES
 
 FUNNEL_STEPS = ("raw", "duplicates", *VALUE_RULES)
@@ -64,12 +65,10 @@ def funnel(raw: DataFrame, products: DataFrame) -> DataFrame:
     return remaining.selectExpr(f"inline(array({steps}))")
 
 
-def rejections(staged: DataFrame, firsts: DataFrame) -> DataFrame:
-    """The staged rows that cleaning removes, with the `reason` and, for duplicates, the `first_row_id` kept instead.
-
-    `firsts` is `first_deliveries(staged)`.
-    """
-    kept = firsts.selectExpr("code", "row_id AS kept_row_id")
+def rejections(staged: DataFrame) -> DataFrame:
+    """The rows that cleaning removes, with the `reason` and, for duplicates, the `first_row_id` kept instead."""
+    codes = staged.groupBy("code").agg(F.min("row_id").alias("kept_row_id"), F.count("*").alias("copies"))
+    kept = materialize(codes.where(valid_code() & (F.col("copies") > 1)).drop("copies"))
     reason = first_match({"bad_code": ROW_RULES["bad_code"], "duplicate": "row_id > kept_row_id", **VALUE_RULES})
     judged = skew_join(staged, kept, "code", "left", spread_by="row_id").withColumn("reason", reason)
     return judged.where("reason IS NOT NULL").selectExpr(

@@ -9,9 +9,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nutriq.cluster import materialize
 from nutriq.functions.json_values import is_object_or_array
 from nutriq.operators.predictions import by_run
+from nutriq.runtime import materialize
 from nutriq.schema import COMMANDS, MAX_CODE_LENGTH, MAX_ERROR_LENGTH, MAX_PATH_LENGTH, STATUSES
 
 _LONG_CODE = f"length(code) > {MAX_CODE_LENGTH}"

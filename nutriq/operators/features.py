@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nutriq.cluster import materialize
 from nutriq.errors import Refused
 from nutriq.functions.rules import all_finite, complete
 from nutriq.operators.cleaning import first_per_code
 from nutriq.operators.ordering import number_rows
 from nutriq.operators.skew import skew_join
+from nutriq.runtime import materialize
 from nutriq.schema import FEATURES
 
 

@@ -9,8 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from nutriq.cluster import materialize
 from nutriq.operators.skew import hot_keys, parts_of
+from nutriq.runtime import materialize
 
 
 def _slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:

@@ -7,11 +7,11 @@ therefore either aggregated before a join or joined through `skew_join`.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from nutriq.cluster import materialize, small_frame
 from nutriq.operators import scaling, silhouette
 from nutriq.operators.ordering import consecutive_pairs
 from nutriq.operators.run_log import with_model_path, with_training_run
 from nutriq.operators.skew import skew_join
+from nutriq.runtime import materialize, small_frame
 from nutriq.schema import FEATURES
 
 

@@ -1,14 +1,11 @@
-"""Describing data before it is cleaned: feature statistics, flooding codes and damaged export lines."""
+"""Describing product rows: statistics of each feature, and the codes that flood the table."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nutriq.cluster import shuffle_partitions, small_frame
-from nutriq.functions.cells import malformed, number
-from nutriq.functions.reuse import computed_once
 from nutriq.functions.rules import finite_or_null
+from nutriq.runtime import shuffle_partitions
 from nutriq.schema import FEATURES
-from nutriq.sources.export import EXPORT_COLUMNS, cell_count, is_record, with_cells
 
 PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
 
@@ -72,27 +69,3 @@ def flooding_codes(rows: DataFrame, min_share: float = 0.005) -> DataFrame:
     summary = counts.selectExpr("collect_list(struct(code, count AS estimated_rows)) AS codes", "sum(count) AS total")
     listed = summary.selectExpr("inline(codes)", "total")
     return listed.where(f"code IS NOT NULL AND estimated_rows >= {min_share} * total").drop("total")
-
-
-def faulty_lines(lines: DataFrame) -> DataFrame:
-    """The export lines that have too few or too many cells or a malformed number, with that `reason`."""
-    records = with_cells(lines.where(is_record()).withColumn("cell_count", cell_count()))
-    reason = (
-        F.when(F.col("cell_count") < len(EXPORT_COLUMNS), "short")
-        .when(F.col("cell_count") > len(EXPORT_COLUMNS), "long")
-        .when(malformed(*FEATURES), "bad_number")
-    )
-    return records.select(*lines.columns, computed_once(reason.alias("reason"))).where("reason IS NOT NULL")
-
-
-def cell_profile(lines: DataFrame) -> DataFrame:
-    """Per feature: how many export cells are empty, malformed, not finite or fine, and the commonest bad text."""
-    cells = with_cells(lines.where(is_record())).unpivot([], list(FEATURES), "feature", "cell")
-    kind = """CASE WHEN cell IS NULL THEN 'empty' WHEN value IS NULL THEN 'bad'
-                   WHEN abs(value) < double('Infinity') THEN 'finite' ELSE 'non_finite' END AS kind"""
-    judged = cells.withColumn("value", number("cell"))
-    counts = judged.groupBy("feature", F.expr(kind), F.expr("if(value IS NULL, cell, NULL) AS text")).count()
-    every_feature = small_frame(lines.sparkSession, [(f, None, None, 0) for f in FEATURES], counts.schema)
-    totals = [F.expr(f"sum(if(kind = '{k}', count, 0)) AS {k}_cells") for k in ("empty", "bad", "non_finite", "finite")]
-    commonest = F.expr("min_by(text, struct(-count, text)) FILTER (WHERE kind = 'bad') AS top_bad_cell")
-    return counts.unionByName(every_feature).groupBy("feature").agg(*totals, commonest)

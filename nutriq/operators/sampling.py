@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from nutriq.errors import Refused
 from nutriq.functions.rules import finite_or_null
 from nutriq.operators.profiling import STANDARD_DEVIATION, per_feature
+from nutriq.runtime import materialize
 from nutriq.schema import DEFAULT_SEED, FEATURES
 
 # Spark's default heap layout: a reserve, then 60% for data, half of which holds cached blocks.
@@ -88,6 +89,8 @@ def _among_smallest(rows: DataFrame, digest: Column, target: int, total: int) ->
     key = F.concat(digest, "code")
     pool, digits = rows.select(key.alias("key")), 0
     while total > MAX_SORTED_ROWS and digits < 4 * _HEX_DIGITS_PER_PASS:
+        if digits:
+            pool = materialize(pool)
         digits += _HEX_DIGITS_PER_PASS
         for prefix, total in sorted(pool.groupBy(F.substring("key", 1, digits)).count().collect()):
             if target <= total:
@@ -100,7 +103,7 @@ def _among_smallest(rows: DataFrame, digest: Column, target: int, total: int) ->
 def in_exact_sample(products: DataFrame, target: int, total: int, seed: int = DEFAULT_SEED) -> Column:
     """A condition that marks exactly `target` of the `total` products, or all if there are no more.
 
-    Codes must be unique. A smaller target's sample lies within a larger one's. `products` is scanned a few times.
+    Codes must be unique. A smaller target's sample lies within a larger one's. `products` is scanned twice.
     """
     return _among_smallest(products, F.md5(F.concat(F.lit(f"{seed}:"), "code")), target, total)
 

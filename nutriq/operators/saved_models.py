@@ -7,7 +7,6 @@ rows that need a model are joined with that row.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nutriq.cluster import materialize
 from nutriq.functions.geometry import fields_of, scaled_point, squared_distance
 from nutriq.model import Model, Scaler
 from nutriq.operators import nearest
@@ -15,6 +14,7 @@ from nutriq.operators.ordering import number_rows
 from nutriq.operators.predictions import by_code
 from nutriq.operators.run_log import with_model_path
 from nutriq.operators.skew import skew_join
+from nutriq.runtime import materialize
 from nutriq.schema import FEATURES
 
 

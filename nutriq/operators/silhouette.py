@@ -10,12 +10,12 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nutriq.cluster import concurrently, materialize
 from nutriq.functions import blocks
 from nutriq.functions.geometry import fields_of, squared_distance
 from nutriq.functions.reuse import computed_once
 from nutriq.operators import nearest
 from nutriq.operators.skew import every_part, hot_keys, one_part, parts_of
+from nutriq.runtime import concurrently, materialize
 from nutriq.schema import FEATURES
 
 # About the most cluster summaries that `of_vectors` ships to its tasks at once. More take several passes.

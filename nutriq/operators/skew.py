@@ -11,8 +11,8 @@ from collections.abc import Hashable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nutriq.cluster import broadcast_limit, estimated_bytes, shuffle_partitions
 from nutriq.errors import Refused
+from nutriq.runtime import broadcast_limit, estimated_bytes, shuffle_partitions
 from nutriq.schema import DEFAULT_SEED
 
 # A key with fewer rows than this fits any task, whatever its share.

@@ -7,12 +7,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nutriq.cluster import concurrently
 from nutriq.errors import NoRows, Refused
 from nutriq.model import Model, Scaler
 from nutriq.operators import kmeans, scaling
 from nutriq.operators.kmeans import Quality
 from nutriq.operators.scoring import assign
+from nutriq.runtime import concurrently
 from nutriq.schema import DEFAULT_SEED
 
 # The numbers of clusters that training tries by default: from K_MIN up to, but not including, K_MAX.

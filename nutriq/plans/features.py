@@ -1,12 +1,13 @@
 """Jobs that write the feature table or hand it out."""
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from nutriq.cluster import concurrently, materialize
 from nutriq.errors import NoRows
-from nutriq.functions.rules import finite_or_null, good_values
+from nutriq.functions.rules import finite_or_null
 from nutriq.operators import cleaning, features, messages
+from nutriq.runtime import concurrently, materialize
 from nutriq.schema import FEATURES
 from nutriq.sources import files
 from nutriq.sources.database import Database
@@ -17,11 +18,10 @@ RELOAD_ATTEMPTS = 3
 
 def separate_rejects(staged: DataFrame, clean_path: str, quarantine_path: str) -> DataFrame:
     """Write the clean rows to one table and all others, by reason, to another. Returns the latter."""
-    firsts = materialize(cleaning.first_deliveries(staged))
     rejected, _ = concurrently(
         staged.sparkSession,
-        lambda: files.overwrite(cleaning.rejections(staged, firsts), quarantine_path, partition_by=["reason"]),
-        lambda: files.overwrite(firsts.where(good_values()), clean_path),
+        lambda: files.overwrite(cleaning.rejections(staged), quarantine_path, partition_by=["reason"]),
+        lambda: files.overwrite(cleaning.clean(staged), clean_path),
     )
     return rejected
 
@@ -62,19 +62,23 @@ def screen_messages(received: DataFrame, quarantine_path: str) -> DataFrame:
 def reload_database(feature_rows: DataFrame, database: Database, table: str = "product_features") -> DataFrame:
     """Empty the database's feature table, creating it if needed, and refill it. Returns its complete rows.
 
-    A task whose executor is lost just after committing inserts its rows a second time. The row count shows
-    that, and the reload is then repeated.
+    The reload starts over if the database gives up on one of the parallel inserts, for example for want of a lock,
+    or if the row count is off, as when a task whose executor was lost just after committing has run again.
     """
     values = ", ".join(f"{feature} DOUBLE PRECISION" for feature in FEATURES)
     definition = f"CREATE TABLE {table} (product_id {{identity}} PRIMARY KEY, code {{code}} NOT NULL, {values})"
     database.create_if_absent(table, definition)
     rows = feature_rows.select("code", *map(finite_or_null, FEATURES))
-    expected = rows.count()
+    expected, failure = rows.count(), None
     for _ in range(RELOAD_ATTEMPTS):
-        database.write(rows, table, empty_first=True)
+        try:
+            database.write(rows, table, empty_first=True)
+        except Py4JJavaError as error:
+            failure = error
+            continue
         if database.execute(f"SELECT COUNT(*) FROM {table}") == expected:
             return read_database(database, table)
-    raise RuntimeError(f"{table} does not hold the {expected} rows written to it; is another job writing there?")
+    raise RuntimeError(f"{table} does not hold its {expected} rows after {RELOAD_ATTEMPTS} attempts") from failure
 
 
 def read_database(database: Database, table: str = "product_features", limit: int | None = None) -> DataFrame:

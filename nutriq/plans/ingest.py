@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nutriq.cluster import materialize
-from nutriq.functions.cells import malformed
-from nutriq.operators.profiling import faulty_lines
+from nutriq.operators import export_lines
 from nutriq.operators.skew import skew_join
+from nutriq.runtime import materialize
 from nutriq.schema import FEATURES
 from nutriq.sources import files
-from nutriq.sources.export import is_record, read_export, with_cells, with_numbers
+from nutriq.sources.export import read_export
 
 
 def stage_export(spark: SparkSession, export_path: str, staged_path: str, strict: bool = False) -> DataFrame:
@@ -19,9 +18,7 @@ def stage_export(spark: SparkSession, export_path: str, staged_path: str, strict
 
 def stage_sound_files(lines: DataFrame, staged_path: str) -> DataFrame:
     """Stage the records of the files that hold no malformed number, and report on every file."""
-    cells = with_cells(lines).withColumn("record", is_record())
-    judged = with_numbers(cells.withColumn("bad", F.col("record") & malformed(*FEATURES)))
-    parsed = materialize(judged.drop("line"))
+    parsed = materialize(export_lines.parse(lines))
     verdicts = parsed.groupBy("file_name").agg(
         F.expr("count_if(record) AS record_count"),
         F.expr("count_if(bad) AS bad_records"),
@@ -37,4 +34,4 @@ def stage_sound_files(lines: DataFrame, staged_path: str) -> DataFrame:
 
 def quarantine_lines(lines: DataFrame, quarantine_path: str) -> DataFrame:
     """Write the damaged lines, unchanged, to one subfolder per reason, and return them."""
-    return files.overwrite(faulty_lines(lines), quarantine_path, partition_by=["reason"])
+    return files.overwrite(export_lines.faulty_lines(lines), quarantine_path, partition_by=["reason"])

@@ -6,12 +6,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
 
-from nutriq.cluster import materialize
 from nutriq.errors import NoModel, Refused
 from nutriq.functions.rules import all_finite
 from nutriq.model import Model
 from nutriq.operators import features, predictions, run_log, scoring
 from nutriq.plans.tracking import Run, logged_run
+from nutriq.runtime import materialize
 from nutriq.schema import FEATURES
 from nutriq.sources import files, models
 from nutriq.sources.run_store import FolderRunStore, RunStore

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nutriq.cluster import materialize
 from nutriq.errors import NotFound
 from nutriq.operators import batches, predictions
+from nutriq.runtime import materialize
 from nutriq.schema import TABLES
 from nutriq.sources import files
 from nutriq.sources.table import Table, check_label

@@ -4,13 +4,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nutriq.cluster import materialize, small_frame
 from nutriq.errors import NoRows
 from nutriq.functions.rules import good_values
 from nutriq.operators import cleaning, sampling
 from nutriq.operators.features import with_product_ids
 from nutriq.operators.sampling import Budget
 from nutriq.plans.ingest import stage_export
+from nutriq.runtime import materialize, small_frame
 from nutriq.schema import DEFAULT_SEED
 from nutriq.sources import files
 from nutriq.sources.warehouse import Warehouse

@@ -5,8 +5,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nutriq.cluster import concurrently, materialize
 from nutriq.operators import batches, predictions, run_log, run_requests
+from nutriq.runtime import concurrently, materialize
 from nutriq.schema import TABLES
 from nutriq.sources.database import Database
 from nutriq.sources.database_run_store import DatabaseRunStore

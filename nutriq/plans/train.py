@@ -5,13 +5,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from nutriq.cluster import materialize
 from nutriq.errors import Refused
 from nutriq.functions.rules import all_finite
 from nutriq.model import Model
 from nutriq.operators import features, kmeans, sampling, scoring, training
 from nutriq.operators.training import K_MAX, K_MIN, Candidate
 from nutriq.plans.tracking import Run, logged_run
+from nutriq.runtime import materialize
 from nutriq.schema import DEFAULT_SEED, FEATURES
 from nutriq.sources import files, models
 from nutriq.sources.run_store import FolderRunStore, RunStore

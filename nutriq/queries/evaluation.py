@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nutriq.cluster import materialize, small_frame
 from nutriq.operators import features, kmeans, predictions, run_log, saved_models, silhouette, training
 from nutriq.queries.fitting import EMBEDDING_WIDTH
 from nutriq.queries.sql_parts import COLUMNS, POINTS, RUNS, SCALED, USABLE, each, nearest_sql, silhouettes_sql
+from nutriq.runtime import materialize, small_frame
 from nutriq.sources.warehouse import Warehouse
 
 # A silhouette this far below 0 is more than rounding.

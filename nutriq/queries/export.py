@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nutriq.operators import profiling
+from nutriq.operators import export_lines
 from nutriq.plans import ingest
 from nutriq.queries.sql_parts import RECORDS, for_features
 from nutriq.sources.warehouse import Warehouse
@@ -38,7 +38,7 @@ FROM records WHERE len(cells) <> 14 OR bad"""
 
 def bad_cell_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feature: the export's empty, malformed, non-finite and finite cells, and the commonest malformed text."""
-    return profiling.cell_profile(Warehouse(spark, data_dir).read("export_lines"))
+    return export_lines.cell_profile(Warehouse(spark, data_dir).read("export_lines"))
 
 
 BAD_CELL_PROFILE_SQL = f"WITH {RECORDS}" + for_features("""

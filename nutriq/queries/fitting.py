@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nutriq.cluster import materialize, small_frame
 from nutriq.operators import cleaning, features, kmeans, scaling, training
 from nutriq.operators.training import Candidate
 from nutriq.plans import predict, train
 from nutriq.queries.guards import empty_without_input
 from nutriq.queries.sql_parts import POINTS, SCALED
+from nutriq.runtime import materialize, small_frame
 from nutriq.schema import FEATURE_FIELDS, FEATURES
 from nutriq.sources import models
 from nutriq.sources.warehouse import SCALER_FOLDER, Warehouse

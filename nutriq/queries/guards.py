@@ -6,8 +6,8 @@ from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nutriq.cluster import small_frame
 from nutriq.errors import NoModel, NoRows
+from nutriq.runtime import small_frame
 
 log = logging.getLogger(__name__)
 

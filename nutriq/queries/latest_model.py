@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nutriq.cluster import materialize
 from nutriq.operators import features, scaling, scoring
 from nutriq.plans import predict
 from nutriq.queries.guards import empty_without_input
 from nutriq.queries.sql_parts import COLUMNS, LATEST, POINTS, for_features, scored_sql
+from nutriq.runtime import materialize
 from nutriq.schema import FEATURE_FIELDS
 from nutriq.sources import models
 from nutriq.sources.warehouse import Warehouse
@@ -88,4 +88,5 @@ def scaler_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SCALER_DRIFT_SQL = f"WITH {POINTS}, {LATEST}" + for_features("""
 SELECT '{0}' AS feature, {0} AS saved_std, current_std, current_std / nullif({0}, 0) AS std_ratio
-FROM latest JOIN model_scalers USING (scaler_path), (SELECT coalesce(stddev_samp({0}), 0) AS current_std FROM points)""")
+FROM latest JOIN model_scalers USING (scaler_path),
+     (SELECT coalesce(stddev_samp({0}), 0) AS current_std FROM points)""")

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nutriq.cluster import materialize
 from nutriq.operators import cleaning, sampling
 from nutriq.queries.sql_parts import CLEAN, COLUMNS, for_features
+from nutriq.runtime import materialize
 from nutriq.sources.warehouse import Warehouse
 
 # The machine sizes that `sample_budget` compares.

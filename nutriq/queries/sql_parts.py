@@ -1,7 +1,6 @@
 """Fragments that the DuckDB statements of several queries share. Nothing here runs on Spark."""
 
-from nutriq.schema import FEATURES
-from nutriq.sources.export import EXPORT_COLUMNS, HEADER
+from nutriq.schema import EXPORT_COLUMNS, FEATURES, HEADER
 
 
 def each(template: str, separator: str = ", ") -> str:

@@ -12,6 +12,25 @@ FEATURES = (
 )
 FEATURE_FIELDS = ", ".join(f"{feature} double" for feature in FEATURES)
 
+# The export's standard header. Files may have any other layout that names the code and the seven features.
+EXPORT_COLUMNS = (
+    "code",
+    "product_name",
+    "brands",
+    "categories",
+    "last_modified_t",
+    "ingredients_text",
+    "energy-kcal_100g",
+    "fat_100g",
+    "saturated-fat_100g",
+    "carbohydrates_100g",
+    "sugars_100g",
+    "fiber_100g",
+    "proteins_100g",
+    "salt_100g",
+)
+HEADER = "\t".join(EXPORT_COLUMNS)
+
 # Longest texts that the tables accept, in Unicode code points.
 MAX_CODE_LENGTH = 64
 MAX_PATH_LENGTH = 500

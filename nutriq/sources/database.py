@@ -16,8 +16,8 @@ from datetime import datetime
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
-from nutriq.cluster import is_local
 from nutriq.errors import Refused
+from nutriq.runtime import is_local
 
 ROWS_PER_BATCH = 10_000
 URL_SETTING = "spark.nutriq.jdbc.url"

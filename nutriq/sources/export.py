@@ -1,7 +1,7 @@
-"""The tab-separated product export, read from files, from a stream of files or from a table of its lines.
+"""The tab-separated product export, read from files or from a stream of files.
 
-All three go through Spark's CSV parser with the same dialect and declare every cell as text, so that one
-malformed number costs one value rather than a row or the job.
+Every cell is declared as text and converted afterwards, so that one malformed number costs one value rather than
+a row or the job.
 """
 
 from collections.abc import Sequence
@@ -10,63 +10,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from nutriq.errors import Refused
-from nutriq.functions.cells import number
-from nutriq.schema import FEATURES
+from nutriq.functions.cells import DIALECT, feature_numbers, needed_cells, needed_columns
+from nutriq.schema import EXPORT_COLUMNS
 
-# The export's standard header. Files may have any other layout that names the code and the seven features.
-EXPORT_COLUMNS = (
-    "code",
-    "product_name",
-    "brands",
-    "categories",
-    "last_modified_t",
-    "ingredients_text",
-    "energy-kcal_100g",
-    "fat_100g",
-    "saturated-fat_100g",
-    "carbohydrates_100g",
-    "sugars_100g",
-    "fiber_100g",
-    "proteins_100g",
-    "salt_100g",
-)
-HEADER = "\t".join(EXPORT_COLUMNS)
-
-_NEEDED = ("code", *FEATURES)
-_DIALECT = {"sep": "\t", "mode": "PERMISSIVE", "maxColumns": "200000"}
 # Without enforceSchema, Spark checks each file's header against the declared columns and fails on a mismatch.
-_FILE_OPTIONS = {**_DIALECT, "header": "true", "enforceSchema": "false"}
+_OPTIONS = {**DIALECT, "header": "true", "enforceSchema": "false"}
 # Spark reports the name as part of a URI, where a plus sign stands for itself.
 _OWN_FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"
 
 
-def _header_names(columns: Sequence[str]) -> dict[str, str]:
-    """Map each needed column to its name in the header, where hyphens may stand for underscores."""
-    found = {column.replace("-", "_"): column for column in columns}
-    if missing := [name for name in _NEEDED if name not in found]:
-        raise Refused(f"the export's header lacks {', '.join(missing)}")
-    return {name: found[name] for name in _NEEDED}
-
-
 def _text_schema(columns: Sequence[str]) -> StructType:
     return StructType([StructField(column, StringType()) for column in columns])
 
 
-def _needed_cells(columns: Sequence[str]) -> list[str]:
-    # A quote that opens at the very end of a line is an empty cell, but the parser hands it through.
-    return [f"""nullif(`{source}`, '"') AS {name}""" for name, source in _header_names(columns).items()]
-
-
-def _typed(cells: DataFrame, columns: Sequence[str], strict: bool, *carried: str) -> DataFrame:
-    repeats_header = " AND ".join(f"`{source}` <=> '{source}'" for source in _header_names(columns).values())
-    picked = cells.where(f"NOT ({repeats_header})").selectExpr(*carried, *_needed_cells(columns))
-    return with_numbers(picked, strict)
-
-
-def with_numbers(cells: DataFrame, strict: bool = False) -> DataFrame:
-    """Turn the seven feature cells into doubles."""
-    return cells.withColumns({feature: number(feature, strict) for feature in FEATURES})
+def _records(cells: DataFrame, header: Sequence[str], strict: bool, *carried: Column) -> DataFrame:
+    repeats_header = " AND ".join(f"`{column}` <=> '{column}'" for column in needed_columns(header).values())
+    picked = cells.where(f"NOT ({repeats_header})").select(*carried, *needed_cells(header))
+    return picked.withColumns(feature_numbers(strict))
 
 
 def read_export(spark: SparkSession, path: str, strict: bool = False) -> DataFrame:
@@ -75,16 +35,15 @@ def read_export(spark: SparkSession, path: str, strict: bool = False) -> DataFra
     Columns are picked by the names in the first header, and the other files must agree with it. Blank lines and
     repeated headers are skipped. With `strict`, a malformed number fails the job instead of becoming null.
     """
-    reader = spark.read.options(**_FILE_OPTIONS, recursiveFileLookup="true")
-    columns = reader.csv(path).columns
-    _header_names(columns)
-    return _typed(reader.schema(_text_schema(columns)).csv(path), columns, strict)
+    reader = spark.read.options(**_OPTIONS, recursiveFileLookup="true")
+    header = reader.csv(path).columns
+    return _records(reader.schema(_text_schema(header)).csv(path), header, strict)
 
 
 def stream_export(
     spark: SparkSession,
     inbox: str,
-    columns: Sequence[str] = EXPORT_COLUMNS,
+    header: Sequence[str] = EXPORT_COLUMNS,
     in_parts: bool = False,
     files_per_batch: int = 10_000,
 ) -> DataFrame:
@@ -92,26 +51,6 @@ def stream_export(
 
     With `in_parts`, each export arrives as a folder `file_name=<name>` of parts that each start with the header.
     """
-    schema = _text_schema([*columns, "file_name"] if in_parts else columns)
-    cells = spark.readStream.options(**_FILE_OPTIONS, maxFilesPerTrigger=files_per_batch).schema(schema).csv(inbox)
-    return _typed(cells, columns, False, "file_name" if in_parts else _OWN_FILE_NAME)
-
-
-def is_record() -> Column:
-    """The `line` is neither the standard header nor made of spaces and tabs alone."""
-    return (F.col("line") != HEADER) & F.col("line").rlike(r"[^ \t]")
-
-
-def cell_count() -> Column:
-    """The number of cells in `line`. Tabs inside a quoted cell do not separate."""
-    line = F.col("line")
-    unquoted = F.when(line.contains('"'), F.regexp_replace(line, r'"(?<![^\t]")[^"]*+"?', "")).otherwise(line)
-    return F.octet_length(unquoted) - F.octet_length(F.replace(unquoted, F.lit("\t"))) + 1
-
-
-def with_cells(lines: DataFrame) -> DataFrame:
-    """Add the code and the seven feature cells, as text, to a table whose `line` has the standard layout."""
-    schema = ", ".join(f"`{column}` string" for column in EXPORT_COLUMNS)
-    # Filters are not pushed below a generator, so a line is parsed once however often its cells are used.
-    cells = F.inline(F.array(F.from_csv("line", schema, _DIALECT)))
-    return lines.select("*", cells).selectExpr(*lines.columns, *_needed_cells(EXPORT_COLUMNS))
+    schema = _text_schema([*header, "file_name"] if in_parts else header)
+    cells = spark.readStream.options(**_OPTIONS, maxFilesPerTrigger=files_per_batch).schema(schema).csv(inbox)
+    return _records(cells, header, False, F.expr("file_name" if in_parts else _OWN_FILE_NAME))

@@ -28,8 +28,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's entries; none if it does not exist."""
     system, location = _locate(spark, folder)
-    entries = system.listStatus(location) if system.exists(location) else []
-    return sorted(entry.getPath().getName() for entry in entries)
+    if not system.exists(location):
+        return []
+    # Joined inside the JVM, because every call into it takes a round trip.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(location))
+    listing = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+    return sorted(path.rpartition("/")[2] for path in listing.splitlines())
 
 
 def temporary_folder(spark: SparkSession, parent: str) -> str:

@@ -10,9 +10,9 @@ from pyspark.ml.feature import StandardScalerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nutriq.cluster import concurrently, small_frame
 from nutriq.errors import NoModel, Refused
 from nutriq.model import Model, Scaler
+from nutriq.runtime import concurrently, small_frame
 from nutriq.schema import FEATURES, TABLES
 from nutriq.sources import files
 from nutriq.sources.warehouse import MODEL_FOLDER, SCALER_FOLDER, Warehouse

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from nutriq.cluster import concurrently, small_frame
 from nutriq.errors import AlreadySaved, NoRows, NotFound, Refused
 from nutriq.functions.rules import valid_code
+from nutriq.runtime import concurrently, small_frame
 from nutriq.schema import COMMANDS, FINAL_STATUSES, MAX_ERROR_LENGTH, MAX_PATH_LENGTH, TABLES
 from nutriq.sources.warehouse import Warehouse
 

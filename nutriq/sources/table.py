@@ -15,15 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from nutriq.cluster import small_frame
 from nutriq.errors import Refused
+from nutriq.runtime import estimated_bytes, small_frame
 from nutriq.sources import files
 
-# Upserts are merged when the table is read; this many of them are folded into a new edition.
-UPSERTS_PER_EDITION = 32
+# Upserts are merged whenever the table is read. Once there are this many, they are written out as one.
+MAX_UNMERGED_UPSERTS = 32
 
 _LABEL = r"[A-Za-z0-9][A-Za-z0-9_.-]*"
-_PART = re.compile(rf"(?P<number>\d{{9}})-(?P<mode>replace|append|upsert)(?:-(?P<label>{_LABEL}))?")
+_PART = re.compile(rf"(?P<number>\d{{9}})-(?P<mode>replace|append|upsert|merged)(?:-(?P<label>{_LABEL}))?")
 
 
 def check_label(label: str) -> str:
@@ -59,20 +59,12 @@ class Table:
     def read(self) -> DataFrame:
         """The rows as of now. Later writes do not show through the returned frame."""
         edition, changes = self._current()
-        if edition:
-            rows = self._scan(edition)
-        else:
-            rows = self.base() if self.base else small_frame(self.spark, [], self.schema)
         if not changes:
-            return rows
-        changed = self._scan(*changes)
+            return edition
         if not self.key:
-            return rows.unionByName(changed)
-        untouched = rows.join(changed, list(self.key), "left_anti").select(*rows.columns)
-        if len(changes) > 1:
-            newest = F.max_by(F.struct(*rows.columns), "_metadata.file_path")
-            changed = changed.groupBy(*self.key).agg(newest.alias("row")).select("row.*")
-        return untouched.unionByName(changed)
+            return edition.unionByName(self._scan(*changes))
+        untouched = edition.join(self._scan(*changes), list(self.key), "left_anti").select(*edition.columns)
+        return untouched.unionByName(self._newest(changes))
 
     def written_as(self, label: str) -> DataFrame | None:
         """The rows of the successful write with this label, if there was one."""
@@ -94,21 +86,26 @@ class Table:
         return self._write(rows, "append", label)
 
     def upsert(self, rows: DataFrame) -> None:
-        """Insert or overwrite by key, writing only `rows`. They must hold each key once."""
+        """Insert or overwrite by key, writing only `rows`. They must hold each key once.
+
+        The whole table is rewritten only once the changes have grown as large as the edition beneath them.
+        """
         if not self.key:
             raise Refused(f"{self.path} has no key to upsert by")
-        self._write(rows, "upsert", None)
-        if len(self._current()[1]) >= UPSERTS_PER_EDITION:
+        self._write(rows, "upsert")
+        edition, changes = self._current()
+        if len(changes) < MAX_UNMERGED_UPSERTS:
+            return
+        if estimated_bytes(self._scan(*changes)) < estimated_bytes(edition):
+            self._write(self._newest(changes), "merged")
+        else:
             self.compact()
 
     def compact(self) -> None:
         """Fold all appends or upserts into one new edition, which is quicker to open and to read."""
         self.replace(self.read())
 
-    def _declared(self) -> StructType:
-        return StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema.toNullable()
-
-    def _write(self, rows: DataFrame, mode: str, label: str | None) -> DataFrame:
+    def _write(self, rows: DataFrame, mode: str, label: str | None = None) -> DataFrame:
         if label and (earlier := self.written_as(label)) is not None:
             return earlier
         number = 1 + max((int(part["number"]) for part in self._parts()), default=0)
@@ -117,20 +114,34 @@ class Table:
         writer.parquet(f"{self.path}/{part.string}")
         return self._scan(part)
 
+    def _current(self) -> tuple[DataFrame, list[re.Match]]:
+        """The newest edition, and the later writes that still count."""
+        changes, merged = [], False
+        for part in reversed(self._parts()):
+            if (merged and part["mode"] != "replace") or not self._succeeded(part):
+                continue
+            if part["mode"] == "replace":
+                return self._scan(part), changes
+            changes.append(part)
+            merged = part["mode"] == "merged"
+        return self.base() if self.base else small_frame(self.spark, [], self.schema), changes
+
+    def _newest(self, upserts: list[re.Match]) -> DataFrame:
+        """Each key's row from the last of the writes that hold it. Their paths sort in the order of writing."""
+        rows = self._scan(*upserts)
+        if len(upserts) == 1:
+            return rows
+        newest = F.max_by(F.struct(*rows.columns), "_metadata.file_path")
+        return rows.groupBy(*self.key).agg(newest.alias("row")).select("row.*")
+
+    def _declared(self) -> StructType:
+        return StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema.toNullable()
+
     def _parts(self) -> list[re.Match]:
         return [part for name in files.names_in(self.spark, self.path) if (part := _PART.fullmatch(name))]
 
     def _succeeded(self, part: re.Match) -> bool:
         return files.exists(self.spark, f"{self.path}/{part.string}/_SUCCESS")
 
-    def _current(self) -> tuple[re.Match | None, list[re.Match]]:
-        """The newest edition and the writes that followed it."""
-        changes = []
-        for part in filter(self._succeeded, reversed(self._parts())):
-            if part["mode"] == "replace":
-                return part, changes
-            changes.append(part)
-        return None, changes
-
     def _scan(self, *parts: re.Match) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*[f"{self.path}/{part.string}" for part in parts])

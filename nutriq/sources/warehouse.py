@@ -15,8 +15,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from nutriq.cluster import work_folder
 from nutriq.errors import NotFound
+from nutriq.runtime import work_folder
 from nutriq.schema import TABLES
 from nutriq.sources import files
 from nutriq.sources.table import Table

@@ -5,10 +5,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nutriq.cluster import small_frame
 from nutriq.functions.rules import all_finite, good_row, measurable
 from nutriq.model import Model, Scaler
 from nutriq.operators import scaling, scoring
+from nutriq.runtime import small_frame
 from nutriq.schema import FEATURE_FIELDS
 from nutriq.sources import files
 from nutriq.sources.table import Table

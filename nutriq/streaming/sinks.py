@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from nutriq.cluster import is_local
+from nutriq.runtime import is_local
 from nutriq.sources.table import Table
 
 _STATE_STORE = "spark.sql.streaming.stateStore"

@@ -7,21 +7,32 @@ import json
 from datetime import datetime, timedelta
 from random import Random
 
-from nutriq.schema import FEATURES
-from nutriq.sources.export import HEADER
+from nutriq.schema import FEATURES, HEADER
 from tests.support import INF, NAN, export_line, numbered
 
 HOT_CODE, HOT_RUN = "0000", 2**40
-ODD_CODES = ["", " ", "ab", "AB", "ab ", "007", "7", "é", "é", "～", 'q"\\', "\U0001f34e" * 64]
+ODD_CODES = ["", " ", "ab", "AB", "ab ", "007", "7", "\u00e9", "e\u0301", "\uff5e", 'q"\\', "\U0001f34e" * 64]
 CODES = [*ODD_CODES, *(f"{n:08d}" for n in range(100))]
 BAD_CODES = [None, "x" * 65]
 RUN_IDS = [HOT_RUN, *range(1, 180, 3)]
 MODEL_NUMBERS = range(12)
 
-_FOODS = [(50, 1, 0.5, 10, 8, 1, 0.1), (520, 32, 18, 55, 45, 6, 0.2), (240, 18, 7, 1, 0.5, 20, 2), (350, 2, 0, 70, 3, 12, 0)]
+_FOODS = [
+    (50, 1, 0.5, 10, 8, 1, 0.1),
+    (520, 32, 18, 55, 45, 6, 0.2),
+    (240, 18, 7, 1, 0.5, 20, 2),
+    (350, 2, 0, 70, 3, 12, 0),
+]
 # The night on which the tests' time zone skips an hour.
 _NIGHT = datetime(2025, 3, 9, 1, 30)
-_ODD_PARAMS = [None, "{}", '[{"model_path": "m1"}]', '{"model_path": null}', '{"model_path": 3}', '{"a": {"model_path": "m1"}}']
+_ODD_PARAMS = [
+    None,
+    "{}",
+    '[{"model_path": "m1"}]',
+    '{"model_path": null}',
+    '{"model_path": 3}',
+    '{"inner": {"model_path": "m1"}}',
+]
 _BROKEN_JSON = ["", "{", "5", '"text"', "{} x", "{}{}", "{'a': 1}", "[1],[2]", "null"]
 
 
@@ -63,16 +74,18 @@ def _staged_products(random):
 def _product_features(random):
     codes = [*CODES[:100], "never scored", "NEVER SCORED", *(_code(random) for _ in range(20)), *[HOT_CODE] * 50]
     rows = [{"code": code, **_values(random, (None, NAN, INF, 3000.0), 0.15)} for code in codes]
-    rows += [rows[0], rows[1] | {"code": "same values"}]
+    rows += [rows[0], rows[1] | {"code": "same values"}, {"code": "far off", **dict.fromkeys(FEATURES, 9000.0)}]
     return random.sample(numbered("product_id", rows, start=2**33), len(rows))
 
 
 def _feature_messages(random):
     def body(rows, **changes):
-        return json.dumps({"data": {"rows": rows, "featureCols": FEATURES, "rowCount": len(rows)} | changes, "status": "ok"})
+        data = {"rows": rows, "featureCols": FEATURES, "rowCount": len(rows)}
+        return json.dumps({"data": data | changes, "status": "ok"})
 
     def element():
-        fields = {"code": random.choice([*CODES[:20], None, 7]), **_values(random, (None, "1.5", "NaN", True, [1], {}, 4))}
+        fields = {"code": random.choice([*CODES[:20], None, 7])}
+        fields |= _values(random, (None, "1.5", "NaN", True, [1], {}, 4))
         fields = dict(random.sample(list(fields.items()), len(fields)))
         shouted = {name.upper(): value for name, value in fields.items()}
         return random.choice([fields] * 12 + [shouted, json.dumps(fields), [fields], None, 5])
@@ -83,7 +96,8 @@ def _feature_messages(random):
     bodies += [body([1], rowCount=count) for count in ("1", 1.0, 2, None, True)]
     bodies += [body([{}], featureCols=names) for names in (FEATURES[::-1], None, "all", [*FEATURES[1:], None])]
     bodies += [json.dumps({"status": "error", "error": error}) for error in ("no table", 404, None, {"a": 1})]
-    bodies += [json.dumps({"data": data, "status": "ok"}) for data in (None, "x", [], {"rows": {"a": 1}}, {"rows": "[1]"})]
+    without_list = (None, "x", [], {"rows": {"a": 1}}, {"rows": "[1]"})
+    bodies += [json.dumps({"data": data, "status": "ok"}) for data in without_list]
     return numbered("message_id", [{"received_at": _moment(random), "body": text} for text in bodies])
 
 

@@ -14,8 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from nutriq.operators import skew
-from nutriq.schema import FEATURES, TABLES
-from nutriq.sources.export import HEADER
+from nutriq.schema import FEATURES, HEADER, TABLES
 
 NAN, INF = math.nan, math.inf
 
@@ -41,8 +40,8 @@ def three_food_groups(size=8):
 
 def export_line(code, energy=200, fat=10, saturated=2, carbs=30, sugars=5, proteins=8, salt=1, name="oat bar"):
     """A line of an export with the standard layout."""
-    cells = (code, name, "brand", "snacks", 1700000000, "oats", energy, fat, saturated, carbs, sugars, 3, proteins, salt)
-    return "\t".join(map(str, cells))
+    nutrition = (energy, fat, saturated, carbs, sugars, 3, proteins, salt)
+    return "\t".join(map(str, (code, name, "brand", "snacks", 1700000000, "oats", *nutrition)))
 
 
 def numbered(column, rows, start=1):

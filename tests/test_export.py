@@ -5,12 +5,24 @@ from pyspark.errors import SparkRuntimeException
 
 from nutriq.errors import Refused
 from nutriq.functions.cells import malformed, number
+from nutriq.operators.export_lines import cell_count
 from nutriq.plans import ingest
 from nutriq.queries.sql_parts import COLUMNS, RECORDS
-from nutriq.schema import FEATURES
-from nutriq.sources.export import HEADER, cell_count, read_export
+from nutriq.schema import FEATURES, HEADER
+from nutriq.sources.export import read_export
 from tests.odd_tables import odd_tables
-from tests.support import INF, NAN, assert_same_rows, column, deliver, export_line, frame, numbered, run_sql, write_export
+from tests.support import (
+    INF,
+    NAN,
+    assert_same_rows,
+    column,
+    deliver,
+    export_line,
+    frame,
+    numbered,
+    run_sql,
+    write_export,
+)
 
 NUMBERS = {"1": 1.0, " 9 ": 9.0, "+.5": 0.5, "5.": 5.0, "2E-2": 0.02, "1d": 1.0, "-3F": -3.0, "1e999": INF}
 SPECIAL_NUMBERS = {"nAn": NAN, " INF": INF, "+Infinity": INF, "-inf": -INF}
@@ -51,6 +63,11 @@ def test_header_without_a_needed_column_is_refused(spark, tmp_path):
         read_export(spark, path)
 
 
+def test_empty_file_is_refused(spark, tmp_path):
+    with pytest.raises(Refused, match="lacks code"):
+        read_export(spark, write_export(tmp_path / "export.csv", header=""))
+
+
 def test_files_with_different_layouts_are_not_mixed(spark, tmp_path):
     write_export(tmp_path / "a.csv", export_line("a"))
     write_export(tmp_path / "b.csv", export_line("b"), header="\t".join(reversed(HEADER.split("\t"))))

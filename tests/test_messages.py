@@ -28,7 +28,8 @@ def strictly_parsed(text):
 def test_well_formedness_agrees_with_a_strict_parser_on_every_small_edit(spark):
     sound = '{"a": [1.5e3, -0, true, null, {}], "b\\u00e9\\n": {"c": "]}\\""}}'
     edits = ["", *"{}[],:\"'\\0.e- \t\n", "NaN", "/**/"]
-    texts = {sound[:at] + edit + sound[at + cut :] for at in range(len(sound) + 1) for cut in (0, 1, 99) for edit in edits}
+    places = range(len(sound) + 1)
+    texts = {sound[:at] + edit + sound[at + cut :] for at in places for cut in (0, 1, 99) for edit in edits}
     rows = frame(spark, "text string", [{"text": text} for text in texts])
     verdicts = dict(rows.select("text", is_object_or_array(F.col("text"))).collect())
     assert verdicts == {text: isinstance(strictly_parsed(text), dict | list) for text in texts}

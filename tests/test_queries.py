@@ -233,9 +233,8 @@ def test_quantiles_are_within_a_thousandth_in_rank(tables):
 
 
 def test_scored_codes_are_estimated_within_three_percent(tables):
-    exact = tables.sql("""
-        SELECT unnest([strftime(started_at, '%Y-%m'), 'all']), code FROM stored_predictions JOIN model_runs USING (run_id)
-    """)
+    period = "unnest([strftime(started_at, '%Y-%m'), 'all'])"
+    exact = tables.sql(f"SELECT {period}, code FROM stored_predictions JOIN model_runs USING (run_id)")
     rows, codes = Counter(period for period, _ in exact), Counter(period for period, _ in set(exact))
     estimates = tables["approx_scored_codes"].rows
     assert {row.period: row.prediction_count for row in estimates} == rows

@@ -5,9 +5,9 @@ from functools import partial
 
 import pytest
 
-from nutriq.cluster import concurrently
 from nutriq.errors import AlreadySaved, NoRows, NotFound, Refused
 from nutriq.plans.features import read_database, reload_database
+from nutriq.runtime import concurrently
 from nutriq.sources.database import Database
 from nutriq.sources.database_run_store import DatabaseRunStore
 from nutriq.sources.run_store import FolderRunStore
@@ -109,10 +109,24 @@ def test_repeated_task_doubles_no_feature_row(spark, database, first_write_is_re
     assert column(reload_database(frame(spark, "product_features", [product("a")]), database), "code") == ["a"]
 
 
+def test_reload_starts_over_after_a_failed_insert_but_not_forever(spark, database, monkeypatch):
+    write = Database.write
+
+    def rejected_once(self, rows, table, empty_first):
+        monkeypatch.undo()
+        write(self, rows.selectExpr("string(NULL) AS code"), table, empty_first)
+
+    monkeypatch.setattr(Database, "write", rejected_once)
+    assert column(reload_database(frame(spark, "product_features", [product("a")]), database), "code") == ["a"]
+    with pytest.raises(RuntimeError, match="attempts"):
+        reload_database(frame(spark, "product_features", [product(None)]), database)
+
+
 def test_reload_replaces_the_rows_and_keeps_the_table(spark, database):
     reload_database(frame(spark, "product_features", [product("old")]), database)
     rows = [*map(product, ODD_CODES), product("ab"), product("endless", energy=INF)]
-    assert column(reload_database(frame(spark, "product_features", rows), database), "code") == sorted([*ODD_CODES, "ab"])
+    reloaded = reload_database(frame(spark, "product_features", rows), database)
+    assert column(reloaded, "code") == sorted([*ODD_CODES, "ab"])
     assert database.execute("SELECT COUNT(DISTINCT product_id) FROM product_features") == len(rows)
     assert read_database(database, limit=3).count() == 3
 

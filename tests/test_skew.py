@@ -5,10 +5,10 @@ from itertools import accumulate, pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from nutriq.cluster import estimated_bytes
 from nutriq.errors import Refused
 from nutriq.operators.ordering import consecutive_pairs, number_rows, running_max
 from nutriq.operators.skew import hot_keys, skew_join
+from nutriq.runtime import estimated_bytes
 from tests.odd_tables import CODES
 from tests.support import as_at_scale, assert_same_rows, frame, numbered, plan_of, settings
 
@@ -50,7 +50,9 @@ def test_key_with_a_third_of_the_rows_is_spread_over_the_tasks(spark):
     assert max(sizes) < 1.5 * 600_000 / 8
 
 
-@pytest.mark.parametrize(("share", "join"), [(1, "BroadcastHashJoin"), (0.5, "ShuffledHashJoin"), (0.1, "SortMergeJoin")])
+@pytest.mark.parametrize(
+    ("share", "join"), [(1, "BroadcastHashJoin"), (0.5, "ShuffledHashJoin"), (0.1, "SortMergeJoin")]
+)
 def test_lookup_size_decides_the_kind_of_join(spark, share, join):
     many, lookup = spark.range(100_000).selectExpr("id", "id AS key"), spark.range(1000).toDF("key")
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": int(share * estimated_bytes(lookup))}):
@@ -76,6 +78,6 @@ def test_running_max_carries_across_slices(spark):
 def test_neighbours_are_found_within_hot_and_ordinary_keys(spark):
     keys = ["hot", "warm", "hot", None] * 30 + ["a", "b", "a", "single"]
     with as_at_scale(spark):
-        pairs = consecutive_pairs(keyed(spark, "id", keys), "key", "id").select("key", "earlier.id", "later.id").collect()
+        pairs = consecutive_pairs(keyed(spark, "id", keys), "key", "id").select("key", "earlier.id", "later.id")
     ids = {key: [no for no, other in enumerate(keys, 1) if other == key] for key in keys}
-    assert_same_rows(pairs, [(key, *pair) for key in ids for pair in pairwise(ids[key])])
+    assert_same_rows(pairs.collect(), [(key, *pair) for key in ids for pair in pairwise(ids[key])])

@@ -169,8 +169,9 @@ def test_workflow_resumes_after_a_stop_at_any_step(warehouse, export):
 
 
 def test_failed_job_stops_the_later_ones(warehouse, tmp_path):
+    single_product = write_export(tmp_path / "export.csv", export_line("a"))
     with pytest.raises(Refused):
-        workflow.run_all(warehouse, "monday", write_export(tmp_path / "one.csv", export_line("a")), str(tmp_path / "out"))
+        workflow.run_all(warehouse, "monday", single_product, str(tmp_path / "out"))
     assert [(run.command, run.status) for run in logged(warehouse)] == [("train", "FAILED")]
     assert not (tmp_path / "out").exists()
 
