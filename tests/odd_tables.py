@@ -74,7 +74,8 @@ def _staged_products(random):
 def _product_features(random):
     codes = [*CODES[:100], "never scored", "NEVER SCORED", *(_code(random) for _ in range(20)), *[HOT_CODE] * 50]
     rows = [{"code": code, **_values(random, (None, NAN, INF, 3000.0), 0.15)} for code in codes]
-    rows += [rows[0], rows[1] | {"code": "same values"}, {"code": "far off", **dict.fromkeys(FEATURES, 9000.0)}]
+    rows += [rows[0], rows[1] | {"code": "same values"}]
+    rows += [{"code": f"per kg {x}", **dict.fromkeys(FEATURES, float(x))} for x in (*range(500, 515), 9000)]
     return random.sample(numbered("product_id", rows, start=2**33), len(rows))
 
 
