@@ -45,12 +45,11 @@ def delete_expired(warehouse: Warehouse, retention_days: int = RETENTION_DAYS) -
 
     The predictions go first, so a stop in between never leaves one without its run, and a rerun finishes the job.
     """
-    table = warehouse.table("model_runs")
-    runs = run_log.older_than(table.read(), retention_days * 24 * 3600)
+    runs = run_log.older_than(warehouse.read("model_runs"), retention_days * 24 * 3600)
     expired = F.expr("old OR status = 'FAILED'")
     if not runs.where(expired).isEmpty():
         _remove_predictions(warehouse, runs.where(expired))
-        table.replace(runs.where(~expired))
+        warehouse.table("model_runs").replace(runs.where(~expired))
 
 
 def close_abandoned(warehouse: Warehouse, after_seconds: int = ABANDONED_AFTER_SECONDS) -> DataFrame:
@@ -59,8 +58,7 @@ def close_abandoned(warehouse: Warehouse, after_seconds: int = ABANDONED_AFTER_S
     Returns those runs with their number of `removed_predictions`. A run is closed only once its predictions are
     gone, so a rerun after a stop still finds it.
     """
-    table = warehouse.table("model_runs")
-    abandoned = run_log.older_than(table.read(), after_seconds).where("old AND status = 'RUNNING'")
+    abandoned = run_log.older_than(warehouse.read("model_runs"), after_seconds).where("old AND status = 'RUNNING'")
     counted = run_log.with_prediction_count(abandoned, warehouse.table("stored_predictions").read())
     closing = {
         "status": F.lit("FAILED"),
@@ -73,7 +71,7 @@ def close_abandoned(warehouse: Warehouse, after_seconds: int = ABANDONED_AFTER_S
     if leftovers:
         _remove_predictions(warehouse, abandoned)
     if run_count:
-        table.upsert(closed)
+        warehouse.table("model_runs").upsert(closed)
     return closed
 
 

@@ -69,13 +69,10 @@ def load_model(warehouse: Warehouse, model_path: str, scaler_path: str) -> Model
     return Model.of(scaler, [row[1:] for row in centres], [row.cluster_id for row in centres])
 
 
-def _folder_holding(warehouse: Warehouse | None, path: str, marker: str) -> str | None:
+def _folder_holding(warehouse: Warehouse, path: str, marker: str) -> str | None:
     """Where `path` holds the entry `marker`, in this warehouse or one beneath it."""
-    while warehouse is not None:
-        if files.exists(warehouse.spark, f"{warehouse.path(path)}/{marker}"):
-            return warehouse.path(path)
-        warehouse = warehouse.base
-    return None
+    folders = (layer.path(path) for layer in warehouse.layers())
+    return next((folder for folder in folders if files.exists(warehouse.spark, f"{folder}/{marker}")), None)
 
 
 def _stored_rows(warehouse: Warehouse, table: str, path_column: str, path: str) -> DataFrame:

@@ -40,6 +40,10 @@ class Warehouse:
         """A scratch warehouse that reads through to this one and keeps all changes to itself."""
         return Warehouse(self.spark, work_folder(self.spark), self)
 
+    def layers(self) -> list[Warehouse]:
+        """This warehouse and those beneath it, from the top down."""
+        return [self, *self.base.layers()] if self.base else [self]
+
     def path(self, name: str) -> str:
         """Resolve a path against the root. Absolute paths and URIs stay as they are."""
         return name if name.startswith("/") or ":/" in name else f"{self.root}/{name}"
@@ -58,7 +62,7 @@ class Warehouse:
             # Folders in Spark ML's own format have other columns and read as nulls.
             return table.read().unionByName(reader.parquet(self.path(folder)).na.drop())
         if not table.exists():
-            raise NotFound(f"there is no table {name} in {self.root}")
+            raise NotFound(f"there is no table {name} in {self.layers()[-1].root}")
         return table.read()
 
     def stream(self, name: str) -> DataFrame:
