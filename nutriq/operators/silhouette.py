@@ -7,6 +7,8 @@ variance. One aggregation summarises the clusters, and each point is then compar
 from functools import partial
 
 import numpy as np
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -75,10 +77,11 @@ def of_runs(members: DataFrame, profile: DataFrame | None = None, with_codes: bo
 
 def of_vectors(members: DataFrame) -> DataFrame:
     """The `cluster_id` and `silhouette` of each row in one grouping of wide vectors, given as the array `vector`."""
-    axes = members.select("cluster_id", F.posexplode("vector").alias("axis", "x")).groupBy("cluster_id", "axis")
-    moments = axes.agg(*map(F.expr, ("count(*) size", f"{_MEAN.format('x')} mean", f"{_VARIANCE.format('x')} spread")))
-    mean = F.expr("sort_array(collect_list(struct(axis, mean))).mean AS mean")
-    clusters = materialize(moments.groupBy("cluster_id", "size").agg(mean, F.sum("spread").alias("spread")))
+    summary = Summarizer.metrics("count", "mean", "variance").summary(array_to_vector("vector")).alias("summary")
+    moments = members.groupBy("cluster_id").agg(summary).select("cluster_id", "summary.*")
+    sample_variance = F.aggregate(vector_to_array("variance"), F.lit(0.0), lambda total, axis: total + axis)
+    spread = (sample_variance * (1 - 1 / F.col("count"))).alias("spread")
+    clusters = materialize(moments.select("cluster_id", "count", vector_to_array("mean").alias("mean"), spread))
 
     passes = 1 + clusters.count() // CLUSTERS_PER_PASS
     sides = members.selectExpr("cluster_id", "vector", "double(NULL) AS within", "double(NULL) AS between")

@@ -45,7 +45,7 @@ def serve(feature_rows: DataFrame, path: str, limit: int | None = None) -> DataF
     if records.isEmpty():
         raise NoRows("the feature table has no complete row; run preprocessing first")
     written = Observation()
-    records.select("body").observe(written, F.count("*").alias("rowCount")).write.mode("overwrite").text(path)
+    files.overwriting(records.select("body").observe(written, F.count("*").alias("rowCount")), path).text(path)
     files.write_json(spark, f"{path}/_manifest.json", {"featureCols": FEATURES, **written.get})
     return records
 

@@ -12,6 +12,7 @@ from nutriq.plans.train import train
 from nutriq.schema import FEATURE_FIELDS
 from nutriq.sources import files
 from nutriq.sources.run_store import FolderRunStore, RunStore
+from nutriq.sources.table import check_label
 from nutriq.sources.warehouse import Warehouse
 
 
@@ -46,7 +47,7 @@ def run_all(
     """
     create_tables(warehouse)
     store = store or FolderRunStore(warehouse)
-    tags = {"workflow": name}
+    tags = {"workflow": check_label(name)}
     logged = store.runs().where(F.get_json_object("params", "$.workflow") == name)
     latest = F.max(F.struct("run_id", "status", "best_k"))
     earlier = dict(logged.groupBy("command").agg(latest).collect())

@@ -1,11 +1,17 @@
 """Folders, small JSON documents and plain Parquet outputs on any file system that Spark can reach."""
 
 import json
+import re
 import uuid
 from collections.abc import Sequence
 from contextlib import closing
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+from nutriq.errors import Refused
+
+# How the names of data files, partition folders, markers and unfinished writes begin.
+_WRITTEN_BY_SPARK = re.compile(r"\.?(part-|_|spark-staging)|\w+=")
 
 
 def _locate(spark: SparkSession, path: str):
@@ -64,7 +70,14 @@ def read_json(spark: SparkSession, path: str) -> dict | None:
             return None
 
 
+def overwriting(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces an earlier output at `path`. A mistyped path that holds anything else is refused."""
+    if foreign := [name for name in names_in(rows.sparkSession, path) if not _WRITTEN_BY_SPARK.match(name)]:
+        raise Refused(f"{path} holds {foreign[0]}, so it is not an earlier output and will not be overwritten")
+    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+
+
 def overwrite(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write `rows` as the Parquet table at `path` and return them as read back."""
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
+    overwriting(rows, path).partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)

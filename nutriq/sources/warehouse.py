@@ -9,6 +9,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -25,7 +26,8 @@ MODEL_FOLDER = "models/kmeans"
 SCALER_FOLDER = "models/scaler"
 
 _KEYS = {"model_runs": ("run_id",)}
-_ARTIFACT_FOLDERS = {"model_centres": MODEL_FOLDER, "model_scalers": SCALER_FOLDER}
+# The tables that are also fed by a folder per saved model, with the column that names that folder.
+_ARTIFACTS = {"model_centres": (MODEL_FOLDER, "model_path"), "model_scalers": (SCALER_FOLDER, "scaler_path")}
 
 
 @dataclass(frozen=True)
@@ -54,13 +56,14 @@ class Warehouse:
         return Table(self.spark, self.path(name), schema, _KEYS.get(name, ()), self._initial_rows(name, schema))
 
     def read(self, name: str) -> DataFrame:
-        """A table's current rows. The model and scaler tables include those saved in folders."""
+        """A table's current rows. Models and scalers saved in folders are included, and hide delivered namesakes."""
         table = self.table(name)
-        folder = _ARTIFACT_FOLDERS.get(name)
+        folder, path_column = _ARTIFACTS.get(name, (None, None))
         if folder and files.exists(self.spark, self.path(folder)):
             reader = self.spark.read.schema(table.schema).options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
             # Folders in Spark ML's own format have other columns and read as nulls.
-            return table.read().unionByName(reader.parquet(self.path(folder)).na.drop())
+            saved = reader.parquet(self.path(folder)).na.drop()
+            return table.read().join(saved, path_column, "left_anti").unionByName(saved)
         if not table.exists():
             raise NotFound(f"there is no table {name} in {self.layers()[-1].root}")
         return table.read()
@@ -74,10 +77,10 @@ class Warehouse:
         # Braces make the path a pattern, which the file source accepts for a single file as well as for a folder.
         return stream_folder(self.spark, self.path(f"{{{name}.parquet}}"), name)
 
-    def _initial_rows(self, name: str, schema: str | StructType):
+    def _initial_rows(self, name: str, schema: str | StructType) -> Callable[[], DataFrame] | None:
         if self.base is not None:
             inherited = self.base.table(name, schema)
-            if name in _ARTIFACT_FOLDERS:
+            if name in _ARTIFACTS:
                 return partial(self.base.read, name)
             return inherited.read if inherited.exists() else None
         delivered = self.path(f"{name}.parquet")

@@ -129,8 +129,14 @@ def test_many_clusters_of_vectors_are_compared_in_several_passes(spark, monkeypa
     assert_same_rows(scores.collect(), zip(labels, brute_force.silhouettes(POINTS, labels).tolist()))
 
 
+def test_copies_of_one_vector_have_no_silhouette_however_they_are_labelled(spark):
+    members = [{"cluster_id": no % 3, "vector": [0.1, 0.0, -0.7]} for no in range(100)]
+    scores = silhouette.of_vectors(frame(spark, "cluster_id int, vector array<double>", members))
+    assert set(column(scores, "silhouette")) == {0.0}
+
+
 def test_saved_model_comes_back_bit_for_bit(warehouse):
-    deliver(warehouse.root, model_centres=[], model_scalers=[])
+    deliver(warehouse.root, model_centres=[product("", model_path="models/kmeans/tried", cluster_id=0)])
     models.save_model(warehouse, Model.of(UNSCALED, POINTS[:5]), "tried")
     model = Model.of(Scaler(tuple(POINTS[9].tolist())), POINTS[:3])
     model_path, scaler_path = models.save_model(warehouse, model, "tried")

@@ -7,6 +7,7 @@ import pytest
 from nutriq.errors import NotFound
 from nutriq.operators import constraints
 from nutriq.plans import features, predictions, runs
+from nutriq.runtime import concurrently
 from nutriq.sources.database import Database
 from nutriq.sources.table import Table
 from nutriq.sources.warehouse import Warehouse
@@ -35,7 +36,8 @@ def delivered(spark, tmp_path_factory):
 def contents(warehouse):
     main = map(warehouse.table, ("product_features", "model_runs", "stored_predictions"))
     quarantines = runs.ignored_requests(warehouse), predictions.refused_batches(warehouse)
-    return [sorted(map(repr, table.read().collect())) for table in (*main, *quarantines)]
+    tables = concurrently(warehouse.spark, *[table.read().collect for table in (*main, *quarantines)])
+    return [sorted(map(repr, rows)) for rows in tables]
 
 
 @pytest.mark.parametrize("name", JOBS)
