@@ -1,20 +1,12 @@
-"""Jobs that write the feature table or hand it out."""
+"""Jobs that turn staged rows into clean tables and into the feature table."""
 
-from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from nutriq.errors import NoRows
-from nutriq.functions.rules import finite_or_null
-from nutriq.operators import cleaning, features, messages
+from nutriq.operators import cleaning, features
 from nutriq.runtime import concurrently, materialize
-from nutriq.schema import FEATURES
 from nutriq.sources import files
-from nutriq.sources.database import Database
 from nutriq.sources.table import Table
 
-RELOAD_ATTEMPTS = 3
-
 
 def separate_rejects(staged: DataFrame, clean_path: str, quarantine_path: str) -> DataFrame:
     """Write the clean rows to one table and all others, by reason, to another. Returns the latter."""
@@ -36,51 +28,3 @@ def upsert(staged: DataFrame, table: Table) -> DataFrame:
     """Merge each code's newest good staged row into the feature table. Returns its rows with their `action`."""
     merged = features.merge(table.read(), materialize(cleaning.newest_good_rows(staged)))
     return table.replace(merged, notes=["action"])
-
-
-def serve(feature_rows: DataFrame, path: str, limit: int | None = None) -> DataFrame:
-    """Write the complete feature rows as JSON lines, then `_manifest.json` with their names and number."""
-    spark = feature_rows.sparkSession
-    records = messages.as_records(features.complete_rows(feature_rows, limit))
-    if records.isEmpty():
-        raise NoRows("the feature table has no complete row; run preprocessing first")
-    written = Observation()
-    files.overwriting(records.select("body").observe(written, F.count("*").alias("rowCount")), path).text(path)
-    files.write_json(spark, f"{path}/_manifest.json", {"featureCols": FEATURES, **written.get})
-    return records
-
-
-def screen_messages(received: DataFrame, quarantine_path: str) -> DataFrame:
-    """Quarantine the feature messages with a faulty envelope, by verdict, and return every message's verdict."""
-    faulty = messages.with_verdicts(received).where("verdict != 'ok'")
-    quarantined = files.overwrite(faulty, quarantine_path, partition_by=["verdict"])
-    # What is not in the quarantine is sound, so no body has to be parsed again.
-    judged = received.select("message_id").join(quarantined, "message_id", "left")
-    return judged.selectExpr("message_id", "coalesce(verdict, 'ok') AS verdict", "error_text")
-
-
-def reload_database(feature_rows: DataFrame, database: Database, table: str = "product_features") -> DataFrame:
-    """Empty the database's feature table, creating it if needed, and refill it. Returns its complete rows.
-
-    The reload starts over if the database gives up on one of the parallel inserts, for example for want of a lock,
-    or if the row count is off, as when a task whose executor was lost just after committing has run again.
-    """
-    values = ", ".join(f"{feature} DOUBLE PRECISION" for feature in FEATURES)
-    definition = f"CREATE TABLE {table} (product_id {{identity}} PRIMARY KEY, code {{code}} NOT NULL, {values})"
-    database.create_if_absent(table, definition)
-    rows = feature_rows.select("code", *map(finite_or_null, FEATURES))
-    expected, failure = rows.count(), None
-    for _ in range(RELOAD_ATTEMPTS):
-        try:
-            database.write(rows, table, empty_first=True)
-        except Py4JJavaError as error:
-            failure = error
-            continue
-        if database.execute(f"SELECT COUNT(*) FROM {table}") == expected:
-            return read_database(database, table)
-    raise RuntimeError(f"{table} does not hold its {expected} rows after {RELOAD_ATTEMPTS} attempts") from failure
-
-
-def read_database(database: Database, table: str = "product_features", limit: int | None = None) -> DataFrame:
-    """The code and features of the complete rows in the database's feature table, or of the first `limit`."""
-    return features.complete_rows(database.read(table, "product_id"), limit).select("code", *FEATURES)

@@ -1,15 +1,11 @@
-"""Keeping the run log: applying requests, recovering from crashes, deleting history and sharing it."""
-
-from functools import partial
+"""Keeping the run log: applying requests, recovering from crashes and deleting history."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nutriq.operators import batches, predictions, run_log, run_requests
-from nutriq.runtime import concurrently, materialize
+from nutriq.operators import predictions, run_log, run_requests
+from nutriq.runtime import materialize
 from nutriq.schema import TABLES
-from nutriq.sources.database import Database
-from nutriq.sources.database_run_store import DatabaseRunStore
 from nutriq.sources.table import Table
 from nutriq.sources.warehouse import Warehouse
 
@@ -69,29 +65,7 @@ def close_abandoned(warehouse: Warehouse, after_seconds: int = ABANDONED_AFTER_S
     closed = materialize(counted.withColumns(closing).drop("now", "old", "prediction_count"))
     run_count, leftovers = closed.agg(F.count("*"), F.sum("removed_predictions")).first()
     if leftovers:
-        _remove_predictions(warehouse, abandoned)
+        _remove_predictions(warehouse, closed)
     if run_count:
         warehouse.table("model_runs").upsert(closed)
     return closed
-
-
-def share_in_database(
-    warehouse: Warehouse, database: Database, requests: DataFrame, incoming: DataFrame
-) -> DatabaseRunStore:
-    """Move the run log into a database that many jobs can share, taking in pending requests and batches.
-
-    Past predictions stay in Parquet as the store's archive. Trainings and scorings are written by two independent
-    clients at the same time, and other jobs may use the database meanwhile. Repeating the move adds nothing twice.
-    """
-    archive = warehouse.read("stored_predictions")
-    store = DatabaseRunStore(database, archive)
-    runs = materialize(run_requests.merge(warehouse.read("model_runs"), run_requests.fold(requests)))
-    own_runs = [runs.where("command = 'train'"), runs.where("command != 'train'")]
-    concurrently(warehouse.spark, *[partial(DatabaseRunStore(database).register, part) for part in own_runs])
-    store.adopt_archive()
-
-    accepted = batches.verdicts(incoming, runs, store.saved_runs()).where("verdict = 'saved'")
-    pending = materialize(incoming.join(accepted, "batch_id", "left_semi"))
-    own_entries = [batches.entries(pending.join(part, "run_id", "left_semi")) for part in own_runs]
-    concurrently(warehouse.spark, *[partial(DatabaseRunStore(database).append, part) for part in own_entries])
-    return store

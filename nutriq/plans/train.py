@@ -28,6 +28,11 @@ class Training:
     predictions: DataFrame
 
 
+def training_points(warehouse: Warehouse, *columns: str) -> DataFrame:
+    """The features of each usable product, with further `columns`, fixed on shared storage for repeated passes."""
+    return materialize(features.points(warehouse.read("product_features")).select(*columns, *FEATURES))
+
+
 def train(
     warehouse: Warehouse,
     k_min: int = K_MIN,
@@ -46,7 +51,7 @@ def train(
     store = store or FolderRunStore(warehouse)
     params = {"k_min": k_min, "k_max": k_max, "seed": seed, **(tags or {})}
     with logged_run(store, "train", SCALER_FOLDER, params, resume) as run:
-        points = materialize(features.points(warehouse.read("product_features")).drop("product_id"))
+        points = training_points(warehouse, "code")
         model, silhouettes = _best_model(warehouse, run, points, range(k_min, k_max), seed)
         run.save_predictions(scoring.assign(points, model), deduplicated=True)
 
@@ -83,14 +88,14 @@ def _best_model(
 
 def segment(warehouse: Warehouse, k: int, name: str, seed: int = DEFAULT_SEED) -> Candidate:
     """Fit exactly `k` clusters on the feature table and save them as `name`. Describes the model as reloaded."""
-    points = materialize(features.points(warehouse.read("product_features")).select(*FEATURES))
+    points = training_points(warehouse)
     paths = models.save_model(warehouse, training.fit(points, k, seed), name)
     return training.describe(points, models.load_model(warehouse, *paths))
 
 
 def refine(warehouse: Warehouse, model: Model, name: str) -> Candidate:
     """Adapt a model to today's feature table, keeping its cluster numbers, and save the result as `name`."""
-    refined = training.refit(materialize(features.points(warehouse.read("product_features")).select(*FEATURES)), model)
+    refined = training.refit(training_points(warehouse), model)
     models.save_model(warehouse, refined.model, name)
     return refined
 

@@ -5,8 +5,8 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 
 from nutriq.operators import features, messages, predictions
-from nutriq.plans import features as jobs
 from nutriq.plans import predict
+from nutriq.plans.messages import screen_messages
 from nutriq.queries.guards import empty_without_input
 from nutriq.queries.sql_parts import ALL_FINITE, LATEST, each, scored_sql
 from nutriq.schema import FEATURES
@@ -56,7 +56,7 @@ def serve_run_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_feature_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """A verdict on the envelope of every message. Those that are not `ok` are quarantined."""
     sandbox = Warehouse(spark, data_dir).sandbox()
-    return jobs.screen_messages(sandbox.read("feature_messages"), sandbox.path("quarantined_messages"))
+    return screen_messages(sandbox.read("feature_messages"), sandbox.path("quarantined_messages"))
 
 
 CHECK_FEATURE_MESSAGES_SQL = f"""

@@ -26,8 +26,7 @@ _REPEATABLE = f"{_CENTRES}, round_count int"
 
 
 def _points(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    points = features.points(Warehouse(spark, data_dir).read("product_features"))
-    return materialize(points.select(*columns, *FEATURES))
+    return train.training_points(Warehouse(spark, data_dir), *columns)
 
 
 def _centres(candidate: Candidate) -> list[tuple]:

@@ -1,5 +1,6 @@
 """Building small tables and comparing results."""
 
+import json
 import math
 from contextlib import contextmanager
 from itertools import count
@@ -117,6 +118,14 @@ def column(rows, name):
     return sorted(row[0] for row in rows.select(name).collect())
 
 
+def strictly_parsed(text):
+    """The value of a JSON text, or None if it is malformed or holds NaN or an infinity."""
+    try:
+        return json.loads(text, parse_constant=int)
+    except ValueError:
+        return None
+
+
 def run_sql(statement, data_dir):
     """The column names and rows that DuckDB gives for a statement over a folder of tables."""
     with duckdb.connect() as connection:

@@ -8,23 +8,16 @@ from pyspark.sql import functions as F
 from nutriq.errors import NoRows, Refused
 from nutriq.functions.json_values import is_object_or_array
 from nutriq.operators import messages
-from nutriq.plans.features import screen_messages, serve
+from nutriq.plans.messages import screen_messages, serve
 from nutriq.schema import FEATURES
 from tests.odd_tables import ODD_CODES
-from tests.support import NAN, assert_same_rows, column, frame, numbered, product
+from tests.support import NAN, assert_same_rows, column, frame, numbered, product, strictly_parsed
 
 
 def received(spark, *bodies):
     return frame(spark, "feature_messages", numbered("message_id", [{"body": body} for body in bodies]))
 
 
-def strictly_parsed(text):
-    try:
-        return json.loads(text, parse_constant=int)
-    except ValueError:
-        return None
-
-
 def test_well_formedness_agrees_with_a_strict_parser_on_every_small_edit(spark):
     sound = '{"a": [1.5e3, -0, true, null, {}], "b\\u00e9\\n": {"c": "]}\\""}}'
     edits = ["", *"{}[],:\"'\\0.e- \t\n", "NaN", "/**/"]

@@ -1,5 +1,7 @@
 """Scaling, k-means, silhouettes and scoring, against Spark ML and against brute force."""
 
+import re
+
 import numpy as np
 import pytest
 from pyspark.ml.clustering import KMeans
@@ -9,6 +11,7 @@ from pyspark.ml.feature import StandardScaler, VectorAssembler
 from nutriq.errors import NoModel, Refused
 from nutriq.model import Model, Scaler
 from nutriq.operators import kmeans, nearest, scaling, scoring, silhouette, training
+from nutriq.runtime import materialize
 from nutriq.schema import FEATURE_FIELDS, FEATURES
 from nutriq.sources import models
 from tests import brute_force
@@ -96,6 +99,13 @@ def test_scoring_is_the_nearest_centre_without_a_shuffle(spark, k):
     assert "Exchange" not in plan_of(scored) and "Python" not in plan_of(scored)
 
 
+@pytest.mark.parametrize("k", [9, nearest.MAX_WRITTEN_OUT])
+def test_scoring_generates_no_method_too_large_for_the_jvm_to_compile(spark, capsys, k):
+    scored = scoring.assign(materialize(as_products(spark, POINTS)), Model.of(UNSCALED, POINTS[:k]))
+    scored.where("cluster_id = 1 OR distance > 1").explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
 def test_ties_go_to_the_smaller_cluster_and_unusable_rows_get_none(spark):
     points = [[1.0] * 7, [2.0] * 7, [None] + [1.0] * 6, [NAN] * 7, [1.0] * 6 + [INF]]
     scored = scoring.assign(as_products(spark, points), Model.of(UNSCALED, [[0] * 7, [2] * 7, [2] * 7]))

@@ -110,6 +110,19 @@ def test_plan_has_no_cross_join_and_no_row_by_row_python(tables, name):
         assert operator not in tables[name].plan
 
 
+@pytest.mark.parametrize(
+    ("name", "fragment"),
+    [
+        ("cluster_sizes", "ReadSchema: struct<run_id:bigint,cluster_id:int>"),
+        ("latest_train_run", "EqualTo(command,train), EqualTo(status,SUCCESS)"),
+        ("first_features", "TakeOrderedAndProject"),
+        ("cluster_exemplars", "row_number(), 5, Partial"),
+    ],
+)
+def test_columns_filters_and_limits_are_pushed_down(tables, name, fragment):
+    assert fragment in tables[name].plan
+
+
 @pytest.mark.parametrize("name", ["run_silhouettes", "misplaced_products"])
 def test_silhouettes_shuffle_the_predictions_by_run_only_once(tables, name):
     assert "ReusedExchange [run_id" in tables[name].plan

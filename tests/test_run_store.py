@@ -6,7 +6,7 @@ from functools import partial
 import pytest
 
 from nutriq.errors import AlreadySaved, NoRows, NotFound, Refused
-from nutriq.plans.features import read_database, reload_database
+from nutriq.plans.database import read_database, reload_database
 from nutriq.runtime import concurrently
 from nutriq.sources.database import Database
 from nutriq.sources.database_run_store import DatabaseRunStore

@@ -7,6 +7,7 @@ import pytest
 from nutriq.errors import NotFound
 from nutriq.operators import constraints
 from nutriq.plans import features, predictions, runs
+from nutriq.plans.database import share_in_database
 from nutriq.runtime import concurrently
 from nutriq.sources.database import Database
 from nutriq.sources.table import Table
@@ -102,7 +103,7 @@ def test_moving_into_a_database_twice_adds_nothing(spark, delivered):
     requests, incoming = delivered.read("run_requests"), delivered.read("prediction_batches")
     sizes = []
     for _ in range(2):
-        store = runs.share_in_database(delivered, database, requests, incoming)
+        store = share_in_database(delivered, database, requests, incoming)
         sizes.append((store.runs().count(), store.predictions().count()))
     assert sizes[0] == sizes[1]
 
