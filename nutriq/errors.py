@@ -6,7 +6,7 @@ class Refused(ValueError):
 
 
 class NotFound(Refused):
-    """A table, run or set of predictions that the job needs does not exist."""
+    """An export, table, run or set of predictions that the job needs does not exist."""
 
 
 class NoModel(NotFound):

@@ -8,7 +8,7 @@ from nutriq.functions.rules import all_finite, complete
 from nutriq.operators.cleaning import first_per_code
 from nutriq.operators.ordering import number_rows
 from nutriq.operators.skew import skew_join
-from nutriq.runtime import materialize
+from nutriq.runtime import in_few_tasks, materialize
 from nutriq.schema import FEATURES
 
 
@@ -22,7 +22,7 @@ def complete_rows(features: DataFrame, limit: int | None = None) -> DataFrame:
     if limit is not None and limit < 1:
         raise Refused("the limit must be at least 1")
     rows = features.where(complete())
-    return rows if limit is None else rows.orderBy("product_id").limit(limit)
+    return rows if limit is None else in_few_tasks(rows).orderBy("product_id").limit(limit)
 
 
 def with_product_ids(products: DataFrame, first_id: int = 1) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from nutriq.errors import NoRows, Refused
 from nutriq.functions import blocks
 from nutriq.functions.geometry import literal
+from nutriq.runtime import in_few_tasks
 from nutriq.schema import DEFAULT_SEED
 
 MAX_ITERATIONS = 20
@@ -86,7 +87,7 @@ def first_distinct(vectors: DataFrame, order: str, k: int) -> np.ndarray:
     while len(found) < k:
         seen = ", ".join(f"array({', '.join(map(literal, vector))})" for vector in found)
         unseen = vectors.where(f"NOT array_contains(array({seen}), vector)") if found else vectors
-        leading = unseen.orderBy(order).select("vector").take(4 * k)
+        leading = in_few_tasks(unseen).orderBy(order).select("vector").take(4 * k)
         if not leading:
             break
         found.update(dict.fromkeys(tuple(row.vector) for row in leading))

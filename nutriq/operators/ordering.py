@@ -46,21 +46,22 @@ def running_max(rows: DataFrame, order: Sequence[str], value: str, name: str) ->
 
 
 def consecutive_pairs(rows: DataFrame, key: str, order: str) -> DataFrame:
-    """Each row with the next one of the same `key`, as structs `earlier` and `later` of the other columns.
+    """Each row that has a successor of the same `key` by the non-null `order`, with its columns as `next_<name>`.
 
     Ordinary keys use a window. Hot keys are numbered across many tasks and joined on neighbouring numbers.
     """
-    packed = rows.select(key, order, F.struct(*rows.drop(key).columns).alias("earlier"))
 
     def by_window(part: DataFrame) -> DataFrame:
-        later = F.lead("earlier").over(Window.partitionBy(key).orderBy(order))
-        return part.select(key, "earlier", later.alias("later")).where("later IS NOT NULL")
+        along = Window.partitionBy(key).orderBy(order)
+        successor = {f"next_{name}": F.lead(name).over(along) for name in rows.columns if name != key}
+        return part.withColumns(successor).where(f"next_{order} IS NOT NULL")
 
-    hot = hot_keys(rows, key)
-    if not hot:
-        return by_window(packed)
+    def by_number(part: DataFrame) -> DataFrame:
+        numbered = number_rows(part, [key, order], "_number")
+        successors = numbered.selectExpr("_number - 1 AS _number", *[f"{name} AS next_{name}" for name in rows.columns])
+        return numbered.join(successors, "_number").where(f"{key} <=> next_{key}").drop("_number", f"next_{key}")
+
+    if not (hot := hot_keys(rows, key)):
+        return by_window(rows)
     is_hot = parts_of(key, hot) > 1
-    numbered = number_rows(packed.where(is_hot), [key, order], "_number")
-    following = numbered.selectExpr("_number - 1 AS _number", f"{key} AS _next_key", "earlier AS later")
-    neighbours = numbered.join(following, "_number").where(f"{key} <=> _next_key")
-    return by_window(packed.where(~is_hot)).unionByName(neighbours.select(key, "earlier", "later"))
+    return by_window(rows.where(~is_hot)).unionByName(by_number(rows.where(is_hot)))

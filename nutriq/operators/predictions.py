@@ -82,10 +82,10 @@ def never_scored(points: DataFrame, predictions: DataFrame, runs: DataFrame) ->
 def transitions(predictions: DataFrame) -> DataFrame:
     """How many products went from each cluster of one run to each cluster of the next run that scored them."""
     moves = consecutive_pairs(predictions, "code", "run_id").selectExpr(
-        "earlier.run_id AS from_run_id",
-        "earlier.cluster_id AS from_cluster_id",
-        "later.run_id AS to_run_id",
-        "later.cluster_id AS to_cluster_id",
+        "run_id AS from_run_id",
+        "cluster_id AS from_cluster_id",
+        "next_run_id AS to_run_id",
+        "next_cluster_id AS to_cluster_id",
     )
     return moves.groupBy(*moves.columns).agg(F.count("*").alias("product_count"))
 
@@ -99,22 +99,23 @@ def largest_run(predictions: DataFrame) -> int | None:
 def agreement(predictions: DataFrame, baseline_run_id: int | None) -> DataFrame:
     """The Rand index and adjusted Rand index of every other run against a baseline, over their shared codes.
 
-    Pairs of codes are never formed. Their numbers follow from the table of cluster against baseline cluster and
-    its margins, and are held as decimals because they outgrow 64 bits.
+    Pairs of codes are never formed. Each code has as many partners as its group has other members, and the groups'
+    sizes follow from the table of cluster against baseline cluster. Sums are decimals because they outgrow 64 bits.
     """
-    baseline_id = F.lit(baseline_run_id).cast("bigint")
-    baseline = predictions.where(F.col("run_id") == baseline_id).selectExpr("code", "cluster_id AS baseline_cluster")
-    shared = by_code(predictions.where(F.col("run_id") != baseline_id), baseline)
-    run, own, other = "run_id", "cluster_id", "baseline_cluster"
-    cells = shared.groupBy(run, own, other).count()
-    margins = cells.groupingSets([[run, own, other], [run, own], [run, other], [run]], run, own, other).agg(
-        F.grouping_id().alias("level"), F.sum("count").alias("size")
+    run, baseline_id = "run_id", F.lit(baseline_run_id).cast("bigint")
+    baseline = predictions.where(F.col(run) == baseline_id).selectExpr("code", "cluster_id AS baseline_cluster")
+    shared = by_code(predictions.where(F.col(run) != baseline_id), materialize(baseline))
+    cells = shared.groupBy(run, "cluster_id", "baseline_cluster").agg(F.count("*").alias("in_both")).repartition(run)
+    groups = cells.selectExpr(
+        "*",
+        "sum(in_both) OVER (PARTITION BY run_id, cluster_id) AS in_run",
+        "sum(in_both) OVER (PARTITION BY run_id, baseline_cluster) AS in_baseline",
+        "sum(in_both) OVER (PARTITION BY run_id) AS total",
     )
-    pairs = "CAST(size AS decimal(18, 0)) * CAST(size - 1 AS decimal(18, 0))"
-    levels = ("in_both", "in_run", "in_baseline", "total")
-    counts = margins.groupBy(run).agg(
-        F.max("size").alias("shared_count"),
-        *[F.expr(f"sum({pairs}) FILTER (WHERE level = {level}) AS {name}") for level, name in enumerate(levels)],
+    pairs = "sum(CAST(in_both AS decimal(18, 0)) * CAST({0} - 1 AS decimal(18, 0))) AS {0}"
+    counts = groups.groupBy(run).agg(
+        F.max("total").alias("shared_count"),
+        *[F.expr(pairs.format(group)) for group in ("in_both", "in_run", "in_baseline", "total")],
     )
     # Pairs that both runs join, that only one of them joins, and that both keep apart.
     kinds = counts.where("shared_count > 1").selectExpr(

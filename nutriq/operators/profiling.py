@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nutriq.functions.rules import finite_or_null
-from nutriq.runtime import shuffle_partitions
+from nutriq.runtime import in_few_tasks
 from nutriq.schema import FEATURES
 
 PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
@@ -44,11 +44,11 @@ def value_profile(rows: DataFrame) -> DataFrame:
     )
 
 
-def quantiles(rows: DataFrame, percentiles: tuple[int, ...] = PERCENTILES, accuracy: int = 10_000) -> DataFrame:
+def quantiles(rows: DataFrame, percentiles: tuple[int, ...] = PERCENTILES, accuracy: int = 2000) -> DataFrame:
     """Estimated percentiles of each feature's finite values, off by at most `1 / accuracy` in rank."""
     fractions = ", ".join(f"{pct / 100}D" for pct in percentiles)
     sketched = per_feature(
-        rows.select(*map(finite_or_null, FEATURES)),
+        in_few_tasks(rows.select(*map(finite_or_null, FEATURES))),
         estimate=f"percentile_approx({{0}}, array({fractions}), {accuracy})",
         value_count="count({0})",
     )
@@ -63,8 +63,7 @@ def flooding_codes(rows: DataFrame, min_share: float = 0.005) -> DataFrame:
     Neither pass shuffles the long tail of rare codes.
     """
     codes = rows.where("code IS NOT NULL").select("code")
-    # One task merges the sketches, so their number is tied to the cluster's size rather than the input's.
-    candidates = codes.coalesce(shuffle_partitions(rows.sparkSession)).freqItems(["code"], min_share).first()[0]
+    candidates = in_few_tasks(codes).freqItems(["code"], min_share).first()[0]
     counts = codes.groupBy(F.when(F.col("code").isin(candidates), F.col("code")).alias("code")).count()
     summary = counts.selectExpr("collect_list(struct(code, count AS estimated_rows)) AS codes", "sum(count) AS total")
     listed = summary.selectExpr("inline(codes)", "total")

@@ -30,13 +30,11 @@ def hot_keys(rows: DataFrame, key: str) -> dict[Hashable, int]:
 
     There are at most four per shuffle partition, whatever the data's size. Null can be one of them.
     """
-    tasks = shuffle_partitions(rows.sparkSession)
-    probe = rows.select(key).sample(PROBE_FRACTION, DEFAULT_SEED)
-    counts = probe.rollup(key).agg(F.count("*").alias("size"), F.grouping_id().alias("is_total"))
-    large = counts.where(F.col("size") >= HOT_KEY_MIN_ROWS * PROBE_FRACTION)
-    found = large.orderBy(F.desc("is_total"), F.desc("size")).take(1 + 4 * tasks)
-    loads = {row[key]: tasks * row.size / found[0].size for row in found[1:]}
-    return {value: 2 ** math.ceil(math.log2(PARTS_PER_TASK * load)) for value, load in loads.items() if load > 0.25}
+    sizes = rows.select(key).sample(PROBE_FRACTION, DEFAULT_SEED).groupBy(key).agg(F.count("*").alias("size"))
+    load = F.try_divide("size", sizes.agg(F.sum("size")).scalar()) * shuffle_partitions(rows.sparkSession)
+    large = sizes.where(F.col("size") >= HOT_KEY_MIN_ROWS * PROBE_FRACTION)
+    hot = large.select(key, load.alias("load")).where("load > 0.25").collect()
+    return {row[key]: 2 ** math.ceil(math.log2(PARTS_PER_TASK * row.load)) for row in hot}
 
 
 def parts_of(key: str, hot: Mapping[Hashable, int]) -> Column:

@@ -34,4 +34,4 @@ def stage_sound_files(lines: DataFrame, staged_path: str) -> DataFrame:
 
 def quarantine_lines(lines: DataFrame, quarantine_path: str) -> DataFrame:
     """Write the damaged lines, unchanged, to one subfolder per reason, and return them."""
-    return files.overwrite(export_lines.faulty_lines(lines), quarantine_path, partition_by=["reason"])
+    return files.quarantine(export_lines.faulty_lines(lines), quarantine_path, "reason")

@@ -24,7 +24,7 @@ def serve(feature_rows: DataFrame, path: str, limit: int | None = None) -> DataF
 def screen_messages(received: DataFrame, quarantine_path: str) -> DataFrame:
     """Quarantine the feature messages with a faulty envelope, by verdict, and return every message's verdict."""
     faulty = messages.with_verdicts(received).where("verdict != 'ok'")
-    quarantined = files.overwrite(faulty, quarantine_path, partition_by=["verdict"])
+    quarantined = files.quarantine(faulty, quarantine_path, "verdict")
     # What is not in the quarantine is sound, so no body has to be parsed again.
     judged = received.select("message_id").join(quarantined, "message_id", "left")
     return judged.selectExpr("message_id", "coalesce(verdict, 'ok') AS verdict", "error_text")

@@ -136,6 +136,6 @@ def score_rows(
     trained = choose_model(warehouse, store=store)
     with _scoring_run(store, trained, {"output_path": output_path}) as run:
         scored = files.overwrite(scoring.assign(rows, trained.model).drop("distance"), output_path)
-        files.overwrite(scored.where("cluster_id IS NULL").drop("cluster_id"), quarantine_path)
+        files.quarantine(scored.where("cluster_id IS NULL").drop("cluster_id"), quarantine_path)
         run.outcome.update(rows_in=scored.where("cluster_id IS NOT NULL").count(), best_k=len(trained.model.centres))
     return Scoring(run.id, trained.run_id, scored)

@@ -24,6 +24,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def in_few_tasks(rows: DataFrame) -> DataFrame:
+    """Read `rows` in a number of tasks that depends on the cluster's size, not on the input's.
+
+    This is for sketches and top-n lists, where a single task has to merge a sizeable result from each of the others.
+    """
+    spark = rows.sparkSession
+    return rows.coalesce(max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark)))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`, which every executor can reach.
 

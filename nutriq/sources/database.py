@@ -134,16 +134,22 @@ class Database:
 
     def write(self, rows: DataFrame, table: str, empty_first: bool = False) -> None:
         """Insert rows, one transaction per connection. `empty_first` truncates the table, keeping its definition."""
-        writer = rows.repartition(self.connections).write.format("jdbc").options(**self._options(table))
-        writer.options(batchsize=ROWS_PER_BATCH, truncate=True).mode("overwrite" if empty_first else "append").save()
+        dealt = rows.withColumnsRenamed(self._spellings(table)).repartition(self.connections)
+        writer = dealt.write.format("jdbc").options(**self._options(table), batchsize=ROWS_PER_BATCH, truncate=True)
+        writer.save(mode="overwrite" if empty_first else "append")
 
     def read(self, table: str, split_by: str, bounds: tuple[int, int] | None = None) -> DataFrame:
         """Read a table in parallel ranges of the integer column `split_by`. Filters are run by the database."""
         low, high = bounds or [self.execute(f"SELECT {end}({split_by}) FROM {table}") or 0 for end in ("MIN", "MAX")]
         reader = self.spark.read.format("jdbc").options(**self._options(table), preferTimestampNTZ=True)
-        rows = reader.load(partitionColumn=split_by, lowerBound=low, upperBound=high, fetchsize=ROWS_PER_BATCH)
+        column = self._spellings(table)[split_by]
+        rows = reader.load(partitionColumn=column, lowerBound=low, upperBound=high, fetchsize=ROWS_PER_BATCH)
         return rows.toDF(*map(str.lower, rows.columns))
 
+    def _spellings(self, table: str) -> dict[str, str]:
+        """How the database spells each lower-case column name."""
+        return {name.lower(): name for name in self.spark.read.load(format="jdbc", **self._options(table)).columns}
+
     def _options(self, table: str) -> dict:
         login = {key: value for key, value in (("user", self.user), ("password", self.password)) if value is not None}
         return {"url": self.url, "dbtable": table, "numPartitions": self.connections, **login}

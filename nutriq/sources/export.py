@@ -6,10 +6,12 @@ a row or the job.
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from nutriq.errors import NotFound
 from nutriq.functions.cells import DIALECT, feature_numbers, needed_cells, needed_columns
 from nutriq.schema import EXPORT_COLUMNS
 
@@ -36,7 +38,10 @@ def read_export(spark: SparkSession, path: str, strict: bool = False) -> DataFra
     repeated headers are skipped. With `strict`, a malformed number fails the job instead of becoming null.
     """
     reader = spark.read.options(**_OPTIONS, recursiveFileLookup="true")
-    header = reader.csv(path).columns
+    try:
+        header = reader.csv(path).columns
+    except AnalysisException as error:
+        raise NotFound(f"there is no export at {path}: {error}") from error
     return _records(reader.schema(_text_schema(header)).csv(path), header, strict)
 
 

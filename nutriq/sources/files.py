@@ -81,3 +81,8 @@ def overwrite(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> D
     """Write `rows` as the Parquet table at `path` and return them as read back."""
     overwriting(rows, path).partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
+def quarantine(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
+    """`overwrite` for a small share of a large table. The rows are regrouped first, to avoid many tiny files."""
+    return overwrite(rows.hint("rebalance"), path, partition_by)

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from nutriq.errors import Refused
+from nutriq.errors import NotFound, Refused
 from nutriq.functions.cells import malformed, number
 from nutriq.operators.export_lines import cell_count
 from nutriq.plans import ingest
@@ -63,7 +63,10 @@ def test_header_without_a_needed_column_is_refused(spark, tmp_path):
         read_export(spark, path)
 
 
-def test_empty_file_is_refused(spark, tmp_path):
+def test_absent_or_empty_export_is_refused(spark, tmp_path):
+    for path in (tmp_path, tmp_path / "absent"):
+        with pytest.raises(NotFound):
+            read_export(spark, str(path))
     with pytest.raises(Refused, match="lacks code"):
         read_export(spark, write_export(tmp_path / "export.csv", header=""))
 

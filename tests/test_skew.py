@@ -78,6 +78,6 @@ def test_running_max_carries_across_slices(spark):
 def test_neighbours_are_found_within_hot_and_ordinary_keys(spark):
     keys = ["hot", "warm", "hot", None] * 30 + ["a", "b", "a", "single"]
     with as_at_scale(spark):
-        pairs = consecutive_pairs(keyed(spark, "id", keys), "key", "id").select("key", "earlier.id", "later.id")
+        pairs = consecutive_pairs(keyed(spark, "id", keys), "key", "id")
     ids = {key: [no for no, other in enumerate(keys, 1) if other == key] for key in keys}
     assert_same_rows(pairs.collect(), [(key, *pair) for key in ids for pair in pairwise(ids[key])])
