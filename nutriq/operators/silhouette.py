@@ -36,6 +36,30 @@ def _mean_gap(cluster: str) -> str:
     return f"({squared_distance(FEATURES, fields_of(cluster))} + {cluster}.variance)"
 
 
+def _clusters_by_run(members: DataFrame, counted: str) -> DataFrame:
+    """Per run, the array `clusters` of each cluster's size, variance and mean. Its length is the run's k."""
+    summaries = members.groupBy("run_id", "cluster_id").agg(
+        F.count(counted).alias("size"),
+        F.expr(" + ".join(map(_VARIANCE.format, FEATURES))).alias("variance"),
+        *[F.expr(_MEAN.format(feature)).alias(feature) for feature in FEATURES],
+    )
+    ordered = F.sort_array(F.collect_list(F.struct("cluster_id", "size", "variance", *FEATURES)))
+    return summaries.groupBy("run_id").agg(ordered.alias("clusters"))
+
+
+def _compared(members: DataFrame, most: int) -> DataFrame:
+    """Add `silhouette` and `nearest_other` to members that carry their run's `clusters`, at most `most` of them."""
+
+    def gap_to_other(cluster: str) -> str:
+        return f"if({cluster}.cluster_id != cluster_id, {_mean_gap(cluster)}, NULL)"
+
+    own = F.expr("element_at(clusters, int(array_position(clusters.cluster_id, cluster_id)))")
+    placed = nearest.among_own(members, "clusters", most, gap_to_other).withColumn("own", own)
+    within = f"try_divide({_mean_gap('own')} * own.size, own.size - 1) AS within"
+    sides = placed.selectExpr("*", within, "nearest_gap AS between", "nearest_id AS nearest_other")
+    return sides.selectExpr("*", _SILHOUETTE)
+
+
 def of_runs(members: DataFrame, profile: DataFrame | None = None, with_codes: bool = True) -> DataFrame:
     """Each prediction's `silhouette` and `nearest_other` cluster, with every run judged on its own.
 
@@ -49,29 +73,14 @@ def of_runs(members: DataFrame, profile: DataFrame | None = None, with_codes: bo
     profile = members if profile is None else profile
     labels = profile.select("cluster_id").distinct()
     hot_runs, label_count = concurrently(members.sparkSession, partial(hot_keys, profile, "run_id"), labels.count)
-    parts, keys = parts_of("run_id", hot_runs), ["run_id", "code"] if with_codes else ["run_id"]
+    parts = parts_of("run_id", hot_runs)
+    keys = ["run_id", "code"] if with_codes else ["run_id"]
+
     dealt = members.select(*keys, "cluster_id", *FEATURES, one_part(parts, "code").alias("part"))
     # Spark would infer this filter for the summaries alone, which would give them a shuffle of their own.
     dealt = dealt.where("run_id IS NOT NULL").repartition("run_id", "part")
-
-    summaries = dealt.groupBy("run_id", "cluster_id").agg(
-        F.count(keys[-1]).alias("size"),
-        F.expr(" + ".join(map(_VARIANCE.format, FEATURES))).alias("variance"),
-        *[F.expr(_MEAN.format(feature)).alias(feature) for feature in FEATURES],
-    )
-    # One element per cluster label, however many products the run has.
-    ordered = F.sort_array(F.collect_list(F.struct("cluster_id", "size", "variance", *FEATURES))).alias("clusters")
-    runs = summaries.groupBy("run_id").agg(ordered).withColumn("part", every_part(parts))
-    compared = nearest.among_own(
-        dealt.join(runs, ["run_id", "part"], "left"),
-        "clusters",
-        label_count,
-        lambda cluster: f"if({cluster}.cluster_id != cluster_id, {_mean_gap(cluster)}, NULL)",
-    )
-    own = F.expr("element_at(clusters, int(array_position(clusters.cluster_id, cluster_id)))")
-    within = f"try_divide({_mean_gap('own')} * own.size, own.size - 1) AS within"
-    sides = compared.withColumn("own", own).selectExpr("*", within, "nearest_gap AS between")
-    scores = sides.selectExpr(*keys, "cluster_id", _SILHOUETTE, "nearest_id AS nearest_other")
+    runs = _clusters_by_run(dealt, counted=keys[-1]).withColumn("part", every_part(parts))
+    scores = _compared(dealt.join(runs, ["run_id", "part"], "left"), label_count)
     return scores.select(*keys, "cluster_id", computed_once("silhouette", "nearest_other"))
 
 
