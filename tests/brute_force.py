@@ -35,9 +35,9 @@ def first_distinct(points, k):
 def silhouettes(points, labels):
     """Each point's silhouette, from its squared distance to every other point."""
     _, labels, sizes = np.unique(labels, return_inverse=True, return_counts=True)
-    scores = np.zeros(len(points))
+    scores, axes = np.zeros(len(points)), np.ascontiguousarray(points.T)
     for place, (point, own) in enumerate(zip(points, labels)):
-        totals = np.bincount(labels, np.square(points - point).sum(axis=1))
+        totals = np.bincount(labels, np.square(axes - point[:, None]).sum(axis=0))
         if sizes[own] > 1:
             a, b = totals[own] / (sizes[own] - 1), np.delete(totals / sizes, own).min()
             scores[place] = 0 if a == b else (b - a) / max(a, b)
