@@ -12,12 +12,12 @@ from nutriq.errors import Refused
 from nutriq.operators.sampling import Budget
 from nutriq.operators.training import K_MAX, K_MIN
 from nutriq.plans import predict, predictions, preprocess, runs, smoke, train, workflow
+from nutriq.plans.database import open_run_store
 from nutriq.queries import catalogue
 from nutriq.runtime import work_folder
 from nutriq.schema import DEFAULT_SEED
 from nutriq.sources import files
 from nutriq.sources.database import URL_SETTING, Database
-from nutriq.sources.database_run_store import DatabaseRunStore
 from nutriq.sources.run_store import FolderRunStore, RunStore
 from nutriq.sources.warehouse import Warehouse
 from nutriq.streaming import launch
@@ -29,7 +29,7 @@ EXPORT_PATH = "exports/predictions"
 def _store(warehouse: Warehouse) -> RunStore:
     """The run log in the session's database if it names one, else in the warehouse."""
     if warehouse.spark.conf.get(URL_SETTING, None):
-        return DatabaseRunStore(Database.from_session(warehouse.spark), warehouse.table("stored_predictions").read())
+        return open_run_store(warehouse, Database.from_session(warehouse.spark))
     return FolderRunStore(warehouse)
 
 

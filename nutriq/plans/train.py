@@ -1,6 +1,5 @@
 """Training jobs: they fit a model, save it and record what it predicts."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -52,7 +51,7 @@ def train(
     params = {"k_min": k_min, "k_max": k_max, "seed": seed, **(tags or {})}
     with logged_run(store, "train", SCALER_FOLDER, params, resume) as run:
         points = training_points(warehouse, "code")
-        model, silhouettes = _best_model(warehouse, run, points, range(k_min, k_max), seed)
+        model, silhouettes = _best_model(warehouse, run, points, params)
         run.save_predictions(scoring.assign(points, model), deduplicated=True)
 
         best_k = kmeans.best_k(silhouettes)
@@ -68,21 +67,22 @@ def train(
 
 
 def _best_model(
-    warehouse: Warehouse, run: Run, points: DataFrame, ks: Sequence[int], seed: int
+    warehouse: Warehouse, run: Run, points: DataFrame, params: dict
 ) -> tuple[Model, dict[int, float | None]]:
     """Sweep and save the winner. A resumed run that got this far before keeps its model."""
     name = f"run_{run.id}"
-    scores_path = warehouse.path(f"reports/sweep_{name}.json")
-    if run.resumed and (saved := files.read_json(warehouse.spark, scores_path)):
-        return models.load_model(warehouse, *models.artifact_paths(name)), {int(k): v for k, v in saved.items()}
+    report_path = warehouse.path(f"reports/sweep_{name}.json")
+    # A report with other params was left by a deleted run that had the same id.
+    if run.resumed and (report := files.read_json(warehouse.spark, report_path)) and report["params"] == params:
+        return models.load_model(warehouse, *models.artifact_paths(name)), dict(report["silhouette_by_k"])
 
-    candidates = training.sweep(points, ks, seed)
+    candidates = training.sweep(points, range(params["k_min"], params["k_max"]), params["seed"])
     best_k = training.best_of(candidates)
     if best_k is None:
         raise Refused("training needs at least two products with different features")
     silhouettes = {k: candidate.quality.silhouette for k, candidate in candidates.items()}
     models.save_model(warehouse, candidates[best_k].model, name)
-    files.write_json(warehouse.spark, scores_path, silhouettes)
+    files.write_json(warehouse.spark, report_path, {"params": params, "silhouette_by_k": list(silhouettes.items())})
     return candidates[best_k].model, silhouettes
 
 

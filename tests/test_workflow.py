@@ -2,15 +2,19 @@
 
 import json
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
 from nutriq import cli
 from nutriq.errors import NoModel, NoRows, Refused
+from nutriq.operators import training
 from nutriq.operators.sampling import Budget
 from nutriq.plans import workflow
+from nutriq.plans.database import open_run_store
 from nutriq.plans.predict import choose_model, predict, score_new, score_rows
 from nutriq.plans.preprocess import REPORT_PATH, NothingClean, preprocess
+from nutriq.plans.runs import delete_expired
 from nutriq.plans.train import refine, train
 from nutriq.schema import FEATURES
 from nutriq.sources import files, models
@@ -168,6 +172,26 @@ def test_workflow_resumes_after_a_stop_at_any_step(warehouse, export):
     assert column(warehouse.read("stored_predictions"), "run_id") == [1] * 24 + [2] * 24
 
 
+def test_resumed_training_keeps_its_own_model_but_not_that_of_a_deleted_run(warehouse):
+    deliver(warehouse.root, product_features=PRODUCTS)
+    with interrupted(RunStore, "save_predictions", error=OSError):
+        train(warehouse, k_max=3)
+    delete_expired(warehouse)
+    with interrupted(training, "sweep"):
+        train(warehouse, k_max=5)
+    with interrupted(RunStore, "finish"):
+        train(warehouse, k_max=5, resume=1)
+    with patch.object(training, "sweep", side_effect=AssertionError("swept again")):
+        assert train(warehouse, k_max=5, resume=1).best_k == 3
+
+
+def test_log_moved_to_a_database_goes_on_with_the_next_id(spark, trained):
+    database = Database.embedded(spark)
+    result = predict(trained, trained.path("export"), store=open_run_store(trained, database))
+    assert (result.train_run_id, result.run_id) == (1, 2)
+    assert column(open_run_store(trained, database).predictions(), "run_id") == [1] * 24 + [2] * 24
+
+
 def test_failed_job_stops_the_later_ones(warehouse, tmp_path):
     single_product = write_export(tmp_path / "export.csv", export_line("a"))
     with pytest.raises(Refused):
