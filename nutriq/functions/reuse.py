@@ -1,5 +1,7 @@
 """Keeping a costly expression from being computed more than once per row."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,3 +13,8 @@ def computed_once(*columns: Column | str) -> Column:
     not move one below a generator, so the columns are passed through a generator of a single row.
     """
     return F.inline(F.array(F.struct(*columns)))
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """The result of `body(value)`, with `value` computed once however often `body` mentions it, in loops too."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]

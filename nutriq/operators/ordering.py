@@ -1,10 +1,11 @@
-"""Row numbers, running maxima and neighbours along an order that no single task could hold.
+"""Row numbers, running totals and maxima, and neighbours along an order that no single task could hold.
 
 A window without a partition key, or with a hot one, sorts all its rows in one task. Here the rows are
 range-partitioned into slices instead, and one summary row per slice carries over what came before it.
 """
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,6 +35,18 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 1
     return sliced.select((F.col("_place") + _by_slice(shifts)).alias(name), *rows.columns)
 
 
+def totals_before(rows: DataFrame, order: Sequence[str], **values: Column | str) -> DataFrame:
+    """Add a column for each keyword: the sum of its value, a non-null whole number, over all earlier rows."""
+    sliced = _slices(rows, order)
+    sums = sorted(sliced.groupBy("_slice").agg(*[F.sum(value).alias(name) for name, value in values.items()]).collect())
+    earlier = Window.partitionBy("_slice").orderBy("_place").rowsBetween(Window.unboundedPreceding, -1)
+    totals = []
+    for name, value in values.items():
+        carried = dict(zip((row["_slice"] for row in sums), accumulate((row[name] for row in sums), initial=0)))
+        totals.append((F.coalesce(F.sum(value).over(earlier), F.lit(0)) + _by_slice(carried)).alias(name))
+    return sliced.select(*rows.columns, *totals)
+
+
 def running_max(rows: DataFrame, order: Sequence[str], value: str, name: str) -> DataFrame:
     """Add `name`: the greatest non-null `value`, a whole number, up to and including each row."""
     sliced = _slices(rows, order)

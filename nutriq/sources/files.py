@@ -3,8 +3,8 @@
 import json
 import re
 import uuid
-from collections.abc import Sequence
-from contextlib import closing
+from collections.abc import Iterator, Sequence
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -25,6 +25,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and authority, so that it means the same on every machine."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create the folder and its parents if they are absent."""
     system, location = _locate(spark, path)
@@ -51,6 +57,17 @@ def temporary_folder(spark: SparkSession, parent: str) -> str:
     return path
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A `temporary_folder` that is removed as soon as the block ends."""
+    path = temporary_folder(spark, parent)
+    try:
+        yield path
+    finally:
+        system, location = _locate(spark, path)
+        system.delete(location, True)
+
+
 def write_json(spark: SparkSession, path: str, document: dict) -> None:
     """Write a small document as one indented JSON file, creating its folder."""
     system, location = _locate(spark, path)
