@@ -97,7 +97,7 @@ def overwriting(rows: DataFrame, path: str) -> DataFrameWriter:
 def overwrite(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write `rows` as the Parquet table at `path` and return them as read back."""
     overwriting(rows, path).partitionBy(*partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).to(rows.schema.toNullable())
 
 
 def quarantine(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
