@@ -24,7 +24,7 @@ _REMEMBERED_BYTES = 32
 _CHUNKS_PER_CALL = 500
 
 # A tokenizer that encodes this differently in chunks, for example by marking the start of a text, gets whole texts.
-_PROBE = "It's 12.50, isn't it?  Yes:\n\nthe café  opens; ΟΔΟΣ.txt a.b, c!\t\r\n 漢字 of the (end).\n"
+_PROBE = "It's 12.50, isn't it?  Yes:\n\nthe café,\u00a0 opens; ΟΔΟΣ.txt a.b, c!\t\r\n 漢字 of the (end).\n"
 
 
 def tokenizer_file(name: str) -> str:
@@ -51,11 +51,11 @@ class Encoder:
 
     @cached_property
     def _ends_letter(self) -> np.ndarray:
-        """Whether two bytes end a letter or digit of one or two bytes."""
+        """Whether two bytes end a letter or digit of one or two bytes that stays one in lower case, unlike İ."""
         table = np.zeros((256, 256), bool)
-        for character in filter(str.isalnum, map(chr, range(0x800))):
+        for character in map(chr, range(0x800)):
             *lead, last = character.encode()
-            table[lead or slice(None), last] = True
+            table[lead or slice(None), last] = character.isalnum() and character.lower().isalnum()
         return table
 
     @cached_property
