@@ -1,34 +1,65 @@
 """The export's cells: how they are separated, which are needed, and which of them are numbers."""
 
-from collections.abc import Sequence
+import re
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nutriq.errors import Refused
+from nutriq.functions.reuse import computed_once
 from nutriq.schema import FEATURES
 
-# Options of Spark's CSV parser. Short and overlong lines are padded or cut instead of failing the job.
-DIALECT = {"sep": "\t", "mode": "PERMISSIVE", "maxColumns": "200000"}
-
 _NEEDED = ("code", *FEATURES)
+# A cell that opens with a quote runs, tabs included, to its closing quote or to the end of the line.
+_CELL = r'(?:"[^"]*+"?)?+[^\t]*+'
+_QUOTED = r'\A"([^"]*+)"?'
 # An ASCII decimal with optional sign, exponent and d/f suffix, or NaN, or an infinity, padded with spaces.
 # A plain cast would also take hexadecimal floats and control characters.
 _NUMBER = r"(?i)\A *+(?:[+-]?(?:(?:\d++\.?\d*+|\.\d++)(?:e[+-]?\d++)?[df]?|inf(?:inity)?)|nan) *+\z"
 
 
-def needed_columns(header: Sequence[str]) -> dict[str, str]:
-    """Map the code and each feature to its name in the header, where hyphens may stand for underscores."""
-    found = {column.replace("-", "_"): column for column in header}
-    if missing := [name for name in _NEEDED if name not in found]:
+def needed_places(header: str) -> dict[str, int]:
+    """The place of the code and of each feature in a header line, where hyphens may stand for underscores."""
+    names = [re.sub(_QUOTED, r"\1", cell).replace("-", "_") for cell in re.findall(f"\t({_CELL})", f"\t{header}")]
+    if missing := [name for name in _NEEDED if name not in names]:
         raise Refused(f"the export's header lacks {', '.join(missing)}")
-    return {name: found[name] for name in _NEEDED}
+    return {name: names.index(name) for name in _NEEDED}
+
+
+def is_blank() -> Column:
+    """The `line` holds nothing but spaces and tabs."""
+    return ~F.col("line").rlike(r"[^ \t]")
+
+
+def is_record(header: str) -> Column:
+    """The `line` is neither blank nor equal to the header line."""
+    return (F.col("line") != header) & ~is_blank()
+
+
+def cell_count() -> Column:
+    """The number of cells in `line`. Tabs inside a quoted cell do not separate."""
+    line = F.col("line")
+    unquoted = F.when(line.contains('"'), F.regexp_replace(line, r'"(?<![^\t]")[^"]*+"?', "")).otherwise(line)
+    return F.octet_length(unquoted) - F.octet_length(F.replace(unquoted, F.lit("\t"))) + 1
+
+
+def with_cells(lines: DataFrame, header: str) -> DataFrame:
+    """Add the code and the seven features of each `line` as text, null where the cell is empty or missing.
+
+    A line is split only as far as its last needed cell, so it may have any number of others.
+    """
+    places, line = needed_places(header), F.col("line")
+    count = max(places.values()) + 1
+    leading = F.regexp_extract(F.concat(F.lit("\t"), line), rf"\A(?:\t{_CELL}){{1,{count}}}+", 0)
+    quoted = F.regexp_extract_all(leading, F.lit(rf"\t({_CELL})"), 1)
+    cells = F.when(line.contains('"'), quoted).otherwise(F.split(line, "\t", count + 1))
 
+    def text(place: int) -> Column:
+        cell = F.get("cells", place)
+        return F.nullif(F.when(cell.startswith('"'), F.regexp_replace(cell, _QUOTED, "$1")).otherwise(cell), F.lit(""))
 
-def needed_cells(header: Sequence[str]) -> list[Column]:
-    """The code and the features, as text, out of columns named as in the header."""
-    # A quote that opens at the very end of a line is an empty cell, but the parser hands it through.
-    return [F.expr(f"""nullif(`{source}`, '"') AS {name}""") for name, source in needed_columns(header).items()]
+    split = lines.select("*", computed_once(cells.alias("cells")))
+    return split.select(*lines.columns, *[text(place).alias(name) for name, place in places.items()])
 
 
 def _is_number(cell: str) -> str:

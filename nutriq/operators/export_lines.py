@@ -1,42 +1,23 @@
 """Looking for damage in a table of raw export lines with the standard layout."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nutriq.functions.cells import DIALECT, feature_numbers, malformed, needed_cells, number
+from nutriq.functions.cells import cell_count, feature_numbers, is_record, malformed, number, with_cells
 from nutriq.functions.reuse import computed_once
 from nutriq.runtime import small_frame
 from nutriq.schema import EXPORT_COLUMNS, FEATURES, HEADER
 
 
-def _is_record() -> Column:
-    """The `line` is neither the header nor made of spaces and tabs alone."""
-    return (F.col("line") != HEADER) & F.col("line").rlike(r"[^ \t]")
-
-
-def _with_cells(lines: DataFrame) -> DataFrame:
-    """Add the code and the seven feature cells as text."""
-    schema = ", ".join(f"`{column}` string" for column in EXPORT_COLUMNS)
-    parsed = lines.select("*", computed_once(F.from_csv("line", schema, DIALECT).alias("cells")))
-    return parsed.select("*", "cells.*").select(*lines.columns, *needed_cells(EXPORT_COLUMNS))
-
-
-def cell_count() -> Column:
-    """The number of cells in `line`. Tabs inside a quoted cell do not separate."""
-    line = F.col("line")
-    unquoted = F.when(line.contains('"'), F.regexp_replace(line, r'"(?<![^\t]")[^"]*+"?', "")).otherwise(line)
-    return F.octet_length(unquoted) - F.octet_length(F.replace(unquoted, F.lit("\t"))) + 1
-
-
 def parse(lines: DataFrame) -> DataFrame:
     """Replace each `line` by its code and features, and whether it is a `record` and has a `bad` number."""
-    cells = _with_cells(lines).withColumn("record", _is_record())
+    cells = with_cells(lines, HEADER).withColumn("record", is_record(HEADER))
     return cells.withColumns({"bad": F.col("record") & malformed(*FEATURES), **feature_numbers()}).drop("line")
 
 
 def faulty_lines(lines: DataFrame) -> DataFrame:
     """The export lines that have too few or too many cells or a malformed number, with that `reason`."""
-    records = _with_cells(lines.where(_is_record()).withColumn("cell_count", cell_count()))
+    records = with_cells(lines.where(is_record(HEADER)).withColumn("cell_count", cell_count()), HEADER)
     reason = (
         F.when(F.col("cell_count") < len(EXPORT_COLUMNS), "short")
         .when(F.col("cell_count") > len(EXPORT_COLUMNS), "long")
@@ -47,7 +28,7 @@ def faulty_lines(lines: DataFrame) -> DataFrame:
 
 def cell_profile(lines: DataFrame) -> DataFrame:
     """Per feature: how many export cells are empty, malformed, not finite or fine, and the commonest bad text."""
-    cells = _with_cells(lines.where(_is_record())).unpivot([], list(FEATURES), "feature", "cell")
+    cells = with_cells(lines.where(is_record(HEADER)), HEADER).unpivot([], list(FEATURES), "feature", "cell")
     kind = """CASE WHEN cell IS NULL THEN 'empty' WHEN value IS NULL THEN 'bad'
                    WHEN abs(value) < double('Infinity') THEN 'finite' ELSE 'non_finite' END AS kind"""
     judged = cells.withColumn("value", number("cell"))

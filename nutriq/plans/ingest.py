@@ -1,6 +1,8 @@
 """Getting the export into Parquet, and setting aside what cannot be taken."""
 
-from pyspark.sql import DataFrame, SparkSession
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from nutriq.operators import export_lines
@@ -8,12 +10,27 @@ from nutriq.operators.skew import skew_join
 from nutriq.runtime import materialize
 from nutriq.schema import FEATURES
 from nutriq.sources import files
-from nutriq.sources.export import read_export
+from nutriq.sources.export import open_export
+
+
+class Staged(NamedTuple):
+    """A staged export as read back, and its number of records."""
+
+    rows: DataFrame
+    record_count: int
+
 
+def stage_export(spark: SparkSession, export_path: str, staged_path: str, strict: bool = False) -> Staged:
+    """Overwrite the staged table with the export's typed records, so that the text is parsed only once.
 
-def stage_export(spark: SparkSession, export_path: str, staged_path: str, strict: bool = False) -> DataFrame:
-    """Overwrite the staged table with the export's typed records, so that the text is parsed only once."""
-    return files.overwrite(read_export(spark, export_path, strict), staged_path)
+    Columns are picked by the names in the header, on which all files must agree. Another file's header would pass
+    for a record, so the files are compared if, and only if, some record looks like one.
+    """
+    export, seen = open_export(spark, export_path), Observation()
+    rows = files.overwrite(export.records(strict, seen), staged_path)
+    if seen.get["like_a_header"]:
+        export.check_headers()
+    return Staged(rows, seen.get["records"])
 
 
 def stage_sound_files(lines: DataFrame, staged_path: str) -> DataFrame:

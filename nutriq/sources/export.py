@@ -1,61 +1,92 @@
 """The tab-separated product export, read from files or from a stream of files.
 
-Every cell is declared as text and converted afterwards, so that one malformed number costs one value rather than
-a row or the job.
+Files are read as lines of text and split by `functions.cells`, like the table `export_lines`. Cells are converted
+afterwards, so that one malformed number costs one value rather than a row or the job.
 """
 
-from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from nutriq.errors import NotFound
-from nutriq.functions.cells import DIALECT, feature_numbers, needed_cells, needed_columns
-from nutriq.schema import EXPORT_COLUMNS
+from nutriq.errors import NotFound, Refused
+from nutriq.functions.cells import feature_numbers, is_blank, is_record, needed_places, with_cells
+from nutriq.schema import HEADER
 
-# Without enforceSchema, Spark checks each file's header against the declared columns and fails on a mismatch.
-_OPTIONS = {**DIALECT, "header": "true", "enforceSchema": "false"}
 # Spark reports the name as part of a URI, where a plus sign stands for itself.
 _OWN_FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"
+# What the names of all features end with.
+_HEADER_MARK = "100g"
 
 
-def _text_schema(columns: Sequence[str]) -> StructType:
-    return StructType([StructField(column, StringType()) for column in columns])
+def _typed(records: DataFrame, header: str, strict: bool = False) -> DataFrame:
+    return with_cells(records, header).withColumns(feature_numbers(strict)).drop("line")
 
 
-def _records(cells: DataFrame, header: Sequence[str], strict: bool, *carried: Column) -> DataFrame:
-    repeats_header = " AND ".join(f"`{column}` <=> '{column}'" for column in needed_columns(header).values())
-    picked = cells.where(f"NOT ({repeats_header})").select(*carried, *needed_cells(header))
-    return picked.withColumns(feature_numbers(strict))
+@dataclass(frozen=True)
+class Export:
+    """The `lines` of one or more export files, and the `header` of the first."""
 
+    lines: DataFrame
+    header: str
 
-def read_export(spark: SparkSession, path: str, strict: bool = False) -> DataFrame:
-    """The code and the seven features of every record in an export file, or in all files under a folder.
+    def records(self, strict: bool = False, seen: Observation | None = None) -> DataFrame:
+        """The code and the seven features of every line that is neither blank nor equal to the header.
 
-    Columns are picked by the names in the first header, and the other files must agree with it. Blank lines and
-    repeated headers are skipped. With `strict`, a malformed number fails the job instead of becoming null.
-    """
-    reader = spark.read.options(**_OPTIONS, recursiveFileLookup="true")
+        With `strict`, a malformed number fails the job instead of becoming null. `seen` gets the number of `records`,
+        and of those among them that are `like_a_header`.
+        """
+        records = self.lines.select("line").where(is_record(self.header))
+        if seen:
+            like_a_header = F.count_if(F.col("line").rlike(f"[_-]{_HEADER_MARK}"))
+            records = records.observe(seen, F.count("*").alias("records"), like_a_header.alias("like_a_header"))
+        return _typed(records, self.header, strict)
+
+    def check_headers(self) -> None:
+        """Refuse files that start with different headers. This reads the first block of every file."""
+        numbered = _leading(self.lines).withColumn("number", F.monotonically_increasing_id())
+        headers = numbered.groupBy("file").agg(F.min_by("line", "number").alias("header"))
+        if other := headers.where(F.col("header") != self.header).first():
+            raise Refused(f"{other.file} has another header than the rest of the export")
+
+
+def _leading(lines: DataFrame) -> DataFrame:
+    return lines.where((F.col("block_start") == 0) & ~is_blank())
+
+
+def open_export(spark: SparkSession, path: str) -> Export:
+    """The export file at `path`, or all files under that folder. A header without a needed column is refused."""
     try:
-        header = reader.csv(path).columns
+        text = spark.read.text(path, recursiveFileLookup=True)
     except AnalysisException as error:
         raise NotFound(f"there is no export at {path}: {error}") from error
-    return _records(reader.schema(_text_schema(header)).csv(path), header, strict)
+    lines = text.selectExpr("value AS line", "_metadata.file_path AS file", "_metadata.file_block_start AS block_start")
+    if (first := _leading(lines).first()) is None and text.isEmpty():
+        raise NotFound(f"there is no export at {path}")
+    needed_places(header := first.line if first else "")
+    return Export(lines, header)
+
+
+def _failing_on_other_layouts(records: DataFrame, header: str) -> DataFrame:
+    """Fail on a line that names every needed column, but not each in its place."""
+    names = F.split(F.translate("line", '-"', "_"), "\t")
+    places = needed_places(header)
+    found = F.array(*[F.array_position(names, name) - 1 for name in places])
+    other_layout = (F.array_min(found) >= 0) & (found != F.lit(list(places.values())))
+    failure = F.raise_error(F.concat(F.lit("an export has another layout: "), "line"))
+    return records.where(F.when(F.col("line").contains(_HEADER_MARK) & other_layout, failure).otherwise(True))
 
 
 def stream_export(
-    spark: SparkSession,
-    inbox: str,
-    header: Sequence[str] = EXPORT_COLUMNS,
-    in_parts: bool = False,
-    files_per_batch: int = 10_000,
+    spark: SparkSession, inbox: str, header: str = HEADER, in_parts: bool = False, files_per_batch: int = 10_000
 ) -> DataFrame:
-    """The records of export files as they arrive in `inbox`, each with its `file_name`.
+    """The records of export files with the line `header` as they arrive in `inbox`, each with its `file_name`.
 
-    With `in_parts`, each export arrives as a folder `file_name=<name>` of parts that each start with the header.
+    A file whose header has the needed columns elsewhere stops the stream. With `in_parts`, each export arrives as a
+    folder `file_name=<name>` of parts, which need no header and are taken to have the declared layout.
     """
-    schema = _text_schema([*header, "file_name"] if in_parts else header)
-    cells = spark.readStream.options(**_OPTIONS, maxFilesPerTrigger=files_per_batch).schema(schema).csv(inbox)
-    return _records(cells, header, False, F.expr("file_name" if in_parts else _OWN_FILE_NAME))
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    text = reader.schema("value string, file_name string" if in_parts else "value string").text(inbox)
+    records = text.selectExpr("file_name" if in_parts else _OWN_FILE_NAME, "value AS line").where(is_record(header))
+    return _typed(records if in_parts else _failing_on_other_layouts(records, header), header)

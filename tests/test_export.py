@@ -1,15 +1,16 @@
 """Reading the tab-separated export. The damaged lines are made up for the tests."""
 
 import pytest
-from pyspark.errors import SparkRuntimeException
+from pyspark.errors import SparkRuntimeException, StreamingQueryException
 
 from nutriq.errors import NotFound, Refused
-from nutriq.functions.cells import malformed, number
-from nutriq.operators.export_lines import cell_count
+from nutriq.functions.cells import cell_count, malformed, number
+from nutriq.operators import export_lines
 from nutriq.plans import ingest
 from nutriq.queries.sql_parts import COLUMNS, RECORDS
 from nutriq.schema import FEATURES, HEADER
-from nutriq.sources.export import read_export
+from nutriq.sources.export import open_export, stream_export
+from nutriq.streaming import products
 from tests.odd_tables import odd_tables
 from tests.support import (
     INF,
@@ -27,6 +28,17 @@ from tests.support import (
 NUMBERS = {"1": 1.0, " 9 ": 9.0, "+.5": 0.5, "5.": 5.0, "2E-2": 0.02, "1d": 1.0, "-3F": -3.0, "1e999": INF}
 SPECIAL_NUMBERS = {"nAn": NAN, " INF": INF, "+Infinity": INF, "-inf": -INF}
 NOT_NUMBERS = [" ", "1,5", "traces", "0x1p2", "1e", ".", "-nan", "1 2", "1\t", "\x011", "١", "1_0", "infd", "1df"]
+REVERSED_HEADER = "\t".join(reversed(HEADER.split("\t")))
+
+
+def read_export(spark, path, strict=False):
+    return open_export(spark, path).records(strict)
+
+
+def streamed(spark, inbox):
+    job = products.stage_export(stream_export(spark, str(inbox)), f"{inbox}-job")
+    job.wait()
+    return spark.read.parquet(f"{inbox}-job/staged_export").drop("file_name")
 
 
 def test_number_syntax(spark):
@@ -71,11 +83,36 @@ def test_absent_or_empty_export_is_refused(spark, tmp_path):
         read_export(spark, write_export(tmp_path / "export.csv", header=""))
 
 
-def test_files_with_different_layouts_are_not_mixed(spark, tmp_path):
-    write_export(tmp_path / "a.csv", export_line("a"))
-    write_export(tmp_path / "b.csv", export_line("b"), header="\t".join(reversed(HEADER.split("\t"))))
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        read_export(spark, str(tmp_path)).collect()
+@pytest.mark.parametrize("other", [REVERSED_HEADER, HEADER.replace("salt", "soda")])
+def test_files_with_different_layouts_are_not_mixed(spark, tmp_path, other):
+    write_export(tmp_path / "in/a.csv", export_line("a"), export_line("a"))
+    write_export(tmp_path / "in/b.csv", export_line("b"), header=other)
+    with pytest.raises(Refused, match="b.csv has another header"):
+        ingest.stage_export(spark, str(tmp_path / "in"), str(tmp_path / "staged"))
+
+
+def test_a_file_with_its_columns_elsewhere_stops_the_stream(spark, tmp_path):
+    write_export(tmp_path / "in/b.csv", export_line("b"), header=REVERSED_HEADER)
+    with pytest.raises(StreamingQueryException, match="another layout"):
+        streamed(spark, tmp_path / "in")
+
+
+def test_files_streams_and_tables_agree_on_near_headers_control_characters_and_wide_lines(spark, tmp_path):
+    surplus = "\t" * 300_000
+    lines = [export_line("a"), HEADER + "\t", HEADER.replace("brands", "makers"), "\x0c", "\x1a", HEADER, " \t"]
+    lines += [export_line("wide") + surplus, export_line('"quo\tted"') + surplus]
+    values, nothing = (200.0, 10.0, 2.0, 30.0, 5.0, 8.0, 1.0), (None,) * 7
+    expected = [(code, *values) for code in ("a", "wide", "quo\tted")]
+    expected += [(code, *nothing) for code in ("code", "code", "\x0c", "\x1a")]
+
+    write_export(tmp_path / "in/export.csv", *lines)
+    staged = ingest.stage_export(spark, str(tmp_path / "in"), str(tmp_path / "staged"))
+    table = frame(spark, "export_lines", numbered("line_id", [{"file_name": "f", "line": line} for line in lines]))
+    for records in (staged.rows, streamed(spark, tmp_path / "in"), export_lines.parse(table).where("record")):
+        assert_same_rows(records.select("code", *FEATURES).collect(), expected)
+    assert staged.record_count == 7
+    reasons = dict(export_lines.faulty_lines(table).select("line_id", "reason").collect())
+    assert reasons == {2: "long", 3: "bad_number", 4: "short", 5: "short", 8: "long", 9: "long"}
 
 
 def test_strict_reading_names_the_malformed_cell(spark, tmp_path):
@@ -87,7 +124,7 @@ def test_strict_reading_names_the_malformed_cell(spark, tmp_path):
 def test_staging_replaces_the_earlier_table(spark, tmp_path):
     for code in ("old", "new"):
         staged = ingest.stage_export(spark, write_export(tmp_path / code, export_line(code)), str(tmp_path / "staged"))
-    assert column(staged, "code") == ["new"]
+    assert column(staged.rows, "code") == ["new"]
 
 
 def test_refused_files_stage_nothing_and_their_lines_are_quarantined(spark, tmp_path):
