@@ -51,11 +51,20 @@ def clean(staged: DataFrame) -> DataFrame:
     return first_deliveries(staged).where(good_values())
 
 
+def with_fatal_step(products: DataFrame) -> DataFrame:
+    """Add `fatal_step`: the place in `FUNNEL_STEPS` of the first value rule that a row breaks, or null."""
+    return products.withColumn("fatal_step", F.array_position(F.lit(list(FUNNEL_STEPS)), first_match(VALUE_RULES)) - 1)
+
+
+def rows_passed() -> Column:
+    """An aggregate over `with_fatal_step` rows, one per code: the number left by each step after `raw`."""
+    passed = ", ".join(f"count_if(fatal_step IS NULL OR fatal_step > {no})" for no in range(1, len(FUNNEL_STEPS)))
+    return F.expr(f"array({passed}) AS passed")
+
+
 def funnel(raw: DataFrame, products: DataFrame) -> DataFrame:
     """The rows left and dropped by each cleaning step, from one pass. `products` is `raw` with one row per code."""
-    fatal_step = F.array_position(F.lit(list(FUNNEL_STEPS)), first_match(VALUE_RULES)) - 1
-    passed = ", ".join(f"count_if(fatal_step IS NULL OR fatal_step > {no})" for no in range(1, len(FUNNEL_STEPS)))
-    counts = products.select(fatal_step.alias("fatal_step")).selectExpr(f"array({passed}) AS passed")
+    counts = with_fatal_step(products).agg(rows_passed())
     remaining = counts.select(F.array_prepend("passed", raw.agg(F.count("*")).scalar()).alias("remaining"))
     steps = ", ".join(
         f"struct({no} AS step_no, '{step}' AS step, remaining[{no}] AS row_count, "

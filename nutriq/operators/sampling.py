@@ -23,6 +23,7 @@ CACHE_PERCENT = 30
 BYTES_PER_ROW = len(FEATURES) * 8 * 3 * 4
 # A coin-flip draw aims this much higher than its target, so that it rarely falls short.
 HEADROOM = 1.1
+UNLIMITED = ("all", 2**63 - 1)
 
 # The most rows that one task is asked to sort when looking for a cut-off.
 MAX_SORTED_ROWS = 20_000
@@ -31,35 +32,35 @@ _HEX_DIGITS_PER_PASS = 3
 
 @dataclass(frozen=True)
 class Budget:
-    """The machine that training should fit on, and a ceiling on its rows."""
+    """The machine that training should fit on, and a ceiling on its rows. What is not given sets no limit."""
 
-    cores: int = 16
-    memory_mb: int = 2048
-    max_rows: int = 500_000
+    cores: int | None = None
+    memory_mb: int | None = None
+    max_rows: int | None = None
     rows_per_core: int = 50_000
 
     def __post_init__(self) -> None:
-        if min(self.cores, self.max_rows, self.rows_per_core) < 1:
+        if any(value is not None and value < 1 for value in (self.cores, self.max_rows, self.rows_per_core)):
             raise Refused("the row ceiling, the cores and the rows per core must each be at least 1")
-        if self.memory_mb <= RESERVED_MB:
+        if self.memory_mb is not None and self.memory_mb <= RESERVED_MB:
             raise Refused(f"memory must exceed the {RESERVED_MB} MB that Spark reserves")
 
     def tightest_limit(self) -> tuple[str, int]:
-        """The name and row count of the smallest limit, the earlier one on ties."""
-        cache_bytes = (self.memory_mb - RESERVED_MB) * 2**20 * CACHE_PERCENT // 100
+        """The name and row count of the smallest limit, the earlier one on ties; `UNLIMITED` if there is none."""
+        cache_bytes = self.memory_mb and (self.memory_mb - RESERVED_MB) * 2**20 * CACHE_PERCENT // 100
         limits = {
-            "cpu": self.cores * self.rows_per_core,
-            "memory": cache_bytes // BYTES_PER_ROW,
+            "cpu": self.cores and self.cores * self.rows_per_core,
+            "memory": cache_bytes and cache_bytes // BYTES_PER_ROW,
             "max_rows": self.max_rows,
         }
-        return min(limits.items(), key=lambda limit: limit[1])
+        return min((limit for limit in limits.items() if limit[1]), key=lambda limit: limit[1], default=UNLIMITED)
 
 
 def sample_sizes(totals: DataFrame, budgets: Iterable[Budget]) -> DataFrame:
     """For a frame of `total_rows` and each budget: the sample's size, the limit that decides and the draw rate."""
     limits = ", ".join(
         "struct({} AS cores, {} AS memory_mb, '{}' AS label, {}L AS ceiling)".format(
-            budget.cores, budget.memory_mb, *budget.tightest_limit()
+            budget.cores or "NULL", budget.memory_mb or "NULL", *budget.tightest_limit()
         )
         for budget in budgets
     )

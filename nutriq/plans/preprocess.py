@@ -2,15 +2,15 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from nutriq.errors import NoRows
-from nutriq.functions.rules import good_values
 from nutriq.operators import cleaning, sampling
 from nutriq.operators.features import with_product_ids
 from nutriq.operators.sampling import Budget
 from nutriq.plans.ingest import stage_export
-from nutriq.runtime import materialize, small_frame
+from nutriq.runtime import materialize, observed, small_frame
 from nutriq.schema import DEFAULT_SEED
 from nutriq.sources import files
 from nutriq.sources.warehouse import Warehouse
@@ -63,23 +63,24 @@ def preprocess(
     strict: bool = False,
     report_path: str = REPORT_PATH,
 ) -> Report:
-    """Stage and clean the export, and replace the feature table by a sample of the size that `budget` allows.
+    """Stage and clean the export, and replace the feature table by all clean products, or by a sample within `budget`.
 
     Which copy of a code survives, which products are drawn and how they are numbered all follow from the values
-    alone, so a rerun publishes the same table. The report is written last.
+    alone, so a rerun publishes the same table. The report is counted during the writes, and is written last.
     """
-    spark = warehouse.spark
+    spark, cleaned, written = warehouse.spark, Observation(), Observation()
     staged = stage_export(spark, export_path, warehouse.path("staged_export"), strict)
-    products = materialize(cleaning.greatest_per_code(staged))
-    rows_by_step = {row.step: row.row_count for row in sorted(cleaning.funnel(staged, products).collect())}
-    total = rows_by_step[cleaning.FUNNEL_STEPS[-1]]
+    judged = cleaning.with_fatal_step(cleaning.greatest_per_code(staged.rows))
+    clean = materialize(judged.observe(cleaned, cleaning.rows_passed()).where("fatal_step IS NULL"))
+    passed = observed(cleaned).get("passed") or [0] * (len(cleaning.FUNNEL_STEPS) - 1)
+    rows_by_step, total = dict(zip(cleaning.FUNNEL_STEPS, [staged.record_count, *passed])), passed[-1]
     size = sampling.sample_sizes(small_frame(spark, [(total,)], "total_rows bigint"), [budget]).first()
 
     published = 0
     if total:
-        clean = products.where(good_values())
-        sample = clean.where(sampling.in_exact_sample(clean, size.target_rows, total, seed))
-        published = warehouse.table("product_features").replace(with_product_ids(sample)).count()
+        sample = with_product_ids(clean.where(sampling.in_exact_sample(clean, size.target_rows, total, seed)))
+        warehouse.table("product_features").replace(sample.observe(written, F.count("*").alias("rows")))
+        published = written.get["rows"]
 
     report = Report(rows_by_step, total, size.target_rows, size.limited_by, published)
     files.write_json(spark, warehouse.path(report_path), report.as_document())

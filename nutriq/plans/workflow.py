@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nutriq.operators.sampling import Budget
+from nutriq.operators.training import K_MAX, K_MIN
 from nutriq.plans.predict import predict
 from nutriq.plans.preprocess import preprocess
 from nutriq.plans.train import train
-from nutriq.schema import FEATURE_FIELDS
+from nutriq.schema import DEFAULT_SEED, FEATURE_FIELDS
 from nutriq.sources import files
 from nutriq.sources.run_store import FolderRunStore, RunStore
 from nutriq.sources.table import check_label
@@ -39,9 +40,15 @@ def run_all(
     output_path: str,
     budget: Budget = Budget(),
     store: RunStore | None = None,
+    *,
+    k_min: int = K_MIN,
+    k_max: int = K_MAX,
+    seed: int = DEFAULT_SEED,
 ) -> Outcome:
     """Run the three jobs, each on what the one before has stored. A failure stops the later ones.
 
+    Every clean product is published and scored unless a `budget` is given. `seed` serves both sample and training.
+
     Calling again with the same `name` resumes at the first unfinished job; a new name starts over. Progress is
     read from the jobs' own traces: the preparation report, and the runs whose params carry the name.
     """
@@ -57,9 +64,9 @@ def run_all(
     report_path = f"reports/preprocess_{name}.json"
     report = files.read_json(warehouse.spark, warehouse.path(report_path))
     if not (report and report["published_rows"]):
-        preprocess(warehouse, export_path, budget, report_path=report_path)
+        preprocess(warehouse, export_path, budget, seed=seed, report_path=report_path)
     if train_status != "SUCCESS":
-        trained = train(warehouse, store=store, tags=tags, resume=train_id)
+        trained = train(warehouse, k_min, k_max, seed, store=store, tags=tags, resume=train_id)
         train_id, best_k = trained.run_id, trained.best_k
     if predict_status != "SUCCESS":
         predict_id = predict(warehouse, output_path, train_id, store=store, tags=tags, resume=predict_id).run_id

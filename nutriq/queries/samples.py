@@ -8,9 +8,10 @@ from nutriq.queries.sql_parts import CLEAN, COLUMNS, for_features
 from nutriq.runtime import materialize
 from nutriq.sources.warehouse import Warehouse
 
-# The machine sizes that `sample_budget` compares.
+# The machine sizes that `sample_budget` compares, and the row ceiling that it assumes for all of them.
 CORES = (1, 4, 16)
 MEMORY_MB = (301, 512, 2048, 4096)
+MAX_ROWS = 500_000
 
 _DRAWN = f"""{CLEAN}, marked AS (
     SELECT *, row_number() OVER (ORDER BY md5('42:' || code), code) <= ceil(count(*) OVER () / 10) AS drawn
@@ -27,7 +28,8 @@ def _a_tenth(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int, int]:
 def sample_budget(spark: SparkSession, data_dir: str) -> DataFrame:
     """For several machine sizes: how many clean products training may use, and which limit decides."""
     totals = cleaning.clean(Warehouse(spark, data_dir).read("staged_products")).agg(F.count("*").alias("total_rows"))
-    return sampling.sample_sizes(totals, [sampling.Budget(cores, memory) for cores in CORES for memory in MEMORY_MB])
+    budgets = [sampling.Budget(cores, memory, MAX_ROWS) for cores in CORES for memory in MEMORY_MB]
+    return sampling.sample_sizes(totals, budgets)
 
 
 SAMPLE_BUDGET_SQL = f"""

@@ -6,7 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -61,6 +61,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return files.overwrite(rows, f"{work_folder(rows.sparkSession)}/rows")
 
 
+def observed(observation: Observation) -> dict:
+    """What an action has measured; nothing if Spark found the observed rows to be none and dropped that step."""
+    return observation.get if observation._jo.getRow().length() else {}
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The size in bytes up to which the session broadcasts a side of a join; negative if it never does."""
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -21,11 +21,12 @@ def products(spark):
 @pytest.mark.parametrize(
     ("budget", "limit"),
     [
-        (Budget(), ("max_rows", 500_000)),
-        (Budget(max_rows=10**7), ("cpu", 800_000)),
-        (Budget(cores=64, max_rows=10**7), ("memory", 818_263)),
+        (Budget(16, 2048, 500_000), ("max_rows", 500_000)),
+        (Budget(16, 2048, 10**7), ("cpu", 800_000)),
+        (Budget(64, 2048, 10**7), ("memory", 818_263)),
         (Budget(memory_mb=301), ("memory", 468)),
-        (Budget(cores=10), ("cpu", 500_000)),
+        (Budget(cores=10, max_rows=500_000), ("cpu", 500_000)),
+        (Budget(), sampling.UNLIMITED),
     ],
 )
 def test_tightest_limit(budget, limit):

@@ -76,6 +76,16 @@ def test_preparation_publishes_the_same_numbered_sample_every_time(warehouse, ex
     assert report["sample"] == {"total_rows": 24, "target_rows": 10, "limited_by": "max_rows"}
 
 
+def test_without_a_budget_every_clean_product_is_published_and_scored(warehouse, tmp_path):
+    lines = (export_line(no, energy=100 + 400 * (no % 2)) for no in range(500_001))
+    export = write_export(tmp_path / "large.csv", *lines)
+    outcome = workflow.run_all(warehouse, "monday", export, warehouse.path("export"), k_max=3, seed=7)
+    report = files.read_json(warehouse.spark, warehouse.path("reports/preprocess_monday.json"))
+    assert report["sample"] == {"total_rows": 500_001, "target_rows": 500_001, "limited_by": "all"}
+    assert report["published_rows"] == outcome.exported.count() == 500_001
+    assert json.loads(logged(warehouse)[0].params).items() >= {"k_max": 3, "seed": 7}.items()
+
+
 def test_preparation_without_a_clean_row_keeps_the_old_table(warehouse, tmp_path):
     deliver(warehouse.root, product_features=PRODUCTS)
     with pytest.raises(NothingClean) as refusal:
