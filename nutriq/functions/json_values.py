@@ -8,15 +8,29 @@ helpers check both.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STANDARD_SYNTAX = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+from nutriq.functions.reuse import let
 
 
-def parse(text: Column | str, schema: str) -> Column:
+def parse(text: Column | str, schema: str, infinities: bool = False) -> Column:
     """Read standard JSON under a schema. Names are case-sensitive, and a field of the wrong type becomes null.
 
     The exception is `string`, which takes any value as its text; use `variant` and `as_string` to be strict.
+    With `infinities`, a double may also be spelled "Infinity", "-Infinity" or "NaN".
     """
-    return F.from_json(text, schema, _STANDARD_SYNTAX)
+    return F.from_json(text, schema, {"allowSingleQuotes": "false", "allowNonNumericNumbers": str(infinities).lower()})
+
+
+def sound_object(text: Column, fields: str) -> Column:
+    """The text under a schema if it is one well-formed JSON object and no field has the wrong type, else null."""
+    # The second mark comes third in the list only if the text between the marks is exactly one value.
+    mark = F.concat(F.lit('{"checksum":'), F.xxhash64(text).cast("string"), F.lit("}"))
+    wrapped = F.concat(F.lit('{"list":['), mark, F.lit(","), text, F.lit(","), mark, F.lit("]}"))
+
+    def middle(found: Column) -> Column:
+        marks = [F.get(found["list"], place)["checksum"] == F.xxhash64(text) for place in (0, 2)]
+        return F.when(found["_corrupt_record"].isNull() & marks[0] & marks[1], found["list"][1].dropFields("checksum"))
+
+    return let(parse(wrapped, f"list array<struct<checksum bigint, {fields}>>, _corrupt_record string"), middle)
 
 
 def _is_one_value(text: Column) -> Column:

@@ -1,23 +1,32 @@
 """The JSON form in which feature rows are exchanged with callers.
 
 A message body is `{"status": "ok", "data": {"featureCols": [...], "rowCount": n, "rows": [{...}, ...]}}` or
-`{"status": "error", "error": text}`.
+`{"status": "error", "error": text}`. Messages of scored rows have a `runId` first in their `data`.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nutriq.errors import Refused
-from nutriq.functions.json_values import as_string, is_object, parse
+from nutriq.functions.json_values import as_string, is_object, parse, sound_object
 from nutriq.functions.reuse import computed_once
 from nutriq.functions.rules import finite_or_null, first_match
 from nutriq.operators.ordering import number_rows
+from nutriq.operators.skew import skew_join
+from nutriq.runtime import materialize
 from nutriq.schema import FEATURE_FIELDS, FEATURES
 
+ROWS_PER_MESSAGE = 1000
+
 _KEEP_NULLS = {"ignoreNullFields": "false"}
 
-_ENVELOPE = "status string, error variant, data struct<featureCols array<string>, rowCount double, rows array<string>>"
-_ESCAPED_QUOTE_OR_BACKSLASH = r'\\(?:"|u0022|\\)'
+_DATA = "struct<runId bigint, featureCols array<string>, rowCount double, rows array<string>>"
+_ENVELOPE = f"status string, error variant, data {_DATA}"
+# Spark hands out a list's elements as texts of its own making. In those, a string that holds the text of an object
+# looks like that object, and a number too large for a double looks like the string "Infinity". Only bodies with one of
+# the first patterns can have such strings, and blanking the second ones disarms them.
+_MAY_DECEIVE = r"\\|NaN|INF|Infinity"
+_DECEIVING = r'\\(?:"|\\|u0022|u0049|u004[eE])|[IN]'
 
 _ENVELOPE_FAULTS = {
     "unreadable": "NOT readable",
@@ -39,47 +48,72 @@ def as_records(rows: DataFrame) -> DataFrame:
     return rows.withColumn("body", F.to_json(_record(rows), _KEEP_NULLS)).drop(*FEATURES)
 
 
-def encode(features: DataFrame, rows_per_message: int) -> DataFrame:
-    """All feature rows, in product id order, as numbered messages of at most `rows_per_message` rows."""
+def _pages(numbered: DataFrame, rows_per_message: int, **keys: str) -> DataFrame:
+    """Cut rows into messages by their `position`, which counts from 0 within `keys`: columns by their JSON names."""
     if rows_per_message < 1:
         raise Refused("a message must hold at least one row")
-    numbered = number_rows(features, ["product_id"], "position", start=0).withColumn("record", _record(features))
-    pages = numbered.groupBy(F.expr(f"position DIV {rows_per_message} + 1 AS message_id")).agg(
-        F.expr("int(count(*)) AS row_count"),
+    page_no = F.expr(f"position DIV {rows_per_message} + 1 AS page_no")
+    pages = numbered.withColumn("record", _record(numbered)).groupBy(*keys.values(), page_no)
+    gathered = pages.agg(
+        F.count("*").alias("row_count"),
+        F.min("product_id").alias("first_product_id"),
+        F.max("product_id").alias("last_product_id"),
         F.expr("sort_array(collect_list(struct(position, record))).record AS rows"),
     )
-    data = F.struct(F.lit(list(FEATURES)).alias("featureCols"), F.col("row_count").alias("rowCount"), "rows")
+    named = [F.col(column).alias(name) for name, column in keys.items()]
+    data = F.struct(*named, F.lit(list(FEATURES)).alias("featureCols"), F.col("row_count").alias("rowCount"), "rows")
     body = F.to_json(F.struct(F.lit("ok").alias("status"), data.alias("data")), _KEEP_NULLS)
-    return pages.select("message_id", "row_count", body.alias("body"))
+    return gathered.withColumn("body", body).drop("rows")
 
 
-def _opened(messages: DataFrame) -> DataFrame:
-    """Add whether the body is `readable`, and its `status`, `error` and `data`. Each of `data.rows` is still text."""
-    body = F.col("body")
-    parsed = computed_once(is_object(body).alias("readable"), parse(body, _ENVELOPE).alias("envelope"))
-    return messages.select("*", parsed).select(*messages.columns, "readable", "envelope.*")
+def encode(features: DataFrame, rows_per_message: int = ROWS_PER_MESSAGE) -> DataFrame:
+    """All feature rows, in product id order, as numbered messages of at most `rows_per_message` rows."""
+    pages = _pages(number_rows(features, ["product_id"], "position", start=0), rows_per_message)
+    return pages.selectExpr("page_no AS message_id", "int(row_count)", "body")
+
 
+def encode_by_run(scored: DataFrame, rows_per_message: int = ROWS_PER_MESSAGE) -> DataFrame:
+    """Each run's scored rows, in product id order, as messages that name the run, with a `page_no` from 1.
 
-def _element_texts() -> Column:
-    """`data.rows`, with null for any element that is a string holding the text of an object.
+    All rows are numbered in one order across tasks, so a run of any size is paged in parallel.
+    """
+    numbered = number_rows(scored, ["run_id", "product_id"], "number")
+    firsts = materialize(numbered.groupBy("run_id").agg(F.min("number").alias("first")))
+    placed = skew_join(numbered, firsts, "run_id", spread_by="number").withColumn("position", F.expr("number - first"))
+    return _pages(placed, rows_per_message, runId="run_id")
+
+
+def _opened(messages: DataFrame) -> DataFrame:
+    """Add whether the body is `readable`, and its `status`, `error` and `data`. Each of `data.rows` is still text.
 
-    Such a string needs escaped quotes. Once those are blanked out of the body, only real objects still have quotes.
+    A body is parsed once if its envelope is sound. Only the others are parsed again, to tell their kinds of damage.
     """
-    blanked = parse(F.regexp_replace("body", _ESCAPED_QUOTE_OR_BACKSLASH, "_"), _ENVELOPE).data.rows
-    real = F.zip_with("data.rows", blanked, lambda text, plain: F.when(plain.contains('"'), text))
-    return F.when(F.col("body").contains("\\"), real).otherwise(F.col("data.rows"))
+    body, sound = F.col("body"), F.col("sound")
+    tried = messages.select("*", computed_once(sound_object(body, _ENVELOPE).alias("sound")))
+    readable, envelope = sound.isNotNull() | is_object(body), F.coalesce(sound, parse(body, _ENVELOPE))
+    parsed = tried.select("*", computed_once(readable.alias("readable"), envelope.alias("envelope")))
+    return parsed.select(*messages.columns, "readable", "envelope.*")
 
 
 def decode(messages: DataFrame, scored: bool = False) -> DataFrame:
-    """One typed row per list element of every readable `ok` message, with its `cluster_id` if they are `scored`.
+    """One typed row per list element of every readable `ok` message; with `run_id` and `cluster_id` if `scored`.
 
-    A field that is absent or of the wrong type becomes null.
+    A field that is absent or of the wrong type becomes null, and a number too large for a double infinite.
     """
-    schema = f"code variant, cluster_id int, {FEATURE_FIELDS}" if scored else f"code variant, {FEATURE_FIELDS}"
-    accepted = _opened(messages).where("readable AND status = 'ok'")
-    elements = accepted.select("message_id", F.posexplode(_element_texts()).alias("row_no", "text"))
-    typed = elements.select("message_id", "row_no", computed_once(parse("text", schema).alias("row")))
-    return typed.select("message_id", "row_no", "row.*").withColumn("code", as_string(F.col("code")))
+    fields = f"code variant, cluster_id int, {FEATURE_FIELDS}" if scored else f"code variant, {FEATURE_FIELDS}"
+    carried = ["message_id", "run_id"] if scored else ["message_id"]
+    accepted = _opened(messages).where("readable AND status = 'ok'").withColumn("run_id", F.col("data.runId"))
+    blanked = parse(F.regexp_replace("body", _DECEIVING, "_"), _ENVELOPE).data.rows
+    harmless = F.when(F.col("body").rlike(_MAY_DECEIVE), blanked).otherwise(F.col("data.rows"))
+    elements = F.arrays_zip(F.col("data.rows").alias("text"), harmless.alias("harmless"))
+    listed = accepted.select(*carried, F.posexplode(elements).alias("row_no", "element"))
+    typed = listed.select("*", computed_once(parse("element.harmless", fields, infinities=True).alias("row")))
+    # The harmless text tells whether the code is a string, but only the original has all its characters.
+    blanked_code = F.nullif(F.nullif(as_string(F.col("row.code")), F.lit("Infinity")), F.lit("-Infinity"))
+    typed = typed.select("*", computed_once(blanked_code.alias("blanked_code")))
+    code = F.when(F.expr("element.text = element.harmless OR blanked_code IS NULL"), F.col("blanked_code"))
+    code = code.otherwise(parse("element.text", "code string").code)
+    return typed.withColumn("row", F.col("row").withField("code", code)).select(*carried, "row_no", "row.*")
 
 
 def with_verdicts(messages: DataFrame) -> DataFrame:

@@ -1,10 +1,11 @@
-"""Jobs that exchange feature rows with callers as JSON."""
+"""Jobs that exchange feature rows and predictions with callers as JSON."""
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from nutriq.errors import NoRows
-from nutriq.operators import features, messages
+from nutriq.errors import NoRows, NotFound
+from nutriq.operators import features, messages, predictions
+from nutriq.runtime import materialize
 from nutriq.schema import FEATURES
 from nutriq.sources import files
 
@@ -21,6 +22,26 @@ def serve(feature_rows: DataFrame, path: str, limit: int | None = None) -> DataF
     return records
 
 
+def serve_predictions(saved: DataFrame, feature_rows: DataFrame, path: str, run_id: int | None = None) -> DataFrame:
+    """Write the predictions of all runs, or of one that must yield rows, as paged messages, one to a line.
+
+    The messages are then decoded as a caller would, and must give back as many scored rows as went in. Returns the
+    pages, each with its number of rows and its range of product ids.
+    """
+    if run_id is not None:
+        saved = saved.where(F.col("run_id") == run_id)
+    pages = materialize(messages.encode_by_run(predictions.with_features(saved, feature_rows)))
+    sent = pages.agg(F.sum("row_count")).first()[0] or 0
+    if run_id is not None and not sent:
+        raise NotFound(f"run {run_id} has no predictions for products in the feature table")
+    files.overwriting(pages.select("body"), path).text(path)
+    written = saved.sparkSession.read.text(path).selectExpr("0 AS message_id", "value AS body")
+    received = messages.decode(written, scored=True).where("run_id IS NOT NULL AND cluster_id IS NOT NULL").count()
+    if received != sent:
+        raise RuntimeError(f"the messages in {path} give back {received} of {sent} rows")
+    return pages
+
+
 def screen_messages(received: DataFrame, quarantine_path: str) -> DataFrame:
     """Quarantine the feature messages with a faulty envelope, by verdict, and return every message's verdict."""
     faulty = messages.with_verdicts(received).where("verdict != 'ok'")

@@ -6,14 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nutriq.operators import features, messages, predictions
 from nutriq.plans import predict
-from nutriq.plans.messages import screen_messages
+from nutriq.plans.messages import screen_messages, serve_predictions
 from nutriq.queries.guards import empty_without_input
 from nutriq.queries.sql_parts import ALL_FINITE, LATEST, each, scored_sql
 from nutriq.schema import FEATURES
 from nutriq.sources.warehouse import Warehouse
 
-ROWS_PER_MESSAGE = 1000
-
 _NUMERIC = "IN ('BIGINT', 'UBIGINT', 'DOUBLE')"
 _OPENED = """documents AS (
     SELECT message_id, if(json_valid(body), if(json_type(body) = 'OBJECT', body, NULL), NULL) AS document
@@ -42,8 +40,14 @@ DECODE_FEATURE_MESSAGES_SQL = f"WITH {_DECODED} SELECT * FROM decoded"
 
 def encode_feature_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """All complete feature rows as messages for callers, a thousand rows to a message."""
-    rows = features.complete_rows(Warehouse(spark, data_dir).read("product_features"))
-    return messages.encode(rows, ROWS_PER_MESSAGE)
+    return messages.encode(features.complete_rows(Warehouse(spark, data_dir).read("product_features")))
+
+
+def encode_prediction_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run's predictions with their products' current features, as messages of a thousand rows for callers."""
+    sandbox = Warehouse(spark, data_dir).sandbox()
+    tables = sandbox.read("stored_predictions"), sandbox.read("product_features")
+    return serve_predictions(*tables, sandbox.path("prediction_messages"))
 
 
 def serve_run_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

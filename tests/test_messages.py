@@ -5,13 +5,16 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from nutriq.errors import NoRows, Refused
+from nutriq.errors import NoRows, NotFound, Refused
 from nutriq.functions.json_values import is_object_or_array
+from nutriq.functions.rules import finite_or_null
 from nutriq.operators import messages
-from nutriq.plans.messages import screen_messages, serve
+from nutriq.plans.messages import screen_messages, serve, serve_predictions
+from nutriq.plans.predictions import export
+from nutriq.queries.caller_messages import decode_feature_messages, predict_caller_rows
 from nutriq.schema import FEATURES
-from tests.odd_tables import ODD_CODES
-from tests.support import NAN, assert_same_rows, column, frame, numbered, product, strictly_parsed
+from tests.odd_tables import HOT_RUN, ODD_CODES, odd_tables
+from tests.support import INF, NAN, assert_same_rows, column, deliver, frame, numbered, product, strictly_parsed
 
 
 def received(spark, *bodies):
@@ -36,6 +39,8 @@ def test_one_bad_field_or_element_spoils_no_other(spark):
         '{"fat_100g": "NaN", "salt_100g": true, "code": ["a"]}': (None, None, None),
         '{"fat_100g": "", "salt_100g": 123456789012345678901234567890}': (None, None, 1.2345678901234568e29),
         '{"note": 1, "note": 2, "code": "twice", "fat_100g": 0.1}': ("twice", 0.1, None),
+        '{"fat_100g": 1e999, "salt_100g": -1e999, "code": "Infinity"}': ("Infinity", INF, -INF),
+        '{"fat_100g": "Infinity", "salt_100g": "-INF", "code": 1e999}': (None, None, None),
         '[{"code": "in a list"}]': (None, None, None),
         "null": (None, None, None),
     }
@@ -53,11 +58,42 @@ def test_encoded_messages_are_sound_and_decode_to_the_same_rows(spark, scored):
     if scored:
         rows = rows.selectExpr("product_id", "code", "length(code) AS cluster_id", *FEATURES)
     encoded = messages.encode(rows, rows_per_message=5)
-    decoded = sorted(messages.decode(encoded, scored).collect())
+    decoded = sorted(messages.decode(encoded, scored).drop("run_id").collect())
     assert column(messages.with_verdicts(encoded), "verdict") == ["ok"] * 3
     assert [row[2:] for row in decoded] == [row[1:] for row in rows.collect()]
 
 
+def test_numbers_beyond_a_double_are_infinite_and_get_no_cluster(spark, tmp_path):
+    rows = ", ".join(json.dumps(product("a", fat="?")).replace('"?"', fat) for fat in ("1e999", "-1e999", "1"))
+    sent = [{"message_id": 1, "body": '{"status": "ok", "data": {"rows": [' + rows + "]}}"}]
+    deliver(tmp_path, **odd_tables() | {"feature_messages": sent})
+    assert column(decode_feature_messages(spark, str(tmp_path)), "fat_100g") == [-INF, 1, INF]
+    scored = predict_caller_rows(spark, str(tmp_path)).orderBy("row_no")
+    assert [row.cluster_id is None for row in scored.collect()] == [True, True, False]
+
+
+def test_readability_agrees_with_a_strict_parser_on_every_small_edit(spark):
+    sound = '{"status": "ok", "data": {"rowCount": 1, "rows": [{"a": [1]}]}, "b": {}}'
+    edits = ["", *"{}[],:\"'0 ", "},{", '}],"list":[{},{']
+    texts = {sound[:at] + edit + sound[at + cut :] for at in range(len(sound) + 1) for cut in (0, 1, 99) for edit in edits}
+    verdicts = messages.with_verdicts(received(spark, *texts)).selectExpr("body", "verdict != 'unreadable'")
+    assert dict(verdicts.collect()) == {text: isinstance(strictly_parsed(text), dict) for text in texts}
+
+
+def test_one_runs_messages_decode_to_its_exported_rows(spark, tmp_path):
+    tables = [frame(spark, name, odd_tables()[name]) for name in ("stored_predictions", "product_features")]
+    serve_predictions(*tables, str(tmp_path / "messages"), HOT_RUN)
+    lines = spark.read.text(str(tmp_path / "messages")).selectExpr("1 AS message_id", "value AS body")
+    exported = export(*tables, str(tmp_path / "export"), HOT_RUN)
+    assert_same_rows(
+        messages.decode(lines, scored=True).drop("message_id", "row_no").collect(),
+        exported.select("run_id", "code", "cluster_id", *map(finite_or_null, FEATURES)).collect(),
+    )
+    with pytest.raises(NotFound):
+        serve_predictions(*tables, str(tmp_path / "none"), 9999)
+    assert not (tmp_path / "none").exists()
+
+
 def test_faulty_envelopes_are_quarantined_with_their_bodies(spark, tmp_path):
     sound = json.dumps({"status": "ok", "data": {"featureCols": FEATURES, "rowCount": 1, "rows": [{}]}})
     refusal = '{"status": "error", "error": "busy"}'
