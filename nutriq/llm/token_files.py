@@ -19,7 +19,6 @@ import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from nutriq.errors import Refused
 from nutriq.llm.arrays import Batches, binary_array, bounds_of, changes, in_portions
