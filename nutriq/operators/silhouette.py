@@ -16,8 +16,8 @@ from nutriq.functions import blocks
 from nutriq.functions.geometry import fields_of, squared_distance
 from nutriq.functions.reuse import computed_once
 from nutriq.operators import nearest
-from nutriq.operators.skew import every_part, hot_keys, one_part, parts_of
-from nutriq.runtime import concurrently, materialize
+from nutriq.operators.skew import every_part, hot_among, one_part, parts_of
+from nutriq.runtime import materialize
 from nutriq.schema import FEATURES
 
 # About the most cluster summaries that `of_vectors` ships to its tasks at once. More take several passes.
@@ -70,17 +70,16 @@ def of_runs(members: DataFrame, profile: DataFrame | None = None, with_codes: bo
     read that one shuffle, provided that they use the same columns: a caller that will not use the codes should
     therefore leave them out by `with_codes`.
     """
-    profile = members if profile is None else profile
-    labels = profile.select("cluster_id").distinct()
-    hot_runs, label_count = concurrently(members.sparkSession, partial(hot_keys, profile, "run_id"), labels.count)
-    parts = parts_of("run_id", hot_runs)
+    clusters = (members if profile is None else profile).groupBy("run_id", "cluster_id").count()
+    sizes = materialize(clusters.groupBy("run_id").agg(F.sum("count").alias("size"), F.count("*").alias("k")))
+    parts, greatest_k = parts_of("run_id", hot_among(sizes, "run_id")), sizes.agg(F.max("k")).first()[0] or 0
     keys = ["run_id", "code"] if with_codes else ["run_id"]
 
     dealt = members.select(*keys, "cluster_id", *FEATURES, one_part(parts, "code").alias("part"))
     # Spark would infer this filter for the summaries alone, which would give them a shuffle of their own.
     dealt = dealt.where("run_id IS NOT NULL").repartition("run_id", "part")
     runs = _clusters_by_run(dealt, counted=keys[-1]).withColumn("part", every_part(parts))
-    scores = _compared(dealt.join(runs, ["run_id", "part"], "left"), label_count)
+    scores = _compared(dealt.join(runs, ["run_id", "part"], "left"), greatest_k)
     return scores.select(*keys, "cluster_id", computed_once("silhouette", "nearest_other"))
 
 

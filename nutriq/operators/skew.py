@@ -30,9 +30,14 @@ def hot_keys(rows: DataFrame, key: str) -> dict[Hashable, int]:
 
     There are at most four per shuffle partition, whatever the data's size. Null can be one of them.
     """
-    sizes = rows.select(key).sample(PROBE_FRACTION, DEFAULT_SEED).groupBy(key).agg(F.count("*").alias("size"))
-    load = F.try_divide("size", sizes.agg(F.sum("size")).scalar()) * shuffle_partitions(rows.sparkSession)
-    large = sizes.where(F.col("size") >= HOT_KEY_MIN_ROWS * PROBE_FRACTION)
+    probe = rows.select(key).sample(PROBE_FRACTION, DEFAULT_SEED)
+    return hot_among(probe.groupBy(key).agg((F.count("*") / PROBE_FRACTION).alias("size")), key)
+
+
+def hot_among(sizes: DataFrame, key: str) -> dict[Hashable, int]:
+    """`hot_keys` for a caller that already has each key's `size`."""
+    load = F.try_divide("size", sizes.agg(F.sum("size")).scalar()) * shuffle_partitions(sizes.sparkSession)
+    large = sizes.where(F.col("size") >= HOT_KEY_MIN_ROWS)
     hot = large.select(key, load.alias("load")).where("load > 0.25").collect()
     return {row[key]: 2 ** math.ceil(math.log2(PARTS_PER_TASK * row.load)) for row in hot}
 
