@@ -37,6 +37,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file unless one is there."""
+    system, location = _locate(spark, path)
+    system.createNewFile(location)
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's entries; none if it does not exist."""
     system, location = _locate(spark, folder)

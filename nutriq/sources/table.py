@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from nutriq.errors import Refused
+from nutriq.errors import NotFound, Refused
 from nutriq.runtime import estimated_bytes, small_frame
 from nutriq.sources import files
 
@@ -23,7 +23,9 @@ from nutriq.sources import files
 MAX_UNMERGED_UPSERTS = 32
 
 _LABEL = r"[A-Za-z0-9][A-Za-z0-9_.-]*"
-_PART = re.compile(rf"(?P<number>\d{{9}})-(?P<mode>replace|append|upsert|merged)(?:-(?P<label>{_LABEL}))?")
+_PART = re.compile(rf"(?P<number>\d{{9}})-(?P<mode>replace|append|swap|upsert|merged)(?:-(?P<label>{_LABEL}))?")
+# An empty file with this ending, beside a write's folder, repeats its success, so that one listing tells of all writes.
+_DONE = "+done"
 
 
 def check_label(label: str) -> str:
@@ -48,6 +50,14 @@ class Table:
     key: Sequence[str] = ()
     base: Callable[[], DataFrame] | None = None
 
+    @classmethod
+    def appended_at(cls, spark: SparkSession, path: str) -> Table:
+        """The table of appends in the folder `path`, with the columns of the latest."""
+        appends = [part for part in cls(spark, path, "")._completed() if part["mode"] == "append"]
+        if not appends:
+            raise NotFound(f"nothing has been appended to a table at {path}")
+        return cls(spark, path, spark.read.parquet(f"{path}/{appends[-1].string}").schema)
+
     def exists(self) -> bool:
         """Whether the table has been created, written or delivered."""
         return self.base is not None or files.exists(self.spark, self.path)
@@ -66,9 +76,13 @@ class Table:
         untouched = edition.join(self._scan(*changes), list(self.key), "left_anti").select(*edition.columns)
         return untouched.unionByName(self._newest(changes))
 
+    def empty(self) -> DataFrame:
+        """No rows, in the table's layout."""
+        return small_frame(self.spark, [], self.schema)
+
     def written_as(self, label: str) -> DataFrame | None:
         """The rows of the successful write with this label, if there was one."""
-        part = next((part for part in self._parts() if part["label"] == label and self._succeeded(part)), None)
+        part = next((part for part in self._completed() if part["label"] == label), None)
         return self._scan(part) if part else None
 
     def replace(self, rows: DataFrame, label: str | None = None, notes: Sequence[str] = ()) -> DataFrame:
@@ -108,23 +122,28 @@ class Table:
     def _write(self, rows: DataFrame, mode: str, label: str | None = None) -> DataFrame:
         if label and (earlier := self.written_as(label)) is not None:
             return earlier
-        number = 1 + max((int(part["number"]) for part in self._parts()), default=0)
-        part = _PART.fullmatch(f"{number:09d}-{mode}" + (f"-{check_label(label)}" if label else ""))
+        part = self._next_part(mode, label)
         writer = rows.to(self._declared()).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(f"{self.path}/{part.string}")
+        files.touch(self.spark, f"{self.path}/{part.string}{_DONE}")
         return self._scan(part)
 
+    def _next_part(self, mode: str, label: str | None = None) -> re.Match:
+        begun = map(_PART.fullmatch, files.names_in(self.spark, self.path))
+        number = 1 + max((int(part["number"]) for part in begun if part), default=0)
+        return _PART.fullmatch(f"{number:09d}-{mode}" + (f"-{check_label(label)}" if label else ""))
+
     def _current(self) -> tuple[DataFrame, list[re.Match]]:
         """The newest edition, and the later writes that still count."""
         changes, merged = [], False
-        for part in reversed(self._parts()):
-            if (merged and part["mode"] != "replace") or not self._succeeded(part):
+        for part in reversed(self._completed()):
+            if merged and part["mode"] != "replace":
                 continue
             if part["mode"] == "replace":
                 return self._scan(part), changes
             changes.append(part)
             merged = part["mode"] == "merged"
-        return self.base() if self.base else small_frame(self.spark, [], self.schema), changes
+        return self.base() if self.base else self.empty(), changes
 
     def _newest(self, upserts: list[re.Match]) -> DataFrame:
         """Each key's row from the last of the writes that hold it. Their paths sort in the order of writing."""
@@ -137,11 +156,15 @@ class Table:
     def _declared(self) -> StructType:
         return StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema.toNullable()
 
-    def _parts(self) -> list[re.Match]:
-        return [part for name in files.names_in(self.spark, self.path) if (part := _PART.fullmatch(name))]
-
-    def _succeeded(self, part: re.Match) -> bool:
-        return files.exists(self.spark, f"{self.path}/{part.string}/_SUCCESS")
+    def _completed(self) -> list[re.Match]:
+        """The successful writes, oldest first. Only those that were stopped midway take a look into their folder."""
+        names = dict.fromkeys(files.names_in(self.spark, self.path))
+        return [
+            part
+            for name in names
+            if (part := _PART.fullmatch(name))
+            and (name + _DONE in names or files.exists(self.spark, f"{self.path}/{name}/_SUCCESS"))
+        ]
 
     def _scan(self, *parts: re.Match) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*[f"{self.path}/{part.string}" for part in parts])
