@@ -4,17 +4,18 @@ import logging
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Observation, Row
+from pyspark.sql import functions as F
 
 from nutriq.errors import NoModel, Refused
 from nutriq.functions.rules import all_finite
 from nutriq.model import Model
 from nutriq.operators import features, predictions, run_log, scoring
 from nutriq.plans.tracking import Run, logged_run
-from nutriq.runtime import materialize
+from nutriq.runtime import materialize, observed
 from nutriq.schema import FEATURES
 from nutriq.sources import files, models
-from nutriq.sources.run_store import FolderRunStore, RunStore
+from nutriq.sources.run_store import RunStore
 from nutriq.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -56,9 +57,10 @@ def choose_model(warehouse: Warehouse, train_run_id: int | None = None, store: R
     return TrainedModel(*chosen, models.load_model(warehouse, chosen.model_path, chosen.scaler_path))
 
 
-def _scoring_run(
+def scoring_run(
     store: RunStore, trained: TrainedModel, tags: dict | None = None, resume: int | None = None
 ) -> AbstractContextManager[Run]:
+    """A `logged_run` whose params name the training run and the model that it applies."""
     params = {"train_run_id": trained.run_id, "model_path": trained.model_path, **(tags or {})}
     return logged_run(store, "predict", trained.scaler_path, params, resume)
 
@@ -83,41 +85,44 @@ def predict(
     The products are the feature table's, unless the caller brings `products` with unique codes. The cluster sizes
     and a few example rows go to the log and to a report. The other options are those of `train`.
     """
-    store = store or FolderRunStore(warehouse)
+    store = store or warehouse.run_store()
     published = products is None
     if not published:
         _require_columns(products, "code", *FEATURES)
     trained = choose_model(warehouse, train_run_id, store)
-    with _scoring_run(store, trained, tags, resume) as run:
+    with scoring_run(store, trained, tags, resume) as run:
         usable = features.points(warehouse.read("product_features")) if published else products.where(all_finite())
         points = materialize(usable.select("code", *FEATURES))
         run.save_predictions(scoring.assign(points, trained.model), deduplicated=published)
         saved = store.predictions_of(run.id).join(points, "code")
-        exported = files.overwrite(saved.select("code", "cluster_id", *FEATURES), output_path)
-        _report(warehouse, run.id, exported)
+        exported = _export(warehouse, run.id, saved.select("code", "cluster_id", *FEATURES), trained.model, output_path)
         run.outcome["best_k"] = len(trained.model.centres)
     return Scoring(run.id, trained.run_id, exported)
 
 
-def _report(warehouse: Warehouse, run_id: int, exported: DataFrame) -> None:
+def _export(warehouse: Warehouse, run_id: int, rows: DataFrame, model: Model, path: str) -> DataFrame:
+    """Write the export, and a report with a few of its rows and the cluster sizes counted on the way."""
+    sizes = [F.count_if(F.col("cluster_id") == no).alias(str(no)) for no in model.cluster_ids]
+    exported = files.overwrite(rows.observe(counted := Observation(), *sizes), path)
     report = {
-        "cluster_sizes": dict(sorted(exported.groupBy("cluster_id").count().collect())),
+        "cluster_sizes": {no: size for no, size in observed(counted).items() if size},
         "examples": [row.asDict() for row in exported.take(EXAMPLE_ROWS)],
     }
     log.info("run %d: %s", run_id, report)
     files.write_json(warehouse.spark, warehouse.path(f"reports/predict_run_{run_id}.json"), report)
+    return exported
 
 
 def score_new(warehouse: Warehouse, store: RunStore | None = None) -> Scoring:
     """Score the products that no successful run has scored. If there are none, no run is logged."""
-    store = store or FolderRunStore(warehouse)
+    store = store or warehouse.run_store()
     trained = choose_model(warehouse, store=store)
     points = features.points(warehouse.read("product_features"))
     new = predictions.never_scored(points, store.predictions(), store.runs())
     scored = materialize(scoring.assign(new, trained.model).select("code", "cluster_id"))
     if scored.isEmpty():
         return Scoring(None, trained.run_id, scored)
-    with _scoring_run(store, trained) as run:
+    with scoring_run(store, trained) as run:
         run.save_predictions(scored, deduplicated=True)
         run.outcome["best_k"] = len(trained.model.centres)
     return Scoring(run.id, trained.run_id, scored)
@@ -131,10 +136,10 @@ def score_rows(
     Rows that lack a finite feature get none and are also written to `quarantine_path`. As codes may repeat or be
     missing, nothing is added to the prediction table.
     """
-    store = store or FolderRunStore(warehouse)
+    store = store or warehouse.run_store()
     _require_columns(rows, *FEATURES)
     trained = choose_model(warehouse, store=store)
-    with _scoring_run(store, trained, {"output_path": output_path}) as run:
+    with scoring_run(store, trained, {"output_path": output_path}) as run:
         scored = files.overwrite(scoring.assign(rows, trained.model).drop("distance"), output_path)
         files.quarantine(scored.where("cluster_id IS NULL").drop("cluster_id"), quarantine_path)
         run.outcome.update(rows_in=scored.where("cluster_id IS NOT NULL").count(), best_k=len(trained.model.centres))

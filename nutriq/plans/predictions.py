@@ -1,11 +1,13 @@
 """Jobs that add to, correct or export the prediction table."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nutriq.errors import NotFound
 from nutriq.operators import batches, predictions
-from nutriq.runtime import materialize
+from nutriq.runtime import concurrently, materialize
 from nutriq.schema import TABLES
 from nutriq.sources import files
 from nutriq.sources.table import Table, check_label
@@ -32,30 +34,28 @@ def save_batches(warehouse: Warehouse, incoming: DataFrame, delivery: str) -> Da
     All accepted batches are appended in one write, labelled `delivery`. Until that has succeeded, a rerun decides
     afresh. Afterwards it keeps the verdicts and only completes the quarantine.
     """
-    table = warehouse.table("stored_predictions")
+    table = warehouse.log_table("stored_predictions")
     if table.written_as(check_label(delivery)) is None:
-        # A range of ids lets Parquet skip the files of all other runs.
-        low, high = incoming.agg(F.min("run_id"), F.max("run_id")).first()
-        saved_runs = table.read().where(F.col("run_id").between(low, high)).select("run_id").distinct()
-        decided = batches.verdicts(incoming, warehouse.read("model_runs"), saved_runs)
+        decided = batches.verdicts(incoming, warehouse.read("model_runs"), table.saved_runs().select("run_id"))
         files.overwrite(decided, warehouse.path(f"batch_verdicts/{delivery}"))
     verdicts = batch_verdicts(warehouse, delivery)
     judged = incoming.join(verdicts.select("batch_id", "verdict"), "batch_id")
     table.append(batches.entries(judged.where("verdict = 'saved'")), delivery)
-    refused_batches(warehouse).append(judged.where("verdict != 'saved'"), delivery)
+    quarantine = partial(refused_batches(warehouse).append, judged.where("verdict != 'saved'"), delivery)
+    # The new runs are recorded now, so that the next delivery reads no prediction of this one.
+    concurrently(warehouse.spark, quarantine, table.saved_runs)
     return verdicts
 
 
 def replace_runs(warehouse: Warehouse, incoming: DataFrame) -> DataFrame:
-    """Swap each resubmitted run's predictions for its newest sound batch, in one new edition of the table.
+    """Swap each resubmitted run's predictions for its newest sound batch, in one write of only those rows.
 
-    Returns that edition with the `batch_id` that each row came from, null for untouched runs.
+    Returns the whole table with the `batch_id` that each row came from, null for untouched runs.
     """
-    table = warehouse.table("stored_predictions")
+    table = warehouse.log_table("stored_predictions")
     winners = materialize(batches.newest_sound(incoming, warehouse.read("model_runs")))
-    kept = predictions.by_run(table.read(), winners, "left_anti")
-    resubmitted = batches.entries(incoming.join(winners, "batch_id", "left_semi"), "batch_id")
-    return table.replace(kept.unionByName(resubmitted, allowMissingColumns=True), notes=["batch_id"])
+    table.swap(winners, batches.entries(incoming.join(winners, "batch_id", "left_semi")))
+    return predictions.by_run(table.read(), winners, "left")
 
 
 def export(saved: DataFrame, features: DataFrame, output_path: str, run_id: int | None = None) -> DataFrame:

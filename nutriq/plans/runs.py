@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nutriq.operators import predictions, run_log, run_requests
+from nutriq.operators import run_log, run_requests
 from nutriq.runtime import materialize
 from nutriq.schema import TABLES
 from nutriq.sources.table import Table
@@ -21,51 +21,43 @@ def ignored_requests(warehouse: Warehouse) -> Table:
 def apply_requests(warehouse: Warehouse, requests: DataFrame, delivery: str) -> DataFrame:
     """Merge start and finish requests into the run table, quarantine the unusable ones, and return the table.
 
-    Both writes are labelled `delivery`, so repeating the job changes nothing. The quarantine comes first, because
-    once the table has changed, the starts that it took in would look like repeats.
+    Both writes are labelled `delivery`, so repeating the job writes nothing. Requests that come again in another
+    delivery change nothing either: they lead to the same runs, and none is quarantined twice.
     """
-    table = warehouse.table("model_runs")
+    table, quarantine = warehouse.log_table("model_runs"), ignored_requests(warehouse)
     runs, folded = table.read(), materialize(run_requests.fold(requests))
-    ignored_requests(warehouse).append(run_requests.ignored(requests, runs, folded), delivery)
+    unusable = run_requests.ignored(requests, runs, folded)
+    quarantine.append(unusable.join(quarantine.read(), "request_id", "left_anti"), delivery)
     table.replace(run_requests.merge(runs, folded), delivery)
     return table.read()
 
 
-def _remove_predictions(warehouse: Warehouse, runs: DataFrame) -> None:
-    table = warehouse.table("stored_predictions")
-    table.replace(predictions.by_run(table.read(), runs.select("run_id"), "left_anti"))
-
-
 def delete_expired(warehouse: Warehouse, retention_days: int = RETENTION_DAYS) -> None:
     """Delete the failed runs and those started over `retention_days` before the latest, with their predictions.
 
-    The predictions go first, so a stop in between never leaves one without its run, and a rerun finishes the job.
+    A stop never leaves a prediction without its run, and a rerun finishes the job.
     """
-    runs = run_log.older_than(warehouse.read("model_runs"), retention_days * 24 * 3600)
-    expired = F.expr("old OR status = 'FAILED'")
-    if not runs.where(expired).isEmpty():
-        _remove_predictions(warehouse, runs.where(expired))
-        warehouse.table("model_runs").replace(runs.where(~expired))
+    aged = run_log.older_than(warehouse.read("model_runs"), retention_days * 24 * 3600)
+    expired = materialize(aged.where("old OR status = 'FAILED'").select("run_id"))
+    if not expired.isEmpty():
+        warehouse.run_store().delete(expired)
 
 
 def close_abandoned(warehouse: Warehouse, after_seconds: int = ABANDONED_AFTER_SECONDS) -> DataFrame:
     """Close as FAILED the runs still RUNNING long before the latest start, and remove their predictions.
 
-    Returns those runs with their number of `removed_predictions`. A run is closed only once its predictions are
-    gone, so a rerun after a stop still finds it.
+    Returns those runs with their number of `removed_predictions`. The predictions of other runs are not rewritten.
     """
+    store, reason = warehouse.run_store(), f"abandoned: still running after more than {after_seconds} seconds"
     abandoned = run_log.older_than(warehouse.read("model_runs"), after_seconds).where("old AND status = 'RUNNING'")
-    counted = run_log.with_prediction_count(abandoned, warehouse.table("stored_predictions").read())
+    counted = abandoned.join(store.prediction_counts(), "run_id", "left")
     closing = {
         "status": F.lit("FAILED"),
         "finished_at": F.col("now"),
-        "error_message": F.lit(f"abandoned: still running after more than {after_seconds} seconds"),
-        "removed_predictions": F.col("prediction_count"),
+        "error_message": F.lit(reason),
+        "removed_predictions": F.coalesce("prediction_count", F.lit(0)),
     }
     closed = materialize(counted.withColumns(closing).drop("now", "old", "prediction_count"))
-    run_count, leftovers = closed.agg(F.count("*"), F.sum("removed_predictions")).first()
-    if leftovers:
-        _remove_predictions(warehouse, closed)
-    if run_count:
-        warehouse.table("model_runs").upsert(closed)
+    if first := closed.first():
+        store.abandon(closed.select("run_id"), first.finished_at, reason)
     return closed

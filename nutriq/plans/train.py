@@ -13,7 +13,7 @@ from nutriq.plans.tracking import Run, logged_run
 from nutriq.runtime import materialize
 from nutriq.schema import DEFAULT_SEED, FEATURES
 from nutriq.sources import files, models
-from nutriq.sources.run_store import FolderRunStore, RunStore
+from nutriq.sources.run_store import RunStore
 from nutriq.sources.warehouse import SCALER_FOLDER, Warehouse
 
 
@@ -44,10 +44,10 @@ def train(
 ) -> Training:
     """Fit k-means on the feature table for `k_min <= k < k_max`, and keep the model with the best silhouette.
 
-    The run is logged in `store`, by default the warehouse's own tables, with `tags` added to its params.
+    The run is logged in `store`, by default the warehouse's own, with `tags` added to its params.
     `resume` takes up an unfinished run instead of opening a new one.
     """
-    store = store or FolderRunStore(warehouse)
+    store = store or warehouse.run_store()
     params = {"k_min": k_min, "k_max": k_max, "seed": seed, **(tags or {})}
     with logged_run(store, "train", SCALER_FOLDER, params, resume) as run:
         points = training_points(warehouse, "code")

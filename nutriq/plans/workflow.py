@@ -12,7 +12,7 @@ from nutriq.plans.preprocess import preprocess
 from nutriq.plans.train import train
 from nutriq.schema import DEFAULT_SEED, FEATURE_FIELDS
 from nutriq.sources import files
-from nutriq.sources.run_store import FolderRunStore, RunStore
+from nutriq.sources.run_store import RunStore
 from nutriq.sources.table import check_label
 from nutriq.sources.warehouse import Warehouse
 
@@ -53,7 +53,7 @@ def run_all(
     read from the jobs' own traces: the preparation report, and the runs whose params carry the name.
     """
     create_tables(warehouse)
-    store = store or FolderRunStore(warehouse)
+    store = store or warehouse.run_store()
     tags = {"workflow": check_label(name)}
     logged = store.runs().where(F.get_json_object("params", "$.workflow") == name)
     latest = F.max(F.struct("run_id", "status", "best_k"))

@@ -1,7 +1,7 @@
 """Ready-made queries. Each takes a session and a warehouse folder, and returns a DataFrame.
 
 A query never changes the warehouse. One that runs a job does so in a sandbox on shared scratch storage, which
-makes it a dry run of that job.
+makes it a dry run of that job. The exceptions are the two queries that load the session's database.
 
 Where SQL can state a query's result, a constant beside the query does so for DuckDB, in the plainest way and
 without regard for scale. The tests hold the two against each other.

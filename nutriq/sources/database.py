@@ -6,10 +6,9 @@ application's own connection.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import closing, contextmanager
+from contextlib import AbstractContextManager, closing, contextmanager, nullcontext
 from dataclasses import dataclass, field
 from datetime import datetime
 
@@ -22,6 +21,11 @@ from nutriq.runtime import is_local
 ROWS_PER_BATCH = 10_000
 URL_SETTING = "spark.nutriq.jdbc.url"
 LOGIN_SETTINGS = ("spark.nutriq.jdbc.user", "spark.nutriq.jdbc.password")
+CONNECTIONS_SETTING = "spark.nutriq.jdbc.connections"
+DEFAULT_CONNECTIONS = 4
+
+# The SQL state with which Derby confirms, as an error, that it has dropped a database.
+_DROPPED = "08006"
 
 # Column types by JDBC subprotocol. Lengths are doubled where a database counts UTF-16 units, not code points.
 _TYPES = {
@@ -49,6 +53,13 @@ _TYPES = {
 }
 
 
+def _connections(spark: SparkSession) -> int:
+    setting = spark.conf.get(CONNECTIONS_SETTING, str(DEFAULT_CONNECTIONS))
+    if not (setting.isdecimal() and int(setting)):
+        raise Refused(f"{CONNECTIONS_SETTING} must be a positive whole number, not {setting!r}")
+    return int(setting)
+
+
 @dataclass(frozen=True)
 class Database:
     """A database's address and login, and how many connections a job may open to it at once."""
@@ -57,23 +68,38 @@ class Database:
     url: str
     user: str | None = None
     password: str | None = field(default=None, repr=False)
-    connections: int = 4
+    connections: int = DEFAULT_CONNECTIONS
 
     @classmethod
-    def from_session(cls, spark: SparkSession) -> Database:
-        """The database that the session's `URL_SETTING` and `LOGIN_SETTINGS` name, else an `embedded` one."""
+    def configured(cls, spark: SparkSession) -> Database | None:
+        """The database that the session's settings name, if any."""
         url, user, password = (spark.conf.get(setting, None) for setting in (URL_SETTING, *LOGIN_SETTINGS))
-        return cls(spark, url, user, password) if url else cls.embedded(spark)
+        return cls(spark, url, user, password, _connections(spark)) if url else None
+
+    @classmethod
+    def from_session(cls, spark: SparkSession) -> AbstractContextManager[Database]:
+        """The `configured` database, else an `embedded` one for the length of a block."""
+        return nullcontext(database) if (database := cls.configured(spark)) else cls.embedded(spark)
 
     @classmethod
-    def embedded(cls, spark: SparkSession) -> Database:
-        """A new in-memory Derby database. Only this process sees it, so it serves local sessions alone."""
+    @contextmanager
+    def embedded(cls, spark: SparkSession) -> Iterator[Database]:
+        """A new in-memory Derby database, dropped when the block ends. Only a local session can reach it."""
         if not is_local(spark):
             raise Refused(f"executors cannot reach an embedded database; set {URL_SETTING}")
-        system = spark._jvm.java.lang.System
-        if system.getProperty("derby.stream.error.file") is None:
-            system.setProperty("derby.stream.error.file", f"{tempfile.mkdtemp(prefix='nutriq-')}/derby.log")
-        return cls(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
+        system, drivers = spark._jvm.java.lang.System, spark._jvm.java.sql.DriverManager
+        if system.getProperty("derby.stream.error.method") is None:
+            system.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+        database = cls(spark, f"jdbc:derby:memory:{uuid.uuid4().hex}", connections=_connections(spark))
+        drivers.getConnection(f"{database.url};create=true").close()
+        try:
+            yield database
+        finally:
+            try:
+                drivers.getConnection(f"{database.url};drop=true")
+            except Py4JJavaError as error:
+                if error.java_exception.getSQLState() != _DROPPED:
+                    raise
 
     @contextmanager
     def transaction(self) -> Iterator[Callable]:

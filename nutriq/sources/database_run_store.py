@@ -6,6 +6,7 @@ run's predictions appear once and whole.
 """
 
 import uuid
+from datetime import datetime
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 
 from nutriq.errors import AlreadySaved
 from nutriq.functions.rules import finite_or_null
+from nutriq.operators.skew import skew_join
+from nutriq.runtime import materialize
 from nutriq.schema import STATUSES
 from nutriq.sources.database import Database
 from nutriq.sources.run_store import RunStore
@@ -41,6 +44,10 @@ _SCHEMA = (
     "INSERT INTO publish_lock VALUES (0)",
 )
 _TAKE_TURN = "UPDATE publish_lock SET turns = turns + 1"
+# This table holds nothing. It exists once the database has taken over the runs that were logged in Parquet.
+_TAKEN_OVER = "log_taken_over"
+_LISTED = "run_id IN (SELECT run_id FROM saved_runs_incoming WHERE load_id = ?)"
+_RUNNING = "run_id IN (SELECT run_id FROM model_runs WHERE status = 'RUNNING')"
 
 
 class DatabaseRunStore(RunStore):
@@ -59,7 +66,14 @@ class DatabaseRunStore(RunStore):
 
     def predictions(self) -> DataFrame:
         rows = self._database.read("stored_predictions", "code_hash", (-(2**31), 2**31 - 1)).drop("code_hash")
-        return rows if self._archive is None else rows.unionByName(self._archive)
+        if self._archive is None:
+            return rows
+        # The archive's files keep the rows of deleted runs, whose ids may since have been handed out again.
+        kept = materialize(self._database.read("saved_runs", "run_id").where("source_load IS NULL").select("run_id"))
+        return rows.unionByName(skew_join(self._archive, kept, "run_id", "left_semi", spread_by="code"))
+
+    def prediction_counts(self) -> DataFrame:
+        return self.predictions().groupBy("run_id").agg(F.count("*").alias("prediction_count"))
 
     def saved_runs(self) -> DataFrame:
         """The ids of the runs that have predictions."""
@@ -68,6 +82,13 @@ class DatabaseRunStore(RunStore):
     def knows(self, run_id: int) -> bool:
         return self._database.execute("SELECT 1 FROM model_runs WHERE run_id = ?", run_id) is not None
 
+    def take_over(self, earlier_runs: DataFrame) -> None:
+        """Register the runs logged so far and adopt their archive, unless that has been done before."""
+        if not self._database.has_table(_TAKEN_OVER):
+            self.register(earlier_runs)
+            self.adopt_archive()
+            self._database.create_if_absent(_TAKEN_OVER, f"CREATE TABLE {_TAKEN_OVER} (unused INT)")
+
     def register(self, runs: DataFrame) -> int:
         """Add runs that bring their own ids, skipping ids that are taken. Returns the number added."""
         # SQL databases have no NaN or infinity.
@@ -91,9 +112,22 @@ class DatabaseRunStore(RunStore):
         )
         return won
 
-    def delete(self, run_id: int) -> bool:
-        """Delete a run with the predictions that the database holds for it, and tell whether it existed."""
-        return self._database.execute("DELETE FROM model_runs WHERE run_id = ?", run_id) > 0
+    def abandon(self, runs: DataFrame, finished_at: datetime, error_message: str) -> None:
+        load_id = self._list(runs)
+        with self._database.transaction() as execute:
+            execute(_TAKE_TURN)
+            for table in ("saved_runs", "prediction_rows"):
+                execute(f"DELETE FROM {table} WHERE {_LISTED} AND {_RUNNING}", load_id)
+            closing = "UPDATE model_runs SET status = 'FAILED', finished_at = ?, error_message = ?"
+            execute(f"{closing} WHERE {_LISTED} AND status = 'RUNNING'", finished_at, error_message, load_id)
+            execute("DELETE FROM saved_runs_incoming WHERE load_id = ?", load_id)
+
+    def delete(self, runs: DataFrame) -> None:
+        self._database.execute(f"DELETE FROM model_runs WHERE {_LISTED}", self._list(runs))
+
+    def _list(self, runs: DataFrame) -> int:
+        """Put the ids of known runs where `_LISTED` finds them, and return the load id to ask for."""
+        return self._load(runs.select("run_id"), "saved_runs_incoming")
 
     def _insert(self, run: dict) -> int:
         with self._database.transaction() as execute:
@@ -108,9 +142,13 @@ class DatabaseRunStore(RunStore):
         values = [value for value in changes.values() if value is not None]
         self._database.execute(f"UPDATE model_runs SET {assignments} WHERE run_id = ?", *values, run_id)
 
-    def _append(self, run_id: int, rows: DataFrame) -> None:
-        if not self.append(rows):
+    def _is_saved(self, run_id: int) -> bool:
+        return self._database.execute("SELECT 1 FROM saved_runs WHERE run_id = ?", run_id) is not None
+
+    def _append(self, run_id: int, rows: DataFrame) -> int:
+        if not self.append(rows) and self._is_saved(run_id):
             raise AlreadySaved(f"another job saved run {run_id} first")
+        return self._database.execute("SELECT COUNT(*) FROM stored_predictions WHERE run_id = ?", run_id)
 
     def _load(self, rows: DataFrame, table: str, attempts: int = LOAD_ATTEMPTS) -> int:
         """Insert rows under a new load id, and return it.

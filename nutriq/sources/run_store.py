@@ -4,15 +4,19 @@ import json
 from abc import ABC, abstractmethod
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from nutriq.errors import AlreadySaved, NoRows, NotFound, Refused
 from nutriq.functions.rules import valid_code
-from nutriq.runtime import concurrently, small_frame
+from nutriq.operators.skew import skew_join
+from nutriq.runtime import observed, small_frame
 from nutriq.schema import COMMANDS, FINAL_STATUSES, MAX_ERROR_LENGTH, MAX_PATH_LENGTH, TABLES
-from nutriq.sources.warehouse import Warehouse
+from nutriq.sources.prediction_table import PredictionTable
+from nutriq.sources.table import Table
+
+_UNSOUND = "every prediction needs a cluster and a valid code that no other one of the run has"
 
 
 def _now() -> datetime:
@@ -38,6 +42,18 @@ class RunStore(ABC):
     def predictions(self) -> DataFrame:
         """All saved predictions, in the layout of `stored_predictions`."""
 
+    @abstractmethod
+    def prediction_counts(self) -> DataFrame:
+        """The `run_id` and `prediction_count` of each run that has predictions."""
+
+    @abstractmethod
+    def abandon(self, runs: DataFrame, finished_at: datetime, error_message: str) -> None:
+        """Close some RUNNING runs as FAILED, and remove their predictions."""
+
+    @abstractmethod
+    def delete(self, runs: DataFrame) -> None:
+        """Delete some runs with their predictions."""
+
     @abstractmethod
     def knows(self, run_id: int) -> bool:
         """Whether the run is in the log."""
@@ -51,8 +67,12 @@ class RunStore(ABC):
         """Overwrite some columns of a known run."""
 
     @abstractmethod
-    def _append(self, run_id: int, rows: DataFrame) -> None:
-        """Store one run's predictions, whole or not at all."""
+    def _is_saved(self, run_id: int) -> bool:
+        """Whether the run has predictions."""
+
+    @abstractmethod
+    def _append(self, run_id: int, rows: DataFrame) -> int:
+        """Store one run's predictions, whole or not at all, and return their number."""
 
     def predictions_of(self, run_id: int) -> DataFrame:
         """One run's saved predictions."""
@@ -95,33 +115,31 @@ class RunStore(ABC):
     def save_predictions(self, run_id: int, scored: DataFrame, deduplicated: bool = False) -> int:
         """Store the `code` and `cluster_id` of `scored` as the run's predictions, and return their number.
 
-        Looking for repeated codes takes a shuffle, which is skipped for rows already `deduplicated` by code.
+        Looking for repeated codes takes a pass and a shuffle of its own. Rows that are already `deduplicated` by code
+        are computed only once, and a faulty one among them fails the write.
         """
         if not self.knows(run_id):
             raise NotFound(f"there is no run {run_id}")
         rows = scored.select(F.lit(run_id).cast("bigint").alias("run_id"), "code", F.col("cluster_id").cast("int"))
         storable = F.when(valid_code() & F.col("cluster_id").isNotNull(), F.col("code"))
-        counts = rows.agg(F.count("*"), F.count(storable) if deduplicated else F.count_distinct(storable))
-        (total, sound), unsaved = concurrently(rows.sparkSession, counts.first, self.predictions_of(run_id).isEmpty)
-        if total == 0:
-            raise NoRows("there are no predictions to save")
-        if sound != total:
-            raise Refused("every prediction needs a cluster and a valid code that no other one of the run has")
-        if not unsaved:
+        if not deduplicated and rows.agg(F.count("*") != F.count_distinct(storable)).first()[0]:
+            raise Refused(_UNSOUND)
+        if self._is_saved(run_id):
             raise AlreadySaved(f"run {run_id} already has predictions")
-        self._append(run_id, rows)
-        return total
+        if total := self._append(run_id, rows.withColumn("code", storable.otherwise(F.raise_error(_UNSOUND)))):
+            return total
+        raise NoRows("there are no predictions to save")
 
 
 class FolderRunStore(RunStore):
     """The run log in a warehouse's Parquet tables. Only one job may write to it at a time."""
 
-    def __init__(self, warehouse: Warehouse) -> None:
-        self._runs = warehouse.table("model_runs")
-        self._predictions = warehouse.table("stored_predictions")
+    def __init__(self, runs: Table, predictions: PredictionTable) -> None:
+        self._runs = runs
+        self._predictions = predictions
         self._seen: dict[int, dict] = {}
         # The predictions of the runs opened or saved here, which can be found without searching the whole table.
-        self._own: dict[int, DataFrame] = {}
+        self._own: dict[int, DataFrame | None] = {}
 
     def runs(self) -> DataFrame:
         return self._runs.read()
@@ -130,7 +148,25 @@ class FolderRunStore(RunStore):
         return self._predictions.read()
 
     def predictions_of(self, run_id: int) -> DataFrame:
-        return self._own[run_id] if run_id in self._own else super().predictions_of(run_id)
+        return super().predictions_of(run_id) if self._own.get(run_id) is None else self._own[run_id]
+
+    def prediction_counts(self) -> DataFrame:
+        return self._predictions.saved_runs()
+
+    def abandon(self, runs: DataFrame, finished_at: datetime, error_message: str) -> None:
+        # A run is closed only once its predictions are gone, so a rerun after a stop still finds it.
+        self._predictions.swap(runs)
+        moment = F.lit(finished_at.isoformat()).cast("timestamp_ntz")
+        closing = {"status": F.lit("FAILED"), "finished_at": moment, "error_message": F.lit(error_message)}
+        self._runs.upsert(self.runs().join(runs, "run_id", "left_semi").withColumns(closing))
+        self._seen, self._own = {}, {}
+
+    def delete(self, runs: DataFrame) -> None:
+        # Deleting history frees much of the table, so it is rewritten. No stop leaves a prediction without its run.
+        kept = skew_join(self.predictions(), runs.select("run_id"), "run_id", "left_anti", spread_by="code")
+        self._predictions.replace(kept)
+        self._runs.replace(self.runs().join(runs, "run_id", "left_anti"))
+        self._seen, self._own = {}, {}
 
     def knows(self, run_id: int) -> bool:
         if run_id not in self._seen and (row := self.runs().where(F.col("run_id") == run_id).first()):
@@ -140,7 +176,7 @@ class FolderRunStore(RunStore):
     def _insert(self, run: dict) -> int:
         run_id = (self.runs().agg(F.max("run_id")).first()[0] or 0) + 1
         self._write({"run_id": run_id} | run)
-        self._own[run_id] = small_frame(self._predictions.spark, [], self._predictions.schema)
+        self._own[run_id] = None
         return run_id
 
     def _update(self, run_id: int, changes: dict) -> None:
@@ -151,5 +187,13 @@ class FolderRunStore(RunStore):
         self._runs.upsert(small_frame(self._runs.spark, [[run.get(name) for name in schema.names]], schema))
         self._seen[run["run_id"]] = run
 
-    def _append(self, run_id: int, rows: DataFrame) -> None:
-        self._own[run_id] = self._predictions.append(rows)
+    def _is_saved(self, run_id: int) -> bool:
+        if run_id in self._own:
+            return self._own[run_id] is not None
+        return not self.prediction_counts().where(F.col("run_id") == run_id).isEmpty()
+
+    def _append(self, run_id: int, rows: DataFrame) -> int:
+        stored = self._predictions.append(rows.observe(written := Observation(), F.count("*").alias("rows")))
+        total = observed(written).get("rows", 0)
+        self._own[run_id] = stored if total else None
+        return total

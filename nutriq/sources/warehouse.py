@@ -5,6 +5,8 @@
     <root>/models/kmeans/...  one folder of centres per saved model
     <root>/models/scaler/...  one folder per saved scaler
     <root>/reports/           JSON reports
+
+If the session names a database, the run log and the predictions saved from then on are kept there instead.
 """
 
 from __future__ import annotations
@@ -16,31 +18,40 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from nutriq.errors import NotFound
+from nutriq.errors import NotFound, Refused
 from nutriq.runtime import work_folder
 from nutriq.schema import TABLES
 from nutriq.sources import files
+from nutriq.sources.database import URL_SETTING, Database
+from nutriq.sources.database_run_store import DatabaseRunStore
+from nutriq.sources.prediction_table import PredictionTable
+from nutriq.sources.run_store import FolderRunStore, RunStore
 from nutriq.sources.table import Table
 
 MODEL_FOLDER = "models/kmeans"
 SCALER_FOLDER = "models/scaler"
 
 _KEYS = {"model_runs": ("run_id",)}
+_LOG_TABLES = ("model_runs", "stored_predictions")
 # The tables that are also fed by a folder per saved model, with the column that names that folder.
 _ARTIFACTS = {"model_centres": (MODEL_FOLDER, "model_path"), "model_scalers": (SCALER_FOLDER, "scaler_path")}
 
 
 @dataclass(frozen=True)
 class Warehouse:
-    """The tables under `root`. With a `base`, they start out as that warehouse's tables without being copied."""
+    """The tables under `root`. With a `base`, they start out as that warehouse's tables without being copied.
+
+    An `isolated` warehouse keeps its run log in its own folder even if the session names a database.
+    """
 
     spark: SparkSession
     root: str
     base: Warehouse | None = None
+    isolated: bool = False
 
-    def sandbox(self) -> Warehouse:
-        """A scratch warehouse that reads through to this one and keeps all changes to itself."""
-        return Warehouse(self.spark, work_folder(self.spark), self)
+    def sandbox(self, empty: bool = False) -> Warehouse:
+        """A scratch warehouse that keeps all changes to itself, and reads through to this one unless it is `empty`."""
+        return Warehouse(self.spark, work_folder(self.spark), None if empty else self, isolated=True)
 
     def layers(self) -> list[Warehouse]:
         """This warehouse and those beneath it, from the top down."""
@@ -53,10 +64,31 @@ class Warehouse:
     def table(self, name: str, schema: str | StructType | None = None) -> Table:
         """A handle for reading and writing a table. Only tables outside `TABLES` need a schema."""
         schema = schema or TABLES[name]
-        return Table(self.spark, self.path(name), schema, _KEYS.get(name, ()), self._initial_rows(name, schema))
+        kind = PredictionTable if name == "stored_predictions" else Table
+        return kind(self.spark, self.path(name), schema, _KEYS.get(name, ()), self._initial_rows(name, schema))
+
+    def log_table(self, name: str) -> Table:
+        """The run or the prediction table, for a job that works on Parquet only. Refused if the log is elsewhere."""
+        if self._log_database():
+            raise Refused(f"this job needs the run log in Parquet, but {URL_SETTING} keeps it in a database")
+        return self.table(name)
+
+    def run_store(self) -> RunStore:
+        """The one run log of this warehouse: in the session's database if it names one, else in the folder.
+
+        A database first takes over the runs logged so far, so that no id and no model folder is used twice.
+        """
+        runs, predictions = map(self.table, _LOG_TABLES)
+        if not (database := self._log_database()):
+            return FolderRunStore(runs, predictions)
+        store = DatabaseRunStore(database, predictions.read())
+        store.take_over(runs.read())
+        return store
 
     def read(self, name: str) -> DataFrame:
         """A table's current rows. Models and scalers saved in folders are included, and hide delivered namesakes."""
+        if name in _LOG_TABLES and self._log_database():
+            return self.run_store().runs() if name == "model_runs" else self.run_store().predictions()
         table = self.table(name)
         folder, path_column = _ARTIFACTS.get(name, (None, None))
         if folder and files.exists(self.spark, self.path(folder)):
@@ -77,11 +109,14 @@ class Warehouse:
         # Braces make the path a pattern, which the file source accepts for a single file as well as for a folder.
         return stream_folder(self.spark, self.path(f"{{{name}.parquet}}"), name)
 
+    def _log_database(self) -> Database | None:
+        return None if self.isolated else Database.configured(self.spark)
+
     def _initial_rows(self, name: str, schema: str | StructType) -> Callable[[], DataFrame] | None:
         if self.base is not None:
-            inherited = self.base.table(name, schema)
-            if name in _ARTIFACTS:
+            if name in _ARTIFACTS or (name in _LOG_TABLES and self.base._log_database()):
                 return partial(self.base.read, name)
+            inherited = self.base.table(name, schema)
             return inherited.read if inherited.exists() else None
         delivered = self.path(f"{name}.parquet")
         if files.exists(self.spark, delivered):

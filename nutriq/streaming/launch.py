@@ -3,7 +3,6 @@
 from nutriq.errors import Refused
 from nutriq.plans.predict import choose_model
 from nutriq.sources.export import stream_export
-from nutriq.sources.run_store import RunStore
 from nutriq.sources.warehouse import Warehouse, stream_folder
 from nutriq.streaming import models, products, runs
 from nutriq.streaming.sinks import StreamJob
@@ -24,10 +23,8 @@ def folder_of(warehouse: Warehouse, name: str) -> str:
     return warehouse.path(f"streams/{name}")
 
 
-def start(
-    warehouse: Warehouse, name: str, inbox: str, every: str | None = None, store: RunStore | None = None
-) -> StreamJob:
-    """Start or resume a job on the files in `inbox`. Jobs that need a model take the latest in `store`."""
+def start(warehouse: Warehouse, name: str, inbox: str, every: str | None = None) -> StreamJob:
+    """Start or resume a job on the files in `inbox`. Jobs that need a model take the latest."""
     spark, folder = warehouse.spark, folder_of(warehouse, name)
     if name not in NAMES:
         raise Refused(f"there is no stream {name}; choose from {', '.join(NAMES)}")
@@ -39,5 +36,5 @@ def start(
         return runs.save_predictions(stream_folder(spark, inbox, "prediction_batches"), warehouse, folder, every)
     staged = stream_folder(spark, inbox, "staged_products")
     if name in _WITH_MODEL:
-        return _WITH_MODEL[name](staged, lambda: choose_model(warehouse, store=store).model, folder, every)
+        return _WITH_MODEL[name](staged, lambda: choose_model(warehouse).model, folder, every)
     return _ON_PRODUCTS[name](staged, folder, every)

@@ -3,7 +3,6 @@
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from nutriq.operators import run_requests
 from nutriq.plans.predictions import batch_verdicts, save_batches
@@ -18,11 +17,11 @@ def track_states(requests: DataFrame, folder: str, every: str | None = None) ->
 
 def save_predictions(incoming: DataFrame, warehouse: Warehouse, folder: str, every: str | None = None) -> StreamJob:
     """Save each run's first sound batch into the warehouse. The result counts the stored rows of saved batches."""
+    table = warehouse.log_table("stored_predictions")
 
     def saved_batches() -> DataFrame:
         saved = batch_verdicts(warehouse).where("verdict = 'saved'").select("run_id", "batch_id")
-        stored = warehouse.table("stored_predictions").read().groupBy("run_id").agg(F.count("*").alias("saved_rows"))
-        return saved.join(stored, "run_id")
+        return saved.join(table.saved_runs().withColumnRenamed("prediction_count", "saved_rows"), "run_id")
 
     query = for_each_batch(incoming, partial(save_batches, warehouse), folder, "save_predictions", every)
     return StreamJob([query], saved_batches)

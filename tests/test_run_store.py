@@ -4,25 +4,20 @@ import json
 from functools import partial
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from nutriq.errors import AlreadySaved, NoRows, NotFound, Refused
 from nutriq.plans.database import read_database, reload_database
 from nutriq.runtime import concurrently
-from nutriq.sources.database import Database
+from nutriq.sources.database import CONNECTIONS_SETTING, URL_SETTING, Database
 from nutriq.sources.database_run_store import DatabaseRunStore
-from nutriq.sources.run_store import FolderRunStore
 from tests.odd_tables import ODD_CODES
-from tests.support import INF, column, frame, plan_of, product
-
-
-@pytest.fixture
-def database(spark):
-    return Database.embedded(spark)
+from tests.support import INF, column, frame, plan_of, product, settings
 
 
 @pytest.fixture(params=["folder", "database"])
 def store(request, warehouse, database):
-    return FolderRunStore(warehouse) if request.param == "folder" else DatabaseRunStore(database)
+    return warehouse.run_store() if request.param == "folder" else DatabaseRunStore(database)
 
 
 @pytest.fixture
@@ -95,7 +90,8 @@ def test_exactly_one_of_several_rivals_saves_a_run(spark, database):
     assert sorted(won) == [0, 0, 1]
     assert column(store.predictions(), "cluster_id") == [won.index(1)] * len(ODD_CODES)
 
-    assert store.delete(run_id)
+    store.delete(store.runs())
+    assert not store.knows(run_id)
     assert database.execute("SELECT COUNT(*) FROM prediction_rows") == 0
 
 
@@ -141,5 +137,34 @@ def test_reads_are_parallel_and_filtered_by_the_database(spark, database):
 
 def test_embedded_database_is_refused_on_a_cluster(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
-    with pytest.raises(Refused, match="spark.nutriq.jdbc.url"):
-        Database.from_session(spark)
+    with pytest.raises(Refused, match="spark.nutriq.jdbc.url"), Database.from_session(spark):
+        pass
+
+
+def test_embedded_database_is_dropped_after_use_and_takes_the_sessions_connections(spark):
+    with settings(spark, {CONNECTIONS_SETTING: "7"}), Database.from_session(spark) as database:
+        rows = reload_database(frame(spark, "product_features", map(product, ODD_CODES)), database)
+        assert rows.rdd.getNumPartitions() == 7
+    with pytest.raises(Py4JJavaError, match="not found"):
+        database.has_table("product_features")
+    with settings(spark, {CONNECTIONS_SETTING: "0"}), pytest.raises(Refused), Database.from_session(spark):
+        pass
+
+
+def test_deleting_an_archived_run_hides_its_predictions_and_frees_its_id(spark, warehouse, database):
+    in_parquet = warehouse.run_store()
+    in_parquet.save_predictions(in_parquet.start("predict", "scalers"), scored(spark, "archived"))
+    with settings(spark, {URL_SETTING: database.url}):
+        assert column(warehouse.read("stored_predictions"), "code") == ["archived"]
+        warehouse.run_store().delete(in_parquet.runs())
+        store = warehouse.run_store()
+        assert store.runs().isEmpty() and store.predictions().isEmpty()
+        store.save_predictions(store.start("predict", "scalers"), scored(spark, "new"))
+        assert store.predictions().collect() == [(1, "new", 0)]
+
+
+def test_a_faulty_row_among_deduplicated_ones_fails_the_whole_write(spark, store):
+    run_id = store.start("predict", "scalers")
+    with pytest.raises(Exception, match="valid code"):
+        store.save_predictions(run_id, scored(spark, "a", "x" * 65), deduplicated=True)
+    assert store.save_predictions(run_id, scored(spark, "b"), deduplicated=True) == store.predictions().count() == 1
