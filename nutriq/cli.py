@@ -11,14 +11,15 @@ from pyspark.sql import SparkSession
 from nutriq.errors import Refused
 from nutriq.operators.sampling import Budget
 from nutriq.operators.training import K_MAX, K_MIN
-from nutriq.plans import predict, predictions, preprocess, runs, smoke, train, workflow
-from nutriq.plans.database import open_run_store
+from nutriq.plans import messages, predict, predictions, preprocess, runs, smoke, train, workflow
+from nutriq.plans.refresh import refresh
+from nutriq.plans.restore import restore
+from nutriq.plans.retrain import retrain
 from nutriq.queries import catalogue
 from nutriq.runtime import work_folder
-from nutriq.schema import DEFAULT_SEED
+from nutriq.schema import DEFAULT_SEED, TABLES
 from nutriq.sources import files
-from nutriq.sources.database import URL_SETTING, Database
-from nutriq.sources.run_store import FolderRunStore, RunStore
+from nutriq.sources.table import Table
 from nutriq.sources.warehouse import Warehouse
 from nutriq.streaming import launch
 
@@ -26,53 +27,79 @@ EXIT_REFUSED = 2
 EXPORT_PATH = "exports/predictions"
 
 
-def _store(warehouse: Warehouse) -> RunStore:
-    """The run log in the session's database if it names one, else in the warehouse."""
-    if warehouse.spark.conf.get(URL_SETTING, None):
-        return open_run_store(warehouse, Database.from_session(warehouse.spark))
-    return FolderRunStore(warehouse)
-
-
 def _budget(options: Namespace) -> Budget:
     return Budget(options.cores, options.memory_mb, options.max_rows)
 
 
 def _preprocess(warehouse: Warehouse, options: Namespace) -> dict:
-    """Clean an export and publish a sample of it as the feature table."""
+    """Clean an export and publish it, or a sample within a budget, as the feature table."""
     report = preprocess.preprocess(warehouse, options.input, _budget(options), seed=options.seed, strict=options.strict)
     return report.as_document()
 
 
 def _train(warehouse: Warehouse, options: Namespace) -> dict:
     """Fit k-means for a range of k and save the model with the best silhouette."""
-    result = train.train(warehouse, options.k_min, options.k_max, options.seed, store=_store(warehouse))
+    result = train.train(warehouse, options.k_min, options.k_max, options.seed)
     return {"run_id": result.run_id, "best_k": result.best_k, "silhouette": result.silhouette}
 
 
 def _predict(warehouse: Warehouse, options: Namespace) -> dict:
     """Give every product a cluster and export the result."""
     output = warehouse.path(options.output)
-    result = predict.predict(warehouse, output, options.run_id, store=_store(warehouse))
+    result = predict.predict(warehouse, output, options.run_id)
     return {"run_id": result.run_id, "train_run_id": result.train_run_id, "output": output}
 
 
 def _run_all(warehouse: Warehouse, options: Namespace) -> dict:
     """Preprocess, train and predict in turn. Repeating the command with the same name resumes it."""
     output = warehouse.path(options.output)
-    done = workflow.run_all(warehouse, options.name, options.input, output, _budget(options), _store(warehouse))
+    sweep = {"k_min": options.k_min, "k_max": options.k_max, "seed": options.seed}
+    done = workflow.run_all(warehouse, options.name, options.input, output, _budget(options), **sweep)
     return {"train_run_id": done.train_run_id, "predict_run_id": done.predict_run_id, "best_k": done.best_k}
 
 
 def _score_new(warehouse: Warehouse, _: Namespace) -> dict:
     """Score only the products that no successful run has scored."""
-    result = predict.score_new(warehouse, _store(warehouse))
+    result = predict.score_new(warehouse)
     return {"run_id": result.run_id, "train_run_id": result.train_run_id, "rows": result.rows.count()}
 
 
+def _refresh(warehouse: Warehouse, _: Namespace) -> dict:
+    """Merge the staged products into the feature table, and score those that are new or changed."""
+    result = refresh(warehouse, warehouse.read("staged_products"))
+    changes = dict(result.rows.groupBy("change_kind").count().collect())
+    return {"run_id": result.run_id, "train_run_id": result.train_run_id, "changes": changes}
+
+
+def _retrain(warehouse: Warehouse, options: Namespace) -> dict:
+    """Train a new model, and have scoring switch to it only if it beats the current one."""
+    result = retrain(warehouse, options.k_min, options.k_max, options.seed, compare_with=options.run_id)
+    return {name: value for name, value in vars(result).items() if name != "clusters"}
+
+
+def _show_training(warehouse: Warehouse, options: Namespace) -> dict:
+    """Look up the model and the scaler of a successful training run."""
+    return predict.choose_training(warehouse, options.run_id).asDict()
+
+
+def _serve_features(warehouse: Warehouse, options: Namespace) -> dict:
+    """Write the complete feature rows, or the first of them, as JSON lines with a manifest."""
+    output = warehouse.path(options.output)
+    messages.serve(warehouse.read("product_features"), output, options.limit)
+    return {"output": output, **files.read_json(warehouse.spark, f"{output}/{messages.MANIFEST}")}
+
+
+def _serve_predictions(warehouse: Warehouse, options: Namespace) -> dict:
+    """Write saved predictions with the products' current features as paged JSON messages."""
+    output = warehouse.path(options.output)
+    saved, features = warehouse.read("stored_predictions"), warehouse.read("product_features")
+    return {"output": output, "messages": messages.serve_predictions(saved, features, output, options.run_id).count()}
+
+
 def _export(warehouse: Warehouse, options: Namespace) -> dict:
     """Export saved predictions with the products' current features."""
     output = warehouse.path(options.output)
-    saved, features = _store(warehouse).predictions(), warehouse.read("product_features")
+    saved, features = warehouse.read("stored_predictions"), warehouse.read("product_features")
     return {"output": output, "rows": predictions.export(saved, features, output, options.run_id).count()}
 
 
@@ -98,9 +125,23 @@ def _save_batches(warehouse: Warehouse, options: Namespace) -> dict:
     return dict(verdicts.groupBy("verdict").count().collect())
 
 
+def _restore(warehouse: Warehouse, options: Namespace) -> dict:
+    """Load a backup into an empty warehouse, and quarantine the rows that break a constraint."""
+    outcomes = restore(warehouse, Warehouse(warehouse.spark, options.backup))
+    return dict(outcomes.groupBy("outcome").count().collect())
+
+
+def _compact(warehouse: Warehouse, options: Namespace) -> dict:
+    """Fold a table's many small writes into one. No other job may write to the table meanwhile."""
+    name = options.table
+    table = warehouse.table(name) if name in TABLES else Table.appended_at(warehouse.spark, warehouse.path(name))
+    table.compact()
+    return {"table": table.path, "rows": table.read().count()}
+
+
 def _stream(warehouse: Warehouse, options: Namespace) -> dict:
     """Work off the files arriving in a folder, carrying on from where the same stream last stopped."""
-    job = launch.start(warehouse, options.name, options.inbox, options.every, _store(warehouse))
+    job = launch.start(warehouse, options.name, options.inbox, options.every)
     return {"folder": launch.folder_of(warehouse, options.name), "rows": job.wait().count()}
 
 
@@ -130,32 +171,48 @@ def _parser() -> ArgumentParser:
         added.set_defaults(job=job)
         return added
 
+    def target(default: str) -> ArgumentParser:
+        shared = ArgumentParser(add_help=False)
+        shared.add_argument("--output", default=default, help="a folder to overwrite, absolute or in the warehouse")
+        return shared
+
     source = ArgumentParser(add_help=False)
     source.add_argument("--input", required=True, help="a tab-separated export file, or a folder of them")
-    source.add_argument("--max-rows", type=int, default=Budget.max_rows, help="the most products to publish")
-    source.add_argument("--cores", type=int, default=Budget.cores, help="the cores that training will have")
-    source.add_argument("--memory-mb", type=int, default=Budget.memory_mb, help="the memory that training will have")
-    target = ArgumentParser(add_help=False)
-    target.add_argument("--output", default=EXPORT_PATH, help="a folder to overwrite, absolute or in the warehouse")
+    source.add_argument("--max-rows", type=int, help="the most products to publish; default: all")
+    source.add_argument("--cores", type=int, help="the cores that training will have")
+    source.add_argument("--memory-mb", type=int, help="the memory that training will have")
     named = ArgumentParser(add_help=False)
     named.add_argument("--name", required=True, help="such as a date; under the same name, no work is done twice")
     seeded = ArgumentParser(add_help=False)
     seeded.add_argument("--seed", type=int, default=DEFAULT_SEED)
+    sweep = ArgumentParser(add_help=False, parents=[seeded])
+    sweep.add_argument("--k-min", type=int, default=K_MIN, help="the smallest k to try")
+    sweep.add_argument("--k-max", type=int, default=K_MAX, help="the first k that is not tried")
+    training_run = ArgumentParser(add_help=False)
+    training_run.add_argument("--run-id", type=int, help="a training run; default: the latest")
+    any_run = ArgumentParser(add_help=False)
+    any_run.add_argument("--run-id", type=int, help="default: all runs")
 
     preparing = command("preprocess", _preprocess, source, seeded)
     preparing.add_argument("--strict", action="store_true", help="fail on a malformed number")
-    training = command("train", _train, seeded)
-    training.add_argument("--k-min", type=int, default=K_MIN, help="the smallest k to try")
-    training.add_argument("--k-max", type=int, default=K_MAX, help="the first k that is not tried")
-    command("predict", _predict, target).add_argument("--run-id", type=int, help="a training run; default: the latest")
-    command("run-all", _run_all, source, target, named)
+    command("train", _train, sweep)
+    command("predict", _predict, target(EXPORT_PATH), training_run)
+    command("run-all", _run_all, source, sweep, target(EXPORT_PATH), named)
     command("score-new", _score_new)
-    command("export", _export, target).add_argument("--run-id", type=int, help="default: all runs")
+    command("refresh", _refresh)
+    command("retrain", _retrain, sweep, training_run)
+    command("show-training", _show_training, training_run)
+    serving = command("serve-features", _serve_features, target("exports/feature_records"))
+    serving.add_argument("--limit", type=int, help="only this many, by product id")
+    command("serve-predictions", _serve_predictions, target("exports/prediction_messages"), any_run)
+    command("export", _export, target(EXPORT_PATH), any_run)
     closing = command("close-abandoned", _close_abandoned)
     closing.add_argument("--after-seconds", type=int, default=runs.ABANDONED_AFTER_SECONDS)
     command("delete-expired", _delete_expired).add_argument("--retention-days", type=int, default=runs.RETENTION_DAYS)
     command("apply-requests", _apply_requests, named)
     command("save-batches", _save_batches, named)
+    command("restore", _restore).add_argument("--backup", required=True, help="the folder of the restored_* tables")
+    command("compact", _compact).add_argument("table", help="a table's name, or its folder within the warehouse")
     streaming = command("stream", _stream)
     streaming.add_argument("name", choices=launch.NAMES)
     streaming.add_argument("--inbox", required=True, help="the folder in which export or Parquet files arrive")

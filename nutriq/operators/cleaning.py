@@ -13,7 +13,10 @@ from nutriq.runtime import materialize
 from nutriq.schema import FEATURES
 
 FUNNEL_STEPS = ("raw", "duplicates", *VALUE_RULES)
+KILOJOULES_PER_KCAL = 4.184
 
+# The energy of 100 g by Atwater's factors: kcal per gram of fat, carbohydrates and proteins.
+_ATWATER_KCAL = "(9 * fat_100g + 4 * carbohydrates_100g) + 4 * proteins_100g"
 _FLAG_NAMES = {"nulls": "incomplete", "negative": "has_negative", "zeros": "all_zero"}
 
 
@@ -111,6 +114,24 @@ def shadowed_good_rows(staged: DataFrame) -> DataFrame:
     return per_code.where("first_good_row_id > kept_row_id")
 
 
+def energy_mismatches(products: DataFrame) -> DataFrame:
+    """The clean products whose energy contradicts their nutrients, with the `expected_kcal` and a `finding`.
+
+    An energy fits if it is within 20 kcal or a quarter of what is expected, whichever is more.
+    """
+
+    def fits(energy: str) -> str:
+        return f"abs({energy} - expected_kcal) <= greatest(20D, expected_kcal / 4)"
+
+    findings = {
+        "kilojoules": fits(f"energy_kcal_100g / {KILOJOULES_PER_KCAL}D"),
+        "too_high": "energy_kcal_100g > expected_kcal",
+        "too_low": "true",
+    }
+    compared = products.selectExpr("code", "row_id", "energy_kcal_100g", f"{_ATWATER_KCAL} AS expected_kcal")
+    return compared.where(f"NOT {fits('energy_kcal_100g')}").withColumn("finding", first_match(findings))
+
+
 def daily_outcomes(staged: DataFrame) -> DataFrame:
     """Rows per day of edit and first broken rule, or `good`. Rows without an edit time are left out."""
     outcome = F.coalesce(first_match(ROW_RULES), F.lit("good")).alias("outcome")

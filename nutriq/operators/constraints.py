@@ -1,6 +1,6 @@
-"""The null, length, domain, key and foreign key constraints of the tables, as counts of violations.
+"""The null, length, domain, key and foreign key constraints of the tables.
 
-Parquet enforces none of them, so they are checked by queries.
+Parquet enforces none of them, so queries count their violations, and rows from elsewhere are judged before loading.
 """
 
 from collections.abc import Mapping
@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nutriq.functions.json_values import is_object_or_array
+from nutriq.functions.rules import first_match
 from nutriq.operators.predictions import by_run
+from nutriq.operators.skew import skew_join
 from nutriq.runtime import materialize
 from nutriq.schema import COMMANDS, MAX_CODE_LENGTH, MAX_ERROR_LENGTH, MAX_PATH_LENGTH, STATUSES
 
@@ -30,6 +32,8 @@ _RUN_CHECKS = _not_null("run_id", "command", "status", "started_at", "scaler_pat
     "long_scaler_path": f"length(scaler_path) > {MAX_PATH_LENGTH}",
     "long_error": f"length(error_message) > {MAX_ERROR_LENGTH}",
 }
+# What it means for a row to fail a check, by the start of the check's name. The first that applies counts.
+_OUTCOMES = {"null_": "null_value", "long_": "too_long", "bad_": "bad_value", "unknown_": "unknown_run"}
 
 
 def _per_key(rows: DataFrame, key: list[str], checks: Mapping[str, str]) -> DataFrame:
@@ -77,3 +81,37 @@ def stored_tables(features: DataFrame, runs: DataFrame, predictions: DataFrame)
     }
     reports = [_report(rows).select(F.lit(name).alias("table_name"), "*") for name, rows in counts.items()]
     return reduce(DataFrame.unionByName, reports)
+
+
+def _judged(rows: DataFrame, checks: Mapping[str, str], *key: str) -> DataFrame:
+    """Add each row's `outcome`: its first fault, `repeated_key` after a faultless row with its key, or `loaded`.
+
+    Repeated keys are usually few. They are found by an aggregate, and only they are joined back.
+    """
+    faults = {
+        outcome: " OR ".join(f"({test})" for name, test in checks.items() if name.startswith(prefix)) or "false"
+        for prefix, outcome in _OUTCOMES.items()
+    }
+    # Only the last column of a key can be text, so the joined keys differ if the keys do.
+    inspected = rows.withColumns({"fault": first_match(faults), "key": F.concat_ws(":", *key)})
+    sound = inspected.where("fault IS NULL").groupBy("key")
+    repeated = materialize(sound.agg(F.min("row_id").alias("first"), F.count("*").alias("copies")).where("copies > 1"))
+    outcome = F.expr("coalesce(fault, if(row_id > first, 'repeated_key', 'loaded')) AS outcome")
+    return skew_join(inspected, repeated, "key", "left", spread_by="row_id").select(*rows.columns, outcome)
+
+
+def judge_features(rows: DataFrame) -> DataFrame:
+    """Add the `outcome` of loading feature rows into an empty table in the order of their `row_id`."""
+    return _judged(rows, _FEATURE_CHECKS, "product_id")
+
+
+def judge_runs(rows: DataFrame) -> DataFrame:
+    """Like `judge_features`, for runs."""
+    inspected = rows.withColumn("well_formed", is_object_or_array(F.col("params")))
+    return _judged(inspected, _RUN_CHECKS, "run_id").drop("well_formed")
+
+
+def judge_predictions(rows: DataFrame, runs: DataFrame) -> DataFrame:
+    """Like `judge_features`, for predictions, each of which must belong to one of `runs`."""
+    inspected = skew_join(rows, runs.selectExpr("run_id", "true AS known"), "run_id", "left", spread_by="row_id")
+    return _judged(inspected, _PREDICTION_CHECKS | {"unknown_run": "known IS NULL"}, "run_id", "code").drop("known")

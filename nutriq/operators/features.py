@@ -4,13 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nutriq.errors import Refused
-from nutriq.functions.rules import all_finite, complete
+from nutriq.functions.rules import all_finite, complete, first_match
 from nutriq.operators.cleaning import first_per_code
 from nutriq.operators.ordering import number_rows
 from nutriq.operators.skew import skew_join
 from nutriq.runtime import in_few_tasks, materialize
 from nutriq.schema import FEATURES
 
+# Spark gathers the result of a sort and a limit in one task. More rows than this are numbered across tasks instead.
+MAX_ROWS_IN_ONE_TASK = 20_000
+
 
 def points(features: DataFrame) -> DataFrame:
     """What models are trained on and applied to: per code, the first row whose features are all finite."""
@@ -22,7 +25,11 @@ def complete_rows(features: DataFrame, limit: int | None = None) -> DataFrame:
     if limit is not None and limit < 1:
         raise Refused("the limit must be at least 1")
     rows = features.where(complete())
-    return rows if limit is None else in_few_tasks(rows).orderBy("product_id").limit(limit)
+    if limit is None:
+        return rows
+    if limit <= MAX_ROWS_IN_ONE_TASK:
+        return in_few_tasks(rows).orderBy("product_id").limit(limit)
+    return number_rows(rows, ["product_id"], "place").where(F.col("place") <= limit).drop("place")
 
 
 def with_product_ids(products: DataFrame, first_id: int = 1) -> DataFrame:
@@ -33,7 +40,8 @@ def with_product_ids(products: DataFrame, first_id: int = 1) -> DataFrame:
 def merge(features: DataFrame, updates: DataFrame) -> DataFrame:
     """The feature table after taking in `updates`, one row per code, with each row's `action`.
 
-    Known codes keep their product ids, and new ones are numbered on from the greatest.
+    Known codes keep their product ids, and new ones are numbered on from the greatest. An updated row also has the
+    struct `replaced` of its earlier features.
     """
     incoming = updates.select("code", F.struct(*FEATURES).alias("incoming"))
     existing = skew_join(features, incoming, "code", "left", spread_by="product_id").selectExpr(
@@ -41,10 +49,26 @@ def merge(features: DataFrame, updates: DataFrame) -> DataFrame:
         "code",
         *[f"if(incoming IS NULL, {f}, incoming.{f}) AS {f}" for f in FEATURES],
         "if(incoming IS NULL, 'kept', 'updated') AS action",
+        f"if(incoming IS NULL, NULL, struct({', '.join(FEATURES)})) AS replaced",
     )
     last_id = features.agg(F.max("product_id")).first()[0] or 0
     new = updates.join(features.select("code").distinct(), "code", "left_anti")
-    return existing.unionByName(with_product_ids(new, last_id + 1).withColumn("action", F.lit("inserted")))
+    inserted = with_product_ids(new, last_id + 1).withColumn("action", F.lit("inserted"))
+    return existing.unionByName(inserted, allowMissingColumns=True)
+
+
+def changed_points(merged: DataFrame) -> DataFrame:
+    """The codes to which a `merge` gave a `new` or `changed` point, or whose point it `dropped`.
+
+    The point is given `before` and `after`, null where there is none. A merge touches all rows of a code or none, so
+    the rows that it kept are not read.
+    """
+    touched = merged.where("action != 'kept'")
+    point = F.struct(*FEATURES)
+    before = points(touched.select("product_id", "code", "replaced.*")).select("code", point.alias("before"))
+    after = points(touched).select("code", point.alias("after"))
+    kind = first_match({"new": "before IS NULL", "dropped": "after IS NULL", "changed": "before != after"})
+    return before.join(after, "code", "full").withColumn("change_kind", kind).where("change_kind IS NOT NULL")
 
 
 def differences(features: DataFrame, replacement: DataFrame) -> DataFrame:

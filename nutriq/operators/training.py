@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from nutriq.errors import NoRows, Refused
 from nutriq.model import Model, Scaler
-from nutriq.operators import kmeans, scaling
+from nutriq.operators import kmeans, scaling, silhouette
 from nutriq.operators.kmeans import Quality
 from nutriq.operators.scoring import assign
 from nutriq.runtime import concurrently
@@ -95,6 +95,12 @@ def judge(points: DataFrame, models: Sequence[Model]) -> list[Candidate]:
     return [Candidate(model, quality) for model, quality in zip(models, qualities)]
 
 
+def mean_silhouette(labelled: DataFrame, scaler: Scaler) -> float | None:
+    """Of points with a `cluster_id` from any model, in the units of `scaler`. None if they all have the same."""
+    members = scaling.with_vector(labelled, scaler).select("cluster_id", "vector")
+    return silhouette.of_vectors(members).agg(F.avg("silhouette")).first()[0]
+
+
 def stability(points: DataFrame, k: int, seeds: tuple[int, int, int]) -> DataFrame:
     """Each point's cluster under three seeds, and whether it moves with the bulk of its first cluster."""
     scaler = _fit_scaler(points)

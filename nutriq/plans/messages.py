@@ -9,16 +9,18 @@ from nutriq.runtime import materialize
 from nutriq.schema import FEATURES
 from nutriq.sources import files
 
+MANIFEST = "_manifest.json"
+
 
 def serve(feature_rows: DataFrame, path: str, limit: int | None = None) -> DataFrame:
-    """Write the complete feature rows as JSON lines, then `_manifest.json` with their names and number."""
+    """Write the complete feature rows as JSON lines, then the `MANIFEST` with their names and number."""
     spark = feature_rows.sparkSession
     records = messages.as_records(features.complete_rows(feature_rows, limit))
     if records.isEmpty():
         raise NoRows("the feature table has no complete row; run preprocessing first")
     written = Observation()
     files.overwriting(records.select("body").observe(written, F.count("*").alias("rowCount")), path).text(path)
-    files.write_json(spark, f"{path}/_manifest.json", {"featureCols": FEATURES, **written.get})
+    files.write_json(spark, f"{path}/{MANIFEST}", {"featureCols": FEATURES, **written.get})
     return records
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from nutriq.operators import cleaning, features, kmeans, scaling, training
 from nutriq.operators.training import Candidate
 from nutriq.plans import predict, train
+from nutriq.plans.retrain import retrain
 from nutriq.queries.guards import empty_without_input
 from nutriq.queries.sql_parts import POINTS, SCALED
 from nutriq.runtime import materialize, small_frame
@@ -125,3 +126,20 @@ def wide_vector_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
     embeddings = Warehouse(spark, data_dir).read("embeddings").select("vec_id", "embedding")
     vectors = materialize(kmeans.usable_vectors(embeddings, "embedding", EMBEDDING_WIDTH))
     return kmeans.cluster_from_first(vectors, "vec_id", EMBEDDING_K)
+
+
+@empty_without_input(
+    "code string, current_cluster_id int, candidate_cluster_id int, candidate_k int, current_silhouette double, "
+    "candidate_silhouette double, promoted boolean"
+)
+def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's cluster by the current model and by a newly trained one, and whether that one takes over."""
+    result = retrain(Warehouse(spark, data_dir).sandbox())
+    return result.clusters.withColumns(
+        {
+            "candidate_k": F.lit(result.candidate_k),
+            "current_silhouette": F.lit(result.current_silhouette).cast("double"),
+            "candidate_silhouette": F.lit(result.candidate_silhouette),
+            "promoted": F.lit(result.promoted),
+        }
+    )

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from nutriq.operators import features, scaling, scoring
 from nutriq.plans import predict
+from nutriq.plans.refresh import refresh
+from nutriq.queries.feature_table import UPSERT_FEATURES_SQL
 from nutriq.queries.guards import empty_without_input
-from nutriq.queries.sql_parts import COLUMNS, LATEST, POINTS, for_features, scored_sql
+from nutriq.queries.sql_parts import ALL_FINITE, COLUMNS, LATEST, POINTS, each, for_features, scored_sql
 from nutriq.runtime import materialize
 from nutriq.schema import FEATURE_FIELDS
 from nutriq.sources import models
@@ -53,6 +55,29 @@ SELECT code, cluster_id, train_run_id FROM scored
 WHERE code NOT IN (SELECT code FROM stored_predictions JOIN model_runs USING (run_id) WHERE status = 'SUCCESS')"""
 
 
+@empty_without_input(
+    "code string, change_kind string, previous_cluster_id int, cluster_id int, train_run_id bigint, run_id bigint"
+)
+def refresh_changed_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the staged rows into the feature table, and score only the products whose point that changes."""
+    sandbox = Warehouse(spark, data_dir).sandbox()
+    result = refresh(sandbox, sandbox.read("staged_products"))
+    return result.rows.select("*", _id(result.train_run_id, "train_run_id"), _id(result.run_id, "run_id"))
+
+
+REFRESH_CHANGED_PRODUCTS_SQL = f"""
+WITH merged AS ({UPSERT_FEATURES_SQL}), {POINTS}, {LATEST},
+editions AS (
+    SELECT 'before:' || code AS id, code, {COLUMNS} FROM points
+    UNION ALL SELECT 'after:' || code, code, {COLUMNS} FROM merged WHERE {ALL_FINITE}
+    QUALIFY product_id = min(product_id) OVER (PARTITION BY code)), {scored_sql("editions", "id")}
+SELECT code, CASE WHEN b.id IS NULL THEN 'new' WHEN a.id IS NULL THEN 'dropped' ELSE 'changed' END AS change_kind,
+       b.cluster_id AS previous_cluster_id, a.cluster_id, (SELECT run_id FROM latest) AS train_run_id,
+       (SELECT max(run_id) + 1 FROM model_runs) AS run_id
+FROM (FROM scored WHERE id LIKE 'before%') b FULL JOIN (FROM scored WHERE id LIKE 'after%') a USING (code)
+WHERE {each("a.{0} IS DISTINCT FROM b.{0}", " OR ")}"""
+
+
 @empty_without_input("cluster_id int, place int, code string, distance double")
 def cluster_exemplars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most typical products of each cluster."""

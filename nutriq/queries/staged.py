@@ -96,6 +96,23 @@ SELECT code, row_id AS kept_row_id, first_good_row_id, good_rows
 FROM firsts JOIN good USING (code) WHERE {VALUE_FAULT} IS NOT NULL"""
 
 
+def energy_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean products whose energy contradicts their fat, carbohydrates and proteins, such as kJ given as kcal."""
+    return cleaning.energy_mismatches(cleaning.clean(_staged(spark, data_dir)))
+
+
+ENERGY_MISMATCHES_SQL = f"""
+WITH {CLEAN},
+expected AS (
+    SELECT *, (9 * fat_100g + 4 * carbohydrates_100g) + 4 * proteins_100g AS expected_kcal,
+           greatest(20, expected_kcal / 4) AS tolerance
+    FROM clean)
+SELECT code, row_id, energy_kcal_100g, expected_kcal,
+       CASE WHEN abs(energy_kcal_100g / 4.184::DOUBLE - expected_kcal) <= tolerance THEN 'kilojoules'
+            WHEN energy_kcal_100g > expected_kcal THEN 'too_high' ELSE 'too_low' END AS finding
+FROM expected WHERE abs(energy_kcal_100g - expected_kcal) > tolerance"""
+
+
 def feature_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feature, before cleaning: missing, non-finite, negative and zero values, range and mean."""
     return profiling.value_profile(_staged(spark, data_dir))

@@ -66,3 +66,9 @@ TABLES = {
     "model_scalers": f"scaler_path string, {FEATURE_FIELDS}",
     "embeddings": "vec_id bigint, embedding array<double>, label int",
 }
+# A backup of the three main tables. Rows have their place in it, and no constraint is enforced.
+TABLES |= {
+    "restored_features": f"row_id bigint, {TABLES['product_features']}",
+    "restored_runs": f"row_id bigint, {TABLES['model_runs']}",
+    "restored_predictions": f"row_id bigint, {TABLES['stored_predictions']}",
+}

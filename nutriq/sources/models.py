@@ -5,8 +5,9 @@ also finds those delivered in the two tables, and folders written by Spark ML's
 `StandardScalerModel`.
 """
 
-from pyspark.ml.clustering import KMeansModel
-from pyspark.ml.feature import StandardScalerModel
+from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.feature import StandardScaler, StandardScalerModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,25 +26,52 @@ def artifact_paths(name: str) -> tuple[str, str]:
     return f"{MODEL_FOLDER}/{name}", f"{SCALER_FOLDER}/{name}"
 
 
+def _scaler_row(warehouse: Warehouse, scaler: Scaler, path: str) -> DataFrame:
+    row = (path, *scaler.divisors, FEATURES, scaler.means, scaler.point_count)
+    return small_frame(warehouse.spark, [row], _SAVED_SCALER)
+
+
+def _centre_rows(warehouse: Warehouse, model: Model, path: str) -> DataFrame:
+    rows = [(path, cluster_id, *centre) for cluster_id, centre in zip(model.cluster_ids, model.centres)]
+    return small_frame(warehouse.spark, rows, TABLES["model_centres"]).coalesce(1)
+
+
 def save_scaler(warehouse: Warehouse, scaler: Scaler, path: str) -> DataFrame:
     """Save a scaler with its feature order, replacing an earlier one, and return its row as read back."""
-    row = (path, *scaler.divisors, FEATURES, scaler.means, scaler.point_count)
-    return files.overwrite(small_frame(warehouse.spark, [row], _SAVED_SCALER), warehouse.path(path))
+    return files.overwrite(_scaler_row(warehouse, scaler, path), warehouse.path(path))
 
 
 def save_model(warehouse: Warehouse, model: Model, name: str) -> tuple[str, str]:
     """Save a model and its scaler in folders called `name`, and return their two paths."""
     model_path, scaler_path = artifact_paths(name)
-    rows = [(model_path, cluster_id, *centre) for cluster_id, centre in zip(model.cluster_ids, model.centres)]
-    centres = small_frame(warehouse.spark, rows, TABLES["model_centres"]).coalesce(1)
     concurrently(
         warehouse.spark,
-        lambda: files.overwrite(centres, warehouse.path(model_path)),
+        lambda: files.overwrite(_centre_rows(warehouse, model, model_path), warehouse.path(model_path)),
         lambda: save_scaler(warehouse, model.scaler, scaler_path),
     )
     return model_path, scaler_path
 
 
+def save_for_spark_ml(warehouse: Warehouse, model: Model, points: DataFrame, name: str) -> tuple[str, str]:
+    """Save a model that was trained on `points` in new folders that `KMeansModel` and `StandardScalerModel` load.
+
+    Spark ML makes models only by fitting. The scaler is fitted to the points again, and k-means to the k centres,
+    each of which becomes a cluster of its own. The saved model may therefore number its clusters differently.
+    """
+    model_path, scaler_path = artifact_paths(name)
+    vectors = points.select(array_to_vector(F.array(*FEATURES)).alias("features"))
+    StandardScaler(inputCol="features", outputCol="scaled").fit(vectors).save(warehouse.path(scaler_path))
+    centres = small_frame(warehouse.spark, [(centre,) for centre in model.centres], "centre array<double>")
+    estimator = KMeans(featuresCol="scaled", k=len(model.centres), initMode="random", maxIter=1, seed=0, solver="row")
+    estimator.fit(centres.select(array_to_vector("centre").alias("scaled"))).save(warehouse.path(model_path))
+
+    # A copy as plain rows puts the model into the tables `model_centres` and `model_scalers`, like any other.
+    saved = load_model(warehouse, model_path, scaler_path)
+    files.overwrite(_centre_rows(warehouse, saved, model_path), warehouse.path(f"{model_path}/rows"))
+    files.overwrite(_scaler_row(warehouse, saved.scaler, scaler_path), warehouse.path(f"{scaler_path}/rows"))
+    return model_path, scaler_path
+
+
 def load_scaler(warehouse: Warehouse, path: str) -> Scaler:
     """Load a scaler; raises `NoModel` if it is gone."""
     if folder := _folder_holding(warehouse, path, "metadata"):

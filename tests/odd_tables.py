@@ -194,10 +194,17 @@ def _embeddings(random):
     return numbered("vec_id", [*rows, {"embedding": vectors[2], "label": 8}])
 
 
+def _backup(random, rows, *damages):
+    """The rows with many copies of the first, and with one of the `damages` on every fifth."""
+    copied = [*rows, *[rows[0]] * (len(rows) // 2), *random.sample(rows, 20)]
+    damaged = [row | random.choice(damages) if random.random() < 0.2 else row for row in copied]
+    return numbered("row_id", random.sample(damaged, len(damaged)), start=2**33)
+
+
 def odd_tables(seed=1):
     """Each table's rows, by name."""
     random = Random(seed)
-    return {
+    tables = {
         "export_lines": _export_lines(random),
         "staged_products": _staged_products(random),
         "product_features": _product_features(random),
@@ -210,3 +217,10 @@ def odd_tables(seed=1):
         "model_scalers": _model_scalers(random),
         "embeddings": _embeddings(random),
     }
+    bad_codes, no_run = [{"code": code} for code in BAD_CODES], {"run_id": None}
+    bad_runs = [{"status": "done"}, {"command": None}, {"params": "5"}, {"error_message": "e" * 1001, "command": ""}]
+    return tables | {
+        "restored_features": _backup(random, tables["product_features"], *bad_codes, {"product_id": None}),
+        "restored_runs": _backup(random, tables["model_runs"], *bad_runs, no_run),
+        "restored_predictions": _backup(random, tables["stored_predictions"], *bad_codes, no_run, {"run_id": 9999}),
+    }

@@ -2,6 +2,7 @@
 
 import json
 import math
+from collections import defaultdict
 from contextlib import contextmanager
 from itertools import count
 from pathlib import Path
@@ -158,3 +159,20 @@ def assert_same_rows(actual, expected):
 def plan_of(result):
     """The physical plan as text."""
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def recorded_plans(spark, local_property):
+    """Gather the plan of every frame that is written, collected or counted, by the thread's `local_property`."""
+    plans, frame_class = defaultdict(list), type(spark.range(0))
+
+    def recording(action):
+        def record(rows):
+            plans[spark.sparkContext.getLocalProperty(local_property)].append(plan_of(rows))
+            return action(rows)
+
+        return record
+
+    actions = {name: recording(getattr(frame_class, name)) for name in ("collect", "count", "isEmpty", "toArrow")}
+    with patch.multiple(frame_class, write=property(recording(frame_class.write.fget)), **actions):
+        yield plans

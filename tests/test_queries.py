@@ -22,7 +22,7 @@ from nutriq.queries.sql_parts import ALL_FINITE, COLUMNS
 from nutriq.schema import FEATURES, TABLES
 from tests import brute_force
 from tests.odd_tables import odd_tables
-from tests.support import as_at_scale, assert_same_rows, deliver, plan_of, run_sql
+from tests.support import as_at_scale, assert_same_rows, deliver, plan_of, recorded_plans, run_sql
 
 QUERIES = catalogue()
 STATEMENTS = {
@@ -48,10 +48,11 @@ class Result:
 
 @dataclass
 class Tables:
-    """A folder of tables, and what each query gave on it."""
+    """A folder of tables, what each query gave on it, and the plans of all that it wrote or computed on the way."""
 
     folder: str
     results: dict[str, Future]
+    plans: dict[str, list[str]]
 
     def __getitem__(self, name) -> Result:
         return self.results[name].result()
@@ -70,13 +71,14 @@ class Tables:
 
 
 def run_every_query(spark, folder):
-    def run(query):
-        result = query(spark, folder)
+    def run(name):
+        spark.sparkContext.setLocalProperty("query", name)
+        result = QUERIES[name](spark, folder)
         return Result(result.columns, result.collect(), plan_of(result))
 
     # On tables this small a query keeps one core busy, so several run at once.
-    with ThreadPoolExecutor(6) as pool:
-        return Tables(folder, {name: pool.submit(run, query) for name, query in QUERIES.items()})
+    with recorded_plans(spark, "query") as plans, ThreadPoolExecutor(6) as pool:
+        return Tables(folder, {name: pool.submit(run, name) for name in QUERIES}, plans)
 
 
 @pytest.fixture(scope="module", params=["realistic", "odd"])
@@ -105,9 +107,14 @@ def test_matches_its_statement(tables, name):
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_plan_has_no_cross_join_and_no_row_by_row_python(tables, name):
+def test_no_plan_has_a_cross_join_or_row_by_row_python(tables, name):
     for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert operator not in tables[name].plan
+        assert not any(operator in plan for plan in [tables[name].plan, *tables.plans[name]])
+
+
+@pytest.mark.parametrize("name", ["publish_features", "save_prediction_batches", "stream_save_predictions"])
+def test_the_plans_of_jobs_that_write_are_among_those_checked(tables, name):
+    assert any("Aggregate" in plan for plan in tables.plans[name][:-1])
 
 
 @pytest.mark.parametrize(
@@ -154,6 +161,17 @@ def test_training_keeps_the_best_model_of_the_sweep(tables):
     assert brute_force.share_nearest_own_mean(points, labels) >= 0.99
 
 
+def test_retraining_judges_both_models_in_the_new_units(tables):
+    (codes, raw), (divisors, centres) = tables.points(), tables.latest_model()
+    points, result = brute_force.scaled(raw), tables["retrain_and_promote"].ordered("code")
+    current, candidate = result.array("current_cluster_id", "candidate_cluster_id").T
+    [(k, *silhouettes, promoted)] = {row[3:] for row in result.rows}
+    assert [row.code for row in result.rows] == codes and set(candidate) == set(range(k))
+    assert current.tolist() == brute_force.nearest(brute_force.scaled(raw, divisors), centres)[0].tolist()
+    assert silhouettes == pytest.approx([brute_force.silhouettes(points, own).mean() for own in (current, candidate)])
+    assert promoted == (silhouettes[0] < silhouettes[1])
+
+
 def test_sweep_scores_a_converged_model_for_every_k(tables):
     points = brute_force.scaled(tables.points()[1])
     sweep = tables["sweep_k"].ordered("k", "cluster_id")
@@ -279,6 +297,16 @@ def test_served_predictions_give_back_the_scored_rows(tables):
     assert Counter(served) == Counter(tables.sql(joined))
 
 
+def test_prediction_messages_give_back_the_scored_rows_in_order(tables):
+    values = sql_parts.each("if(isfinite({0}), {0}, NULL)")
+    joined = f"SELECT run_id, code, cluster_id, {values} FROM stored_predictions JOIN product_features USING (code)"
+    pages = tables["encode_prediction_messages"].ordered("run_id", "page_no").rows
+    bodies = [json.loads(page.body)["data"] for page in pages]
+    served = [(data["runId"], *row.values()) for data in bodies for row in data["rows"]]
+    assert served == tables.sql(f"{joined} ORDER BY run_id, product_id")
+    assert all(page.row_count == data["rowCount"] == len(data["rows"]) for page, data in zip(pages, bodies))
+
+
 def test_delivered_tables_keep_their_constraints(tables):
     for table, _, violations, checked in tables["stored_constraint_report"].rows:
         assert (violations, [(checked,)]) == (0, tables.sql(f"SELECT count(*) FROM {table}"))

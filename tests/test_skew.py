@@ -6,11 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from nutriq.errors import Refused
-from nutriq.operators.ordering import consecutive_pairs, number_rows, running_max
+from nutriq.operators import features
+from nutriq.operators.ordering import consecutive_pairs, number_rows, running_max, totals_before
 from nutriq.operators.skew import hot_keys, skew_join
 from nutriq.runtime import estimated_bytes
 from tests.odd_tables import CODES
-from tests.support import as_at_scale, assert_same_rows, frame, numbered, plan_of, settings
+from tests.support import as_at_scale, assert_same_rows, column, frame, numbered, plan_of, product, settings
 
 
 def keyed(spark, id_column, keys):
@@ -75,6 +76,23 @@ def test_running_max_carries_across_slices(spark):
     assert_same_rows(result, enumerate(peaks, 1))
 
 
+def test_totals_carry_across_slices(spark):
+    values = [n * 37 % 50 - 10 for n in range(100)]
+    series = frame(spark, "id bigint, value bigint", numbered("id", [{"value": value} for value in values]))
+    with as_at_scale(spark):
+        result = totals_before(series, ["id"], number=F.lit(1), total="value").select("number", "total").collect()
+    assert_same_rows(result, enumerate(accumulate(values[:-1], initial=0)))
+
+
+def test_a_large_limit_is_not_gathered_in_one_task(spark, monkeypatch):
+    monkeypatch.setattr(features, "MAX_ROWS_IN_ONE_TASK", 5)
+    table = frame(spark, "product_features", numbered("product_id", map(product, CODES))[::-1])
+    with as_at_scale(spark):
+        first = features.complete_rows(table, 50)
+    assert first.columns == table.columns and column(first, "product_id") == list(range(1, 51))
+    assert "TakeOrdered" not in plan_of(first)
+
+
 def test_neighbours_are_found_within_hot_and_ordinary_keys(spark):
     keys = ["hot", "warm", "hot", None] * 30 + ["a", "b", "a", "single"]
     with as_at_scale(spark):

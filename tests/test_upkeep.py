@@ -4,16 +4,17 @@ from pathlib import Path
 
 import pytest
 
-from nutriq.errors import NotFound
+from nutriq.errors import NotFound, Refused
 from nutriq.operators import constraints
 from nutriq.plans import features, predictions, runs
 from nutriq.plans.database import share_in_database
+from nutriq.plans.restore import QUARANTINE_FOLDER, restore
 from nutriq.runtime import concurrently
-from nutriq.sources.database import Database
+from nutriq.sources.database import URL_SETTING
 from nutriq.sources.table import Table
 from nutriq.sources.warehouse import Warehouse
 from tests.odd_tables import HOT_RUN, odd_tables
-from tests.support import assert_same_rows, column, deliver, frame, interrupted, product
+from tests.support import assert_same_rows, column, deliver, frame, interrupted, product, settings
 
 # Each job, and how many table writes it makes.
 JOBS = {
@@ -98,8 +99,50 @@ def test_export_of_one_run_must_yield_rows(delivered, tmp_path):
     assert set(column(predictions.export(*tables, path, run_id=HOT_RUN), "run_id")) == {HOT_RUN}
 
 
-def test_moving_into_a_database_twice_adds_nothing(spark, delivered):
-    database = Database.embedded(spark)
+def test_the_same_requests_under_a_new_name_change_nothing(delivered):
+    sandbox, states = delivered.sandbox(), []
+    for name in ("monday", "tuesday"):
+        runs.apply_requests(sandbox, sandbox.read("run_requests"), name)
+        states.append(contents(sandbox))
+    assert states[0] == states[1]
+
+
+def test_a_stopped_restore_is_completed_and_passes_every_check(spark, delivered):
+    undisturbed, stopped = delivered.sandbox(empty=True), delivered.sandbox(empty=True)
+    outcomes = restore(undisturbed, delivered)
+    with interrupted(Table, "_write", 2):
+        restore(stopped, delivered)
+    assert stopped.table("stored_predictions").read().isEmpty()
+    assert_same_rows(restore(stopped, delivered).collect(), outcomes.collect())
+    assert contents(stopped) == contents(undisturbed)
+
+    loaded = map(stopped.read, ("product_features", "model_runs", "stored_predictions"))
+    assert set(column(constraints.stored_tables(*loaded), "violation_count")) == {0}
+    backup = delivered.read("restored_runs")
+    refused = backup.join(outcomes.where("table_name = 'restored_runs' AND outcome != 'loaded'"), "row_id")
+    quarantined = spark.read.parquet(stopped.path(f"{QUARANTINE_FOLDER}/restored_runs"))
+    assert_same_rows(quarantined.collect(), refused.drop("table_name").collect())
+    with pytest.raises(Refused, match="not empty"):
+        restore(delivered.sandbox(), delivered)
+
+
+@pytest.mark.parametrize("job", [runs.close_abandoned, runs.delete_expired])
+def test_upkeep_does_in_a_database_what_it_does_in_parquet(spark, delivered, database, job):
+    def log_of(warehouse):
+        tables = warehouse.read("model_runs").drop("best_silhouette"), warehouse.read("stored_predictions")
+        return [sorted(map(repr, rows.collect())) for rows in tables]
+
+    before, in_parquet = log_of(delivered), delivered.sandbox()
+    job(in_parquet)
+    with settings(spark, {URL_SETTING: database.url}):
+        job(delivered.sandbox())
+        assert log_of(delivered) == before
+        job(delivered)
+        in_database = log_of(delivered)
+    assert in_database == log_of(in_parquet) != before
+
+
+def test_moving_into_a_database_twice_adds_nothing(delivered, database):
     requests, incoming = delivered.read("run_requests"), delivered.read("prediction_batches")
     sizes = []
     for _ in range(2):

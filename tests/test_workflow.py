@@ -5,22 +5,27 @@ from pathlib import Path
 from unittest.mock import patch
 
 import pytest
+from pyspark.ml import PipelineModel
+from pyspark.ml.clustering import KMeansModel
+from pyspark.ml.feature import StandardScalerModel, VectorAssembler
 
 from nutriq import cli
 from nutriq.errors import NoModel, NoRows, Refused
 from nutriq.operators import training
 from nutriq.operators.sampling import Budget
 from nutriq.plans import workflow
-from nutriq.plans.database import open_run_store
 from nutriq.plans.predict import choose_model, predict, score_new, score_rows
 from nutriq.plans.preprocess import REPORT_PATH, NothingClean, preprocess
+from nutriq.plans.refresh import refresh
+from nutriq.plans.retrain import retrain
 from nutriq.plans.runs import delete_expired
 from nutriq.plans.train import refine, train
 from nutriq.schema import FEATURES
 from nutriq.sources import files, models
-from nutriq.sources.database import URL_SETTING, Database
+from nutriq.sources.database import URL_SETTING
 from nutriq.sources.database_run_store import DatabaseRunStore
 from nutriq.sources.run_store import RunStore
+from nutriq.sources.table import Table
 from nutriq.sources.warehouse import Warehouse
 from tests.odd_tables import odd_tables
 from tests.support import (
@@ -195,11 +200,44 @@ def test_resumed_training_keeps_its_own_model_but_not_that_of_a_deleted_run(ware
         assert train(warehouse, k_max=5, resume=1).best_k == 3
 
 
-def test_log_moved_to_a_database_goes_on_with_the_next_id(spark, trained):
-    database = Database.embedded(spark)
-    result = predict(trained, trained.path("export"), store=open_run_store(trained, database))
-    assert (result.train_run_id, result.run_id) == (1, 2)
-    assert column(open_run_store(trained, database).predictions(), "run_id") == [1] * 24 + [2] * 24
+def test_log_moved_to_a_database_goes_on_with_the_next_id(spark, trained_once, database, tmp_path):
+    with settings(spark, {URL_SETTING: database.url}):
+        result = predict(trained_once, str(tmp_path / "export"))
+        assert (result.train_run_id, result.run_id) == (1, 2)
+        assert column(trained_once.read("stored_predictions"), "run_id") == [1] * 24 + [2] * 24
+
+
+def test_refresh_resumes_after_a_stop_at_any_step_and_then_finds_nothing(spark, trained):
+    arrivals = [product("new"), PRODUCTS[0] | {"salt_100g": 0.01}, PRODUCTS[1]]
+    staged = frame(spark, "staged_products", numbered("row_id", arrivals))
+    for stop in [(Table, "replace"), (RunStore, "save_predictions", 0, OSError), (RunStore, "finish")]:
+        with interrupted(*stop):
+            refresh(trained, staged)
+    result = refresh(trained, staged)
+    assert dict(result.rows.select("code", "change_kind").collect()) == {"new": "new", "a0": "changed"}
+    assert column(trained.read("stored_predictions").where("run_id = 2"), "code") == ["a0", "new"]
+    assert trained.read("product_features").count() == 25
+    assert refresh(trained, staged).rows.isEmpty()
+    outcomes = [(run.status, run.rows_in, run.best_k) for run in logged(trained)[1:]]
+    assert outcomes == [("SUCCESS", 2, 3), ("SUCCESS", 0, 3)]
+
+
+def test_scoring_switches_only_to_a_better_model(spark, trained):
+    train(trained, k_max=3)
+    worse, better, equal = retrain(trained, 4, 5, compare_with=1), retrain(trained, k_max=4), retrain(trained, k_max=4)
+    outcomes = [(found.run_id, found.candidate_k, found.promoted) for found in (worse, better, equal)]
+    assert outcomes == [(3, 4, False), (4, 3, True), (5, 3, False)]
+    chosen = choose_model(trained)
+    assert chosen.run_id == 4 and {run.status for run in logged(trained)} == {"SUCCESS"}
+    assert column(trained.read("model_centres"), "model_path").count(chosen.model_path) == 3
+
+    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
+    scaler = StandardScalerModel.load(trained.path(chosen.scaler_path))
+    by_spark_ml = PipelineModel([assembler, scaler, KMeansModel.load(trained.path(chosen.model_path))])
+    assert_same_rows(
+        by_spark_ml.transform(trained.read("product_features")).select("code", "prediction").collect(),
+        trained.read("stored_predictions").where("run_id = 4").drop("run_id").collect(),
+    )
 
 
 def test_failed_job_stops_the_later_ones(warehouse, tmp_path):
@@ -225,6 +263,11 @@ def test_command_line_runs_the_jobs_one_by_one(warehouse, export, capsys):
     assert command_line(capsys, "predict", root, "--run-id", "1")["run_id"] == 2
     assert command_line(capsys, "score-new", root)["rows"] == 0
     assert command_line(capsys, "export", root, "--output", "history")["rows"] == 48
+    assert command_line(capsys, "show-training", root, "--run-id", "1")["model_path"] == "models/kmeans/run_1"
+    assert cli.main(["show-training", root, "--run-id", "2"]) == cli.EXIT_REFUSED
+    assert command_line(capsys, "serve-features", root, "--limit", "5")["rowCount"] == 5
+    assert command_line(capsys, "serve-predictions", root, "--run-id", "2")["messages"] == 1
+    assert command_line(capsys, "compact", root, "stored_predictions")["rows"] == 48
     assert command_line(capsys, "close-abandoned", root) == {"closed_runs": 0}
     assert command_line(capsys, "delete-expired", root) == {"remaining_runs": 2}
     assert command_line(capsys, "query", root, "cluster_profiles")["rows"] == 6
@@ -237,12 +280,21 @@ def test_command_line_takes_in_pending_work(warehouse, export, capsys):
     assert command_line(capsys, "apply-requests", warehouse.root, "--name", "monday")["runs"] > runs_before
     assert sum(command_line(capsys, "save-batches", warehouse.root, "--name", "monday").values()) == 100
     assert command_line(capsys, "stream", warehouse.root, "ingest", "--inbox", f"{export}*")["rows"] == 1
+    assert command_line(capsys, "refresh", warehouse.root)["changes"]["changed"] > 0
+    assert command_line(capsys, "retrain", warehouse.root, "--k-max", "3")["candidate_k"] == 2
+    assert command_line(capsys, "restore", warehouse.path("new"), "--backup", warehouse.root)["loaded"] > 0
 
 
-def test_command_line_logs_to_the_sessions_database(spark, warehouse, export, capsys):
-    database = Database.embedded(spark)
+def test_command_line_logs_to_the_sessions_database_or_refuses(spark, warehouse, database, export, capsys):
+    root = warehouse.root
+    deliver(root, run_requests=[], prediction_batches=[])
     with settings(spark, {URL_SETTING: database.url}):
-        summary = command_line(capsys, "run-all", warehouse.root, "--input", export, "--name", "monday")
+        summary = command_line(capsys, "run-all", root, "--input", export, "--name", "monday")
+        assert command_line(capsys, "query", root, "latest_train_run")["rows"] == 1
+        assert command_line(capsys, "delete-expired", root) == {"remaining_runs": 2}
+        for job in ("apply-requests", "save-batches"):
+            assert cli.main([job, root, "--name", "monday"]) == cli.EXIT_REFUSED
+        assert cli.main(["stream", root, "predictions", "--inbox", root]) == cli.EXIT_REFUSED
     assert summary == {"train_run_id": 1, "predict_run_id": 2, "best_k": 3}
     assert DatabaseRunStore(database).predictions().count() == 48
     assert logged(warehouse) == []
