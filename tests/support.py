@@ -130,9 +130,8 @@ def strictly_parsed(text):
 def run_sql(statement, data_dir):
     """The column names and rows that DuckDB gives for a statement over a folder of tables."""
     with duckdb.connect() as connection:
-        for name in TABLES:
-            if Path(path := f"{data_dir}/{name}.parquet").exists():
-                connection.execute(f"CREATE VIEW {name} AS FROM '{path}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
         result = connection.sql(statement)
         return result.columns, result.fetchall()
 
