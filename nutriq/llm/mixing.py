@@ -5,14 +5,14 @@ each document gets an inclusion probability in proportion to its preference, and
 
     odds of a uniform random number / odds of its inclusion probability.
 
-Documents are taken by rising rank until the sample has its fixed size, which is counted in words. So only the last
-rank taken has to be found for each source, and texts are never sorted.
+Documents are taken by rising rank until the sample has its fixed size, which is counted in words; the last gap is
+closed with the next ones that fit. So only a few ranks have to be found for each source, and texts are never sorted.
 """
 
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nutriq.errors import Refused
@@ -26,6 +26,8 @@ from nutriq.schema import DEFAULT_SEED
 Weights = Mapping[str | None, float] | Sequence[float]
 
 _RANDOM_STEPS = 1 << 52
+# How many documents, from the first that does not fit, are tried for the gap that is left.
+_RUNNERS_UP = 64
 
 
 def _source_key() -> Column:
@@ -76,13 +78,33 @@ def _pareto_rank() -> Column:
     return F.when(chance >= 1, 0.0).when(chance > 0, odds_ratio).otherwise(math.inf)
 
 
-def _last_ranks(sized: DataFrame, quotas: DataFrame, store: Store) -> DataFrame:
-    """For each source, the rank at which the sampled words come nearest to its `rest`."""
+def _closing_ranks(runners_up: Column) -> Column:
+    """The ranks that come closest to filling the `gap` before the first of `runners_up`: all that fit, or that one."""
+
+    def state(gap: Column, ranks: Column) -> Column:
+        return F.struct(gap.alias("gap"), ranks.alias("ranks"))
+
+    def take_if_it_fits(so_far: Column, step: Column) -> Column:
+        taken = state(so_far["gap"] - step["size"], F.array_append(so_far["ranks"], step["rank"]))
+        return F.when(step["size"] <= so_far["gap"], taken).otherwise(so_far)
+
+    first = runners_up[0]
+    from_below = F.aggregate(runners_up, state(first["gap"], F.array().cast("array<double>")), take_if_it_fits)
+    return F.least(from_below, state(first["size"] - first["gap"], F.array(first["rank"])))["ranks"]
+
+
+def _cuts(sized: DataFrame, quotas: DataFrame, store: Store) -> DataFrame:
+    """For each source: the first rank, `cut`, that does not fit into its `rest`, and the `closing_ranks` from there."""
     ranked = skew_join(sized, quotas, "source_key", spread_by="random").withColumn("rank", _pareto_rank())
     steps = store(ranked.groupBy("source_key", "rank", "words_before_source", "rest").agg(F.sum("size").alias("size")))
     counted = totals_before(steps, ["source_key", "rank"], words_before="size")
-    taken = counted.where("words_before - words_before_source + size / 2 <= rest").where(F.col("rank") < math.inf)
-    return taken.groupBy("source_key").agg(F.max("rank").alias("last_rank"))
+    gaps = counted.withColumn("gap", F.expr("rest - (words_before - words_before_source)"))
+    # Spark applies a limit on the place before the shuffle too, so a large source does not meet in one task.
+    place = F.row_number().over(Window.partitionBy("source_key").orderBy("rank"))
+    beyond = gaps.where((F.col("size") > F.col("gap")) & (F.col("rank") < math.inf)).withColumn("place", place)
+    runners_up = F.sort_array(F.collect_list(F.struct("rank", "size", "gap")))
+    by_source = beyond.where(F.col("place") <= _RUNNERS_UP).groupBy("source_key")
+    return by_source.agg(F.min("rank").alias("cut"), _closing_ranks(runners_up).alias("closing_ranks"))
 
 
 def plan_mix(
@@ -99,7 +121,8 @@ def plan_mix(
     point. They share `total` times the words of the corpus. No document is taken more than `max_copies` times; what a
     source cannot give therefore goes to the others by weight. Beyond the whole copies, documents are sampled with
     probabilities in proportion to `preference`, by default the logarithm of their size, which favours documents over
-    fragments. A source misses its target by at most half a document. The same `seed` gives the same mix.
+    fragments. A source usually misses its target by a few words, and never by more than half a document. The same
+    `seed` gives the same mix.
 
     Returns for each row the struct `document` with all its columns, whatever their names, then its `size` in words,
     its source's `source_size` and `target`, and its number of `copies`.
@@ -124,11 +147,11 @@ def plan_mix(
     with scratch(docs.sparkSession) as store:
         sized = store(rows.drop("document"))
         quotas = _quotas(sized, weights, total, max_copies, store)
-        sources = lasting(quotas.join(_last_ranks(sized, quotas, store), "source_key", "left"))
-    sampled = F.when(_pareto_rank() <= F.col("last_rank"), 1).otherwise(0)
-    copies = F.when(F.col("size") > 0, F.col("whole") + sampled).otherwise(0)
+        sources = lasting(quotas.join(_cuts(sized, quotas, store), "source_key", "left"))
     planned = skew_join(rows, sources, "source_key", spread_by="random", profile=docs.select(_source_key()))
-    return planned.select("document", "size", "source_size", "target", copies.cast("int").alias("copies"))
+    sampled = "rank < nvl(cut, double('Infinity')) OR array_contains(closing_ranks, rank)"
+    copies = f"int(if(size > 0, whole + if({sampled}, 1, 0), 0)) AS copies"
+    return planned.withColumn("rank", _pareto_rank()).selectExpr("document", "size", "source_size", "target", copies)
 
 
 def mixed_documents(plan: DataFrame) -> DataFrame:

@@ -2,8 +2,12 @@
 
 A report applies one operator with its production settings to a whole table, and states the result with sizes and
 checksums in place of texts and token ids, so that two runs are easy to compare.
+
+Where SQL can state a report's result, a constant beside it does so for DuckDB, without regard for scale.
 """
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +28,8 @@ SOURCE_WEIGHTS = (1, 2, 3)
 PACKING_TOKENIZER, PACKING_END_ID = "word_bpe_49k.json", 1
 TOKEN_FILE_TOKENIZER, TOKEN_FILE_END_ID = "byte_bpe_50k.json", 2
 
+_WORDS_OF = r"regexp_extract_all(coalesce({}, ''), '[^\x20\x09-\x0D]+')"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the corpus's tables: `documents`, `labels` or `embeddings`."""
@@ -94,6 +100,22 @@ def repeated_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     return result.select("doc_id", "n_words", _removed_units(), F.sha2(single_spaced, 256).alias("kept_sha256"))
 
 
+REPEATED_PHRASES_SQL = f"""
+WITH listed AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place, len(words) AS total
+    FROM (SELECT doc_id, {_WORDS_OF.format("text")} AS words FROM documents)),
+windows AS (
+    SELECT *, string_agg(word, ' ') OVER ahead AS content FROM listed
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 34 FOLLOWING)),
+counted AS (SELECT *, place + 34 <= total AND count(*) OVER (PARTITION BY content) > 1 AS again FROM windows),
+judged AS (
+    SELECT doc_id, word, place, bool_or(again) OVER behind AS removed FROM counted
+    WINDOW behind AS (PARTITION BY doc_id ORDER BY place ROWS 34 PRECEDING))
+SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
+FROM documents LEFT JOIN judged USING (doc_id) GROUP BY doc_id"""
+
+
 def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as token files in a scratch folder, and read each document's place and checksum back."""
     folder, docs = work_folder(spark), read_table(spark, data_dir, "documents")
@@ -116,6 +138,35 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_inner_products(vectors.where("vec_id % 20 = 0"), vectors, k=20)
 
 
+NEAREST_VECTORS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, list_transform(embedding, lambda x: floor(64 * x::DOUBLE)) AS vector FROM embeddings
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)),
+scored AS (
+    SELECT q.vec_id AS query_id, c.vec_id, list_inner_product(q.vector, c.vector)::BIGINT AS score
+    FROM vectors q JOIN vectors c ON q.vec_id <> c.vec_id WHERE q.vec_id % 20 = 0)
+SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank, vec_id, score
+FROM scored QUALIFY rank <= 20"""
+
+
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's component when documents are linked at a Jaccard similarity of 0.9 on three-word shingles."""
     return jaccard_components(read_table(spark, data_dir, "documents"), words_per_shingle=3, threshold=0.9)
+
+
+SIMILAR_DOCUMENTS_SQL = f"""
+WITH RECURSIVE words AS (
+    SELECT doc_id, {_WORDS_OF.format(f"translate(text, '{ascii_uppercase}', '{ascii_lowercase}')")} AS words
+    FROM documents),
+shingles AS (
+    SELECT DISTINCT doc_id, unnest(list_transform(range(greatest(len(words) - 2, 1)), lambda n: words[n + 1 : n + 3])) s
+    FROM words WHERE len(words) > 0),
+sizes AS (SELECT doc_id, count(s) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
+sized AS (FROM shingles JOIN sizes USING (doc_id)),
+links AS (
+    SELECT a.doc_id, b.doc_id AS other FROM sized a JOIN sized b USING (s) GROUP BY a.doc_id, b.doc_id
+    HAVING 100 * count(*) >= 90 * (min(a.n_shingles + b.n_shingles) - count(*))),
+reached(doc_id, other) AS (
+    SELECT doc_id, doc_id FROM documents
+    UNION SELECT r.doc_id, l.other FROM reached r JOIN links l ON l.doc_id = r.other)
+SELECT doc_id, n_shingles, min(other) AS component_id FROM sizes JOIN reached USING (doc_id) GROUP BY ALL"""

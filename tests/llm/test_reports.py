@@ -19,7 +19,7 @@ from nutriq.llm.tokenizing import tokenizer_file
 from tests.llm import brute_force
 from tests.llm.corpus import edited, in_any_order, odd_rows, prose, rows_of, with_clashing_columns
 from tests.llm.test_secret_scan import HEX_TOKEN, by_patterns
-from tests.support import write_parquet
+from tests.support import assert_same_rows, run_sql, write_parquet
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
@@ -47,6 +47,14 @@ def crc32(ids):
     return zlib.crc32(np.array(ids, "<u4").tobytes())
 
 
+@pytest.mark.parametrize("name", ["repeated_phrases", "nearest_vectors", "similar_documents"])
+def test_matches_its_statement(spark, data_dir, name):
+    result = getattr(queries, name)(spark, data_dir)
+    columns, expected = run_sql(getattr(queries, f"{name.upper()}_SQL"), data_dir)
+    assert result.columns == columns
+    assert_same_rows(result.collect(), expected)
+
+
 def test_source_mix(spark, data_dir):
     mix = queries.source_mix(spark, data_dir).join(queries.read_table(spark, data_dir, "documents"), "doc_id")
     by_source = defaultdict(list)
@@ -55,7 +63,7 @@ def test_source_mix(spark, data_dir):
         by_source[row.source].append(row)
     assert sum(rows[0].target - rows[0].source_size for rows in by_source.values()) == pytest.approx(0, abs=1e-6)
     for rows in by_source.values():
-        assert abs(sum(row.taken for row in rows) - rows[0].target) <= max(row.size for row in rows) / 2
+        assert abs(sum(row.taken for row in rows) - rows[0].target) <= 0.01 * rows[0].target
 
 
 def test_toxicity_scores_on_held_out_labels(spark, data_dir):
