@@ -112,8 +112,8 @@ def _log_likelihood(count: Column, toxic: Column) -> Column:
     return sum(F.coalesce(part * F.log(F.try_divide(part, count)), F.lit(0.0)) for part in (toxic, count - toxic))
 
 
-def _telling_terms(examples: DataFrame, training: Training, store: Store) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted terms whose presence changes the share of toxic texts, and the strength of that evidence, from 1.
+def _telling_terms(examples: DataFrame, training: Training, store: Store) -> pa.Table:
+    """Each `term` whose presence changes the `share` of toxic texts, in order, and that `evidence`, from 1.
 
     Evidence is the likelihood-ratio statistic. Among n unrelated terms the largest is about 2 ln n by chance alone,
     so that is the unit.
@@ -126,9 +126,9 @@ def _telling_terms(examples: DataFrame, training: Training, store: Store) -> tup
     without_term = _log_likelihood(count - F.col("count"), F.lit(toxic) - F.col("toxic"))
     gain = with_term + without_term - _log_likelihood(F.lit(count), F.lit(toxic))
     rated = terms.withColumn("evidence", F.round(gain / math.log(max(2, terms.count())), 9)).where("evidence >= 1")
-    best = in_few_tasks(rated).orderBy(F.desc("evidence"), "term").limit(training.max_terms).toArrow()
-    chosen = best.filter(np.cumsum(best["count"].to_numpy()) <= training.max_cells).sort_by("term")
-    return chosen["term"].to_numpy(), chosen["evidence"].to_numpy()
+    ranked = in_few_tasks(rated).withColumn("share", F.expr("toxic / count")).orderBy(F.desc("evidence"), "term")
+    best = ranked.limit(training.max_terms).toArrow()
+    return best.filter(np.cumsum(best["count"].to_numpy()) <= training.max_cells).sort_by("term")
 
 
 def _training_matrix(examples: DataFrame, terms: np.ndarray) -> pa.Table:
@@ -144,18 +144,24 @@ def _training_matrix(examples: DataFrame, terms: np.ndarray) -> pa.Table:
     return matrix.withColumn("order", F.xxhash64("features")).toArrow().sort_by("order")
 
 
-def _fit(matrix: pa.Table, terms: np.ndarray, evidence: np.ndarray, training: Training) -> FactorizationMachine:
-    """Minimise the penalised logistic loss by Adam, with a proximal step for the L1 penalty."""
-    lists, counts, toxic = matrix["features"].combine_chunks(), matrix["count"].to_numpy(), matrix["toxic"].to_numpy()
-    rows, features = lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy().astype(np.intp)
-    size = len(terms)
+def _fit(matrix: pa.Table, telling: pa.Table, training: Training) -> FactorizationMachine:
+    """Minimise the penalised logistic loss by Adam, with a proximal step for the L1 penalty.
+
+    Each term also gets one imagined example in which it stands alone, labelled with its share of toxic texts. That
+    decides only for terms that the real examples never show alone, such as an insult that always came with others.
+    """
+    terms, evidence, size = telling["term"].to_numpy(), telling["evidence"].to_numpy(), len(telling)
+    lists = matrix["features"].combine_chunks()
+    rows = np.append(lists.value_parent_indices(), len(matrix) + np.arange(size))
+    features = np.append(lists.flatten(), np.arange(size))
+    counts, toxic = np.append(matrix["count"], np.ones(size)), np.append(matrix["toxic"], telling["share"])
 
     def machine(parameters: np.ndarray) -> FactorizationMachine:
         weights, factors = parameters[1 : 1 + size], parameters[1 + size :].reshape(training.factors, size)
         return FactorizationMachine(terms, float(parameters[0]), weights, factors)
 
     def gradient(model: FactorizationMachine) -> np.ndarray:
-        probabilities, sums = model.forward(rows, features, len(matrix))
+        probabilities, sums = model.forward(rows, features, len(counts))
         errors = probabilities * counts - toxic
         by_weight = np.bincount(features, errors[rows], size)
         by_factor = [
@@ -164,7 +170,7 @@ def _fit(matrix: pa.Table, terms: np.ndarray, evidence: np.ndarray, training: Tr
         ]
         return np.concatenate([[errors.sum()], by_weight, *by_factor])
 
-    # One imagined example that is a tenth toxic keeps the starting bias finite, and low where there are no labels.
+    # A further example that is a tenth toxic keeps the starting bias finite, and low where there are no labels.
     bias = math.log((toxic.sum() + 0.1) / (counts.sum() - toxic.sum() + 0.9))
     start = np.random.default_rng(training.seed).normal(0, 0.05, training.factors * size)
     parameters = np.concatenate([[bias], np.zeros(size), start])
@@ -191,8 +197,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Trai
         raise Refused(f"max_examples must be positive, not {training.max_examples}")
     with scratch(docs.sparkSession) as store:
         examples = store(_examples(docs, labels, training))
-        terms, evidence = _telling_terms(examples, training, store)
-        return _fit(_training_matrix(examples, terms), terms, evidence, training)
+        telling = _telling_terms(examples, training, store)
+        return _fit(_training_matrix(examples, telling["term"].to_numpy()), telling, training)
 
 
 def _scores(model: FactorizationMachine) -> Column:

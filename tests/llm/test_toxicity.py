@@ -70,6 +70,12 @@ def test_odd_labels_and_the_layout_change_nothing(spark, model):
     assert (again.terms == model.terms).all() and (again.factors == model.factors).all()
 
 
+def test_an_insult_that_was_never_seen_alone_counts_alone(spark):
+    insults = ["snarfle", "snarfle grobbly", "", "", "", "", "", ""]
+    model = trained_on(spark, [(no, f"{prose(30, no)} {insults[no % 8]}", int(no % 8 < 2)) for no in range(200)])
+    assert (model.score(pa.array(["grobbly", "snarfle", prose(30, "other")])) >= 0.3).tolist() == [True, True, False]
+
+
 def test_the_bounds_of_training_hold(spark):
     rows = [(no, f"{prose(5, no)} {'a b c d e f' if no % 2 else ''}", no % 2) for no in range(400)]
     assert len(trained_on(spark, rows, max_terms=4).terms) == 4
