@@ -5,6 +5,7 @@ run of characters from one class, and the run is reported if any window's Shanno
 threshold, unless an allow-list explains it.
 """
 
+import codecs
 import math
 import operator
 import re
@@ -31,7 +32,7 @@ class Pattern:
 
 @dataclass(frozen=True)
 class CharacterClass:
-    """Runs of `alphabet` are secrets if some `window` of their characters has an entropy of `min_bits` or more."""
+    """A run of the ASCII `alphabet` is a secret if some `window` of it has an entropy of `min_bits` or more."""
 
     kind: str
     alphabet: str
@@ -63,6 +64,8 @@ ALLOW_LIST = (
 
 # Entropy sums are kept as whole multiples of this fraction of a bit, so that updating them never drifts.
 _RESOLUTION = 1e-12
+# A long candidate is examined this many windows at a time, and only until one of them is random enough.
+_WINDOWS_PER_STRETCH = 1024
 
 
 def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
@@ -118,6 +121,18 @@ def peak_entropy(candidate: Column, alphabet: str, window: int) -> Column:
     return math.log2(window) - let(codes, slide) * _RESOLUTION / window
 
 
+def _looks_random(candidate: Column, rule: CharacterClass) -> Column:
+    def in_some_stretch(characters: Column) -> Column:
+        def reaches_threshold(start: Column) -> Column:
+            stretch = F.substring(characters, start, _WINDOWS_PER_STRETCH + rule.window - 1).cast("string")
+            return peak_entropy(stretch, rule.alphabet, rule.window) >= rule.min_bits
+
+        starts = F.sequence(F.lit(1), F.length(characters) - rule.window + 1, F.lit(_WINDOWS_PER_STRETCH))
+        return F.exists(starts, reaches_threshold)
+
+    return let(candidate.cast("binary"), in_some_stretch)
+
+
 def secret_spans(
     text: Column,
     patterns: Sequence[Pattern] = PATTERNS,
@@ -136,7 +151,7 @@ def secret_spans(
     def by_entropy(rule: CharacterClass) -> Column:
         def is_secret(match: Column) -> Column:
             allowed = match["value"].rlike("|".join(f"(?:{entry})" for entry in allow_list) or "(?!)")
-            return ~allowed & (peak_entropy(match["value"], rule.alphabet, rule.window) >= rule.min_bits)
+            return ~allowed & _looks_random(match["value"], rule)
 
         return F.filter(_matches(text, f"[{re.escape(rule.alphabet)}]{{{rule.window},}}"), is_secret)
 
@@ -152,20 +167,21 @@ def secret_spans(
 def redacted(text: Column, spans: Column, marker: str) -> Column:
     """`text` with one `marker` in place of each stretch that is covered by `spans`, which are ordered by start."""
 
-    def rebuild(found: Column, characters: Column, reached: Column) -> Column:
+    def rebuild(found: Column, wide: Column, reached: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
-            return F.array_join(F.slice(characters, start + 1, end - start), "")
+            piece = F.substring(wide, 4 * start + 1, 4 * (end - start))
+            return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), piece), "UTF-32")
 
         def lead_in(span: Column, at: Column) -> Column:
             opens_stretch = (at == 0) | (span["start"] > reached[at])
             return F.when(opens_stretch, F.concat(between(reached[at], span["start"]), F.lit(marker)))
 
-        return F.concat_ws("", F.transform(found, lead_in), between(F.array_max(reached), F.size(characters)))
+        return F.concat_ws("", F.transform(found, lead_in), between(F.array_max(reached), F.length(text)))
 
     def replace(found: Column) -> Column:
         ends = _running(F.array_prepend(found["end"], 0), F.greatest)
-        # Slicing an array of characters costs the slice's length; slicing the text would cost its offset.
-        rebuilt = let(F.split(text, ""), lambda characters: let(ends, lambda far: rebuild(found, characters, far)))
+        # With four bytes to each character, a slice costs its length. Slicing the text would cost its offset.
+        rebuilt = let(F.encode(text, "UTF-32"), lambda wide: let(ends, lambda reached: rebuild(found, wide, reached)))
         return F.when(F.size(found) > 0, rebuilt).otherwise(text)
 
     return let(spans, replace)

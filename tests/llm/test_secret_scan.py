@@ -62,7 +62,7 @@ def test_incremental_entropy_matches_counting_each_window(spark):
 
 
 def test_entropy_finds_secrets_of_no_known_shape(spark):
-    padded = "A" * 200 + RANDOM_KEY
+    padded = "A" * 3060 + RANDOM_KEY
     assert secrets_in(spark, [f"é {RANDOM_KEY}.", HEX_TOKEN.upper(), padded, "A1" * 40]) == [
         [("entropy_base64", 2, 34)],
         [("entropy_hex", 0, 32)],
@@ -85,9 +85,10 @@ def test_the_allow_list_suppresses_entropy_findings_only(spark):
 
 
 def test_overlapping_secrets_are_redacted_as_one(spark):
-    texts = [f'😀 token = "{HEX_TOKEN}" and {RANDOM_KEY}', f"{ACCESS_KEY}\nsecret=x.{HEX_TOKEN}.y.{HEX_TOKEN}.z é"]
+    texts = [f'\ufeff😀 token = "{HEX_TOKEN}" and {RANDOM_KEY}']
+    texts += [f"{ACCESS_KEY}\nsecret=x.{HEX_TOKEN}.y.{HEX_TOKEN}.z é"]
     redacted = redact_secrets(documents(spark, enumerate(texts)), "#")
-    assert rows_of(redacted) == [(0, '😀 token = "#" and #'), (1, "#\nsecret=# é")]
+    assert rows_of(redacted) == [(0, '\ufeff😀 token = "#" and #'), (1, "#\nsecret=# é")]
 
 
 def test_odd_rows_pass_through_without_python_or_shuffles(spark):
