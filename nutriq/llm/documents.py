@@ -11,6 +11,8 @@ KEY = ["doc_key", "text_key"]
 KEY_FIELDS = "doc_key bigint, text_key bigint"
 
 _AFTER_ALL_IDS = 2**63 - 1
+# The most 64-bit words, and so the most rows, of the bitmap that `with_keys` broadcasts.
+_BITMAP_WORDS = 1 << 20
 
 
 def text_or_empty() -> Column:
@@ -31,3 +33,16 @@ def key_columns() -> list[Column]:
 def keyed_bytes(docs: DataFrame) -> DataFrame:
     """Only `doc_id`, the columns of `KEY`, and `text` as UTF-8 bytes."""
     return docs.select(F.col("doc_id").cast("long"), *key_columns(), text_or_empty().cast("binary").alias("text"))
+
+
+def with_keys(texts: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of `texts` whose `KEY` is among `keys`.
+
+    A Bloom filter of a fixed size drops most other texts before they are shuffled for the exact join. With tens of
+    millions of keys it fills up and saves less and less.
+    """
+    bit = F.pmod(F.xxhash64(*KEY), F.lit(64 * _BITMAP_WORDS))
+    word, mask = F.shiftright(bit, 6), F.call_function("shiftleft", F.lit(1).cast("long"), (bit % 64).cast("int"))
+    bitmap = keys.groupBy(word.alias("word")).agg(F.bit_or(mask).alias("bits"))
+    likely = texts.join(F.broadcast(bitmap), (bitmap.word == word) & (bitmap.bits.bitwiseAND(mask) != 0), "left_semi")
+    return likely.join(keys, KEY, "left_semi")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from nutriq.errors import Refused
 from nutriq.llm.arrays import Batches, Words, bounds_of, changes, gram_hashes, in_portions, list_array
-from nutriq.llm.documents import KEY, KEY_FIELDS, key_columns, keyed_bytes
+from nutriq.llm.documents import KEY, KEY_FIELDS, key_columns, keyed_bytes, with_keys
 from nutriq.llm.linking import (
     exact_threshold,
     first_documents,
@@ -197,7 +197,7 @@ def _join(docs: DataFrame, words_per_shingle: int, threshold: float) -> DataFram
             # A set may have a share of 1 - threshold to itself. Twice that much of it is enough to show more.
             sampled = briefly(_sets(texts, words_per_shingle, 2 * (1 - least)))
             members, candidates = store(sampled.drop("tokens")), store(_not_isolated(sampled, least))
-        whole = _sets(texts.join(candidates, KEY, "left_semi"), words_per_shingle, Fraction(1))
+        whole = _sets(with_keys(texts, candidates), words_per_shingle, Fraction(1))
         sets = store(whole.select("set_id", "size", "tokens").dropDuplicates(["set_id"]))
         return lasting(first_documents(members, _classes(sets, least, store), store))
 
