@@ -113,15 +113,22 @@ class DualTreeSearch:
         return ranges(self._data.child[others], self._data.degree[others])
 
     def _score(self, node: int, leaves: np.ndarray) -> None:
-        members, first = self._members(node), self._data.first[leaves]
-        candidates = ranges(first, self._data.stop[leaves] - first)
-        ids = self._data.ids[candidates]
-        scores = (self._left[members] @ self._right[candidates].T).astype(np.int64)
-        scores[self._queries.ids[members, None] == ids] = NO_SCORE
-        self._best[members] = np.partition(np.hstack([self._best[members], scores]), -self._k)[:, -self._k :]
-        rows, columns = np.nonzero(scores >= np.maximum(self._best[members, :1], NO_SCORE + 1))
-        self._found.append(np.stack([members.start + rows, ids[columns], scores[rows, columns]]))
-        self.scored_pairs += scores.size
+        """Score every query of a leaf against every point of some leaves.
+
+        A leaf of equal vectors has any size, so queries go a few at a time, and only k of each one's ties are noted.
+        """
+        candidates = ranges(self._data.first[leaves], self._data.stop[leaves] - self._data.first[leaves])
+        candidates = candidates[np.argsort(self._data.ids[candidates])]
+        ids, points = self._data.ids[candidates], self._right[candidates].T
+        for first in range(self._queries.first[node], self._queries.stop[node], _LEAF_POINTS):
+            members = slice(first, min(first + _LEAF_POINTS, self._queries.stop[node]))
+            scores = (self._left[members] @ points).astype(np.int64)
+            scores[self._queries.ids[members, None] == ids] = NO_SCORE
+            self._best[members] = np.partition(np.hstack([self._best[members], scores]), -self._k)[:, -self._k :]
+            kth = np.maximum(self._best[members, :1], NO_SCORE + 1)
+            rows, columns = np.nonzero((scores > kth) | ((tied := scores == kth) & (tied.cumsum(axis=1) <= self._k)))
+            self._found.append(np.stack([first + rows, ids[columns], scores[rows, columns]]))
+            self.scored_pairs += scores.size
 
     def _search_leaf(self, node: int, others: np.ndarray) -> None:
         """Descend the data tree best first, in steps that grow as long as little is pruned."""

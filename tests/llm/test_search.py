@@ -1,6 +1,7 @@
 """Exact top-k search with cover trees."""
 
 import math
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -45,6 +46,16 @@ def test_the_dual_tree_search_is_exact_and_prunes_most_pairs():
     assert search.scored_pairs < 0.3 * 400 * 4000
 
 
+def test_blocks_of_one_vector_are_searched_in_little_memory():
+    ids = np.arange(8000)[::-1]
+    queries, data = (build_tree(own, np.ones((len(own), 8), int)) for own in (ids[::4], ids))
+    tracemalloc.start()
+    _, found, _ = DualTreeSearch(queries, data, 2, np.full(2000, NO_SCORE)).run()
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert found.tolist() == [0, 1] * 2000 and peak < 30e6
+
+
 @pytest.mark.parametrize(("dimensions", "spread", "k"), [(3, 1, 7), (24, 80, 90)])
 def test_blocks_give_the_result_of_brute_force(spark, dimensions, spread, k):
     points = clustered(600, dimensions, 2, spread).tolist()
