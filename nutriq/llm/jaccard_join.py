@@ -197,8 +197,8 @@ def _join(docs: DataFrame, words_per_shingle: int, threshold: float) -> DataFram
             # A set may have a share of 1 - threshold to itself. Twice that much of it is enough to show more.
             sampled = briefly(_sets(texts, words_per_shingle, 2 * (1 - least)))
             members, candidates = store(sampled.drop("tokens")), store(_not_isolated(sampled, least))
-        whole = _sets(with_keys(texts, candidates), words_per_shingle, Fraction(1))
-        sets = store(whole.select("set_id", "size", "tokens").dropDuplicates(["set_id"]))
+        whole = _sets(with_keys(texts, candidates).dropDuplicates(KEY), words_per_shingle, Fraction(1))
+        sets = store(whole.select("set_id", "size", "tokens"))
         return lasting(first_documents(members, _classes(sets, least, store), store))
 
 
