@@ -44,7 +44,7 @@ Units = Bytes | Words
 Matcher = Callable[[Units, np.ndarray, int], np.ndarray]
 
 # An anchor that occurs more often than this is split into parts of about this size.
-CROWD = 2000
+CROWD = 500
 SHARD_BYTES = 128 << 10
 
 # Anchors are chosen for this many windows at a time, which keeps the arrays in the processor's cache.
