@@ -20,6 +20,7 @@ from nutriq.errors import Refused
 from nutriq.llm.arrays import Batches, binary_array, bounds_of, in_portions, list_array, ranges
 from nutriq.llm.documents import keyed_bytes
 from nutriq.llm.tokenizing import ID_TYPE, SharedEncoder
+from nutriq.runtime import shuffle_partitions
 
 # What a document adds to a pool besides its text, so that a pool of tiny documents is bounded too.
 _ROW_BYTES = 256
@@ -158,7 +159,10 @@ def pack_sequences(
     def pack(key: tuple[pa.Scalar, ...], batches: Batches) -> Batches:
         return _pack_pool(key[0].as_py(), pa.Table.from_batches(batches).combine_chunks(), capacity, pad_id)
 
-    return pieces.withColumn("pool", F.col("draw") % pools).groupBy("pool").applyInArrow(pack, _SEQUENCES)
+    pooled = pieces.withColumn("pool", (F.col("draw") % pools).cast("int"))
+    # Dealt out in turn rather than by hash, the pools load all tasks alike.
+    dealt = pooled.repartitionById(min(pools, shuffle_partitions(docs.sparkSession)), "pool")
+    return dealt.groupBy("pool").applyInArrow(pack, _SEQUENCES)
 
 
 def pieces_of(sequences: DataFrame) -> DataFrame:
