@@ -1,6 +1,6 @@
 """Exact top-k search by inner product, with cover trees over both the queries and the candidates.
 
-Vectors are ordered by their nearest pivot and cut into blocks of a fixed size, so that a block holds vectors that lie
+Vectors are ordered by their nearest pivot and cut into blocks of equal size, so that a block holds vectors that lie
 together however skewed the data is. Each block becomes a cover tree. The top level of the dual-tree search is then a
 join of their roots:
 
@@ -68,8 +68,11 @@ def _trees(vectors: DataFrame, pivots: np.ndarray, block_rows: int, store: Store
         points = _matrix(batch)[:, : pivots.shape[1]].astype(np.float32)
         return pa.array((points @ pivots[:, : points.shape[1]].T - np.square(pivots).sum(axis=1) / 2).argmax(axis=1))
 
-    numbered = number_rows(store(vectors.withColumn("cell", nearest_pivot("vector"))), ["cell", "vec_id"], "row", 0)
-    blocks = numbered.withColumn("block", F.expr(f"row div {block_rows}")).groupBy("block")
+    placed = store(vectors.withColumn("cell", nearest_pivot("vector")))
+    total = max(1, placed.count())
+    evened_rows = math.ceil(total / math.ceil(total / block_rows))
+    numbered = number_rows(placed, ["cell", "vec_id"], "row", 0)
+    blocks = numbered.withColumn("block", F.expr(f"row div {evened_rows}")).groupBy("block")
     fields = "block bigint, size bigint, centre array<double>, norm double, radius double, tree binary"
     return store(blocks.applyInArrow(_index_block, fields))
 
@@ -108,8 +111,9 @@ def top_inner_products(
 ) -> DataFrame:
     """For each query, the `k` candidates with the highest inner product, or all if there are fewer.
 
-    Both frames have a `vec_id` and a `vector` of whole numbers; other columns are ignored. A block holds `query_rows`
-    or `candidate_rows` vectors. Returns `query_id`, `rank` from 1, `vec_id` and `score`. Ties go to the smaller id.
+    Both frames have a `vec_id` and a `vector` of whole numbers; other columns are ignored. A block holds at most
+    `query_rows` or `candidate_rows` vectors. Returns `query_id`, `rank` from 1, `vec_id` and `score`. Ties go to the
+    smaller id.
 
     A candidate with the query's own id is skipped. Repeated candidates each count, and repeated queries are each
     answered. Rows take no part if their id, their vector or a component is null, or if the vector is so long
