@@ -17,7 +17,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nutriq.errors import Refused
@@ -152,11 +152,13 @@ def _match_shards(batches: Batches, split: type[Units], width: int, matcher: Mat
             )
 
 
-def _between_shards(windows: DataFrame, keep_first: bool) -> DataFrame:
+def _between_shards(windows: DataFrame, keep_first: bool, store: Store) -> DataFrame:
     """The windows that another shard has passed on as well. Each shard passes a window on only once."""
-    equal = Window.partitionBy("high", "low").orderBy(*KEY, "start")
-    has_earlier, has_later = (neighbour("start").over(equal).isNotNull() for neighbour in (F.lag, F.lead))
-    return windows.withColumn("goes", has_earlier if keep_first else has_earlier | has_later).where("goes").drop("goes")
+    place = F.struct(*KEY, "start")
+    copies = windows.groupBy("high", "low").agg(F.count("*").alias("copies"), F.min(place).alias("first"))
+    if not keep_first:
+        return windows.join(store(copies.where("copies > 1").drop("first")), ["high", "low"])
+    return windows.join(store(copies.where("copies > 1")), ["high", "low"]).where(place != F.col("first"))
 
 
 def _cut_out(batches: Batches, split: type[Units]) -> Batches:
@@ -199,7 +201,8 @@ def remove_repeats(texts: DataFrame, split: type[Units], width: int, matcher: Ma
                 f"{KEY_FIELDS}, start bigint, stop bigint, high bigint, low bigint",
             )
         )
-        repeated = found.where("high IS NULL").union(_between_shards(found.where("high IS NOT NULL"), keep_first))
+        across = _between_shards(found.where("high IS NOT NULL"), keep_first, store)
+        repeated = found.where("high IS NULL").unionByName(across.select(found.columns))
         spans = lasting(repeated.groupBy(KEY).agg(F.expr("sort_array(collect_set(struct(start, stop))) AS spans")))
     return texts.join(spans, KEY, "left").mapInArrow(
         partial(_cut_out, split=split),
