@@ -25,6 +25,10 @@ from nutriq.schema import DEFAULT_SEED
 
 DEFAULT_THRESHOLD = 0.3
 
+# Texts that share 95% of their terms agree in some sketch 99 times in 100, and those that share 15% hardly ever.
+_SKETCHES = 4
+_TERMS_PER_SKETCH = 8
+
 
 @dataclass(frozen=True)
 class Training:
@@ -37,7 +41,7 @@ class Training:
     # Occurrences of those terms in the examples: the non-zero cells of the training matrix.
     max_cells: int = 500_000
     factors: int = 4
-    steps: int = 200
+    steps: int = 1000
     step_size: float = 0.1
     # L1 penalty on the weight of a term that barely made it into the model. Stronger evidence lowers it.
     weight_penalty: float = 2.0
@@ -92,7 +96,7 @@ def _valid_text() -> Column:
 
 
 def _examples(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame:
-    """At most `max_examples` distinct texts as their `terms` and their mean `label`."""
+    """At most `max_examples` documents as their `doc_id`, their `terms` and their mean `label`."""
 
     @F.arrow_udf("array<bigint>")
     def terms_of(texts: pa.Array) -> pa.Array:
@@ -103,8 +107,23 @@ def _examples(docs: DataFrame, labels: DataFrame, training: Training) -> DataFra
     drawn = means.orderBy(F.xxhash64(F.lit(training.seed), "doc_id"), "doc_id").limit(training.max_examples)
     texts = docs.select("doc_id", _valid_text().alias("text")).join(F.broadcast(drawn), "doc_id")
     once_per_id = texts.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
-    once_per_text = once_per_id.groupBy("text").agg(F.avg("label").alias("label"))
-    return once_per_text.select(terms_of("text").alias("terms"), "label")
+    return once_per_id.select("doc_id", terms_of("text").alias("terms"), "label")
+
+
+def _without_copies(examples: DataFrame, store: Store) -> DataFrame:
+    """Drop the examples that have the label and a MinHash sketch of one with a smaller id.
+
+    Otherwise every rare word of a toxic text that was copied a dozen times would pass for an insult.
+    """
+
+    def sketch(seed: int) -> Column:
+        hashes = F.transform("terms", lambda term: F.xxhash64(F.lit(seed), term))
+        return F.xxhash64("label", F.slice(F.sort_array(hashes), 1, _TERMS_PER_SKETCH))
+
+    sketched = store(examples.select("doc_id", F.explode(F.array(*map(sketch, range(_SKETCHES)))).alias("sketch")))
+    firsts = store(sketched.groupBy("sketch").agg(F.min("doc_id").alias("first")))
+    copies = sketched.join(firsts, "sketch").where("doc_id > first").select("doc_id").distinct()
+    return examples.join(F.broadcast(store(copies)), "doc_id", "left_anti")
 
 
 def _log_likelihood(count: Column, toxic: Column) -> Column:
@@ -189,14 +208,14 @@ def _fit(matrix: pa.Table, telling: pa.Table, training: Training) -> Factorizati
 def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> FactorizationMachine:
     """Fit a model to the texts of `docs` whose `doc_id` has a `toxic` label, 0 or 1, in `labels`.
 
-    Only the text is an input. Labels that are null or have a null id are skipped, and several labels of one id or one
-    text are averaged. Of different texts under one id, the greatest is used. Without any labelled document, the model
-    gives every text a score of 0.1.
+    Only the text is an input. Labels that are null or have a null id are skipped, and several labels of one id are
+    averaged. Of different texts under one id the greatest is used, and copies and near copies count once. Without any
+    labelled document, the model gives every text a score of 0.1.
     """
     if training.max_examples < 1:
         raise Refused(f"max_examples must be positive, not {training.max_examples}")
     with scratch(docs.sparkSession) as store:
-        examples = store(_examples(docs, labels, training))
+        examples = _without_copies(store(_examples(docs, labels, training)), store)
         telling = _telling_terms(examples, training, store)
         return _fit(_training_matrix(examples, telling["term"].to_numpy()), telling, training)
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from nutriq.llm.toxicity import Training, drop_toxic, score_toxicity, train_toxicity
-from tests.llm.corpus import documents, odd_rows, prose, rows_of, with_clashing_columns
+from tests.llm.corpus import documents, edited, odd_rows, prose, rows_of, with_clashing_columns
 
 LABELS = "doc_id bigint, toxic int"
 INSULTS, GROUPS = ("snarfle", "grobbly"), ("zorbans", "quillites")
@@ -76,6 +76,12 @@ def test_an_insult_that_was_never_seen_alone_counts_alone(spark):
     assert (model.score(pa.array(["grobbly", "snarfle", prose(30, "other")])) >= 0.3).tolist() == [True, True, False]
 
 
+def test_the_other_words_of_a_much_copied_toxic_text_stay_harmless(spark):
+    rows = [(no, prose(30, no) + " snarfle" * (no % 10 == 0), int(no % 10 == 0)) for no in range(300)]
+    rows += [(no, edited(prose(200, "copied", 10**6), 2, no) + " snarfle", 1) for no in range(300, 340)]
+    assert len(trained_on(spark, rows).terms) == 1
+
+
 def test_the_bounds_of_training_hold(spark):
     rows = [(no, f"{prose(5, no)} {'a b c d e f' if no % 2 else ''}", no % 2) for no in range(400)]
     assert len(trained_on(spark, rows, max_terms=4).terms) == 4
