@@ -12,7 +12,7 @@ closed with the next ones that fit. So only a few ranks have to be found for eac
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nutriq.errors import Refused
@@ -97,14 +97,13 @@ def _cuts(sized: DataFrame, quotas: DataFrame, store: Store) -> DataFrame:
     """For each source: the first rank, `cut`, that does not fit into its `rest`, and the `closing_ranks` from there."""
     ranked = skew_join(sized, quotas, "source_key", spread_by="random").withColumn("rank", _pareto_rank())
     steps = store(ranked.groupBy("source_key", "rank", "words_before_source", "rest").agg(F.sum("size").alias("size")))
-    counted = totals_before(steps, ["source_key", "rank"], words_before="size")
-    gaps = counted.withColumn("gap", F.expr("rest - (words_before - words_before_source)"))
-    # Spark applies a limit on the place before the shuffle too, so a large source does not meet in one task.
-    place = F.row_number().over(Window.partitionBy("source_key").orderBy("rank"))
-    beyond = gaps.where((F.col("size") > F.col("gap")) & (F.col("rank") < math.inf)).withColumn("place", place)
-    runners_up = F.sort_array(F.collect_list(F.struct("rank", "size", "gap")))
-    by_source = beyond.where(F.col("place") <= _RUNNERS_UP).groupBy("source_key")
-    return by_source.agg(F.min("rank").alias("cut"), _closing_ranks(runners_up).alias("closing_ranks"))
+    counted = totals_before(steps, ["source_key", "rank"], place=F.lit(1), words_before="size")
+    gaps = counted.selectExpr("source_key", "place", "rank", "size", "rest - (words_before - words_before_source) gap")
+    beyond = store(gaps.where((F.col("size") > F.col("gap")) & (F.col("rank") < math.inf)))
+    places = f"explode(sequence(place, place + {_RUNNERS_UP - 1})) AS place"
+    near_cut = beyond.join(store(beyond.where("gap >= 0").selectExpr("source_key", places)), ["source_key", "place"])
+    closing = _closing_ranks(F.sort_array(F.collect_list(F.struct("rank", "size", "gap"))))
+    return near_cut.groupBy("source_key").agg(F.min("rank").alias("cut"), closing.alias("closing_ranks"))
 
 
 def plan_mix(
