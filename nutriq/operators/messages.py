@@ -23,9 +23,8 @@ _KEEP_NULLS = {"ignoreNullFields": "false"}
 _DATA = "struct<runId bigint, featureCols array<string>, rowCount double, rows array<string>>"
 _ENVELOPE = f"status string, error variant, data {_DATA}"
 # Spark hands out a list's elements as texts of its own making. In those, a string that holds the text of an object
-# looks like that object, and a number too large for a double looks like the string "Infinity". Only bodies with one of
-# the first patterns can have such strings, and blanking the second ones disarms them.
-_MAY_DECEIVE = r"\\|NaN|INF|Infinity"
+# looks like that object, and a number too large for a double looks like the string "Infinity". With these characters
+# blanked out of the body, no string can pass for an object or a number any more.
 _DECEIVING = r'\\(?:"|\\|u0022|u0049|u004[eE])|[IN]'
 
 _ENVELOPE_FAULTS = {
@@ -95,25 +94,32 @@ def _opened(messages: DataFrame) -> DataFrame:
     return parsed.select(*messages.columns, "readable", "envelope.*")
 
 
+def _blanked_elements() -> Column:
+    """`data.rows` once more without the `_DECEIVING` characters; none if no element can be other than it seems."""
+    body = F.col("body")
+    escapes_quote = body.contains('\\"') | body.contains("\\u0022")
+    names_infinity = F.exists("data.rows", lambda text: text.contains("Infinity"))
+    blanked = parse(F.regexp_replace(body, _DECEIVING, "_"), _ENVELOPE).data.rows
+    return F.when(escapes_quote | names_infinity, blanked).otherwise(F.array())
+
+
 def decode(messages: DataFrame, scored: bool = False) -> DataFrame:
     """One typed row per list element of every readable `ok` message; with `run_id` and `cluster_id` if `scored`.
 
     A field that is absent or of the wrong type becomes null, and a number too large for a double infinite.
     """
     fields = f"code variant, cluster_id int, {FEATURE_FIELDS}" if scored else f"code variant, {FEATURE_FIELDS}"
-    carried = ["message_id", "run_id"] if scored else ["message_id"]
+    carried, numbers = (["message_id", "run_id"], ["cluster_id", *FEATURES]) if scored else (["message_id"], FEATURES)
     accepted = _opened(messages).where("readable AND status = 'ok'").withColumn("run_id", F.col("data.runId"))
-    blanked = parse(F.regexp_replace("body", _DECEIVING, "_"), _ENVELOPE).data.rows
-    harmless = F.when(F.col("body").rlike(_MAY_DECEIVE), blanked).otherwise(F.col("data.rows"))
-    elements = F.arrays_zip(F.col("data.rows").alias("text"), harmless.alias("harmless"))
-    listed = accepted.select(*carried, F.posexplode(elements).alias("row_no", "element"))
-    typed = listed.select("*", computed_once(parse("element.harmless", fields, infinities=True).alias("row")))
-    # The harmless text tells whether the code is a string, but only the original has all its characters.
-    blanked_code = F.nullif(F.nullif(as_string(F.col("row.code")), F.lit("Infinity")), F.lit("-Infinity"))
-    typed = typed.select("*", computed_once(blanked_code.alias("blanked_code")))
-    code = F.when(F.expr("element.text = element.harmless OR blanked_code IS NULL"), F.col("blanked_code"))
-    code = code.otherwise(parse("element.text", "code string").code)
-    return typed.withColumn("row", F.col("row").withField("code", code)).select(*carried, "row_no", "row.*")
+    elements = F.arrays_zip(F.col("data.rows").alias("text"), _blanked_elements().alias("blanked"))
+    listed = accepted.select(*carried, F.posexplode(elements).alias("row_no", "element")).select("*", "element.*")
+    in_doubt = F.col("blanked").isNotNull()
+    row = F.when(in_doubt, parse("blanked", fields, infinities=True)).otherwise(parse("text", fields))
+    typed = listed.select("*", computed_once(row.alias("row")))
+    # A blanked element tells whether its code is a string, but only the other text has all its characters.
+    code = as_string(F.col("row.code"))
+    code = F.when(~in_doubt, code).when(~code.isin("Infinity", "-Infinity"), parse("text", "code string").code)
+    return typed.select(*carried, "row_no", code.alias("code"), *[f"row.{name}" for name in numbers])
 
 
 def with_verdicts(messages: DataFrame) -> DataFrame:
