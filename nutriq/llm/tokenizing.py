@@ -6,10 +6,10 @@ crosses, and the tokenizer is asked only about chunks that this worker has not s
 
 import os
 from functools import cached_property
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -18,9 +18,8 @@ from nutriq.llm.arrays import binary_array, flatten, is_space
 
 ID_TYPE = np.dtype("<u4")
 
-# What a worker remembers. Frequent chunks turn up early, so a full memory simply takes no more.
-_REMEMBERED_CHUNKS = 600_000
-_REMEMBERED_BYTES = 32
+# The size of the chunks that a worker remembers. Frequent ones turn up early, so a full memory simply takes no more.
+_REMEMBERED_BYTES = 8 << 20
 _CHUNKS_PER_CALL = 500
 
 # A tokenizer that encodes this differently in chunks, for example by marking the start of a text, gets whole texts.
@@ -39,7 +38,7 @@ class Encoder:
 
     def __init__(self, definition: str):
         self._definition = definition
-        self._known: dict[bytes, bytes] = {}
+        self._known_chunks = self._known_ids = pa.array([], pa.binary())
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -73,28 +72,30 @@ class Encoder:
         cuts[bounds] = True
         return np.flatnonzero(cuts)
 
-    def _look_up(self, chunks: list[bytes]) -> list[bytes]:
-        """The ids of each chunk, as bytes."""
-        found = list(map(self._known.get, chunks))
-        missing = [number for number, ids in enumerate(found) if ids is None]
-        for at in range(0, len(missing), _CHUNKS_PER_CALL):
-            asked = missing[at : at + _CHUNKS_PER_CALL]
-            texts = [chunks[number].decode(errors="replace") for number in asked]
-            encoding = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, ID_TYPE).tobytes()
-            bounds = ID_TYPE.itemsize * np.searchsorted(encoding.word_ids, np.arange(len(asked) + 1))
-            for number, (low, high) in zip(asked, pairwise(bounds.tolist())):
-                found[number] = ids[low:high]
-                if len(self._known) < _REMEMBERED_CHUNKS and len(chunks[number]) <= _REMEMBERED_BYTES:
-                    self._known[chunks[number]] = found[number]
-        return found
+    def _tokenize(self, chunks: pa.Array) -> pa.Array:
+        texts = [chunk.decode(errors="replace") for chunk in chunks.to_numpy(zero_copy_only=False)]
+        encoding = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
+        bounds = np.searchsorted(encoding.word_ids, np.arange(len(texts) + 1))
+        return binary_array(np.array(encoding.ids, ID_TYPE), bounds)
+
+    def _look_up(self, chunks: pa.Array) -> pa.Array:
+        """The ids of each of some distinct chunks, as bytes."""
+        places = pc.index_in(self._known_chunks, chunks).fill_null(-1).to_numpy()
+        rows = np.full(len(chunks), -1)
+        rows[places[places >= 0]] = np.flatnonzero(places >= 0)
+        new = chunks.filter(rows < 0)
+        rows[rows < 0] = len(self._known_chunks) + np.arange(len(new))
+        calls = (new[at : at + _CHUNKS_PER_CALL] for at in range(0, len(new), _CHUNKS_PER_CALL))
+        ids = pa.concat_arrays([self._known_ids, *map(self._tokenize, calls)])
+        if self._known_chunks.nbytes + new.nbytes <= _REMEMBERED_BYTES:
+            self._known_chunks, self._known_ids = pa.concat_arrays([self._known_chunks, new]), ids
+        return ids.take(rows)
 
     def _encode(self, texts: pa.Array, cut: bool) -> tuple[np.ndarray, np.ndarray]:
         data, bounds = flatten(texts)
         cuts = self._chunk_bounds(data, bounds) if cut else bounds
         chunks = binary_array(data, cuts).dictionary_encode()
-        distinct = self._look_up(chunks.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids, id_bounds = flatten(pa.array(distinct, pa.large_binary()).take(chunks.indices))
+        ids, id_bounds = flatten(self._look_up(chunks.dictionary).take(chunks.indices))
         return ids.view(ID_TYPE), id_bounds[np.searchsorted(cuts, bounds)] // ID_TYPE.itemsize
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:

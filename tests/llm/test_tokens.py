@@ -1,6 +1,5 @@
 """Tokenizing in chunks, the files of directly addressable codes, and packing."""
 
-import io
 import random
 from collections import Counter
 from itertools import accumulate, chain
@@ -14,6 +13,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer, normalizers
 
 from nutriq.errors import Refused
+from nutriq.llm import tokenizing
 from nutriq.llm.packing import best_fit, pack_sequences, pieces_of
 from nutriq.llm.token_codes import TokenFile, best_widths, encode_file
 from nutriq.llm.token_files import read_token_files, tokens_at, write_token_files
@@ -44,6 +44,13 @@ def test_chunks_give_the_ids_of_whole_texts(name):
     assert encoded(tokenizer_file(name), texts) == token_ids(tokenizer_file(name), texts, 2)
 
 
+def test_remembered_chunks_give_the_same_ids_before_and_after_the_memory_is_full(monkeypatch):
+    monkeypatch.setattr(tokenizing, "_REMEMBERED_BYTES", 4000)
+    path, texts = tokenizer_file(BYTE_LEVEL), [prose(no % 4 * 60, no, 300) for no in range(20)]
+    encoder = Encoder(Path(path).read_text(encoding="utf-8"))
+    assert [encoder.encode(pa.array([text]), 2)[0].tolist() for text in texts] == token_ids(path, texts, 2)
+
+
 def test_a_tokenizer_that_marks_the_start_gets_whole_texts(tmp_path):
     tokenizer = Tokenizer.from_file(tokenizer_file(BYTE_LEVEL))
     tokenizer.normalizer = normalizers.Prepend("^")
@@ -66,7 +73,7 @@ def test_any_stretch_of_codes_reads_back(seed, count, bits):
     chance = np.random.default_rng(seed)
     ids = (chance.integers(0, 2**bits, count) >> chance.integers(0, bits + 1, count)).astype(ID_TYPE)
     shard = opened(encode_file(pa.array([-7, None]), ids, np.array([0, 0, count])), [])
-    assert [list(shard.documents()[0].to_pylist()), shard.documents()[1].tolist()] == [[-7, None], [0, 0, count]]
+    assert [shard.documents()[0].to_pylist(), shard.documents()[1].tolist()] == [[-7, None], [0, 0, count]]
     for start, stop in [(0, count), *np.sort(chance.integers(0, count + 1, (10, 2))).tolist()]:
         assert shard.tokens(start, stop).tolist() == ids[start:stop].tolist()
 
@@ -80,7 +87,7 @@ def test_one_token_costs_a_few_words_and_small_ids_few_bits():
     assert shard.tokens(place, place + 1).tolist() == [50_000]
     assert sum(reads) <= 80 * len(best_widths(ids))
     with pytest.raises(ValueError):
-        TokenFile(lambda size, _: io.BytesIO(b"something else").read(size))
+        opened(b"something else", [])
 
 
 def test_files_hold_every_document_in_id_order(spark, tmp_path):
