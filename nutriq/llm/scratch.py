@@ -1,7 +1,7 @@
 """Intermediate tables on shared storage, which survive lost executors and are given back as early as possible."""
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,18 +11,21 @@ from nutriq.sources import files
 
 Store = Callable[[DataFrame], DataFrame]
 
-# Without this, shuffle files stay on the executors' disks until a garbage collection happens to free their plan.
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WHILE_WRITING = {
+    # Without this, shuffle files stay on the executors' disks until a garbage collection happens to free their plan.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch is held outside the heap twice and in Python once, and is worked on in smaller portions anyway.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def _write(rows: DataFrame, path: str) -> DataFrame:
     settings = rows.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, "true")
-    try:
+    with ExitStack() as restoring:
+        for name, value in _WHILE_WRITING.items():
+            restoring.callback(settings.set, name, settings.get(name))
+            settings.set(name, value)
         return files.overwrite(rows, path)
-    finally:
-        settings.set(_RELEASE_SHUFFLES, before)
 
 
 def lasting(rows: DataFrame) -> DataFrame:
