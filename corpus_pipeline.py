@@ -3,6 +3,9 @@
 Each stage takes a session, the documents that the stage before it kept, and the folder of the corpus's tables. Its
 result is written as Parquet to the shared checkpoint folder, and read back for the next stage.
 
+Every stage handles texts of any length whole, and makes an empty result of an empty table. All but the last carry
+further columns along, whatever their names.
+
     spark-submit --conf spark.checkpoint.dir=<shared folder> corpus_pipeline.py <corpus folder> <output folder>
 """
 
@@ -45,13 +48,16 @@ def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Bring the sources to their weights. A document appears up to three times, under its own id.
 
-    Texts without words go, and null is a source of its own.
+    Texts without words go, null is a source of its own, and repeated rows are taken equally often.
     """
     return mixed_documents(plan_mix(docs, SOURCE_WEIGHTS))
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per sequence of 2048 token ids, with its pieces and their `doc_ids`. Every copy is packed in full."""
+    """One row per sequence of 2048 token ids, with its pieces and their `doc_ids`.
+
+    Every row is packed in full, also under a null or repeated id. A null or empty text is the end token alone.
+    """
     sequences = pack_sequences(docs, tokenizer_file(PACKING_TOKENIZER), PACKING_END_ID)
     return sequences.withColumn("doc_ids", F.col("pieces.doc_id"))
 
@@ -66,11 +72,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table `documents` in `sf_dir`, and return the packed sequences.
-
-    Texts of any length are handled whole. Columns beyond those of `documents` are carried up to the packing,
-    whatever their names. An empty table gives no sequences.
-    """
+    """Apply all stages to the table `documents` in `sf_dir`, and return the packed sequences."""
     docs = read_table(spark, sf_dir, "documents")
     *earlier, last = (stage for _, stage in STAGES)
     with scratch(spark) as store:
