@@ -3,8 +3,8 @@
 A text's log-odds are a bias, plus a weight for each term it holds, plus for each pair of its terms the inner product
 of their factors. The pairs let an insult count for more beside the name of a group than either does alone.
 
-Spark samples the labelled documents, hashes their terms and selects those that bear on the label. The machine is then
-fitted to the small matrix that remains, and sent to the executors to score every text.
+Spark samples the labelled documents, hashes their terms and selects those that bear on the label, alone or beside one
+that does. The machine is then fitted to the small matrix that remains, and sent to the executors to score every text.
 """
 
 import math
@@ -20,7 +20,7 @@ from nutriq.errors import Refused
 from nutriq.llm.arrays import Words, bounds_of, changes, list_array, portions
 from nutriq.llm.documents import text_or_empty
 from nutriq.llm.scratch import Store, scratch
-from nutriq.runtime import in_few_tasks
+from nutriq.runtime import in_few_tasks, small_frame
 from nutriq.schema import DEFAULT_SEED
 
 DEFAULT_THRESHOLD = 0.3
@@ -32,7 +32,7 @@ _TERMS_PER_SKETCH = 8
 
 @dataclass(frozen=True)
 class Training:
-    """How a model is fitted. The first three settings bound what is broadcast and collected, whatever the corpus."""
+    """How a model is fitted. The first five settings bound the sample and what is made of it, at any scale."""
 
     # Labelled documents that are drawn at random to learn from.
     max_examples: int = 100_000
@@ -40,6 +40,9 @@ class Training:
     max_terms: int = 8192
     # Occurrences of those terms in the examples: the non-zero cells of the training matrix.
     max_cells: int = 500_000
+    # Telling terms beside which every other term is tested again, and about how many examples are drawn for each.
+    max_anchors: int = 64
+    examples_per_anchor: int = 1000
     factors: int = 4
     steps: int = 1000
     step_size: float = 0.1
@@ -131,22 +134,56 @@ def _log_likelihood(count: Column, toxic: Column) -> Column:
     return sum(F.coalesce(part * F.log(F.try_divide(part, count)), F.lit(0.0)) for part in (toxic, count - toxic))
 
 
-def _telling_terms(examples: DataFrame, training: Training, store: Store) -> pa.Table:
-    """Each `term` whose presence changes the `share` of toxic texts, in order, and that `evidence`, from 1.
+def _tallies(prefix: str = "") -> tuple[Column, Column]:
+    return F.count("*").alias(f"{prefix}count"), F.sum("label").alias(f"{prefix}toxic")
+
+
+def _evidence(all_count: Column, all_toxic: Column, tests: int) -> Column:
+    """How far the `_tallies` of the examples with a term depart from those of all examples. From 1 it is no chance.
 
-    Evidence is the likelihood-ratio statistic. Among n unrelated terms the largest is about 2 ln n by chance alone,
-    so that is the unit.
+    This is the likelihood-ratio statistic. Among n `tests` of unrelated terms the largest is about 2 ln n, so that is
+    the unit.
     """
-    tallies = F.count("*").alias("count"), F.sum("label").alias("toxic")
-    count, toxic = examples.agg(*tallies).first()
-    terms = store(examples.select(F.explode("terms").alias("term"), "label").groupBy("term").agg(*tallies))
-    terms = terms.where("count > 1")
     with_term = _log_likelihood(F.col("count"), F.col("toxic"))
-    without_term = _log_likelihood(count - F.col("count"), F.lit(toxic) - F.col("toxic"))
-    gain = with_term + without_term - _log_likelihood(F.lit(count), F.lit(toxic))
-    rated = terms.withColumn("evidence", F.round(gain / math.log(max(2, terms.count())), 9)).where("evidence >= 1")
-    ranked = in_few_tasks(rated).withColumn("share", F.expr("toxic / count")).orderBy(F.desc("evidence"), "term")
-    best = ranked.limit(training.max_terms).toArrow()
+    without_term = _log_likelihood(all_count - F.col("count"), all_toxic - F.col("toxic"))
+    return F.round((with_term + without_term - _log_likelihood(all_count, all_toxic)) / math.log(max(2, tests)), 9)
+
+
+def _most_telling(terms: DataFrame, count: int) -> DataFrame:
+    return in_few_tasks(terms.where("evidence >= 1")).orderBy(F.desc("evidence"), "term").limit(count)
+
+
+def _beside_anchors(terms: DataFrame, examples: DataFrame, training: Training, store: Store) -> DataFrame:
+    """Raise each term's `evidence` to the best that it has among the examples that hold one anchor.
+
+    An anchor is a telling term that is only sometimes toxic. This finds what decides it, such as the name of a group
+    that is as common in harmless texts as in toxic ones.
+    """
+    anchors = _most_telling(terms.where("toxic > 0 AND toxic < count"), training.max_anchors)
+    if not (holders := dict(anchors.select("term", "count").collect())):
+        return terms
+    held = F.array_intersect("terms", F.lit(list(holders)).cast("array<bigint>"))
+    sizes = small_frame(terms.sparkSession, holders.items(), "anchor bigint, holders bigint")
+    beside = examples.withColumn("anchor", F.explode(held)).join(F.broadcast(sizes), "anchor")
+    draw = F.pmod(F.xxhash64(F.lit(training.seed), "anchor", "doc_id"), "holders")
+    drawn = beside.where(draw < training.examples_per_anchor)
+
+    cells = drawn.select("anchor", F.explode("terms").alias("term"), "label")
+    pairs = store(cells.groupBy("anchor", "term").agg(*_tallies()).where("count > 1"))
+    compared = pairs.join(F.broadcast(drawn.groupBy("anchor").agg(*_tallies("all_"))), "anchor")
+    best = F.max(_evidence(F.col("all_count"), F.col("all_toxic"), pairs.count()))
+    partners = compared.groupBy("term").agg(best.alias("beside")).where("beside >= 1")
+    return terms.join(partners, "term", "left").withColumn("evidence", F.greatest("evidence", "beside")).drop("beside")
+
+
+def _telling_terms(examples: DataFrame, training: Training, store: Store) -> pa.Table:
+    """Each `term` that bears on the label, in order, with its `share` of toxic texts and its `evidence`."""
+    count, toxic = examples.agg(*_tallies()).first()
+    cells = examples.select(F.explode("terms").alias("term"), "label")
+    terms = store(cells.groupBy("term").agg(*_tallies()).where("count > 1"))
+    alone = terms.withColumn("evidence", _evidence(F.lit(count), F.lit(toxic), terms.count()))
+    rated = _beside_anchors(alone, examples, training, store).withColumn("share", F.expr("toxic / count"))
+    best = _most_telling(rated, training.max_terms).toArrow()
     return best.filter(np.cumsum(best["count"].to_numpy()) <= training.max_cells).sort_by("term")
 
 
@@ -159,8 +196,7 @@ def _training_matrix(examples: DataFrame, terms: np.ndarray) -> pa.Table:
         return _by_row(*_known_cells(terms, *cells), len(lists))
 
     rows = examples.select(F.sort_array(features_of("terms")).alias("features"), "label").groupBy("features")
-    matrix = rows.agg(F.count("*").alias("count"), F.sum("label").alias("toxic"))
-    return matrix.withColumn("order", F.xxhash64("features")).toArrow().sort_by("order")
+    return rows.agg(*_tallies()).withColumn("order", F.xxhash64("features")).toArrow().sort_by("order")
 
 
 def _fit(matrix: pa.Table, telling: pa.Table, training: Training) -> FactorizationMachine:

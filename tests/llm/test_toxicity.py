@@ -45,6 +45,20 @@ def test_pairs_are_learnt_that_additive_weights_miss(spark, model):
     assert accuracy(trained_on(spark, posts(range(1, 3001)), factors=0), held_out) < 0.92
 
 
+def balanced_posts(numbers):
+    """Like `posts`, but a quarter of the texts are toxic with the group and without it, so alone it tells nothing."""
+    with_group = [("snarfle zorbans", 1), ("zorbans", 0), ("zorbans", 0), ("zorbans", 0)]
+    kinds = [*with_group, ("grobbly", 1), ("snarfle", 0), ("", 0), ("", 0)]
+    return [(no, f"{prose(30, no)} {kinds[no % 8][0]}", kinds[no % 8][1]) for no in numbers]
+
+
+def test_a_group_that_tells_nothing_alone_counts_beside_an_insult(spark):
+    rows, held_out = balanced_posts(range(1600)), balanced_posts(range(5000, 5400))
+    assert accuracy(trained_on(spark, rows), held_out) == 1
+    assert accuracy(trained_on(spark, rows, examples_per_anchor=100), held_out) == 1
+    assert accuracy(trained_on(spark, rows, max_anchors=0), held_out) == 7 / 8
+
+
 def test_the_score_is_that_of_a_sum_over_all_pairs(model):
     chance = np.random.default_rng(0)
     machine = replace(model, weights=chance.normal(size=4), factors=chance.normal(size=(3, 4)))
