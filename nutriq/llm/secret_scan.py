@@ -176,7 +176,9 @@ def redacted(text: Column, spans: Column, marker: str) -> Column:
             opens_stretch = (at == 0) | (span["start"] > reached[at])
             return F.when(opens_stretch, F.concat(between(reached[at], span["start"]), F.lit(marker)))
 
-        return F.concat_ws("", F.transform(found, lead_in), between(F.array_max(reached), F.length(text)))
+        # The length of the text itself would fall short where its bytes are not valid UTF-8.
+        rest = between(F.array_max(reached), (F.length(wide) / 4).cast("int"))
+        return F.concat_ws("", F.transform(found, lead_in), rest)
 
     def replace(found: Column) -> Column:
         ends = _running(F.array_prepend(found["end"], 0), F.greatest)
@@ -197,5 +199,8 @@ def scan_secrets(docs: DataFrame, **rules: Sequence) -> DataFrame:
 
 
 def redact_secrets(docs: DataFrame, marker: str = "[SECRET]", **rules: Sequence) -> DataFrame:
-    """Replace what `scan_secrets` finds by `marker`. Texts without secrets, nulls among them, stay as they are."""
+    """Replace what `scan_secrets` finds by `marker`. Texts without secrets, nulls among them, stay as they are.
+
+    In a text with a secret, bytes that are not valid UTF-8 become the replacement character.
+    """
     return docs.withColumn("text", redacted(F.col("text"), secret_spans(text_or_empty(), **rules), marker))

@@ -91,6 +91,16 @@ def test_overlapping_secrets_are_redacted_as_one(spark):
     assert rows_of(redacted) == [(0, '\ufeff😀 token = "#" and #'), (1, "#\nsecret=# é")]
 
 
+def test_a_text_with_invalid_bytes_keeps_its_end(spark):
+    # The damage is made up for the test: Latin-1, characters that were cut short, and stray continuation bytes.
+    damages = [b"caf\xe9", b"\xf0", b"\xe2\x82 \xe2\x82", b"\x80\x80"]
+    texts = [damage + b" token=madeup1234 and the end" for damage in damages]
+    docs = documents(spark, enumerate(texts + damages), "doc_id bigint, text binary")
+    redacted = redact_secrets(docs.withColumn("text", F.col("text").cast("string")), "#")
+    wanted = [text.decode(errors="replace").replace("madeup1234", "#").encode() for text in texts]
+    assert rows_of(redacted, "doc_id", F.col("text").cast("binary")) == list(enumerate(wanted + damages))
+
+
 def test_odd_rows_pass_through_without_python_or_shuffles(spark):
     docs = with_clashing_columns(documents(spark, odd_rows())).withColumn("secrets", F.lit("mine"))
     assert rows_of(redact_secrets(docs)) == rows_of(docs)
