@@ -10,6 +10,7 @@ further columns along, whatever their names.
 """
 
 import argparse
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,12 +73,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table `documents` in `sf_dir`, and return the packed sequences."""
+    """Apply all stages to the table `documents` in `sf_dir`, and return the packed sequences.
+
+    A stage's result is removed as soon as the next is written, so at most two copies of the corpus are stored at once.
+    """
     docs = read_table(spark, sf_dir, "documents")
     *earlier, last = (stage for _, stage in STAGES)
-    with scratch(spark) as store:
+    with ExitStack() as latest_result:
         for stage in earlier:
-            docs = store(stage(spark, docs, sf_dir))
+            with latest_result.pop_all():
+                store = latest_result.enter_context(scratch(spark))
+                docs = store(stage(spark, docs, sf_dir))
         return lasting(last(spark, docs, sf_dir))
 
 
