@@ -16,6 +16,7 @@ from nutriq.llm import queries
 from nutriq.llm.packing import pieces_of
 from nutriq.llm.scratch import scratch
 from nutriq.llm.tokenizing import tokenizer_file
+from nutriq.sources import files
 from tests.llm import brute_force
 from tests.llm.corpus import edited, in_any_order, odd_rows, prose, rows_of, with_clashing_columns
 from tests.llm.test_secret_scan import HEX_TOKEN, by_patterns
@@ -170,3 +171,18 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
 
 def test_the_pipeline_makes_nothing_of_an_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, deliver_corpus(tmp_path, [], [])).collect() == []
+
+
+def test_a_result_of_a_stage_is_removed_once_the_next_is_written(spark, tmp_path, monkeypatch):
+    inputs, still_stored = [], []
+
+    def stage(spark, docs, folder):
+        inputs.append(docs.inputFiles()[0])
+        still_stored.append([number for number, path in enumerate(inputs) if files.exists(spark, path)])
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("unchanged", stage)] * 4)
+    result = corpus_pipeline.run(spark, deliver_corpus(tmp_path, [(1, "one")], []))
+    assert still_stored == [[0], [0, 1], [0, 2], [0, 3]]
+    assert [files.exists(spark, path) for path in inputs] == [True, False, False, False]
+    assert rows_of(result, "doc_id", "text") == [(1, "one")]
