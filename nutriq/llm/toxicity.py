@@ -28,6 +28,9 @@ DEFAULT_THRESHOLD = 0.3
 # Texts that share 95% of their terms agree in some sketch 99 times in 100, and those that share 15% hardly ever.
 _SKETCHES = 4
 _TERMS_PER_SKETCH = 8
+# Texts with an anchor are at least this many times as often toxic as others. Given enough examples, even a common word
+# that merely goes with longer texts is telling.
+_ANCHOR_RISK = 2
 
 
 @dataclass(frozen=True)
@@ -156,10 +159,10 @@ def _most_telling(terms: DataFrame, count: int) -> DataFrame:
 def _beside_anchors(terms: DataFrame, examples: DataFrame, training: Training, store: Store) -> DataFrame:
     """Raise each term's `evidence` to the best that it has among the examples that hold one anchor.
 
-    An anchor is a telling term that is only sometimes toxic. This finds what decides it, such as the name of a group
-    that is as common in harmless texts as in toxic ones.
+    An anchor is a telling and `risky` term that is not always toxic. This finds what decides it, such as the name of
+    a group that is as common in harmless texts as in toxic ones.
     """
-    anchors = _most_telling(terms.where("toxic > 0 AND toxic < count"), training.max_anchors)
+    anchors = _most_telling(terms.where("risky AND toxic < count"), training.max_anchors)
     if not (holders := dict(anchors.select("term", "count").collect())):
         return terms
     held = F.array_intersect("terms", F.lit(list(holders)).cast("array<bigint>"))
@@ -181,7 +184,8 @@ def _telling_terms(examples: DataFrame, training: Training, store: Store) -> pa.
     count, toxic = examples.agg(*_tallies()).first()
     cells = examples.select(F.explode("terms").alias("term"), "label")
     terms = store(cells.groupBy("term").agg(*_tallies()).where("count > 1"))
-    alone = terms.withColumn("evidence", _evidence(F.lit(count), F.lit(toxic), terms.count()))
+    risky = F.col("toxic") * (count - F.col("count")) >= _ANCHOR_RISK * F.col("count") * (F.lit(toxic) - F.col("toxic"))
+    alone = terms.withColumns({"evidence": _evidence(F.lit(count), F.lit(toxic), terms.count()), "risky": risky})
     rated = _beside_anchors(alone, examples, training, store).withColumn("share", F.expr("toxic / count"))
     best = _most_telling(rated, training.max_terms).toArrow()
     return best.filter(np.cumsum(best["count"].to_numpy()) <= training.max_cells).sort_by("term")
