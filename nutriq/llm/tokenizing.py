@@ -1,10 +1,11 @@
 """Turning texts into token ids with a vocabulary file of the `tokenizers` library.
 
 Most of a corpus consists of words that came before. Texts are therefore cut into chunks at places that no token
-crosses, and the tokenizer is asked only about chunks that this worker has not seen yet.
+crosses, and the tokenizer is asked only about chunks that this worker does not remember.
 """
 
 import os
+from collections.abc import Callable
 from functools import cached_property
 
 import numpy as np
@@ -18,8 +19,11 @@ from nutriq.llm.arrays import binary_array, flatten, is_space
 
 ID_TYPE = np.dtype("<u4")
 
-# The size of the chunks that a worker remembers. Frequent ones turn up early, so a full memory simply takes no more.
+# The size of the chunks that a worker remembers, and the share of them that it keeps when it has to make room.
 _REMEMBERED_BYTES = 8 << 20
+_KEPT_SHARE = 0.75
+# What a chunk takes in an Arrow array besides its own bytes.
+_OFFSET_BYTES = 4
 _CHUNKS_PER_CALL = 500
 
 # A tokenizer that encodes this differently in chunks, for example by marking the start of a text, gets whole texts.
@@ -33,12 +37,49 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(folder, name)
 
 
+class ChunkMemory:
+    """The ids of at most `capacity` bytes of chunks.
+
+    When it is full, the least used chunks are forgotten and the others' uses fade. So one-off chunks do not crowd out
+    frequent ones, and the memory follows a corpus that moves on to another language.
+    """
+
+    def __init__(self, tokenize: Callable[[pa.Array], pa.Array], capacity: int):
+        self._tokenize, self._capacity = tokenize, capacity
+        self._chunks = self._ids = pa.array([], pa.binary())
+        self._uses = np.zeros(0, np.float32)
+
+    def _forget(self) -> None:
+        by_use = np.argsort(-self._uses, kind="stable")
+        sizes = np.diff(flatten(self._chunks)[1]) + _OFFSET_BYTES
+        kept = by_use[np.cumsum(sizes[by_use]) <= self._capacity * _KEPT_SHARE]
+        self._chunks, self._ids = self._chunks.take(kept), self._ids.take(kept)
+        self._uses = self._uses[kept] * _KEPT_SHARE
+
+    def ids_of(self, chunks: pa.Array) -> pa.Array:
+        """The ids of each of some distinct chunks, as bytes."""
+        places = pc.index_in(self._chunks, chunks).fill_null(-1).to_numpy()
+        rows = np.full(len(chunks), -1)
+        rows[places[places >= 0]] = np.flatnonzero(places >= 0)
+        new = chunks.filter(rows < 0)
+        rows[rows < 0] = len(self._chunks) + np.arange(len(new))
+
+        calls = (new[at : at + _CHUNKS_PER_CALL] for at in range(0, len(new), _CHUNKS_PER_CALL))
+        self._ids = pa.concat_arrays([self._ids, *map(self._tokenize, calls)])
+        self._chunks = pa.concat_arrays([self._chunks, new])
+        self._uses = np.append(self._uses + (places >= 0), np.ones(len(new), np.float32))
+        ids = self._ids.take(rows)
+        if self._chunks.nbytes > self._capacity:
+            self._forget()
+        return ids
+
+
 class Encoder:
     """Encodes batches of texts. Strings that spell a special token are ordinary text, and none is added."""
 
     def __init__(self, definition: str):
         self._definition = definition
-        self._known_chunks = self._known_ids = pa.array([], pa.binary())
+        self._memory = ChunkMemory(self._tokenize, _REMEMBERED_BYTES)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -78,24 +119,11 @@ class Encoder:
         bounds = np.searchsorted(encoding.word_ids, np.arange(len(texts) + 1))
         return binary_array(np.array(encoding.ids, ID_TYPE), bounds)
 
-    def _look_up(self, chunks: pa.Array) -> pa.Array:
-        """The ids of each of some distinct chunks, as bytes."""
-        places = pc.index_in(self._known_chunks, chunks).fill_null(-1).to_numpy()
-        rows = np.full(len(chunks), -1)
-        rows[places[places >= 0]] = np.flatnonzero(places >= 0)
-        new = chunks.filter(rows < 0)
-        rows[rows < 0] = len(self._known_chunks) + np.arange(len(new))
-        calls = (new[at : at + _CHUNKS_PER_CALL] for at in range(0, len(new), _CHUNKS_PER_CALL))
-        ids = pa.concat_arrays([self._known_ids, *map(self._tokenize, calls)])
-        if self._known_chunks.nbytes + new.nbytes <= _REMEMBERED_BYTES:
-            self._known_chunks, self._known_ids = pa.concat_arrays([self._known_chunks, new]), ids
-        return ids.take(rows)
-
     def _encode(self, texts: pa.Array, cut: bool) -> tuple[np.ndarray, np.ndarray]:
         data, bounds = flatten(texts)
         cuts = self._chunk_bounds(data, bounds) if cut else bounds
         chunks = binary_array(data, cuts).dictionary_encode()
-        ids, id_bounds = flatten(self._look_up(chunks.dictionary).take(chunks.indices))
+        ids, id_bounds = flatten(self._memory.ids_of(chunks.dictionary).take(chunks.indices))
         return ids.view(ID_TYPE), id_bounds[np.searchsorted(cuts, bounds)] // ID_TYPE.itemsize
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
@@ -114,4 +142,6 @@ class SharedEncoder:
     def get(self) -> Encoder:
         """This worker's encoder. It is kept with the broadcast value, so its memory outlasts a single task."""
         held = self._shared.value
-        return held.setdefault("encoder", Encoder(held["definition"]))
+        if "encoder" not in held:
+            held["encoder"] = Encoder(held["definition"])
+        return held["encoder"]

@@ -17,7 +17,7 @@ from nutriq.llm import tokenizing
 from nutriq.llm.packing import best_fit, pack_sequences, pieces_of
 from nutriq.llm.token_codes import TokenFile, best_widths, encode_file
 from nutriq.llm.token_files import read_token_files, tokens_at, write_token_files
-from nutriq.llm.tokenizing import ID_TYPE, Encoder, tokenizer_file
+from nutriq.llm.tokenizing import ID_TYPE, ChunkMemory, Encoder, tokenizer_file
 from tests.llm.brute_force import token_ids
 from tests.llm.corpus import documents, in_any_order, odd_rows, prose, rows_of, with_clashing_columns
 from tests.support import as_at_scale
@@ -51,6 +51,23 @@ def test_remembered_chunks_give_the_same_ids_before_and_after_the_memory_is_full
     assert [encoder.encode(pa.array([text]), 2)[0].tolist() for text in texts] == token_ids(path, texts, 2)
 
 
+def test_a_full_memory_follows_the_corpus_into_another_language():
+    asked = []
+
+    def tokenize(chunks):
+        asked.extend(chunks.to_pylist())
+        return chunks
+
+    memory = ChunkMemory(tokenize, 2000)
+    for language in ("en", "de"):
+        for portion in range(40):
+            asked.clear()
+            one_offs = [f"{language}{portion}x{no}".encode() for no in range(20)]
+            chunks = one_offs + [f"{language}{no}".encode() for no in range(100)]
+            assert memory.ids_of(pa.array(chunks)).to_pylist() == chunks
+        assert asked == one_offs
+
+
 def test_a_tokenizer_that_marks_the_start_gets_whole_texts(tmp_path):
     tokenizer = Tokenizer.from_file(tokenizer_file(BYTE_LEVEL))
     tokenizer.normalizer = normalizers.Prepend("^")
