@@ -4,7 +4,7 @@ A text's log-odds are a bias, plus a weight for each term it holds, plus for eac
 of their factors. The pairs let an insult count for more beside the name of a group than either does alone.
 
 Spark samples the labelled documents, hashes their terms and selects those that bear on the label, alone or beside one
-that does. The machine is then fitted to the small matrix that remains, and sent to the executors to score every text.
+that does. The machine is then fitted to the whole matrix that remains, and sent to the executors to score every text.
 """
 
 import math
@@ -31,17 +31,21 @@ _TERMS_PER_SKETCH = 8
 # Texts with an anchor are at least this many times as often toxic as others. Given enough examples, even a common word
 # that merely goes with longer texts is telling.
 _ANCHOR_RISK = 2
+# A term in this share of the training matrix's rows is cheaper to keep as a full column than as a list of its cells.
+_COMMON_SHARE = 1 / 16
+# Full columns are multiplied in slabs of this many cells. Larger products start threads that mostly spin.
+_SLAB_CELLS = 40_000
 
 
 @dataclass(frozen=True)
 class Training:
-    """How a model is fitted. The first five settings bound the sample and what is made of it, at any scale."""
+    """How a model is fitted. The number of examples bounds the work, at any scale."""
 
     # Labelled documents that are drawn at random to learn from.
     max_examples: int = 100_000
-    # Terms in the model, the most telling first.
-    max_terms: int = 8192
-    # Occurrences of those terms in the examples: the non-zero cells of the training matrix.
+    # The model has every telling term, unless a caller asks for only this many, the most telling first.
+    max_terms: int | None = None
+    # About how many cells of the training matrix are worked on at a time. Every step still reads all of them.
     max_cells: int = 500_000
     # Telling terms beside which every other term is tested again, and about how many examples are drawn for each.
     max_anchors: int = 64
@@ -65,18 +69,30 @@ class FactorizationMachine:
     weights: np.ndarray
     factors: np.ndarray
 
-    def forward(self, rows: np.ndarray, features: np.ndarray, count: int) -> tuple[np.ndarray, list[np.ndarray]]:
+    def addends(self) -> np.ndarray:
+        """What each term adds to the sums of a text: in the first row to its log-odds, in the others to a factor."""
+        return np.vstack([self.weights - 0.5 * np.square(self.factors).sum(axis=0), self.factors])
+
+    def probabilities(self, sums: np.ndarray) -> np.ndarray:
+        """The probabilities of texts with these sums of `addends`."""
+        log_odds = self.bias + sums[0] + 0.5 * np.square(sums[1:]).sum(axis=0)
+        return 0.5 + 0.5 * np.tanh(log_odds / 2)
+
+    def forward(self, rows: np.ndarray, features: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
         """The probabilities of `count` texts that hold these (row, feature) cells, and their sums of each factor."""
-        own = self.weights - 0.5 * np.square(self.factors).sum(axis=0)
-        sums = [np.bincount(rows, factor[features], count) for factor in self.factors]
-        log_odds = self.bias + np.bincount(rows, own[features], count) + 0.5 * sum(map(np.square, sums))
-        return 0.5 + 0.5 * np.tanh(log_odds / 2), sums
+        sums = _sums_by(rows, self.addends(), features, count)
+        return self.probabilities(sums), sums[1:]
 
     def score(self, texts: pa.Array) -> np.ndarray:
         """The probability that each text is toxic."""
         return self.forward(*_known_cells(self.terms, *_hashed_terms(texts)), len(texts))[0]
 
 
+def _sums_by(groups: np.ndarray, values: np.ndarray, places: np.ndarray, count: int) -> np.ndarray:
+    """For each row of `values`, what it has at `places`, added up in `count` `groups`."""
+    return np.array([np.bincount(groups, row[places], count) for row in values], float)
+
+
 def _hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Each text's distinct terms, as (row, 64-bit hash) by rising row. A term is a lower-cased run of letters."""
     words = Words(pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\p{L}\p{M}\p{N} ]+", " "))
@@ -152,8 +168,9 @@ def _evidence(all_count: Column, all_toxic: Column, tests: int) -> Column:
     return F.round((with_term + without_term - _log_likelihood(all_count, all_toxic)) / math.log(max(2, tests)), 9)
 
 
-def _most_telling(terms: DataFrame, count: int) -> DataFrame:
-    return in_few_tasks(terms.where("evidence >= 1")).orderBy(F.desc("evidence"), "term").limit(count)
+def _most_telling(terms: DataFrame, count: int | None) -> DataFrame:
+    telling = terms.where("evidence >= 1")
+    return telling if count is None else in_few_tasks(telling).orderBy(F.desc("evidence"), "term").limit(count)
 
 
 def _beside_anchors(terms: DataFrame, examples: DataFrame, training: Training, store: Store) -> DataFrame:
@@ -187,8 +204,7 @@ def _telling_terms(examples: DataFrame, training: Training, store: Store) -> pa.
     risky = F.col("toxic") * (count - F.col("count")) >= _ANCHOR_RISK * F.col("count") * (F.lit(toxic) - F.col("toxic"))
     alone = terms.withColumns({"evidence": _evidence(F.lit(count), F.lit(toxic), terms.count()), "risky": risky})
     rated = _beside_anchors(alone, examples, training, store).withColumn("share", F.expr("toxic / count"))
-    best = _most_telling(rated, training.max_terms).toArrow()
-    return best.filter(np.cumsum(best["count"].to_numpy()) <= training.max_cells).sort_by("term")
+    return _most_telling(rated, training.max_terms).toArrow().sort_by("term")
 
 
 def _training_matrix(examples: DataFrame, terms: np.ndarray) -> pa.Table:
@@ -203,6 +219,46 @@ def _training_matrix(examples: DataFrame, terms: np.ndarray) -> pa.Table:
     return rows.agg(*_tallies()).withColumn("order", F.xxhash64("features")).toArrow().sort_by("order")
 
 
+class _Block:
+    """Some rows of the training matrix: full columns for `common` features, and (row, feature) cells for the others."""
+
+    def __init__(self, part: pa.Table, common: np.ndarray):
+        lists = part["features"].combine_chunks()
+        rows, features = lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy().astype(np.intp)
+        in_grid = np.isin(features, common)
+        grid = np.zeros((len(part), len(common)), np.uint8)
+        grid[rows[in_grid], np.searchsorted(common, features[in_grid])] = 1
+        length = max(1, _SLAB_CELLS // max(1, len(common)))
+        self.common, self.grid = common, grid
+        self.slabs = [slice(at, at + length) for at in range(0, len(grid), length)]
+        self.rows, self.features = rows[~in_grid], features[~in_grid]
+        self.counts, self.toxic = part["count"].to_numpy(), part["toxic"].to_numpy()
+
+    def gradient(self, model: FactorizationMachine) -> np.ndarray:
+        """Of the logistic loss of these rows: by the bias, the weights and the factors."""
+        grid, addends = self.grid.astype(float), model.addends()
+        sums = _sums_by(self.rows, addends, self.features, len(grid))
+        of_common = addends[:, self.common]
+        sums += np.hstack([of_common @ grid[slab].T for slab in self.slabs])
+        errors = model.probabilities(sums) * self.counts - self.toxic
+        by_sum = np.vstack([errors, errors * sums[1:]])
+        slopes = _sums_by(self.features, by_sum, self.rows, len(model.terms))
+        slopes[:, self.common] += sum(by_sum[:, slab] @ grid[slab] for slab in self.slabs)
+        slopes[1:] -= model.factors * slopes[0]
+        return np.append(errors.sum(), slopes)
+
+
+def _blocks(matrix: pa.Table, size: int, max_cells: int) -> list[_Block]:
+    """All rows of a matrix with `size` features, in blocks of about `max_cells` cells."""
+    holders = np.zeros(size, np.int64)
+    for lists in matrix["features"].chunks:
+        holders += np.bincount(lists.flatten().to_numpy(), minlength=size)
+    is_common = holders >= _COMMON_SHARE * len(matrix)
+    cells = int(np.where(is_common, len(matrix), holders).sum())
+    length = max(1, max_cells * len(matrix) // max(1, cells))
+    return [_Block(matrix[at : at + length], np.flatnonzero(is_common)) for at in range(0, len(matrix), length)]
+
+
 def _fit(matrix: pa.Table, telling: pa.Table, training: Training) -> FactorizationMachine:
     """Minimise the penalised logistic loss by Adam, with a proximal step for the L1 penalty.
 
@@ -210,9 +266,9 @@ def _fit(matrix: pa.Table, telling: pa.Table, training: Training) -> Factorizati
     decides only for terms that the real examples never show alone, such as an insult that always came with others.
     """
     terms, evidence, size = telling["term"].to_numpy(), telling["evidence"].to_numpy(), len(telling)
-    lists = matrix["features"].combine_chunks()
-    rows = np.append(lists.value_parent_indices(), len(matrix) + np.arange(size))
-    features = np.append(lists.flatten(), np.arange(size))
+    alone = list_array(np.arange(size), np.arange(size + 1))
+    imagined = pa.table({"features": alone, "count": np.ones(size), "toxic": telling["share"]})
+    blocks = [block for rows in (matrix, imagined) for block in _blocks(rows, size, training.max_cells)]
     counts, toxic = np.append(matrix["count"], np.ones(size)), np.append(matrix["toxic"], telling["share"])
 
     def machine(parameters: np.ndarray) -> FactorizationMachine:
@@ -220,14 +276,8 @@ def _fit(matrix: pa.Table, telling: pa.Table, training: Training) -> Factorizati
         return FactorizationMachine(terms, float(parameters[0]), weights, factors)
 
     def gradient(model: FactorizationMachine) -> np.ndarray:
-        probabilities, sums = model.forward(rows, features, len(counts))
-        errors = probabilities * counts - toxic
-        by_weight = np.bincount(features, errors[rows], size)
-        by_factor = [
-            np.bincount(features, (errors * total)[rows], size) + factor * (training.factor_penalty - by_weight)
-            for factor, total in zip(model.factors, sums)
-        ]
-        return np.concatenate([[errors.sum()], by_weight, *by_factor])
+        of_penalty = np.append(np.zeros(1 + size), training.factor_penalty * model.factors)
+        return sum((block.gradient(model) for block in blocks), of_penalty)
 
     # A further example that is a tenth toxic keeps the starting bias finite, and low where there are no labels.
     bias = math.log((toxic.sum() + 0.1) / (counts.sum() - toxic.sum() + 0.9))

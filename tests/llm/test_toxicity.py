@@ -99,7 +99,26 @@ def test_the_other_words_of_a_much_copied_toxic_text_stay_harmless(spark):
 def test_the_bounds_of_training_hold(spark):
     rows = [(no, f"{prose(5, no)} {'a b c d e f' if no % 2 else ''}", no % 2) for no in range(400)]
     assert len(trained_on(spark, rows, max_terms=4).terms) == 4
-    assert len(trained_on(spark, rows, max_examples=100, max_cells=130).terms) in (2, 3)
+    assert len(trained_on(spark, rows, max_examples=100, max_cells=130).terms) == 6
+
+
+def test_rare_insults_count_beside_common_words_that_go_with_length(spark):
+    common, insults = " ".join(f"filler{no}" for no in range(20)), [f"snarfle{no}" for no in range(20)]
+    # Half the texts are long. Of those 40% are toxic, and of the short ones 22%.
+    kinds = [(common, 1)] * 400 + [(common, 0)] * 600 + [("", 1)] * 220 + [("", 0)] * 780
+    said = [insults[no // 2 % 20] if no % 2 else "grobbly" for no in range(len(kinds))]
+    rows = [(no, f"{prose(30, no)} {more} {said[no] * toxic}", toxic) for no, (more, toxic) in enumerate(kinds)]
+    texts = pa.array([*insults, *(f"{common} {insult}" for insult in insults), common, prose(30, "other")])
+    scores = trained_on(spark, rows, max_cells=1000).score(texts)
+    assert (scores >= 0.3).tolist() == [True] * 40 + [False] * 2
+    assert scores == pytest.approx(trained_on(spark, rows).score(texts), abs=0.01)
+
+
+def test_every_telling_term_is_kept_however_many_there_are(spark):
+    insults = [" ".join(f"snarfle{kind}x{no}" for no in range(90)) for kind in range(100)]
+    rows = [(no, f"{prose(400, no, 10**9)} {insults[no % 100]}", 1) for no in range(800)]
+    rows += [(no, prose(5, no, 10**9), 0) for no in range(800, 8000)]
+    assert len(trained_on(spark, rows).terms) == 9000
 
 
 def test_without_labels_or_documents_nothing_is_toxic(spark):
