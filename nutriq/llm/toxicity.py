@@ -9,6 +9,7 @@ that does. The machine is then fitted to the whole matrix that remains, and sent
 
 import math
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,8 @@ _TERMS_PER_SKETCH = 8
 # Texts with an anchor are at least this many times as often toxic as others. Given enough examples, even a common word
 # that merely goes with longer texts is telling.
 _ANCHOR_RISK = 2
+# The pairs of this many anchors are counted at a time, which bounds the disk that they take.
+_ANCHORS_PER_BATCH = 64
 # A term in this share of the training matrix's rows is cheaper to keep as a full column than as a list of its cells.
 _COMMON_SHARE = 1 / 16
 # Full columns are multiplied in slabs of this many cells. Larger products start threads that mostly spin.
@@ -47,8 +50,9 @@ class Training:
     max_terms: int | None = None
     # About how many cells of the training matrix are worked on at a time. Every step still reads all of them.
     max_cells: int = 500_000
-    # Telling terms beside which every other term is tested again, and about how many examples are drawn for each.
-    max_anchors: int = 64
+    # Every term is tested again beside each anchor, unless a caller asks for only this many, the most telling first.
+    max_anchors: int | None = None
+    # About how many examples are drawn for each anchor.
     examples_per_anchor: int = 1000
     factors: int = 4
     steps: int = 1000
@@ -157,15 +161,16 @@ def _tallies(prefix: str = "") -> tuple[Column, Column]:
     return F.count("*").alias(f"{prefix}count"), F.sum("label").alias(f"{prefix}toxic")
 
 
-def _evidence(all_count: Column, all_toxic: Column, tests: int) -> Column:
-    """How far the `_tallies` of the examples with a term depart from those of all examples. From 1 it is no chance.
-
-    This is the likelihood-ratio statistic. Among n `tests` of unrelated terms the largest is about 2 ln n, so that is
-    the unit.
-    """
+def _gain(all_count: Column, all_toxic: Column) -> Column:
+    """How far the `_tallies` of the examples with a term depart from those of all examples: a log-likelihood ratio."""
     with_term = _log_likelihood(F.col("count"), F.col("toxic"))
     without_term = _log_likelihood(all_count - F.col("count"), all_toxic - F.col("toxic"))
-    return F.round((with_term + without_term - _log_likelihood(all_count, all_toxic)) / math.log(max(2, tests)), 9)
+    return with_term + without_term - _log_likelihood(all_count, all_toxic)
+
+
+def _evidence(gain: Column, tests: int) -> Column:
+    """A `_gain` in units of ln n, about the largest among n `tests` of unrelated terms. From 1 it is no chance."""
+    return F.round(gain / math.log(max(2, tests)), 9)
 
 
 def _most_telling(terms: DataFrame, count: int | None) -> DataFrame:
@@ -173,6 +178,24 @@ def _most_telling(terms: DataFrame, count: int | None) -> DataFrame:
     return telling if count is None else in_few_tasks(telling).orderBy(F.desc("evidence"), "term").limit(count)
 
 
+def _gains_beside(
+    holders: list[tuple[int, int]], examples: DataFrame, training: Training, store: Store
+) -> tuple[DataFrame, int]:
+    """Each term's best `gain` beside these anchors, given with their counts, and the number of pairs tested."""
+    held = F.array_intersect("terms", F.lit([anchor for anchor, _ in holders]).cast("array<bigint>"))
+    sizes = small_frame(examples.sparkSession, holders, "anchor bigint, holders bigint")
+    beside = examples.withColumn("anchor", F.explode(held)).join(F.broadcast(sizes), "anchor")
+    draw = F.pmod(F.xxhash64(F.lit(training.seed), "anchor", "doc_id"), "holders")
+    drawn = beside.where(draw < training.examples_per_anchor)
+
+    cells = drawn.select("anchor", F.explode("terms").alias("term"), "label")
+    with scratch(examples.sparkSession) as store_briefly:
+        pairs = store_briefly(cells.groupBy("anchor", "term").agg(*_tallies()).where("count > 1"))
+        compared = pairs.join(F.broadcast(drawn.groupBy("anchor").agg(*_tallies("all_"))), "anchor")
+        best = F.max(_gain(F.col("all_count"), F.col("all_toxic")))
+        return store(compared.groupBy("term").agg(best.alias("gain"))), pairs.count()
+
+
 def _beside_anchors(terms: DataFrame, examples: DataFrame, training: Training, store: Store) -> DataFrame:
     """Raise each term's `evidence` to the best that it has among the examples that hold one anchor.
 
@@ -180,19 +203,12 @@ def _beside_anchors(terms: DataFrame, examples: DataFrame, training: Training, s
     a group that is as common in harmless texts as in toxic ones.
     """
     anchors = _most_telling(terms.where("risky AND toxic < count"), training.max_anchors)
-    if not (holders := dict(anchors.select("term", "count").collect())):
+    if not (holders := sorted(map(tuple, anchors.select("term", "count").collect()))):
         return terms
-    held = F.array_intersect("terms", F.lit(list(holders)).cast("array<bigint>"))
-    sizes = small_frame(terms.sparkSession, holders.items(), "anchor bigint, holders bigint")
-    beside = examples.withColumn("anchor", F.explode(held)).join(F.broadcast(sizes), "anchor")
-    draw = F.pmod(F.xxhash64(F.lit(training.seed), "anchor", "doc_id"), "holders")
-    drawn = beside.where(draw < training.examples_per_anchor)
-
-    cells = drawn.select("anchor", F.explode("terms").alias("term"), "label")
-    pairs = store(cells.groupBy("anchor", "term").agg(*_tallies()).where("count > 1"))
-    compared = pairs.join(F.broadcast(drawn.groupBy("anchor").agg(*_tallies("all_"))), "anchor")
-    best = F.max(_evidence(F.col("all_count"), F.col("all_toxic"), pairs.count()))
-    partners = compared.groupBy("term").agg(best.alias("beside")).where("beside >= 1")
+    batches = [holders[at : at + _ANCHORS_PER_BATCH] for at in range(0, len(holders), _ANCHORS_PER_BATCH)]
+    gains, tests = zip(*(_gains_beside(batch, examples, training, store) for batch in batches))
+    best = _evidence(F.max("gain"), sum(tests))
+    partners = reduce(DataFrame.unionByName, gains).groupBy("term").agg(best.alias("beside")).where("beside >= 1")
     return terms.join(partners, "term", "left").withColumn("evidence", F.greatest("evidence", "beside")).drop("beside")
 
 
@@ -202,7 +218,8 @@ def _telling_terms(examples: DataFrame, training: Training, store: Store) -> pa.
     cells = examples.select(F.explode("terms").alias("term"), "label")
     terms = store(cells.groupBy("term").agg(*_tallies()).where("count > 1"))
     risky = F.col("toxic") * (count - F.col("count")) >= _ANCHOR_RISK * F.col("count") * (F.lit(toxic) - F.col("toxic"))
-    alone = terms.withColumns({"evidence": _evidence(F.lit(count), F.lit(toxic), terms.count()), "risky": risky})
+    evidence = _evidence(_gain(F.lit(count), F.lit(toxic)), terms.count())
+    alone = terms.withColumns({"evidence": evidence, "risky": risky})
     rated = _beside_anchors(alone, examples, training, store).withColumn("share", F.expr("toxic / count"))
     return _most_telling(rated, training.max_terms).toArrow().sort_by("term")
 

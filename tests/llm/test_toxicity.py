@@ -59,6 +59,15 @@ def test_a_group_that_tells_nothing_alone_counts_beside_an_insult(spark):
     assert accuracy(trained_on(spark, rows, max_anchors=0), held_out) == 7 / 8
 
 
+def test_a_group_counts_beside_the_least_telling_of_many_ambiguous_insults(spark):
+    stronger = " ".join(f"blargle{no}" for no in range(70))
+    # A quarter of these are toxic too, so that the group still tells nothing alone.
+    kinds = [(stronger, 1)] * 400 + [(stronger, 0)] * 20 + [("", 0)] * 1180
+    others = [(no, f"{prose(300, no, 10**9)} {said}", toxic) for no, (said, toxic) in enumerate(kinds, 2000)]
+    model = trained_on(spark, balanced_posts(range(1600)) + others)
+    assert accuracy(model, balanced_posts(range(5000, 5400))) == 1
+
+
 def test_the_score_is_that_of_a_sum_over_all_pairs(model):
     chance = np.random.default_rng(0)
     machine = replace(model, weights=chance.normal(size=4), factors=chance.normal(size=(3, 4)))
