@@ -32,12 +32,16 @@ class Pattern:
 
 @dataclass(frozen=True)
 class CharacterClass:
-    """A run of the ASCII `alphabet` is a secret if some `window` of it has an entropy of `min_bits` or more."""
+    """A run of the ASCII `alphabet` is a secret if some `window` of it has an entropy of `min_bits` or more.
+
+    If it lies `within` a run of a wider alphabet, that whole run is reported, unless the allow-list explains either.
+    """
 
     kind: str
     alphabet: str
     window: int
     min_bits: float
+    within: str | None = None
 
 
 # A value assigned to a telling name, a cloud access key id, and a long hexadecimal token.
@@ -47,10 +51,14 @@ PATTERNS = (
     Pattern("hex", r"[0-9a-f]{32,}"),
 )
 
-# A random window averages 3.6 bits in the first class and 4.25 in the second.
+_BASE64 = string.ascii_letters + string.digits + "+/_-"
+
+# A random window averages 3.6, 4.25, 4.0 and 3.6 bits in these classes.
 CHARACTER_CLASSES = (
     CharacterClass("entropy_hex", string.hexdigits, 32, 3.0),
-    CharacterClass("entropy_base64", string.ascii_letters + string.digits + "+/_-", 24, 4.0),
+    CharacterClass("entropy_base64", _BASE64, 24, 4.0),
+    CharacterClass("entropy_base36", string.ascii_lowercase + string.digits, 24, 3.5, within=_BASE64),
+    CharacterClass("entropy_base32", string.ascii_uppercase + "234567", 16, 3.0, within=_BASE64),
 )
 
 # Random-looking strings that are no secrets. A candidate is dropped if one of these is found in it.
@@ -148,12 +156,23 @@ def secret_spans(
     def by_pattern(rule: Pattern) -> Column:
         return F.filter(_matches(text, rule.regex, rule.group), lambda m: F.length(m["value"]) >= rule.min_length)
 
+    def allowed(run: Column) -> Column:
+        return run.rlike("|".join(f"(?:{entry})" for entry in allow_list) or "(?!)")
+
     def by_entropy(rule: CharacterClass) -> Column:
-        def is_secret(match: Column) -> Column:
-            allowed = match["value"].rlike("|".join(f"(?:{entry})" for entry in allow_list) or "(?!)")
-            return ~allowed & _looks_random(match["value"], rule)
+        def runs_of(alphabet: str) -> str:
+            return f"[{re.escape(alphabet)}]{{{rule.window},}}"
+
+        def is_secret(run: Column) -> Column:
+            return ~allowed(run) & _looks_random(run, rule)
+
+        def holds_secret(match: Column) -> Column:
+            if not rule.within:
+                return is_secret(match["value"])
+            inner = F.regexp_extract_all(match["value"], F.lit(runs_of(rule.alphabet)), 0)
+            return ~allowed(match["value"]) & F.exists(inner, is_secret)
 
-        return F.filter(_matches(text, f"[{re.escape(rule.alphabet)}]{{{rule.window},}}"), is_secret)
+        return F.filter(_matches(text, runs_of(rule.within or rule.alphabet)), holds_secret)
 
     def sortable(rank: int, found: Column) -> Column:
         return F.transform(found, lambda m: F.array(m["end"] - F.length(m["value"]), F.lit(rank), m["end"]))

@@ -3,6 +3,7 @@
 import math
 import random
 import re
+import string
 from collections import Counter
 
 import pytest
@@ -71,6 +72,19 @@ def test_entropy_finds_secrets_of_no_known_shape(spark):
     ]
 
 
+def test_random_tokens_of_small_alphabets_are_found(spark):
+    # The tokens are made up for the test.
+    chance, base36, base32 = random.Random(5), string.ascii_lowercase + string.digits, string.ascii_uppercase + "234567"
+    shapes = [(base36, 24), (base36, 32), (base32, 16), (base32, 32)]
+    tokens = ["".join(chance.choices(alphabet, k=length)) for alphabet, length in shapes for _ in range(500)]
+    explained = [f"sha256-{tokens[500]}", f"EXAMPLE_{tokens[-1]}", "internationalization2024", "INTERNATIONALIZED_2"]
+    *found, prefixed = secrets_in(spark, [*tokens, *explained, f"key_{tokens[1000]}"])
+    hits = [sum(map(bool, found[start : start + 500])) for start in range(0, len(tokens), 500)]
+    # One base32 token of 16 characters in 28 has no digit, and passes for a word.
+    assert all(count >= least for count, least in zip(hits, [495, 495, 470, 495])), hits
+    assert not any(found[len(tokens) :]) and prefixed == [("entropy_base32", 0, 20)]
+
+
 def test_the_allow_list_suppresses_entropy_findings_only(spark):
     harmless = [
         "TheQuickBrownFoxJumpsOverLazyDogs",
