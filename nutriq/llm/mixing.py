@@ -6,11 +6,12 @@ each document gets an inclusion probability in proportion to its preference, and
     odds of a uniform random number / odds of its inclusion probability.
 
 Documents are taken by rising rank until the sample has its fixed size, which is counted in words; the last gap is
-closed with the next ones that fit. So only a few ranks have to be found for each source, and texts are never sorted.
+closed with all later ones that fit. So only a few ranks have to be found for each source, and texts are never sorted.
 """
 
 import math
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ from nutriq.schema import DEFAULT_SEED
 Weights = Mapping[str | None, float] | Sequence[float]
 
 _RANDOM_STEPS = 1 << 52
-# How many documents, from the first that does not fit, are tried for the gap that is left.
+# How many documents, from the first that does not fit, are tried one by one in a pass. It only saves passes.
 _RUNNERS_UP = 64
 
 
@@ -62,7 +63,7 @@ def _quotas(sized: DataFrame, weights: Weights, total: float, max_copies: int, s
     # Decimal sums do not depend on the order of their terms, so reruns agree to the last bit.
     mass = F.sum((F.col("preference") * F.col("size")).cast("decimal(38, 12)")).cast("double")
     sums = store(sized.groupBy("source_key").agg(F.sum("size").alias("source_size"), mass.alias("mass")))
-    ordered = totals_before(sums, ["source_key"], number=F.lit(1), words_before_source="source_size")
+    ordered = totals_before(sums, ["source_key"], number=F.lit(1))
     sources = store(_weighted(ordered, weights))
     return (
         sources.withColumn("target", _targets(sources, total, max_copies))
@@ -78,32 +79,77 @@ def _pareto_rank() -> Column:
     return F.when(chance >= 1, 0.0).when(chance > 0, odds_ratio).otherwise(math.inf)
 
 
-def _closing_ranks(runners_up: Column) -> Column:
-    """The ranks that come closest to filling the `gap` before the first of `runners_up`: all that fit, or that one."""
+def _step_key() -> Column:
+    """A join key for a step: the documents of one source that tie in rank, and are taken together."""
+    return F.concat_ws(" ", "rank", "source_key").alias("step_key")
 
-    def state(gap: Column, ranks: Column) -> Column:
-        return F.struct(gap.alias("gap"), ranks.alias("ranks"))
+
+def _gaps(steps: DataFrame, store: Store) -> DataFrame:
+    """Each step's `place` in the order, and the `gap` that all earlier ones would leave of its source's `rest`."""
+    counted = store(totals_before(steps, ["source_key", "rank"], place=F.lit(1), words_before="size"))
+    starts = store(counted.groupBy("source_key").agg(F.min("words_before").alias("words_before_source")))
+    placed = skew_join(counted, starts, "source_key", spread_by="rank")
+    return placed.selectExpr("source_key", "place", "rank", "size", "rest - (words_before - words_before_source) gap")
+
+
+def _all_that_fit(runners_up: Column) -> Column:
+    """The steps `taken` one by one into the gap before the first of `runners_up`, and the `gap` that they leave."""
+
+    def state(gap: Column, taken: Column) -> Column:
+        return F.struct(gap.alias("gap"), taken.alias("taken"))
 
     def take_if_it_fits(so_far: Column, step: Column) -> Column:
-        taken = state(so_far["gap"] - step["size"], F.array_append(so_far["ranks"], step["rank"]))
+        taken = state(so_far["gap"] - step["size"], F.array_append(so_far["taken"], step))
         return F.when(step["size"] <= so_far["gap"], taken).otherwise(so_far)
 
-    first = runners_up[0]
-    from_below = F.aggregate(runners_up, state(first["gap"], F.array().cast("array<double>")), take_if_it_fits)
-    return F.least(from_below, state(first["size"] - first["gap"], F.array(first["rank"])))["ranks"]
+    none = F.array().cast("array<struct<rank: double, size: bigint, gap: double>>")
+    return F.aggregate(runners_up, state(runners_up[0]["gap"], none), take_if_it_fits)
 
 
-def _cuts(sized: DataFrame, quotas: DataFrame, store: Store) -> DataFrame:
-    """For each source: the first rank, `cut`, that does not fit into its `rest`, and the `closing_ranks` from there."""
-    ranked = skew_join(sized, quotas, "source_key", spread_by="random").withColumn("rank", _pareto_rank())
-    steps = store(ranked.groupBy("source_key", "rank", "words_before_source", "rest").agg(F.sum("size").alias("size")))
-    counted = totals_before(steps, ["source_key", "rank"], place=F.lit(1), words_before="size")
-    gaps = counted.selectExpr("source_key", "place", "rank", "size", "rest - (words_before - words_before_source) gap")
-    beyond = store(gaps.where((F.col("size") > F.col("gap")) & (F.col("rank") < math.inf)))
+def _stops(gaps: DataFrame, store: Store) -> DataFrame:
+    """For each source: the `first` step that does not fit, what its runners-up `filled`, and their `last` rank."""
+    beyond = gaps.where("size > gap")
     places = f"explode(sequence(place, place + {_RUNNERS_UP - 1})) AS place"
     near_cut = beyond.join(store(beyond.where("gap >= 0").selectExpr("source_key", places)), ["source_key", "place"])
-    closing = _closing_ranks(F.sort_array(F.collect_list(F.struct("rank", "size", "gap"))))
-    return near_cut.groupBy("source_key").agg(F.min("rank").alias("cut"), closing.alias("closing_ranks"))
+    tried = near_cut.groupBy("source_key").agg(F.expr("sort_array(collect_list(struct(rank, size, gap))) AS steps"))
+    filled = tried.withColumn("filled", _all_that_fit(F.col("steps")))
+    return store(filled.selectExpr("source_key", "steps[0] AS first", "filled", "array_max(steps.rank) AS last"))
+
+
+def _fillers(gaps: DataFrame, stops: DataFrame, store: Store) -> DataFrame:
+    """Every step after a source's stop that fits into what is left of the gap when its turn comes.
+
+    Each pass skips the steps that are larger than the gap and carries the running total on, until no step fits.
+    """
+    taken = []
+    while True:
+        taken.append(stops.select("source_key", F.inline("filled.taken")))
+        left = stops.selectExpr("source_key", "last", "filled.gap AS rest")
+        later = skew_join(gaps, left, "source_key", spread_by="rank").where("rank > last AND size <= rest")
+        steps = store(later.select("source_key", "rank", "size", "rest"))
+        if steps.isEmpty():
+            return reduce(DataFrame.unionByName, (part.select("source_key", "rank", "size") for part in taken))
+        gaps = _gaps(steps, store)
+        taken.append(gaps.where("size <= gap"))
+        stops = _stops(gaps, store)
+
+
+def _cuts(sized: DataFrame, quotas: DataFrame, store: Store) -> tuple[DataFrame, DataFrame]:
+    """Each source's first rank, `cut`, that does not fit into its `rest`, and the steps that close the gap from there.
+
+    These are all later steps that fit, or the one at the cut if that comes closer to the target.
+    """
+    ranked = skew_join(sized, quotas, "source_key", spread_by="random").withColumn("rank", _pareto_rank())
+    eligible = ranked.where((F.col("size") > 0) & (F.col("rank") < math.inf))
+    gaps = _gaps(store(eligible.groupBy("source_key", "rank", "rest").agg(F.sum("size").alias("size"))), store)
+    stops = _stops(gaps, store)
+    fillers = store(_fillers(gaps, stops, store))
+    outcomes = stops.join(fillers.groupBy("source_key").agg(F.sum("size").alias("words")), "source_key", "left")
+    closer_from_above = outcomes.where("first.size - first.gap < first.gap - nvl(words, 0)")
+    from_above = store(closer_from_above.select("source_key", "first.rank"))
+    from_below = skew_join(fillers, from_above.drop("rank"), "source_key", "left_anti", spread_by="rank")
+    closing = from_above.select(_step_key()).unionByName(from_below.select(_step_key()))
+    return stops.selectExpr("source_key", "first.rank AS cut"), closing
 
 
 def plan_mix(
@@ -146,11 +192,15 @@ def plan_mix(
     with scratch(docs.sparkSession) as store:
         sized = store(rows.drop("document"))
         quotas = _quotas(sized, weights, total, max_copies, store)
-        sources = lasting(quotas.join(_cuts(sized, quotas, store), "source_key", "left"))
-    planned = skew_join(rows, sources, "source_key", spread_by="random", profile=docs.select(_source_key()))
-    sampled = "rank < nvl(cut, double('Infinity')) OR array_contains(closing_ranks, rank)"
+        cuts, closing = _cuts(sized, quotas, store)
+        sources = lasting(quotas.join(cuts, "source_key", "left"))
+        closing = lasting(closing.withColumn("closes_gap", F.lit(True)))
+    ranked = skew_join(rows, sources, "source_key", spread_by="random", profile=docs.select(_source_key()))
+    ranked = ranked.withColumn("rank", _pareto_rank()).withColumn("step_key", _step_key())
+    planned = skew_join(ranked, closing, "step_key", "left", spread_by="random")
+    sampled = "rank < nvl(cut, double('Infinity')) OR closes_gap"
     copies = f"int(if(size > 0, whole + if({sampled}, 1, 0), 0)) AS copies"
-    return planned.withColumn("rank", _pareto_rank()).selectExpr("document", "size", "source_size", "target", copies)
+    return planned.selectExpr("document", "size", "source_size", "target", copies)
 
 
 def mixed_documents(plan: DataFrame) -> DataFrame:

@@ -37,6 +37,16 @@ def test_targets_are_capped_reshared_and_nearly_met(spark):
         assert rows_of(plan_mix(docs.repartition(5), (1, 2, 3))) == rows_of(plan)
 
 
+def test_the_gap_before_a_very_long_document_is_filled_from_all_later_ones(spark):
+    docs = sized(spark, a=[4000] + [2] * 1000, b=[4000] + [1600] * 70 + [7] * 400 + [1] * 10)
+    # Long documents rank first and single words last, so the gap in b takes several passes to close.
+    size = F.length("text") / 5
+    preference = F.when(size > 1000, 1e12).when(size > 1, 1e6).otherwise(1e-3)
+    plan = plan_mix(docs, (1, 1), total=3001 / 124_810, preference=preference)
+    taken = plan.groupBy("document.source").agg(F.sum(F.col("size") * F.col("copies")))
+    assert rows_of(taken) == [("a", 1500), ("b", 1500)]
+
+
 def test_inclusion_follows_the_preference_at_a_fixed_size(spark):
     docs = sized(spark, a=[1] * 4000, unnamed=[1] * 1000)
     preference = F.when(F.col("doc_id") < 4, 1e5).otherwise(F.lit([0.0, 100.0, 300.0, 600.0])[F.col("doc_id") % 4])
