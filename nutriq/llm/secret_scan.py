@@ -89,15 +89,21 @@ def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Col
     return let(values, scan)
 
 
-def _matches(text: Column, regex: str, group: int = 0) -> Column:
-    """The leftmost non-overlapping matches as (value, end): their last `group`, and where it ends in code points."""
+def _matches(text: Column, regex: str, group: int = 0, whole: bool = False) -> Column:
+    """The leftmost non-overlapping matches: their last `group` as `value`, and its `start` and `end` in code points.
+
+    If `whole`, the `start` is that of the match instead.
+    """
 
     def locate(found: Column) -> Column:
+        def with_start(match: Column, at: Column) -> Column:
+            return match.withField("start", match["end"] - F.length(found[at] if whole else match["value"]))
+
         gaps = F.slice(F.split(text, regex), 1, F.size(found))
         ends = _running(F.zip_with(gaps, found, lambda gap, match: F.length(gap) + F.length(match)), operator.add)
         values = F.regexp_extract_all(text, F.lit(regex), group) if group else found
         located = F.zip_with(values, ends, lambda value, end: F.struct(value.alias("value"), end.alias("end")))
-        return F.when(F.size(found) > 0, located).otherwise(F.array())
+        return F.when(F.size(found) > 0, F.transform(located, with_start)).otherwise(F.array())
 
     return let(F.regexp_extract_all(text, F.lit(regex), 0), locate)
 
@@ -146,15 +152,19 @@ def secret_spans(
     patterns: Sequence[Pattern] = PATTERNS,
     classes: Sequence[CharacterClass] = CHARACTER_CLASSES,
     allow_list: Sequence[str] = ALLOW_LIST,
+    whole_matches: bool = False,
 ) -> Column:
     """The secrets in `text` as an array of (kind, start, end), in code points from 0 with the end excluded.
 
     They are ordered by start, and then as their kinds are listed, patterns first. Spans of different kinds may
     overlap. The allow-list suppresses only what is found by entropy, never a pattern's match.
+
+    A pattern's span is the secret alone. With `whole_matches` it also covers what leads up to it, such as `token = `.
     """
 
     def by_pattern(rule: Pattern) -> Column:
-        return F.filter(_matches(text, rule.regex, rule.group), lambda m: F.length(m["value"]) >= rule.min_length)
+        matches = _matches(text, rule.regex, rule.group, whole_matches)
+        return F.filter(matches, lambda m: F.length(m["value"]) >= rule.min_length)
 
     def allowed(run: Column) -> Column:
         return run.rlike("|".join(f"(?:{entry})" for entry in allow_list) or "(?!)")
@@ -175,7 +185,7 @@ def secret_spans(
         return F.filter(_matches(text, runs_of(rule.within or rule.alphabet)), holds_secret)
 
     def sortable(rank: int, found: Column) -> Column:
-        return F.transform(found, lambda m: F.array(m["end"] - F.length(m["value"]), F.lit(rank), m["end"]))
+        return F.transform(found, lambda m: F.array(m["start"], F.lit(rank), m["end"]))
 
     found = [*map(by_pattern, patterns), *map(by_entropy, classes)]
     kinds = F.lit([rule.kind for rule in (*patterns, *classes)])
@@ -208,7 +218,7 @@ def redacted(text: Column, spans: Column, marker: str) -> Column:
     return let(spans, replace)
 
 
-def scan_secrets(docs: DataFrame, **rules: Sequence) -> DataFrame:
+def scan_secrets(docs: DataFrame, **rules: Sequence | bool) -> DataFrame:
     """Add `secrets`, the `secret_spans` of each whole text under the given `rules`, replacing a column of that name.
 
     Null and empty texts have no secrets, and very long ones are scanned in full. Rows are treated one by one, so null

@@ -79,12 +79,25 @@ def test_secret_report(spark, data_dir):
     texts, report = texts_in(data_dir), queries.secret_report(spark, data_dir).collect()
     assert len(report) == len(texts) and any(row.spans for row in report)
     for row in report:
-        found = by_patterns(texts[row.doc_id])
+        found = by_patterns(texts[row.doc_id], whole_matches=True)
         listed, counts = [":".join(map(str, span)) for span in found], Counter(kind for kind, _, _ in found)
         assert row[1:5] == (counts["assign"], counts["access"], counts["hex"], sha256(",".join(listed).encode()))
         assert set(listed) <= set(row.spans.split(","))
 
 
+def test_secret_report_spans_an_assignment_from_its_name(spark, tmp_path):
+    # The credentials are made up for the test.
+    written = [f'😀 Token = "{HEX_TOKEN}"', "password=1234567 API_KEY:12345678", None]
+    docs = spark.createDataFrame(list(enumerate(written)), "doc_id bigint, text string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    both = "assign:2:43,hex:11:43"
+    assert rows_of(queries.secret_report(spark, str(tmp_path)).drop("spans")) == [
+        (0, 1, 0, 1, sha256(both.encode())),
+        (1, 1, 0, 0, sha256(b"assign:17:33")),
+        (2, 0, 0, 0, sha256(b"")),
+    ]
+
+
 def test_repeated_bytes(spark, small_dir, texts):
     units = [text.encode() for text in texts.values()]
     wanted = []

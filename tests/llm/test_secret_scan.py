@@ -25,9 +25,9 @@ SHAPES = {
 }
 
 
-def by_patterns(text):
+def by_patterns(text, whole_matches=False):
     found = [
-        (match.start(group), rank, kind, match.end(group))
+        (match.start(0 if whole_matches else group), rank, kind, match.end(group))
         for rank, (kind, (regex, group, shortest)) in enumerate(SHAPES.items())
         for match in re.finditer(regex, text or "", re.ASCII)
         if len(match[group]) >= shortest
@@ -50,6 +50,8 @@ def test_patterns_match_brute_force(spark):
     wanted = list(map(by_patterns, texts))
     assert secrets_in(spark, texts, classes=()) == wanted
     assert wanted[-2] == [] and wanted[-1][:2] == [("assign", 6, 38), ("hex", 6, 38)]
+    whole = [by_patterns(text, whole_matches=True) for text in texts]
+    assert secrets_in(spark, texts, classes=(), whole_matches=True) == whole
 
 
 def test_incremental_entropy_matches_counting_each_window(spark):
