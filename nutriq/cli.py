@@ -93,7 +93,8 @@ def _serve_predictions(warehouse: Warehouse, options: Namespace) -> dict:
     """Write saved predictions with the products' current features as paged JSON messages."""
     output = warehouse.path(options.output)
     saved, features = warehouse.read("stored_predictions"), warehouse.read("product_features")
-    return {"output": output, "messages": messages.serve_predictions(saved, features, output, options.run_id).count()}
+    pages = messages.serve_predictions(saved, features, output, options.run_id, options.compression)
+    return {"output": output, "messages": pages.count()}
 
 
 def _export(warehouse: Warehouse, options: Namespace) -> dict:
@@ -204,7 +205,8 @@ def _parser() -> ArgumentParser:
     command("show-training", _show_training, training_run)
     serving = command("serve-features", _serve_features, target("exports/feature_records"))
     serving.add_argument("--limit", type=int, help="only this many, by product id")
-    command("serve-predictions", _serve_predictions, target("exports/prediction_messages"), any_run)
+    paging = command("serve-predictions", _serve_predictions, target("exports/prediction_messages"), any_run)
+    paging.add_argument("--compression", choices=["gzip", "none"], default=messages.DEFAULT_COMPRESSION)
     command("export", _export, target(EXPORT_PATH), any_run)
     closing = command("close-abandoned", _close_abandoned)
     closing.add_argument("--after-seconds", type=int, default=runs.ABANDONED_AFTER_SECONDS)

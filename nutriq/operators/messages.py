@@ -11,8 +11,7 @@ from nutriq.errors import Refused
 from nutriq.functions.json_values import as_string, is_object, parse, sound_object
 from nutriq.functions.reuse import computed_once
 from nutriq.functions.rules import finite_or_null, first_match
-from nutriq.operators.ordering import number_rows
-from nutriq.operators.skew import skew_join
+from nutriq.operators.ordering import number_in_blocks, number_rows
 from nutriq.runtime import materialize
 from nutriq.schema import FEATURE_FIELDS, FEATURES
 
@@ -47,39 +46,51 @@ def as_records(rows: DataFrame) -> DataFrame:
     return rows.withColumn("body", F.to_json(_record(rows), _KEEP_NULLS)).drop(*FEATURES)
 
 
-def _pages(numbered: DataFrame, rows_per_message: int, **keys: str) -> DataFrame:
-    """Cut rows into messages by their `position`, which counts from 0 within `keys`: columns by their JSON names."""
+def _check_page_size(rows_per_message: int) -> None:
     if rows_per_message < 1:
         raise Refused("a message must hold at least one row")
+
+
+def _pages(numbered: DataFrame, rows_per_message: int, *keys: str) -> DataFrame:
+    """Gather the `rows` of each page within `keys`, by their `position`, which counts from 0."""
     page_no = F.expr(f"position DIV {rows_per_message} + 1 AS page_no")
-    pages = numbered.withColumn("record", _record(numbered)).groupBy(*keys.values(), page_no)
-    gathered = pages.agg(
+    pages = numbered.withColumn("record", _record(numbered)).groupBy(*keys, page_no)
+    return pages.agg(
         F.count("*").alias("row_count"),
         F.min("product_id").alias("first_product_id"),
         F.max("product_id").alias("last_product_id"),
         F.expr("sort_array(collect_list(struct(position, record))).record AS rows"),
     )
-    named = [F.col(column).alias(name) for name, column in keys.items()]
+
+
+def _with_bodies(pages: DataFrame) -> DataFrame:
+    """Replace the `rows` of each page by its message in `body`, which names the run if the pages have a `run_id`."""
+    named = [F.col("run_id").alias("runId")] if "run_id" in pages.columns else []
     data = F.struct(*named, F.lit(list(FEATURES)).alias("featureCols"), F.col("row_count").alias("rowCount"), "rows")
     body = F.to_json(F.struct(F.lit("ok").alias("status"), data.alias("data")), _KEEP_NULLS)
-    return gathered.withColumn("body", body).drop("rows")
+    return pages.withColumn("body", body).drop("rows")
 
 
 def encode(features: DataFrame, rows_per_message: int = ROWS_PER_MESSAGE) -> DataFrame:
     """All feature rows, in product id order, as numbered messages of at most `rows_per_message` rows."""
+    _check_page_size(rows_per_message)
     pages = _pages(number_rows(features, ["product_id"], "position", start=0), rows_per_message)
-    return pages.selectExpr("page_no AS message_id", "int(row_count)", "body")
+    return _with_bodies(pages).selectExpr("page_no AS message_id", "int(row_count)", "body")
 
 
-def encode_by_run(scored: DataFrame, rows_per_message: int = ROWS_PER_MESSAGE) -> DataFrame:
+def encode_by_run(
+    scored: DataFrame, rows_per_message: int = ROWS_PER_MESSAGE, run_sizes: DataFrame | None = None
+) -> DataFrame:
     """Each run's scored rows, in product id order, as messages that name the run, with a `page_no` from 1.
 
-    All rows are numbered in one order across tasks, so a run of any size is paged in parallel.
+    A large run is cut between pages, so a run of any size is paged in parallel. `run_sizes`, each run's rough `size`,
+    saves a pass over `scored`. The pages are kept on shared storage as typed rows, a fraction of the size of their
+    JSON, so the result can be read again without another shuffle.
     """
-    numbered = number_rows(scored, ["run_id", "product_id"], "number")
-    firsts = materialize(numbered.groupBy("run_id").agg(F.min("number").alias("first")))
-    placed = skew_join(numbered, firsts, "run_id", spread_by="number").withColumn("position", F.expr("number - first"))
-    return _pages(placed, rows_per_message, runId="run_id")
+    _check_page_size(rows_per_message)
+    placed = number_in_blocks(scored.where("run_id IS NOT NULL"), "run_id", "product_id", rows_per_message, run_sizes)
+    pages = _pages(placed, rows_per_message, "run_id", "block").drop("block")
+    return _with_bodies(materialize(pages, compression="zstd"))
 
 
 def _opened(messages: DataFrame) -> DataFrame:

@@ -4,13 +4,13 @@ A window without a partition key, or with a hot one, sorts all its rows in one t
 range-partitioned into slices instead, and one summary row per slice carries over what came before it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Hashable, Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from nutriq.operators.skew import hot_keys, parts_of
+from nutriq.operators.skew import hot_among, hot_keys, parts_of
 from nutriq.runtime import materialize
 
 
@@ -35,6 +35,42 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 1
     return sliced.select((F.col("_place") + _by_slice(shifts)).alias(name), *rows.columns)
 
 
+def _cuts(rows: DataFrame, key: str, order: str, step: int, hot: Mapping[Hashable, int]) -> DataFrame:
+    """Per hot key, where its blocks after the first begin: at the positions `_starts`, with `_values` of `order`."""
+    parts = parts_of(key, hot)
+    numbered = number_rows(rows.where(parts > 1).select(key, order), [key, order], "_number")
+    extents = numbered.groupBy(key).agg(F.min("_number").alias("_first"), F.count("*").alias("_size"))
+    extents = extents.withColumn("_length", step * F.ceil(F.col("_size") / step / parts))
+    placed = numbered.join(F.broadcast(extents), key).withColumn("_at", F.expr("_number - _first"))
+    edges = placed.where("_at % _length IN (0, _length - 1)")
+    edges = edges.withColumn("_before", F.lag(order).over(Window.partitionBy(key).orderBy("_at")))
+    # Rows find their block by their value, so no cut may fall between equal ones.
+    starts = edges.where(f"_at > 0 AND _at % _length = 0 AND NOT _before <=> {order}")
+    listed = starts.groupBy(key).agg(F.expr(f"sort_array(collect_list(struct(_at, {order}))) AS _cuts"))
+    return materialize(listed.selectExpr(key, "_cuts._at AS _starts", f"_cuts.{order} AS _values"))
+
+
+def number_in_blocks(rows: DataFrame, key: str, order: str, step: int, sizes: DataFrame | None = None) -> DataFrame:
+    """Add `position`, which counts from 0 along `order` within each `key`, and `block`, the first of a row's block.
+
+    Whole rows are shuffled once, by key and block, and grouping them by these and more takes no further shuffle. An
+    ordinary key is one block. A hot key is cut at multiples of `step`, which are found from `key` and `order` alone
+    and whose number depends on the cluster's size only. `sizes`, each key's rough `size`, saves a pass over `rows`.
+    """
+    if hot := hot_keys(rows, key) if sizes is None else hot_among(sizes, key):
+        found = rows.join(F.broadcast(_cuts(rows, key, order, step, hot)), key, "left").withColumn("_passed", F.lit(0))
+        # A binary search for the number of cuts that a row has passed.
+        stride = max(hot.values())
+        while stride := stride // 2:
+            passes = f"get(_values, _passed + {stride - 1}) <= {order}"
+            found = found.withColumn("_passed", F.expr(f"_passed + if({passes}, {stride}, 0)"))
+        blocks = found.select(*rows.columns, F.expr("coalesce(get(_starts, _passed - 1), 0) AS block"))
+    else:
+        blocks = rows.withColumn("block", F.lit(0).cast("long"))
+    within = Window.partitionBy(key, "block").orderBy(order)
+    return blocks.withColumn("position", F.col("block") + F.row_number().over(within) - 1)
+
+
 def totals_before(rows: DataFrame, order: Sequence[str], **values: Column | str) -> DataFrame:
     """Add a column for each keyword: the sum of its value, a non-null whole number, over all earlier rows."""
     sliced = _slices(rows, order)

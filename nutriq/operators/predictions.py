@@ -31,6 +31,13 @@ def with_features(predictions: DataFrame, features: DataFrame) -> DataFrame:
     return joined.select("run_id", "product_id", "code", "cluster_id", *FEATURES)
 
 
+def run_size_bounds(predictions: DataFrame, features: DataFrame) -> DataFrame:
+    """Each run's `size` in `with_features` if no product were gone. Only the codes that repeat are joined for this."""
+    repeated = materialize(features.groupBy("code").agg(F.count("*").alias("copies")).where("copies > 1"))
+    counted = by_code(predictions.select("run_id", "code"), repeated, "left")
+    return materialize(counted.groupBy("run_id").agg(F.expr("sum(coalesce(copies, 1)) AS size")))
+
+
 def without_features(predictions: DataFrame, features: DataFrame) -> DataFrame:
     """The predictions that `with_features` loses."""
     return by_code(predictions, features.select("code").distinct(), "left_anti").select(*predictions.columns)

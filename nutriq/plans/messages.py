@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from nutriq.errors import NoRows, NotFound
 from nutriq.operators import features, messages, predictions
-from nutriq.runtime import materialize
 from nutriq.schema import FEATURES
 from nutriq.sources import files
 
 MANIFEST = "_manifest.json"
+DEFAULT_COMPRESSION = "gzip"
+# A compressed file is read by a single task, so none may grow with the data.
+MESSAGES_PER_FILE = 1000
 
 
 def serve(feature_rows: DataFrame, path: str, limit: int | None = None) -> DataFrame:
@@ -24,19 +26,29 @@ def serve(feature_rows: DataFrame, path: str, limit: int | None = None) -> DataF
     return records
 
 
-def serve_predictions(saved: DataFrame, feature_rows: DataFrame, path: str, run_id: int | None = None) -> DataFrame:
+def serve_predictions(
+    saved: DataFrame,
+    feature_rows: DataFrame,
+    path: str,
+    run_id: int | None = None,
+    compression: str = DEFAULT_COMPRESSION,
+) -> DataFrame:
     """Write the predictions of all runs, or of one that must yield rows, as paged messages, one to a line.
 
+    Most of a message is repeated field names, so the files are compressed unless `compression` is "none".
+
     The messages are then decoded as a caller would, and must give back as many scored rows as went in. Returns the
     pages, each with its number of rows and its range of product ids.
     """
     if run_id is not None:
         saved = saved.where(F.col("run_id") == run_id)
-    pages = materialize(messages.encode_by_run(predictions.with_features(saved, feature_rows)))
+    scored = predictions.with_features(saved, feature_rows)
+    pages = messages.encode_by_run(scored, run_sizes=predictions.run_size_bounds(saved, feature_rows))
     sent = pages.agg(F.sum("row_count")).first()[0] or 0
     if run_id is not None and not sent:
         raise NotFound(f"run {run_id} has no predictions for products in the feature table")
-    files.overwriting(pages.select("body"), path).text(path)
+    writer = files.overwriting(pages.select("body"), path).option("maxRecordsPerFile", MESSAGES_PER_FILE)
+    writer.text(path, compression=compression)
     written = saved.sparkSession.read.text(path).selectExpr("0 AS message_id", "value AS body")
     received = messages.decode(written, scored=True).where("run_id IS NOT NULL AND cluster_id IS NOT NULL").count()
     if received != sent:

@@ -52,13 +52,13 @@ def work_folder(spark: SparkSession) -> str:
     return files.temporary_folder(spark, shared_folder(spark))
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute `rows` once into a table on shared storage, and return that table.
 
     Unlike a cache, it survives the loss of executors. Later passes read only the columns they need, and Spark
-    knows its real size when it decides whether to broadcast it.
+    knows its real size when it decides whether to broadcast it. `compression` replaces the session's Parquet codec.
     """
-    return files.overwrite(rows, f"{work_folder(rows.sparkSession)}/rows")
+    return files.overwrite(rows, f"{work_folder(rows.sparkSession)}/rows", (), compression)
 
 
 def observed(observation: Observation) -> dict:

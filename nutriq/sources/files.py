@@ -100,9 +100,11 @@ def overwriting(rows: DataFrame, path: str) -> DataFrameWriter:
     return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
 
 
-def overwrite(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def overwrite(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), compression: str | None = None
+) -> DataFrame:
     """Write `rows` as the Parquet table at `path` and return them as read back."""
-    overwriting(rows, path).partitionBy(*partition_by).parquet(path)
+    overwriting(rows, path).partitionBy(*partition_by).parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).to(rows.schema.toNullable())
 
 

@@ -1,6 +1,8 @@
 """Strict JSON handling. The malformed texts are made up for the tests."""
 
+import gzip
 import json
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,13 +10,26 @@ from pyspark.sql import functions as F
 from nutriq.errors import NoRows, NotFound, Refused
 from nutriq.functions.json_values import is_object_or_array
 from nutriq.functions.rules import finite_or_null
-from nutriq.operators import messages
+from nutriq.operators import messages, predictions
+from nutriq.operators.ordering import number_in_blocks
 from nutriq.plans.messages import screen_messages, serve, serve_predictions
 from nutriq.plans.predictions import export
 from nutriq.queries.caller_messages import decode_feature_messages, predict_caller_rows
 from nutriq.schema import FEATURES
 from tests.odd_tables import HOT_RUN, ODD_CODES, odd_tables
-from tests.support import INF, NAN, assert_same_rows, column, deliver, frame, numbered, product, strictly_parsed
+from tests.support import (
+    INF,
+    NAN,
+    as_at_scale,
+    assert_same_rows,
+    column,
+    deliver,
+    frame,
+    numbered,
+    product,
+    recorded_plans,
+    strictly_parsed,
+)
 
 
 def received(spark, *bodies):
@@ -95,6 +110,53 @@ def test_one_runs_messages_decode_to_its_exported_rows(spark, tmp_path):
     assert not (tmp_path / "none").exists()
 
 
+def scored_rows(spark, ids_by_run):
+    rows = [{"run_id": run_id, "product_id": no} for run_id, ids in ids_by_run.items() for no in reversed(ids)]
+    values = ["string(product_id) AS code", "0 AS cluster_id", *[f"product_id / 7 AS {name}" for name in FEATURES]]
+    return frame(spark, "run_id bigint, product_id bigint", rows).selectExpr("*", *values)
+
+
+def test_prediction_messages_are_compressed_unless_declined(spark, tmp_path):
+    tables = [frame(spark, name, odd_tables()[name]) for name in ("stored_predictions", "product_features")]
+    bodies = sorted(page.body.encode() for page in serve_predictions(*tables, str(tmp_path / "packed")).collect())
+    serve_predictions(*tables, str(tmp_path / "plain"), compression="none")
+    packed, plain = (b"".join(f.read_bytes() for f in tmp_path.glob(f"{name}/part-*")) for name in ("packed", "plain"))
+    assert sorted(gzip.decompress(packed).splitlines()) == sorted(plain.splitlines()) == bodies
+    assert len(packed) < len(plain) / 4
+
+
+@pytest.mark.parametrize("size", [1, 4])
+def test_large_runs_are_paged_exactly_with_one_shuffle_of_the_features(spark, size):
+    ids = {1: [no**3 for no in range(-50, 151)], 2: [None] * 9 + [no // 3 for no in range(150)], 3: [5]}
+    with as_at_scale(spark), recorded_plans(spark, "query") as plans:
+        pages = messages.encode_by_run(scored_rows(spark, ids | {None: [1, 2]}), size).collect()
+    wanted = []
+    for run_id, own in ids.items():
+        for page_no, start in enumerate(range(0, len(own), size), start=1):
+            listed = own[start : start + size]
+            known = [no for no in listed if no is not None] or [None]
+            codes = [None if no is None else str(no) for no in listed]
+            wanted.append((run_id, page_no, len(listed), known[0], known[-1], codes))
+    assert sorted((*p[:5], [row["code"] for row in json.loads(p.body)["data"]["rows"]]) for p in pages) == wanted
+    with_features = "\n".join(plan for listed in plans.values() for plan in listed if "fat_100g" in plan)
+    assert len(re.findall(r"\bExchange", with_features)) == 1
+
+
+def test_a_large_run_is_cut_into_even_blocks_of_whole_pages(spark):
+    with as_at_scale(spark):
+        placed = number_in_blocks(scored_rows(spark, {1: range(1000)}), "run_id", "product_id", 10)
+        assert sorted(placed.select("product_id", "position", "block").collect()) == [
+            (no, no, no - no % 10) for no in range(1000)
+        ]
+
+
+def test_run_size_bounds_count_every_feature_row_of_a_repeated_code(spark):
+    scorings = [{"run_id": run_id, "code": code} for run_id, code in [(1, "a"), (1, "b"), (2, "b"), (2, "gone")]]
+    features = frame(spark, "product_features", numbered("product_id", [product(code) for code in "aaab"]))
+    bounds = predictions.run_size_bounds(frame(spark, "stored_predictions", scorings), features)
+    assert_same_rows(bounds.collect(), [(1, 4), (2, 2)])
+
+
 def test_faulty_envelopes_are_quarantined_with_their_bodies(spark, tmp_path):
     sound = json.dumps({"status": "ok", "data": {"featureCols": FEATURES, "rowCount": 1, "rows": [{}]}})
     refusal = '{"status": "error", "error": "busy"}'
