@@ -13,7 +13,7 @@ import math
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nutriq.errors import Refused
@@ -21,7 +21,7 @@ from nutriq.llm.documents import text_or_empty, word_count
 from nutriq.llm.scratch import Store, lasting, scratch
 from nutriq.operators.ordering import totals_before
 from nutriq.operators.skew import skew_join
-from nutriq.runtime import small_frame
+from nutriq.runtime import estimated_bytes, shuffle_partitions, small_frame
 from nutriq.schema import DEFAULT_SEED
 
 Weights = Mapping[str | None, float] | Sequence[float]
@@ -29,6 +29,7 @@ Weights = Mapping[str | None, float] | Sequence[float]
 _RANDOM_STEPS = 1 << 52
 # How many documents, from the first that does not fit, are tried one by one in a pass. It only saves passes.
 _RUNNERS_UP = 64
+_BYTES_PER_SUMMARY_FILE = 16 << 20
 
 
 def _source_key() -> Column:
@@ -36,6 +37,12 @@ def _source_key() -> Column:
     return F.coalesce(F.concat(F.lit("0"), "source"), F.lit("1")).alias("source_key")
 
 
+def _in_few_files(store: Store, sized: DataFrame) -> Store:
+    """`store` for summaries of `sized`. Their files grow in number with that table, not with the shuffle partitions."""
+    count = 1 + estimated_bytes(sized) // _BYTES_PER_SUMMARY_FILE
+    return lambda summary: store(summary.repartition(count))
+
+
 def _weighted(sources: DataFrame, weights: Weights) -> DataFrame:
     if isinstance(weights, Mapping):
         named = small_frame(sources.sparkSession, weights.items(), "source string, weight double")
@@ -84,12 +91,34 @@ def _step_key() -> Column:
     return F.concat_ws(" ", "rank", "source_key").alias("step_key")
 
 
-def _gaps(steps: DataFrame, store: Store) -> DataFrame:
-    """Each step's `place` in the order, and the `gap` that all earlier ones would leave of its source's `rest`."""
-    counted = store(totals_before(steps, ["source_key", "rank"], place=F.lit(1), words_before="size"))
-    starts = store(counted.groupBy("source_key").agg(F.min("words_before").alias("words_before_source")))
-    placed = skew_join(counted, starts, "source_key", spread_by="rank")
-    return placed.selectExpr("source_key", "place", "rank", "size", "rest - (words_before - words_before_source) gap")
+def _steps(ranked: DataFrame) -> DataFrame:
+    return ranked.groupBy("source_key", "rank", "rest").agg(F.sum("size").alias("size"))
+
+
+def _sum_before(value: Column, order: str) -> Column:
+    earlier = Window.partitionBy("source_key").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.sum(value).over(earlier), F.lit(0))
+
+
+def _beyond(parts: DataFrame, order: str) -> DataFrame:
+    """A source's `parts` from the first that does not fit, with the `gap` that all earlier ones leave of its `rest`."""
+    return parts.withColumn("gap", F.col("rest") - _sum_before(F.col("size"), order)).where("size > gap")
+
+
+def _near_cut(ranked: DataFrame, spread_by: str, store: Store) -> DataFrame:
+    """The rows in the bands of ranks that hold each source's cut and runners-up, with the `rest` that is left for them.
+
+    The log odds of a uniform number have a density of at most 1/4. So a band holds up to about a quarter of one task's
+    share of a source's steps, and the number of bands grows only with the logarithm of its size.
+    """
+    band = F.floor(F.log(F.greatest("rank", F.lit(math.ulp(0)))) * shuffle_partitions(ranked.sparkSession))
+    banded = ranked.withColumn("band", band)
+    bands = banded.groupBy("source_key", "band", "rest").agg(F.sum("size").alias("size"), F.count("*").alias("rows"))
+    runners_up = _sum_before(F.when(F.col("gap") < 0, F.col("rows")), "band")
+    near = _beyond(bands, "band").withColumn("runners_up", runners_up).where(F.col("runners_up") < _RUNNERS_UP)
+    extent = F.min("band").alias("low"), F.max("band").alias("high"), F.max("gap").alias("rest")
+    extents = store(near.groupBy("source_key").agg(*extent))
+    return skew_join(banded.drop("rest"), extents, "source_key", spread_by=spread_by).where("band BETWEEN low AND high")
 
 
 def _all_that_fit(runners_up: Column) -> Column:
@@ -106,17 +135,16 @@ def _all_that_fit(runners_up: Column) -> Column:
     return F.aggregate(runners_up, state(runners_up[0]["gap"], none), take_if_it_fits)
 
 
-def _stops(gaps: DataFrame, store: Store) -> DataFrame:
+def _stops(ranked: DataFrame, spread_by: str, store: Store) -> DataFrame:
     """For each source: the `first` step that does not fit, what its runners-up `filled`, and their `last` rank."""
-    beyond = gaps.where("size > gap")
-    places = f"explode(sequence(place, place + {_RUNNERS_UP - 1})) AS place"
-    near_cut = beyond.join(store(beyond.where("gap >= 0").selectExpr("source_key", places)), ["source_key", "place"])
+    beyond = _beyond(_steps(_near_cut(ranked, spread_by, store)), "rank")
+    near_cut = beyond.withColumn("place", _sum_before(F.lit(1), "rank")).where(F.col("place") < _RUNNERS_UP)
     tried = near_cut.groupBy("source_key").agg(F.expr("sort_array(collect_list(struct(rank, size, gap))) AS steps"))
     filled = tried.withColumn("filled", _all_that_fit(F.col("steps")))
     return store(filled.selectExpr("source_key", "steps[0] AS first", "filled", "array_max(steps.rank) AS last"))
 
 
-def _fillers(gaps: DataFrame, stops: DataFrame, store: Store) -> DataFrame:
+def _fillers(ranked: DataFrame, stops: DataFrame, store: Store) -> DataFrame:
     """Every step after a source's stop that fits into what is left of the gap when its turn comes.
 
     Each pass skips the steps that are larger than the gap and carries the running total on, until no step fits.
@@ -124,14 +152,14 @@ def _fillers(gaps: DataFrame, stops: DataFrame, store: Store) -> DataFrame:
     taken = []
     while True:
         taken.append(stops.select("source_key", F.inline("filled.taken")))
-        left = stops.selectExpr("source_key", "last", "filled.gap AS rest")
-        later = skew_join(gaps, left, "source_key", spread_by="rank").where("rank > last AND size <= rest")
-        steps = store(later.select("source_key", "rank", "size", "rest"))
-        if steps.isEmpty():
+        left = stops.selectExpr("source_key", "last", "filled.gap AS rest").where("rest >= 1")
+        if left.isEmpty():
             return reduce(DataFrame.unionByName, (part.select("source_key", "rank", "size") for part in taken))
-        gaps = _gaps(steps, store)
-        taken.append(gaps.where("size <= gap"))
-        stops = _stops(gaps, store)
+        later = skew_join(ranked.drop("rest"), left, "source_key", spread_by="random").where("rank > last")
+        steps = _steps(later).where("size <= rest")
+        stops = _stops(steps, "rank", store)
+        cuts = stops.selectExpr("source_key", "first.rank AS cut")
+        taken.append(skew_join(steps, cuts, "source_key", "left", spread_by="rank").where("cut IS NULL OR rank < cut"))
 
 
 def _cuts(sized: DataFrame, quotas: DataFrame, store: Store) -> tuple[DataFrame, DataFrame]:
@@ -141,9 +169,8 @@ def _cuts(sized: DataFrame, quotas: DataFrame, store: Store) -> tuple[DataFrame,
     """
     ranked = skew_join(sized, quotas, "source_key", spread_by="random").withColumn("rank", _pareto_rank())
     eligible = ranked.where((F.col("size") > 0) & (F.col("rank") < math.inf))
-    gaps = _gaps(store(eligible.groupBy("source_key", "rank", "rest").agg(F.sum("size").alias("size"))), store)
-    stops = _stops(gaps, store)
-    fillers = store(_fillers(gaps, stops, store))
+    stops = _stops(eligible, "random", store)
+    fillers = store(_fillers(eligible, stops, store))
     outcomes = stops.join(fillers.groupBy("source_key").agg(F.sum("size").alias("words")), "source_key", "left")
     closer_from_above = outcomes.where("first.size - first.gap < first.gap - nvl(words, 0)")
     from_above = store(closer_from_above.select("source_key", "first.rank"))
@@ -191,10 +218,11 @@ def plan_mix(
     )
     with scratch(docs.sparkSession) as store:
         sized = store(rows.drop("document"))
-        quotas = _quotas(sized, weights, total, max_copies, store)
-        cuts, closing = _cuts(sized, quotas, store)
-        sources = lasting(quotas.join(cuts, "source_key", "left"))
-        closing = lasting(closing.withColumn("closes_gap", F.lit(True)))
+        store_summary, keep_summary = _in_few_files(store, sized), _in_few_files(lasting, sized)
+        quotas = _quotas(sized, weights, total, max_copies, store_summary)
+        cuts, closing = _cuts(sized, quotas, store_summary)
+        sources = keep_summary(quotas.join(cuts, "source_key", "left"))
+        closing = keep_summary(closing.withColumn("closes_gap", F.lit(True)))
     ranked = skew_join(rows, sources, "source_key", spread_by="random", profile=docs.select(_source_key()))
     ranked = ranked.withColumn("rank", _pareto_rank()).withColumn("step_key", _step_key())
     planned = skew_join(ranked, closing, "step_key", "left", spread_by="random")

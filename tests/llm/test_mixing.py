@@ -1,15 +1,17 @@
 """Mixing sources by Pareto order sampling."""
 
 from collections import Counter, defaultdict
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from nutriq.errors import Refused
 from nutriq.llm.mixing import mixed_documents, plan_mix
+from nutriq.sources import files
 from tests.llm.brute_force import words_of
 from tests.llm.corpus import documents, odd_rows, rows_of, with_clashing_columns
-from tests.support import as_at_scale
+from tests.support import as_at_scale, settings
 
 SOURCED = "doc_id bigint, text string, source string"
 
@@ -47,6 +49,23 @@ def test_the_gap_before_a_very_long_document_is_filled_from_all_later_ones(spark
     assert rows_of(taken) == [("a", 1500), ("b", 1500)]
 
 
+def test_many_shuffle_partitions_give_the_same_mix_without_a_file_for_each(spark):
+    docs = sized(spark, a=[3, 8, 21, 55] * 400, b=[2, 34] * 200)
+    with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        expected = rows_of(plan_mix(docs, (2, 1)))
+    overwrite, written = files.overwrite, []
+
+    def write_and_list(*arguments):
+        table = overwrite(*arguments)
+        written.extend(table.inputFiles())
+        return table
+
+    apart = {"spark.sql.shuffle.partitions": "100", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, apart), patch.object(files, "overwrite", write_and_list):
+        assert rows_of(plan_mix(docs, (2, 1))) == expected
+    assert 0 < len(written) < 100
+
+
 def test_inclusion_follows_the_preference_at_a_fixed_size(spark):
     docs = sized(spark, a=[1] * 4000, unnamed=[1] * 1000)
     preference = F.when(F.col("doc_id") < 4, 1e5).otherwise(F.lit([0.0, 100.0, 300.0, 600.0])[F.col("doc_id") % 4])
