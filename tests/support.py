@@ -78,14 +78,18 @@ def deliver(folder, **tables):
 
 @contextmanager
 def settings(spark, values):
-    """Set some of the session's otherwise unset options for the length of a block."""
+    """Set some of the session's options for the length of a block, then put them back as they were."""
+    before = {key: spark.conf.get(key, None) for key in values}
     for key, value in values.items():
         spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in values:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 @contextmanager
