@@ -38,7 +38,9 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 1
 def _cuts(rows: DataFrame, key: str, order: str, step: int, hot: Mapping[Hashable, int]) -> DataFrame:
     """Per hot key, where its blocks after the first begin: at the positions `_starts`, with `_values` of `order`."""
     parts = parts_of(key, hot)
-    numbered = number_rows(rows.where(parts > 1).select(key, order), [key, order], "_number")
+    # Unlike a test of `parts`, this filter reaches the files, which can then skip the rows of other keys.
+    is_hot = F.col(key).isin([value for value in hot if value is not None]) | (F.isnull(key) & F.lit(None in hot))
+    numbered = number_rows(rows.where(is_hot).select(key, order), [key, order], "_number")
     extents = numbered.groupBy(key).agg(F.min("_number").alias("_first"), F.count("*").alias("_size"))
     extents = extents.withColumn("_length", step * F.ceil(F.col("_size") / step / parts))
     placed = numbered.join(F.broadcast(extents), key).withColumn("_at", F.expr("_number - _first"))

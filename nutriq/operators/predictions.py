@@ -4,17 +4,31 @@ Both its keys can be hot: one run may have scored every product, and one product
 therefore either aggregated before a join or joined through `skew_join`.
 """
 
-from pyspark.sql import DataFrame, Window
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from nutriq.operators import scaling, silhouette
 from nutriq.operators.ordering import consecutive_pairs
 from nutriq.operators.run_log import with_model_path, with_training_run
-from nutriq.operators.skew import skew_join
-from nutriq.runtime import materialize, small_frame
+from nutriq.operators.skew import can_be_hot, probed, probed_sizes, skew_join
+from nutriq.runtime import materialize, observed, small_frame
 from nutriq.schema import FEATURES
 
 
+@dataclass(frozen=True)
+class Census:
+    """What it takes to lay out the join of predictions and features, and the work on its runs.
+
+    `counts` has, per run and `probed` code, the `count` of predictions and the `size` of their join if no product
+    were gone. `most_copies` is the greatest number of feature rows that share a code.
+    """
+
+    counts: DataFrame
+    most_copies: int
+
+
 def by_code(predictions: DataFrame, products: DataFrame, how: str = "inner") -> DataFrame:
     """Join predictions with a table that has one row per code."""
     return skew_join(predictions, products, "code", how, spread_by="run_id")
@@ -25,17 +39,35 @@ def by_run(predictions: DataFrame, runs: DataFrame, how: str = "inner") -> DataF
     return skew_join(predictions, runs, "run_id", how, spread_by="code")
 
 
-def with_features(predictions: DataFrame, features: DataFrame) -> DataFrame:
-    """Each prediction with every current feature row of its code. Products that are gone give no row."""
-    joined = skew_join(predictions, features, "code", spread_by="run_id", spread_lookup_by="product_id")
+def take_census(predictions: DataFrame, features: DataFrame) -> Census:
+    """Count both tables once, for `with_features` and `run_size_bounds`.
+
+    Only the codes that repeat are joined, by their hash, which takes less memory. A collision just overstates a size.
+    """
+    hashed, seen = F.xxhash64("code").alias("code"), Observation()
+    copies = features.groupBy(hashed).agg(F.count("*").alias("copies"))
+    repeated = materialize(copies.where("copies > 1").observe(seen, F.max("copies").alias("most")))
+    scorings = predictions.select("run_id", hashed, probed("code", "run_id").alias("drawn"))
+    groups = by_code(scorings, repeated, "left").groupBy("run_id", F.col("drawn").alias("code"))
+    counts = groups.agg(F.count("*").alias("count"), F.expr("sum(coalesce(copies, 1)) AS size"))
+    return Census(materialize(counts), observed(seen).get("most") or 1)
+
+
+def with_features(predictions: DataFrame, features: DataFrame, census: Census | None = None) -> DataFrame:
+    """Each prediction with every current feature row of its code. Products that are gone give no row.
+
+    A `census` of the two tables saves searching them for hot codes, unless a code does flood the features.
+    """
+    code_sizes = probed_sizes(census.counts, "code") if census else None
+    twins_by = None if census and not can_be_hot(census.most_copies) else "product_id"
+    joined = skew_join(predictions, features, "code", spread_by="run_id", spread_lookup_by=twins_by, sizes=code_sizes)
     return joined.select("run_id", "product_id", "code", "cluster_id", *FEATURES)
 
 
-def run_size_bounds(predictions: DataFrame, features: DataFrame) -> DataFrame:
-    """Each run's `size` in `with_features` if no product were gone. Only the codes that repeat are joined for this."""
-    repeated = materialize(features.groupBy("code").agg(F.count("*").alias("copies")).where("copies > 1"))
-    counted = by_code(predictions.select("run_id", "code"), repeated, "left")
-    return materialize(counted.groupBy("run_id").agg(F.expr("sum(coalesce(copies, 1)) AS size")))
+def run_size_bounds(predictions: DataFrame, features: DataFrame, census: Census | None = None) -> DataFrame:
+    """Each run's `size` in `with_features` if no product were gone. A `census` of the tables saves reading them."""
+    counts = (census or take_census(predictions, features)).counts
+    return counts.groupBy("run_id").agg(F.sum("size").alias("size"))
 
 
 def without_features(predictions: DataFrame, features: DataFrame) -> DataFrame:

@@ -25,13 +25,16 @@ PARTS_PER_TASK = 16
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
 
-def hot_keys(rows: DataFrame, key: str) -> dict[Hashable, int]:
+def hot_keys(rows: DataFrame, key: str, sizes: DataFrame | None = None) -> dict[Hashable, int]:
     """The values of `key` that would fill over a quarter of a shuffle partition, and how many parts each needs.
 
-    There are at most four per shuffle partition, whatever the data's size. Null can be one of them.
+    There are at most four per shuffle partition, whatever the data's size. Null can be one of them. `sizes`, each
+    key's rough `size`, saves the pass over `rows`.
     """
-    probe = rows.select(key).sample(PROBE_FRACTION, DEFAULT_SEED)
-    return hot_among(probe.groupBy(key).agg((F.count("*") / PROBE_FRACTION).alias("size")), key)
+    if sizes is None:
+        probe = rows.select(key).sample(PROBE_FRACTION, DEFAULT_SEED)
+        sizes = probe.groupBy(key).agg((F.count("*") / PROBE_FRACTION).alias("size"))
+    return hot_among(sizes, key)
 
 
 def hot_among(sizes: DataFrame, key: str) -> dict[Hashable, int]:
@@ -42,6 +45,25 @@ def hot_among(sizes: DataFrame, key: str) -> dict[Hashable, int]:
     return {row[key]: 2 ** math.ceil(math.log2(PARTS_PER_TASK * row.load)) for row in hot}
 
 
+def can_be_hot(size: int) -> bool:
+    """Whether a key with this many rows could be among the `hot_keys`."""
+    return size >= HOT_KEY_MIN_ROWS
+
+
+def probed(key: str, by: str) -> Column:
+    """`key` in the `PROBE_FRACTION` of rows that is drawn by a hash of it and the column `by`, and null in the rest.
+
+    A pass that counts the rows anyway can group by this as well, and so yield the `probed_sizes` of the keys.
+    """
+    drawn = F.pmod(F.xxhash64(key, by), round(1 / PROBE_FRACTION)) == 0
+    return F.when(drawn, F.col(key)).alias(key)
+
+
+def probed_sizes(counts: DataFrame, key: str) -> DataFrame:
+    """The rough `size` of each key but null, from the `count` of rows that were grouped by `probed`."""
+    return counts.where(F.isnotnull(key)).groupBy(key).agg((F.sum("count") / PROBE_FRACTION).alias("size"))
+
+
 def parts_of(key: str, hot: Mapping[Hashable, int]) -> Column:
     """The number of parts that `hot_keys` gave a row's key, or 1.
 
@@ -76,12 +98,13 @@ def skew_join(
     spread_by: str,
     spread_lookup_by: str | None = None,
     profile: DataFrame | None = None,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """The result of `rows.join(lookup, key, how)`, with the hot keys of `rows` spread over many tasks.
 
     `spread_by` names a column that tells the rows of one key apart. If the lookup can have hot keys too, name such
     a column of it in `spread_lookup_by` (inner joins only). `profile` is a cheaper frame with the key distribution
-    of `rows`, such as the table that they come from.
+    of `rows`, such as the table that they come from. With `sizes`, each key's rough `size`, neither is probed.
 
     The lookup's size decides how the join runs. Within the session's broadcast limit, `rows` are not shuffled and
     need no salt. If each task's share is within that limit, it is hashed, which saves sorting `rows`. Beyond that,
@@ -92,7 +115,7 @@ def skew_join(
     size, limit = estimated_bytes(lookup), broadcast_limit(rows.sparkSession)
     if size <= limit:
         return rows.join(lookup, key, how)
-    hot_in_rows = hot_keys(rows if profile is None else profile, key)
+    hot_in_rows = hot_keys(rows if profile is None else profile, key, sizes)
     hot_in_lookup = hot_keys(lookup, key) if spread_lookup_by else {}
     salts = []
     if hot_in_rows:

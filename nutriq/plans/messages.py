@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from nutriq.errors import NoRows, NotFound
 from nutriq.operators import features, messages, predictions
+from nutriq.runtime import observed
 from nutriq.schema import FEATURES
 from nutriq.sources import files
 
@@ -42,13 +43,15 @@ def serve_predictions(
     """
     if run_id is not None:
         saved = saved.where(F.col("run_id") == run_id)
-    scored = predictions.with_features(saved, feature_rows)
-    pages = messages.encode_by_run(scored, run_sizes=predictions.run_size_bounds(saved, feature_rows))
-    sent = pages.agg(F.sum("row_count")).first()[0] or 0
-    if run_id is not None and not sent:
+    census = predictions.take_census(saved, feature_rows)
+    scored = predictions.with_features(saved, feature_rows, census)
+    pages = messages.encode_by_run(scored, run_sizes=predictions.run_size_bounds(saved, feature_rows, census))
+    if run_id is not None and pages.isEmpty():
         raise NotFound(f"run {run_id} has no predictions for products in the feature table")
-    writer = files.overwriting(pages.select("body"), path).option("maxRecordsPerFile", MESSAGES_PER_FILE)
-    writer.text(path, compression=compression)
+    paged = Observation()
+    bodies = pages.observe(paged, F.sum("row_count").alias("rows")).select("body")
+    files.overwriting(bodies, path).option("maxRecordsPerFile", MESSAGES_PER_FILE).text(path, compression=compression)
+    sent = observed(paged).get("rows") or 0
     written = saved.sparkSession.read.text(path).selectExpr("0 AS message_id", "value AS body")
     received = messages.decode(written, scored=True).where("run_id IS NOT NULL AND cluster_id IS NOT NULL").count()
     if received != sent:

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from nutriq.errors import NoRows, NotFound, Refused
 from nutriq.functions.json_values import is_object_or_array
 from nutriq.functions.rules import finite_or_null
-from nutriq.operators import messages, predictions
+from nutriq.operators import messages, predictions, skew
 from nutriq.operators.ordering import number_in_blocks
 from nutriq.plans.messages import screen_messages, serve, serve_predictions
 from nutriq.plans.predictions import export
-from nutriq.queries.caller_messages import decode_feature_messages, predict_caller_rows
+from nutriq.queries.caller_messages import decode_feature_messages, encode_prediction_messages, predict_caller_rows
 from nutriq.schema import FEATURES
 from tests.odd_tables import HOT_RUN, ODD_CODES, odd_tables
 from tests.support import (
@@ -26,8 +26,10 @@ from tests.support import (
     deliver,
     frame,
     numbered,
+    plan_of,
     product,
     recorded_plans,
+    settings,
     strictly_parsed,
 )
 
@@ -157,6 +159,47 @@ def test_run_size_bounds_count_every_feature_row_of_a_repeated_code(spark):
     assert_same_rows(bounds.collect(), [(1, 4), (2, 2)])
 
 
+def test_paging_counts_each_table_once_and_reads_only_large_runs_for_the_cuts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(skew, "HOT_KEY_MIN_ROWS", 100)
+    codes = [str(no) for no in range(3000)]
+    scorings = [{"run_id": 1 if no % 50 else no, "code": code, "cluster_id": 0} for no, code in enumerate(codes)]
+    deliver(tmp_path, stored_predictions=scorings, product_features=numbered("product_id", map(product, [*codes, "7"])))
+    options = {"spark.sql.autoBroadcastJoinThreshold": "10k", "spark.sql.maxMetadataStringLength": "1000"}
+    with settings(spark, options), recorded_plans(spark, "query") as plans:
+        encode_prediction_messages(spark, str(tmp_path))
+    passes = [plan for listed in plans.values() for plan in listed]
+    # One pass counts, one finds the cuts of the large run, and one makes the pages.
+    assert sum("stored_predictions.parquet" in plan for plan in passes) == 3
+    assert sum("product_features.parquet" in plan for plan in passes) == 3
+    assert sum("EqualTo(run_id,1)" in plan for plan in passes) == 1
+
+
+@pytest.mark.parametrize(("twins", "salts"), [(1, {"_salt"}), (30, {"_salt", "_lookup_salt"})])
+def test_a_census_finds_hot_codes_on_both_sides_and_changes_no_row(spark, twins, salts):
+    pairs = [(run_id, "hot") for run_id in range(40)] + [(1, "a"), (1, "a"), (1, None), (None, "a"), (2, "gone")]
+    saved = frame(spark, "stored_predictions", [{"run_id": run_id, "code": code} for run_id, code in pairs])
+    features = frame(spark, "product_features", numbered("product_id", map(product, ["hot", None, *"a" * twins])))
+    with as_at_scale(spark):
+        scored = predictions.with_features(saved, features, predictions.take_census(saved, features))
+        assert set(re.findall(r"\w*_salt", plan_of(scored))) == salts
+        assert_same_rows(scored.collect(), saved.join(features, "code").select(*scored.columns).collect())
+
+
+@pytest.mark.parametrize(("run_ids", "codes"), [([], ["a"]), ([1], []), ([1], ["b"]), ([None] * 5, ["a", "a"])])
+def test_there_are_no_messages_without_a_scored_row(spark, tmp_path, run_ids, codes):
+    scorings = [{"run_id": run_id, "code": "a", "cluster_id": 0} for run_id in run_ids]
+    deliver(tmp_path, stored_predictions=scorings, product_features=numbered("product_id", map(product, codes)))
+    with as_at_scale(spark):
+        assert encode_prediction_messages(spark, str(tmp_path)).isEmpty()
+
+
+def test_rows_that_do_not_come_back_from_the_messages_are_noticed(spark, tmp_path):
+    scorings = [{"run_id": 1, "code": "a", "cluster_id": 0}, {"run_id": 1, "code": "b", "cluster_id": None}]
+    features = frame(spark, "product_features", numbered("product_id", map(product, "aab")))
+    with pytest.raises(RuntimeError, match="give back 2 of 3 rows"):
+        serve_predictions(frame(spark, "stored_predictions", scorings), features, str(tmp_path))
+
+
 def test_faulty_envelopes_are_quarantined_with_their_bodies(spark, tmp_path):
     sound = json.dumps({"status": "ok", "data": {"featureCols": FEATURES, "rowCount": 1, "rows": [{}]}})
     refusal = '{"status": "error", "error": "busy"}'
