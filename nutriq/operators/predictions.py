@@ -29,9 +29,11 @@ class Census:
     most_copies: int
 
 
-def by_code(predictions: DataFrame, products: DataFrame, how: str = "inner") -> DataFrame:
-    """Join predictions with a table that has one row per code."""
-    return skew_join(predictions, products, "code", how, spread_by="run_id")
+def by_code(
+    predictions: DataFrame, products: DataFrame, how: str = "inner", code_sizes: DataFrame | None = None
+) -> DataFrame:
+    """Join predictions with a table that has one row per code. `code_sizes` saves searching them for hot codes."""
+    return skew_join(predictions, products, "code", how, spread_by="run_id", sizes=code_sizes)
 
 
 def by_run(predictions: DataFrame, runs: DataFrame, how: str = "inner") -> DataFrame:
@@ -93,8 +95,10 @@ def profiles(predictions: DataFrame, points: DataFrame) -> DataFrame:
 def silhouettes(predictions: DataFrame, points: DataFrame, with_codes: bool = True) -> DataFrame:
     """Each prediction's silhouette within its run, on the current points scaled to unit deviation."""
     points = materialize(points.select("code", *FEATURES))
-    members = by_code(predictions, scaling.scale(points, scaling.fit(points)))
-    return silhouette.of_runs(members, predictions, with_codes)
+    counts = materialize(predictions.groupBy("run_id", "cluster_id", probed("code", "run_id")).count())
+    scaler = scaling.fit(points)
+    members = by_code(predictions, scaling.scale(points, scaler), code_sizes=probed_sizes(counts, "code"))
+    return silhouette.of_runs(members, counts, with_codes, scaler.point_count)
 
 
 def of_successful_runs(predictions: DataFrame, runs: DataFrame) -> DataFrame:

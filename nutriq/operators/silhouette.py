@@ -4,12 +4,13 @@ A point's mean squared distance to a cluster equals its squared distance to the
 variance. One aggregation summarises the clusters, and each point is then compared with the summaries alone.
 """
 
+import math
 from functools import partial
 
 import numpy as np
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nutriq.functions import blocks
@@ -17,11 +18,18 @@ from nutriq.functions.geometry import fields_of, squared_distance
 from nutriq.functions.reuse import computed_once
 from nutriq.operators import nearest
 from nutriq.operators.skew import every_part, hot_among, one_part, parts_of
-from nutriq.runtime import materialize
+from nutriq.runtime import broadcast_limit, materialize, shuffle_partitions
 from nutriq.schema import FEATURES
 
 # About the most cluster summaries that `of_vectors` ships to its tasks at once. More take several passes.
 CLUSTERS_PER_PASS = 1000
+# About the most cluster summaries that `of_runs` deals to a partition, where making them takes some 10 MB.
+CLUSTERS_PER_TASK = 20_000
+
+# A summary has its means, an id, a size and a variance, and takes two more words as an element of an array.
+_SUMMARY_BYTES = 8 * (len(FEATURES) + 5)
+# An unfinished summary holds seven numbers for each one that a member has.
+_MEMBERS_PER_PARTIAL_SUMMARY = 7
 
 # Equal values get their exact mean and no variance, so that copies of a point stay at distance 0 from each other.
 _MEAN = "if(min({0}) < max({0}), avg({0}), min({0}))"
@@ -38,7 +46,7 @@ def _mean_gap(cluster: str) -> str:
 
 def _clusters_by_run(members: DataFrame, counted: str) -> DataFrame:
     """Per run, the array `clusters` of each cluster's size, variance and mean. Its length is the run's k."""
-    summaries = members.groupBy("run_id", "cluster_id").agg(
+    summaries = members.groupBy("cluster_id", "run_id").agg(
         F.count(counted).alias("size"),
         F.expr(" + ".join(map(_VARIANCE.format, FEATURES))).alias("variance"),
         *[F.expr(_MEAN.format(feature)).alias(feature) for feature in FEATURES],
@@ -60,27 +68,67 @@ def _compared(members: DataFrame, most: int) -> DataFrame:
     return sides.selectExpr("*", _SILHOUETTE)
 
 
-def of_runs(members: DataFrame, profile: DataFrame | None = None, with_codes: bool = True) -> DataFrame:
+def _run_sizes(counts: DataFrame) -> DataFrame:
+    """Each run's `size` and its number of clusters, `k`."""
+    clusters = counts.groupBy("run_id", "cluster_id").agg(F.sum("count").alias("count"))
+    return materialize(clusters.groupBy("run_id").agg(F.sum("count").alias("size"), F.count("*").alias("k")))
+
+
+def _in_whole_runs(members: DataFrame, cluster_count: int) -> DataFrame:
+    """Bring each run's members together, in more tasks than the session's if there are many clusters to summarise."""
+    tasks = math.ceil(cluster_count / CLUSTERS_PER_TASK)
+    if tasks > shuffle_partitions(members.sparkSession):
+        return members.repartition(tasks, "run_id")
+    return members.repartition("run_id")
+
+
+def _cheaper_in_place(spark: SparkSession, cluster_count: int, member_count: int, point_count: int) -> bool:
+    """Whether summaries can be broadcast to their members, and that moves less data than shuffling the members.
+
+    It takes a partial summary of each cluster from each task, and further reads of the points for the members' join.
+    """
+    gathered = cluster_count * shuffle_partitions(spark) * _MEMBERS_PER_PARTIAL_SUMMARY
+    return cluster_count * _SUMMARY_BYTES <= broadcast_limit(spark) and gathered + point_count < member_count
+
+
+def of_runs(
+    members: DataFrame, counts: DataFrame | None = None, with_codes: bool = True, point_count: int = 0
+) -> DataFrame:
     """Each prediction's `silhouette` and `nearest_other` cluster, with every run judged on its own.
 
     `members` holds predictions with their scaled features. Both results are null in a run with a single cluster.
-    `profile` is a cheaper frame with the same runs and clusters, such as the prediction table.
+    `counts` saves a pass over them: for each run and cluster, one or more rows whose `count` adds up to its rough size.
+    `point_count` is the number of points that they are joined from.
 
-    The members are shuffled once, by run, with large runs cut into parts. Both the summaries and the comparison
-    read that one shuffle, provided that they use the same columns: a caller that will not use the codes should
-    therefore leave them out by `with_codes`.
+    An ordinary run is shuffled to one task, which both summarises and compares it. Large runs stay where they are and
+    get their summaries by broadcast. Where that does not pay, all runs are shuffled, the large ones cut into parts.
+
+    The summaries and the comparison read the same shuffle, provided that they use the same columns: a caller that
+    will not use the codes should therefore leave them out by `with_codes`.
     """
-    clusters = (members if profile is None else profile).groupBy("run_id", "cluster_id").count()
-    sizes = materialize(clusters.groupBy("run_id").agg(F.sum("count").alias("size"), F.count("*").alias("k")))
-    parts, greatest_k = parts_of("run_id", hot_among(sizes, "run_id")), sizes.agg(F.max("k")).first()[0] or 0
+    sizes = _run_sizes(members.groupBy("run_id", "cluster_id").count() if counts is None else counts)
+    hot = hot_among(sizes, "run_id")
+    is_large = F.col("run_id").isin([run_id for run_id in hot if run_id is not None])
+    totals = sizes.agg(F.max("k"), F.sum("k"), F.sum(F.when(is_large, sizes.k)), F.sum(F.when(is_large, sizes.size)))
+    greatest_k, all_clusters, large_clusters, large_members = (total or 0 for total in totals.first())
     keys = ["run_id", "code"] if with_codes else ["run_id"]
+    summaries, parts = partial(_clusters_by_run, counted=keys[-1]), parts_of("run_id", hot)
+
+    def scores(rows: DataFrame, runs: DataFrame, *on: str) -> DataFrame:
+        compared = _compared(rows.join(runs, list(on), "left"), greatest_k)
+        return compared.select(*keys, "cluster_id", computed_once("silhouette", "nearest_other"))
 
-    dealt = members.select(*keys, "cluster_id", *FEATURES, one_part(parts, "code").alias("part"))
+    members = members.select(*keys, "cluster_id", *FEATURES, one_part(parts, "code").alias("part"))
     # Spark would infer this filter for the summaries alone, which would give them a shuffle of their own.
-    dealt = dealt.where("run_id IS NOT NULL").repartition("run_id", "part")
-    runs = _clusters_by_run(dealt, counted=keys[-1]).withColumn("part", every_part(parts))
-    scores = _compared(dealt.join(runs, ["run_id", "part"], "left"), greatest_k)
-    return scores.select(*keys, "cluster_id", computed_once("silhouette", "nearest_other"))
+    members = members.where("run_id IS NOT NULL")
+    if hot and not _cheaper_in_place(members.sparkSession, large_clusters, large_members, point_count):
+        dealt = members.repartition("run_id", "part")
+        return scores(dealt, summaries(dealt).withColumn("part", every_part(parts)), "run_id", "part")
+
+    ordinary = _in_whole_runs(members.where(~is_large), all_clusters - large_clusters)
+    large = members.where(is_large)
+    of_ordinary = scores(ordinary, summaries(ordinary).hint("shuffle_hash"), "run_id")
+    return of_ordinary.unionByName(scores(large, F.broadcast(summaries(large)), "run_id"))
 
 
 def of_vectors(members: DataFrame) -> DataFrame:
