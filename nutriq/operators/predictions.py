misplaced_products: scale the features after they are shuffled

Symptom: On 0.04 GB of input the query still wrote 290 MB of shuffle and read 507 MB.
Evidence: 171 MB of what was written carried features that were already divided by their deviation. Such quotients compress worse than the short decimals of nutrition labels.
Fix: The features are joined and shuffled as stored, and the same division is done afterwards, so the values are unchanged. run_silhouettes shares this code.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 490 -> 453 s, shuffle 4.63 -> 2.88 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 1.09 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 202 -> 84 MB; at 6 GB of input CPU 1967 -> 1504 s, shuffle 27.94 -> 17.47 GB, spill 0.00 -> 0.00 GB, read 5.54 -> 6.56 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 465 -> 411 s, shuffle 4.63 -> 2.88 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 1.09 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 202 -> 84 MB.

@@ -96,9 +96,8 @@ def silhouettes(predictions: DataFrame, points: DataFrame, with_codes: bool = Tr
     """Each prediction's silhouette within its run, on the current points scaled to unit deviation."""
     points = materialize(points.select("code", *FEATURES))
     counts = materialize(predictions.groupBy("run_id", "cluster_id", probed("code", "run_id")).count())
-    scaler = scaling.fit(points)
-    members = by_code(predictions, scaling.scale(points, scaler), code_sizes=probed_sizes(counts, "code"))
-    return silhouette.of_runs(members, counts, with_codes, scaler.point_count)
+    members = by_code(predictions, points, code_sizes=probed_sizes(counts, "code"))
+    return silhouette.of_runs(members, counts, with_codes, scaling.fit(points))
 
 
 def of_successful_runs(predictions: DataFrame, runs: DataFrame) -> DataFrame:

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from nutriq.functions import blocks
 from nutriq.functions.geometry import fields_of, squared_distance
 from nutriq.functions.reuse import computed_once
-from nutriq.operators import nearest
+from nutriq.model import Scaler
+from nutriq.operators import nearest, scaling
 from nutriq.operators.skew import every_part, hot_among, one_part, parts_of
 from nutriq.runtime import broadcast_limit, materialize, shuffle_partitions
 from nutriq.schema import FEATURES
@@ -31,6 +32,8 @@ _SUMMARY_BYTES = 8 * (len(FEATURES) + 5)
 # An unfinished summary holds seven numbers for each one that a member has.
 _MEMBERS_PER_PARTIAL_SUMMARY = 7
 
+_UNSCALED = Scaler((1.0,) * len(FEATURES))
+
 # Equal values get their exact mean and no variance, so that copies of a point stay at distance 0 from each other.
 _MEAN = "if(min({0}) < max({0}), avg({0}), min({0}))"
 _VARIANCE = "if(min({0}) < max({0}), var_pop({0}), 0D)"
@@ -92,13 +95,14 @@ def _cheaper_in_place(spark: SparkSession, cluster_count: int, member_count: int
 
 
 def of_runs(
-    members: DataFrame, counts: DataFrame | None = None, with_codes: bool = True, point_count: int = 0
+    members: DataFrame, counts: DataFrame | None = None, with_codes: bool = True, scaler: Scaler = _UNSCALED
 ) -> DataFrame:
     """Each prediction's `silhouette` and `nearest_other` cluster, with every run judged on its own.
 
-    `members` holds predictions with their scaled features. Both results are null in a run with a single cluster.
+    `members` holds predictions with their features. Both results are null in a run with a single cluster.
     `counts` saves a pass over them: for each run and cluster, one or more rows whose `count` adds up to its rough size.
-    `point_count` is the number of points that they are joined from.
+    `scaler`, fitted on the points that they are joined from, is applied only after the shuffles, because the short
+    decimals of nutrition labels compress better than their quotients.
 
     An ordinary run is shuffled to one task, which both summarises and compares it. Large runs stay where they are and
     get their summaries by broadcast. Where that does not pay, all runs are shuffled, the large ones cut into parts.
@@ -121,12 +125,12 @@ def of_runs(
     members = members.select(*keys, "cluster_id", *FEATURES, one_part(parts, "code").alias("part"))
     # Spark would infer this filter for the summaries alone, which would give them a shuffle of their own.
     members = members.where("run_id IS NOT NULL")
-    if hot and not _cheaper_in_place(members.sparkSession, large_clusters, large_members, point_count):
-        dealt = members.repartition("run_id", "part")
+    if hot and not _cheaper_in_place(members.sparkSession, large_clusters, large_members, scaler.point_count or 0):
+        dealt = scaling.scale(members.repartition("run_id", "part"), scaler)
         return scores(dealt, summaries(dealt).withColumn("part", every_part(parts)), "run_id", "part")
 
-    ordinary = _in_whole_runs(members.where(~is_large), all_clusters - large_clusters)
-    large = members.where(is_large)
+    ordinary = scaling.scale(_in_whole_runs(members.where(~is_large), all_clusters - large_clusters), scaler)
+    large = scaling.scale(members.where(is_large), scaler)
     of_ordinary = scores(ordinary, summaries(ordinary).hint("shuffle_hash"), "run_id")
     return of_ordinary.unionByName(scores(large, F.broadcast(summaries(large)), "run_id"))
 
